@@ -1,0 +1,32 @@
+"""Stored tables of sums that batches add to."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillworks.sources.warehouse import Draft
+
+
+def add_to_counters(
+    draft: Draft,
+    name: str,
+    amounts: DataFrame,
+    keys: Sequence[str],
+    finish: Callable[[DataFrame], DataFrame] = lambda totals: totals,
+) -> None:
+    """Add the other columns of ``amounts`` to the stored rows with the same ``keys``.
+
+    Missing rows start at zero. ``finish`` may filter the new totals or derive columns from them.
+    """
+    touched = draft.partitions_of(name, amounts)
+    totals = (
+        draft.read(name, touched)
+        .select(*amounts.columns)
+        .unionByName(amounts)
+        .groupBy(*keys)
+        .agg(*(F.sum(column).alias(column) for column in amounts.columns if column not in keys))
+    )
+    draft.rewrite(name, touched, finish(totals))
