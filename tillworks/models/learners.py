@@ -1,0 +1,76 @@
+"""The two Spark ML learners that the models share, made safe for very small histories."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import Literal
+
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillworks.functions.text import words
+from tillworks.sources.scratch import materialize
+
+MIN_EXAMPLES = 30
+MAX_LOG_PREDICTION = 30.0
+HASHED_WORDS = 1 << 16
+# A text model holds one weight per label and hashed word: half a gigabyte at this many labels.
+MAX_TEXT_LABELS = 1000
+
+
+def fit_glm(
+    examples: DataFrame,
+    features: Sequence[Column],
+    label: Column,
+    family: Literal["binomial", "poisson"],
+) -> Column:
+    """Fit a probability or a count, and return the prediction as an expression over ``features``.
+
+    Reweighted least squares needs only a handful of passes over the examples. With too few of
+    them, or only one outcome, the prediction is their mean.
+    """
+    training = materialize(
+        examples.select(
+            F.array([feature.cast("double") for feature in features]).alias("features"),
+            label.cast("double").alias("label"),
+        )
+    )
+    count, mean, spread = training.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).first()
+    if count < MIN_EXAMPLES or not spread:
+        return F.lit(mean or 0.0)
+
+    learner = GeneralizedLinearRegression(family=family, regParam=1e-4, maxIter=15, tol=1e-3)
+    model = learner.fit(training.withColumn("features", array_to_vector("features")))
+    terms = zip(features, model.coefficients.toArray().tolist(), strict=True)
+    linear = sum((feature * weight for feature, weight in terms), F.lit(model.intercept))
+    odds = F.exp(F.least(linear, F.lit(MAX_LOG_PREDICTION)))
+    return odds / (1 + odds) if family == "binomial" else odds
+
+
+def classify_text(
+    examples: DataFrame, rows: DataFrame, text: Column, label: str
+) -> tuple[list, DataFrame]:
+    """Learn ``label`` from the words of the whole ``text`` with naive Bayes, in one pass.
+
+    Returns the labels seen, and ``rows`` with ``chances``: each label's probability, in order.
+    """
+    seen = examples.select(label).distinct().orderBy(label).take(MAX_TEXT_LABELS + 1)
+    labels = [row[0] for row in seen]
+    if len(labels) > MAX_TEXT_LABELS:
+        raise ValueError(f"{label} has more than {MAX_TEXT_LABELS} different values")
+    if len(labels) < 2:
+        return labels, rows.withColumn("chances", F.array_repeat(F.lit(1.0), len(labels)))
+
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_WORDS)
+
+    def with_features(frame: DataFrame) -> DataFrame:
+        return hashing.transform(frame.withColumn("words", words(text)))
+
+    label_no = F.array_position(F.lit(labels), F.col(label)) - 1
+    model = NaiveBayes(smoothing=0.1).fit(with_features(examples).withColumn("label", label_no))
+    scored = model.transform(with_features(rows))
+    return labels, scored.select(*rows.columns, vector_to_array("probability").alias("chances"))
