@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -54,3 +56,11 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str, ordered: bool
         result = connection.execute(sql)
         assert frame.columns == [column[0] for column in result.description]
         assert_same_rows(frame, result.fetchall(), ordered)
+
+
+def executed_plan(frame: DataFrame) -> str:
+    """Run the query, and return the physical plan that adaptive execution ended with."""
+    frame.collect()
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -23,3 +24,17 @@ def literal_rows(
         schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def write_measured(
+    rows: DataFrame, write: Callable[[DataFrame], object], **measures: Column
+) -> dict:
+    """Hand ``rows`` to ``write``, and return the named aggregates, taken in the same pass."""
+    observation = Observation()
+    named = [measure.alias(name) for name, measure in measures.items()]
+    write(rows.observe(observation, *named))
+    try:
+        return observation.get
+    except Py4JJavaError:
+        # Spark has nothing to report when it finds the input empty and drops it from the plan.
+        return rows.agg(*named).first().asDict()

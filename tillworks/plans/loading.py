@@ -7,10 +7,10 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillworks.operators.frames import union_all
+from tillworks.operators.frames import union_all, write_measured
 from tillworks.quality import screening
 from tillworks.quality.rules import integrity_rule_summary
 from tillworks.schema import LOAD_TIERS, TABLES, Dataset, Table
@@ -108,15 +108,15 @@ def _stage_csv(draft: Draft, path: str, table: Table) -> str | None:
         records = read_file_records(draft.spark, path, table)
     except HeaderError as error:
         return f"{table.name}: {error}"
-    faults = Observation()
-    example = F.when(F.col("reason").isNotNull(), F.concat_ws(" of ", "reason", "column_name"))
-    parsed = parse_records(records, table).observe(
-        faults, F.count("reason").alias("count"), F.min(example).alias("example")
+    fault = F.when(F.col("reason").isNotNull(), F.concat_ws(" of ", "reason", "column_name"))
+    faults = write_measured(
+        parse_records(records, table),
+        lambda parsed: draft.replace_table(table, parsed),
+        count=F.count(fault),
+        example=F.min(fault),
     )
-    draft.replace_table(table, parsed)
-    seen = faults.get
-    if seen.get("count"):
-        return f"{table.name}: {seen['count']} malformed records, such as in {seen['example']}"
+    if faults["count"]:
+        return f"{table.name}: {faults['count']} malformed records, such as in {faults['example']}"
     return None
 
 

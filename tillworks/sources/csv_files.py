@@ -7,9 +7,10 @@ odd number of quotes precede it in its file, and that can be counted split by sp
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillworks.operators.frames import write_measured
 from tillworks.operators.joins import lookup
 from tillworks.schema import TABLES, Dataset, Table
 from tillworks.session import concurrently
@@ -42,12 +43,13 @@ def write_csv(rows: DataFrame, path: str, **measures: Column) -> dict:
     across the parts, in the order of their names. Returns ``row_count`` and the aggregates in
     ``measures``, taken as the rows pass into the files.
     """
-    written = Observation()
-    measures = {"row_count": F.count("*"), **measures}
-    observed = rows.observe(written, *(value.alias(name) for name, value in measures.items()))
     with files.replacing(rows.sparkSession, path) as unfinished:
-        observed.write.options(**_WRITE_OPTIONS).csv(unfinished)
-    return written.get
+        return write_measured(
+            rows,
+            lambda observed: observed.write.options(**_WRITE_OPTIONS).csv(unfinished),
+            row_count=F.count("*"),
+            **measures,
+        )
 
 
 def dataset_paths(folder: str) -> dict[str, str]:
@@ -97,12 +99,13 @@ def read_file_records(
     )
 
     at_start = F.col("split") == 0
-    headless, irregular = splits.agg(
+    split_count, headless, irregular = splits.agg(
+        F.count("*"),
         F.min(F.when(at_start & ~F.col("begins_with_header"), F.col("file"))),
         F.bool_or((F.col("toggle_count") > 0) | (F.col("header_count") != at_start.cast("int"))),
     ).first()
-    if headless:
-        raise HeaderError(f"{headless} does not begin with {','.join(table.columns)}")
+    if headless or not split_count:
+        raise HeaderError(f"{headless or path} does not begin with {','.join(table.columns)}")
     # Where every line is a record, as in tables without free text, nothing is shuffled.
     records = _join_lines(lines, splits, max_record_bytes) if irregular else lines.where(~is_header)
     return records.select(_without_cr(F.col("line")).alias("record_text"))
