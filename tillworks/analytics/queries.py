@@ -22,244 +22,303 @@ from tillworks.sources.warehouse import Warehouse
 
 
 def top_customers_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 customers who spent the most, to aim loyalty efforts."""
     return as_doubles(reports.top_customers_by_revenue(read_shop(spark, data_dir)))
 
 
 def product_performance_with_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales beside ratings for every product, so that idle ones show up too."""
     return as_doubles(reports.product_performance_with_reviews(read_shop(spark, data_dir)))
 
 
 def complete_order_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 latest order lines of the last 30 days, with customer and product."""
     return as_doubles(reports.complete_order_details(read_shop(spark, data_dir)))
 
 
 def category_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories ranked by revenue, with their orders, units and average order value."""
     return as_doubles(reports.category_sales_summary(read_shop(spark, data_dir)))
 
 
 def customer_engagement_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 highest-spending repeat buyers, and how much they review."""
     return as_doubles(reports.customer_engagement_metrics(read_shop(spark, data_dir)))
 
 
 def recent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders of the last 30 days, counted back from the latest order."""
     return as_doubles(reports.recent_orders(read_shop(spark, data_dir)))
 
 
 def repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals of every customer who has bought at least twice."""
     return as_doubles(reports.repeat_buyers(read_shop(spark, data_dir)))
 
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue for every calendar day, with a 7-day average and a running total."""
     return as_doubles(sales.daily_revenue_trend(read_shop(spark, data_dir)))
 
 
 def category_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's monthly revenue and share, against the month and the year before."""
     return as_doubles(sales.category_monthly_growth(read_shop(spark, data_dir)))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's ten best-selling products in every month."""
     return as_doubles(sales.top_products_per_category(read_shop(spark, data_dir)))
 
 
 def sales_geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by city, state and country with subtotals, for drill-down dashboards."""
     return as_doubles(sales.sales_geography_rollup(read_shop(spark, data_dir)))
 
 
 def status_by_payment_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders by month, payment method and status, and how much revenue was cancelled."""
     return as_doubles(sales.status_by_payment_matrix(read_shop(spark, data_dir)))
 
 
 def order_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact median, 90th and 99th percentile of order value in each month."""
     return as_doubles(sales.order_value_percentiles(read_shop(spark, data_dir)))
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog split into the products behind 80%, the next 15% and the rest of revenue."""
     return as_doubles(products.product_abc_classes(read_shop(spark, data_dir)))
 
 
 def stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that each product's stock will last, to spot sold-out and idle products."""
     return products.stock_cover(read_shop(spark, data_dir))
 
 
 def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suppliers compared by range, stock value, sales and ratings."""
     return as_doubles(products.supplier_scorecard(read_shop(spark, data_dir)))
 
 
 def line_catalog_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line at its catalog price, to show the discount that was really given."""
     return as_doubles(products.line_catalog_pricing(read_shop(spark, data_dir)))
 
 
 def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One summary row for every customer, including those who never bought."""
     return as_doubles(customers.customer_profiles(read_shop(spark, data_dir)))
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every buyer scored from 1 to 5 on recency, frequency and spend."""
     return as_doubles(customers.customer_rfm_scores(read_shop(spark, data_dir)))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new customers buy in each later month, and for how much."""
     return as_doubles(customers.cohort_retention(read_shop(spark, data_dir)))
 
 
 def new_vs_returning_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue, split between first orders and repeat orders."""
     return as_doubles(customers.new_vs_returning_revenue(read_shop(spark, data_dir)))
 
 
 def customer_order_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's orders in turn, with the gap between them and the spend so far."""
     return as_doubles(customers.customer_order_sequence(read_shop(spark, data_dir)))
 
 
 def review_purchase_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purchase behind each review, to tell verified reviews from the others."""
     return reviews.review_purchase_match(read_shop(spark, data_dir))
 
 
 def unreviewed_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered products that their buyer has not reviewed, to ask for reviews."""
     return reviews.unreviewed_purchases(read_shop(spark, data_dir))
 
 
 def repeated_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews that the same customer's later review of the product supersedes."""
     return reviews.repeated_reviews(read_shop(spark, data_dir))
 
 
 def product_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's star counts, and a rating that is fair to those with few reviews."""
     return reviews.product_rating_distribution(read_shop(spark, data_dir))
 
 
 def rating_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating that each line's product showed when it was ordered."""
     return reviews.rating_at_purchase(read_shop(spark, data_dir))
 
 
 def review_terms_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that go with good and with poor ratings in each category."""
     return reviews.review_terms_by_category(read_shop(spark, data_dir))
 
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods that each order of the change feed spent in each status."""
     return order_flow.order_status_history(read_changes(spark, data_dir))
 
 
 def order_fulfilment_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each week's new orders, and how long delivery took."""
     return order_flow.order_fulfilment_times(read_changes(spark, data_dir))
 
 
 def order_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that were still open at the end of each day of the change feed."""
     orders, changes = read_shop(spark, data_dir).orders, read_changes(spark, data_dir)
     return as_doubles(order_flow.order_backlog_daily(orders, changes))
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the monthly sketches, then answer every period from the stored table."""
+    """Buyers per category by month, year and all time, from stored monthly sketches."""
     draft = Warehouse.temporary(spark).draft()
     draft.replace("buyer_sketches", estimates.monthly_buyer_sketches(read_shop(spark, data_dir)))
     return estimates.approx_distinct_buyers(draft.publish().read("buyer_sketches"))
 
 
 def approx_line_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated quantiles of the amount charged per line in each category."""
     return estimates.approx_line_value_quantiles(read_shop(spark, data_dir))
 
 
 def approx_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products on at least 0.2% of all lines, found without counting every product."""
     return estimates.approx_best_sellers(read_shop(spark, data_dir))
 
 
 def orders_since_2024(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders dated 2024-01-01 or later."""
     return as_doubles(listings.orders_since(read_shop(spark, data_dir), date(2024, 1, 1)))
 
 
 def price_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog under the headings of a printed price list."""
     return as_doubles(listings.price_list(read_shop(spark, data_dir)))
 
 
 def mailing_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's full name and email."""
     return listings.mailing_list(read_shop(spark, data_dir))
 
 
 def return_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last day on which each order can be returned, 30 days after it was placed."""
     return listings.return_deadlines(read_shop(spark, data_dir))
 
 
 def line_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order line as a sale, a return or void."""
     return listings.line_kinds(read_shop(spark, data_dir))
 
 
 def line_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each line should cost by quantity and unit price, beside what was charged."""
     return as_doubles(listings.line_amounts(read_shop(spark, data_dir)))
 
 
 def line_cents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each line's amounts in whole cents, for payment and accounting systems."""
     return listings.line_cents(read_shop(spark, data_dir))
 
 
 def lines_with_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order line with its product's name and category."""
     return as_doubles(listings.lines_with_products(read_shop(spark, data_dir)))
 
 
 def lines_with_list_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price paid on each line beside the catalog's."""
     return as_doubles(listings.lines_with_list_prices(read_shop(spark, data_dir)))
 
 
 def orders_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of orders in each status."""
     return listings.orders_by_status(read_shop(spark, data_dir))
 
 
 def signups_by_country_and_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of new accounts per country and month."""
     return listings.signups_by_country_and_month(read_shop(spark, data_dir))
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines, units and revenue of each order."""
     return as_doubles(listings.order_totals(read_shop(spark, data_dir)))
 
 
 def latest_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date of the latest order, which tells how fresh the warehouse is."""
     return listings.latest_order_date(read_shop(spark, data_dir))
 
 
 def reviews_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many reviews each customer wrote, and how many of them have a rating."""
     return listings.reviews_per_customer(read_shop(spark, data_dir))
 
 
 def orders_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of different orders that each sold product is on."""
     return listings.orders_per_product(read_shop(spark, data_dir))
 
 
 def mean_product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unrounded mean rating of each reviewed product."""
     return listings.mean_product_ratings(read_shop(spark, data_dir))
 
 
 def average_order_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each buyer's average order value, to the cent."""
     return as_doubles(listings.average_order_values(read_shop(spark, data_dir)))
 
 
 def realised_unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sold product's revenue per unit, after discounts and returns."""
     return listings.realised_unit_prices(read_shop(spark, data_dir))
 
 
 def revenue_by_country_and_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each country's customers buy in each category."""
     return as_doubles(listings.revenue_by_country_and_category(read_shop(spark, data_dir)))
 
 
 def stock_and_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every product's stock beside the units that it has sold."""
     return listings.stock_and_sales(read_shop(spark, data_dir))
 
 
 def stock_on_hand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units that can be promised of each product; unknown stock counts as none."""
     return listings.stock_on_hand(read_shop(spark, data_dir))
 
 
 def buyer_review_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every buyer's number of orders beside their number of reviews."""
     return listings.buyer_review_activity(read_shop(spark, data_dir))
 
 
 def review_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews per order line for each product, to see which purchases get people writing."""
     return listings.review_rates(read_shop(spark, data_dir))
 
 
 def buyers_by_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All buyers, from the highest spend down."""
     return as_doubles(listings.buyers_by_spend(read_shop(spark, data_dir)))
 
 
 def catalog_by_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price list by department, each from its most expensive product down."""
     return as_doubles(listings.catalog_by_price(read_shop(spark, data_dir)))
 
 
 def largest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 orders with the highest revenue."""
     return as_doubles(listings.largest_orders(read_shop(spark, data_dir)))

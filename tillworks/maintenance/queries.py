@@ -26,10 +26,12 @@ def _copy_of(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
 
 
 def warehouse_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the later export into all five tables without breaking a rule; count the fates."""
     return merges.merge_export(_copy_of(spark, data_dir, *TABLES), read_stage(spark, data_dir))
 
 
 def product_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply new products and changed prices and stock, and show what happened to each."""
     warehouse = _copy_of(spark, data_dir, "products")
     return as_doubles(merges.upsert_products(warehouse, read_stage(spark, data_dir).products))
 
@@ -37,6 +39,7 @@ def product_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_history_merge(
     spark: SparkSession, data_dir: str, load_date: date = date(2025, 1, 15)
 ) -> DataFrame:
+    """Merge changed customer records, and keep the versions that they replace."""
     warehouse = Warehouse.temporary(spark)
     merges.start_customer_history(warehouse, read_shop(spark, data_dir).customers)
     staged = read_stage(spark, data_dir).customers
@@ -44,6 +47,7 @@ def customer_history_merge(
 
 
 def product_performance_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the product report from new and corrected rows, not from all history."""
     warehouse = _copy_of(spark, data_dir, "products", "order_items", "reviews")
     product_totals.store_product_totals(warehouse)
     refreshed = product_totals.refresh_product_totals(warehouse, read_stage(spark, data_dir))
@@ -51,6 +55,7 @@ def product_performance_incremental(spark: SparkSession, data_dir: str) -> DataF
 
 
 def order_change_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the stored orders up to date from the change feed, month by month."""
     warehouse = Warehouse.temporary(spark)
     orders.store_orders_by_month(warehouse, read_shop(spark, data_dir).orders)
     changed = orders.apply_order_changes(warehouse, read_changes(spark, data_dir))
@@ -58,11 +63,13 @@ def order_change_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the orders that the feed deleted, with their lines, and list what went."""
     warehouse = _copy_of(spark, data_dir, "orders", "order_items")
     return as_doubles(orders.cascade_order_deletes(warehouse, read_changes(spark, data_dir)))
 
 
 def order_total_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each order's total to the sum of its lines, and show where it was wrong."""
     shop = read_shop(spark, data_dir)
     return as_doubles(orders.correct_order_totals(Warehouse.temporary(spark), shop))
 

@@ -9,24 +9,30 @@ from tillworks.sources.folder import read_shop
 
 
 def basket_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of products that share three or more orders, with confidence and lift."""
     return baskets.basket_product_pairs(read_shop(spark, data_dir))
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sets of products, of any size, on ten or more orders: candidates for bundles."""
     return baskets.frequent_itemsets(read_shop(spark, data_dir))
 
 
 def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of products that are bought by largely the same customers."""
     return baskets.similar_products(read_shop(spark, data_dir))
 
 
 def product_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How central each product is in the network of joint purchases."""
     return baskets.product_pagerank(read_shop(spark, data_dir))
 
 
 def product_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog split into families of products that tend to be ordered together."""
     return baskets.product_communities(read_shop(spark, data_dir))
 
 
 def duplicate_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that belong to one person, by shared emails or phone numbers."""
     return accounts.duplicate_customer_accounts(read_shop(spark, data_dir))

@@ -10,40 +10,50 @@ from tillworks.sources.folder import read_shop
 
 
 def customer_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each customer places no order for 90 days."""
     return customers.customer_churn(read_shop(spark, data_dir))
 
 
 def customer_spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each buyer's spend over 90 days, to find tomorrow's top customers."""
     return as_doubles(customers.customer_spend_forecast(read_shop(spark, data_dir)))
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five kinds of buyers, by recency, frequency and spend."""
     return as_doubles(customers.customer_segments(read_shop(spark, data_dir)))
 
 
 def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily units per category four weeks ahead, to plan stock."""
     return orders.category_demand_forecast(read_shop(spark, data_dir))
 
 
 def order_cancellation_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each new order is cancelled."""
     return orders.order_cancellation_risk(read_shop(spark, data_dir))
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for each buyer that they have not bought yet."""
     return products.product_recommendations(read_shop(spark, data_dir))
 
 
 def product_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A category for each new product, from its name and description."""
     return products.product_category_classifier(read_shop(spark, data_dir))
 
 
 def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a customer would rate a product, from earlier ratings."""
     return reviews.rating_prediction(read_shop(spark, data_dir))
 
 
 def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stars that the text of a new or unrated review speaks for."""
     return reviews.review_sentiment(read_shop(spark, data_dir))
 
 
 def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The themes of reviews, and which of them drive complaints in each category."""
     return reviews.review_topics(read_shop(spark, data_dir))

@@ -55,6 +55,7 @@ def delivered_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each CSV delivery in turn, all or nothing, and report the row counts."""
     return deliveries.ingest_deliveries(read_records(spark, data_dir), Warehouse.temporary(spark))
 
 

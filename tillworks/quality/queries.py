@@ -10,38 +10,47 @@ from tillworks.sources.warehouse import Warehouse
 
 
 def integrity_rule_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the unchecked export against all 27 rules, to see whether it is fit to load."""
     return rules.integrity_rule_summary(read_stage(spark, data_dir))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged rows that lack a required value."""
     return rules.check_not_null(read_stage(spark, data_dir))
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged ids that are missing or on more than one row."""
     return rules.check_primary_key(read_stage(spark, data_dir))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The emails that are on more than one staged customer row."""
     return rules.check_unique(read_stage(spark, data_dir))
 
 
 def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged foreign key values that find no parent row."""
     return rules.check_foreign_key(read_stage(spark, data_dir))
 
 
 def check_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged reviews whose rating is not 1 to 5."""
     return rules.check_range(read_stage(spark, data_dir))
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, distinct values, hot values and lengths in every column of the export."""
     return profile.table_profile(read_stage(spark, data_dir))
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows in each of the five checked tables."""
     return profile.table_row_counts(read_shop(spark, data_dir))
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type that each delivered CSV column fits, to spot drift from the declared one."""
     return profile.csv_schema_inference(read_records(spark, data_dir))
 
 
@@ -53,4 +62,5 @@ def csv_malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def business_invariant_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count breaches of six relationships that sound data keeps but no load rule enforces."""
     return audit.business_invariant_audit(read_shop(spark, data_dir))

@@ -21,37 +21,44 @@ def _final_table(spark: SparkSession, job: StreamJob, name: str) -> DataFrame:
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append sound CSV records to typed tables as they arrive, and quarantine the rest."""
     job = csv_intake.csv_intake(_stream(spark, data_dir, CSV_RECORDS))
     return csv_intake.intake_summary(job.catch_up(Warehouse.temporary(spark)))
 
 
 def stream_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's current state, kept up to date from the change feed."""
     job = order_feed.current_orders(_stream(spark, data_dir, ORDER_CHANGES))
     return _final_table(spark, job, order_feed.CURRENT_ORDERS)
 
 
 def stream_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live order counts and amounts per order date and status."""
     job = order_feed.status_totals(_stream(spark, data_dir, ORDER_CHANGES))
     return _final_table(spark, job, order_feed.STATUS_TOTALS)
 
 
 def stream_hourly_order_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order changes per hour, each counted once however late or often it arrives."""
     job = order_feed.hourly_activity(_stream(spark, data_dir, ORDER_CHANGES))
     return _final_table(spark, job, order_feed.HOURLY_ACTIVITY)
 
 
 def stream_stalled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts for open orders on which nothing happened for more than three days."""
     job = order_feed.stalled_orders(_stream(spark, data_dir, ORDER_CHANGES))
     return _final_table(spark, job, order_feed.STALLED_ORDERS)
 
 
 def stream_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category report, kept current as order lines arrive."""
     lines = _stream(spark, data_dir, ORDER_ITEMS, SHOP)
     job = sales.category_sales(lines, read_shop(spark, data_dir).products)
     return _final_table(spark, job, sales.CATEGORY_SALES)
 
 
 def stream_order_line_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines paired with their orders across two streams, and the lines left without one."""
     warehouse = Warehouse.temporary(spark)
     orders, lines = (_stream(spark, data_dir, table, STAGE) for table in (ORDERS, ORDER_ITEMS))
     sales.order_line_match(orders, lines).catch_up(warehouse)
@@ -59,5 +66,6 @@ def stream_order_line_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_rating_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's ratings over sliding four-week windows, with poor spells flagged."""
     job = ratings.rating_alerts(_stream(spark, data_dir, REVIEWS, SHOP))
     return _final_table(spark, job, ratings.RATING_WINDOWS)
