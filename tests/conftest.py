@@ -83,3 +83,17 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
 def many_partitions(configure) -> None:
     """Keep small data spread over all shuffle partitions, as large data would be."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def cluster_like(configure) -> None:
+    """Nothing is small enough to broadcast, and the size limits shrink along with the data."""
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "32",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+        }
+    )

@@ -23,8 +23,8 @@ def test_generate_check_ingest_and_report(command, tmp_path):
     assert "false" not in command("check", data)
     assert "|reviews|150|" in command("ingest", data, warehouse)
     assert "|category_sales_summary|4|5|" in command("report", warehouse, results)
-    statement = "SELECT * FROM orders WHERE order_id <= ? AND order_date >= ?"
-    assert "|first|12|" in command("sql", warehouse, results, "first", statement, 12, "2020-01-01")
+    statement = "SELECT count(*) FROM orders WHERE order_id <= ? AND order_date >= ?"
+    assert "|12|" in command("sql", warehouse, results, "first", statement, 12, "2020-01-01")
     assert "|customers|25|" in command("subset", warehouse, tmp_path / "small", "--one-in", 4)
 
 

@@ -13,12 +13,10 @@ from tests.building import SMALL_SHOP, SMALL_SHOP_SIZES, small_shop, write_csv_f
 from tests.comparing import assert_same_rows, rows_of
 from tillworks.plans import deliveries, loading
 from tillworks.quality.profile import table_row_counts
-from tillworks.quality.rules import Rule, integrity_rule_summary, rules_of
+from tillworks.quality.rules import RULES, Rule, integrity_rule_summary
 from tillworks.schema import TABLES, Dataset
 from tillworks.sources.folder import read_records, read_stage
 
-RULES = [rule for table in TABLES.values() for rule in rules_of(table)]
-
 
 def stored_sizes(warehouse) -> dict[str, int]:
     return dict(table_row_counts(warehouse.current().dataset()).collect())

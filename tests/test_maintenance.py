@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import frame, records
+from tests.building import dataset, frame, records
 from tests.comparing import assert_same_rows, executed_plan, in_any_order
 from tillworks.analytics.reports import product_performance_with_reviews
 from tillworks.analytics.totals import valued_orders
@@ -83,9 +83,20 @@ def test_refreshed_totals_equal_a_full_recomputation_every_time(spark, warehouse
     assert not any("/order_items/" in path for path in reports[2].inputFiles())
 
 
+def test_totals_that_another_job_left_stale_are_computed_anew(spark, shop, warehouse):
+    warehouse.copy_in(shop)
+    product_totals.store_product_totals(warehouse)
+    deletion = feed(spark, (1, "2024-12-01T10:00", "delete", 102, None, None))
+    orders.cascade_order_deletes(warehouse, deletion)
+    version = product_totals.refresh_product_totals(warehouse, dataset(spark))
+    expected = product_performance_with_reviews(version.dataset())
+    assert_same_rows(product_totals.stored_product_report(version), expected)
+
+
 def test_the_feed_moves_orders_between_months_and_leaves_other_months_alone(spark, shop, warehouse):
     def files_by_month(version) -> dict[str, str]:
-        return {Path(path).parent.name[5:12]: path for path in version.read("orders").inputFiles()}
+        paths = version.read("orders").inputFiles()
+        return {Path(path).parent.name.removeprefix("month="): path for path in paths}
 
     before = files_by_month(orders.store_orders_by_month(warehouse, shop.orders))
     changes = feed(

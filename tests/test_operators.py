@@ -12,22 +12,23 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, executed_plan
 from tillworks.operators import graph, overlap
 from tillworks.operators.frames import literal_rows
+from tillworks.operators.groups import Groups
 from tillworks.operators.itemsets import frequent_sets
-from tillworks.operators.joins import as_of_join
-from tillworks.operators.ordered import exact_percentiles, ordered_scan
+from tillworks.operators.joins import as_of_join, lookup
+from tillworks.operators.ordered import exact_percentiles, number_rows, ordered_scan
 
 
 @pytest.fixture
 def events(spark):
     """Half of the rows have key 0 and a quarter a null key, so both span several blocks."""
     random = Random(1)
-    rows = [
-        (random.choice([0, 0, None, random.randrange(30)]), time, random.randint(-5, 20), random.choice([None, "x", "y"]))
-        for time in random.sample(range(5000), 1500)
-    ]
+    rows = []
+    for time in random.sample(range(5000), 1500):
+        key = random.choice([0, 0, None, random.randrange(30)])
+        rows.append((key, time, random.randint(-5, 20), random.choice([None, "x", "y"])))
     return literal_rows(spark, rows, "key long, time long, amount long, note string")
 
 
@@ -46,13 +47,33 @@ def test_ordered_scan_equals_a_window(events, many_partitions, keys):
     assert_same_rows(scanned, events.select("*", *(column.over(window) for column in wanted)))
 
 
+def test_rows_are_numbered_across_partitions(events, many_partitions):
+    numbered = events.withColumn("number", F.row_number().over(Window.orderBy("key", "time")))
+    assert_same_rows(number_rows(events, ["key", "time"], "number"), numbered)
+
+
+@pytest.mark.parametrize("nulls_match", [False, True])
+def test_a_lookup_between_two_aggregates_splits_the_hot_key(spark, cluster_like, nulls_match):
+    key = F.expr("CASE WHEN id % 3 = 0 THEN 1 WHEN id > 10 THEN id END")
+    rows = spark.range(0, 150_000, 1, 16).select(key.alias("key"), F.xxhash64("id").alias("load"))
+    sizes = rows.groupBy("key").count()
+    joined = lookup(rows, sizes, ["key"], nulls_match=nulls_match)
+    repeated = joined.groupBy("key").agg(F.max("count").alias("n"), F.max("load")).where("n > 1")
+    assert "skew=true" in executed_plan(repeated)
+    assert_same_rows(repeated.select("key", "n"), [(1, 50_000), (None, 7)][: 1 + nulls_match])
+
+
 def test_exact_percentiles_pick_by_position(events, many_partitions):
     percents = {f"p{percent}": percent for percent in (0, 1, 50, 99, 100)}
     groups = defaultdict(list)
     for row in events.orderBy("amount").collect():
         groups[row.key].append(row.amount)
+
+    def pick(values: list[int], percent: int) -> int:
+        return values[max(math.ceil(percent * len(values) / 100) - 1, 0)]
+
     expected = [
-        (key, len(values), *(values[max(math.ceil(p * len(values) / 100) - 1, 0)] for p in percents.values()))
+        (key, len(values), *(pick(values, percent) for percent in percents.values()))
         for key, values in groups.items()
     ]
     assert_same_rows(exact_percentiles(events, ["key"], "amount", percents), expected)
@@ -77,14 +98,19 @@ def groups() -> list[set[int]]:
 
 def members_of(spark, groups):
     rows = [(item, number) for number, group in enumerate(groups) for item in group]
-    return overlap.memberships(literal_rows(spark, rows * 2, "i long, g long"), "i", "g")
+    return Groups.of(literal_rows(spark, rows * 2, "i long, g long"), "i", "g")
 
 
 @pytest.fixture(params=["default limits", "tiny limits"])
-def members(spark, groups, request, monkeypatch):
+def limits(request, monkeypatch):
     if request.param == "tiny limits":
-        for name, value in {"SMALL_GROUP": 2, "MAX_HELD_BACK": 2, "TILE_SIDE": 4}.items():
-            monkeypatch.setattr(overlap, name, value)
+        limits = {"groups.SMALL_GROUP": 6, "groups.TILE_SIDE": 4, "overlap.MAX_HELD_BACK": 2}
+        for name, value in limits.items():
+            monkeypatch.setattr(f"tillworks.operators.{name}", value)
+
+
+@pytest.fixture
+def members(spark, groups, limits):
     return members_of(spark, groups)
 
 
@@ -122,7 +148,7 @@ def test_a_giant_group_is_never_paired_up(spark):
     assert dict(counts.collect()) == {199_999: 199_998, 200_000: 2, 2: 1}
 
 
-def test_frequent_sets_are_exact(spark):
+def test_frequent_sets_are_exact(spark, limits):
     random = Random(3)
     groups = [set(random.sample(range(10), random.randint(1, 9))) for _ in range(40)]
     counts = Counter(s for g in groups for size in range(1, 10) for s in combinations(sorted(g), size))
@@ -133,7 +159,7 @@ def test_frequent_sets_are_exact(spark):
     )
 
 
-def test_pagerank_equals_power_iteration_over_the_links(spark, groups):
+def test_pagerank_equals_power_iteration_over_the_links(groups, members):
     weights = Counter(pair for group in groups for pair in permutations(group, 2))
     strengths = Counter(a for a, _ in weights.elements())
     scores = dict.fromkeys(strengths, 1 / len(strengths))
@@ -141,7 +167,7 @@ def test_pagerank_equals_power_iteration_over_the_links(spark, groups):
         previous, scores = scores, dict.fromkeys(strengths, 0.15 / len(strengths))
         for (a, b), weight in weights.items():
             scores[b] += 0.85 * previous[a] * weight / strengths[a]
-    assert_same_rows(graph.shared_group_pagerank(members_of(spark, groups), 7), scores.items())
+    assert_same_rows(graph.shared_group_pagerank(members, 7), scores.items())
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tests.building import SMALL_SHOP, dataset, write_csv_folder
 from tests.comparing import rows_of
 from tillworks.analytics.reports import STANDARD_REPORTS
-from tillworks.plans.end_to_end import run_stages
 from tillworks.generation.tables import Sizes
+from tillworks.plans.end_to_end import run_stages
 from tillworks.plans.loading import LoadRefused
 from tillworks.plans.reporting import ReportError, export_reports, export_sql, run_sql
 from tillworks.sources.folder import read_shop
@@ -81,7 +81,8 @@ def test_a_failing_statement_names_its_query(shop, tmp_path, statement):
 
 
 def test_an_empty_result_exports_its_header(shop, tmp_path):
-    assert export_sql(shop, "none", "SELECT email FROM customers WHERE ?", [False], str(tmp_path)) == 0
+    statement = "SELECT email FROM customers WHERE ?"
+    assert export_sql(shop, "none", statement, [False], str(tmp_path)).count() == 0
     assert read_export(tmp_path / "none") == (["email"], [])
 
 

@@ -51,6 +51,13 @@ def test_order_details_take_a_period_and_a_limit(shop):
     assert [row[0] for row in reports.complete_order_details(shop, limit=3).collect()] == [104, 103, 102]
 
 
+@pytest.mark.parametrize("newest_orders", [1, 3])
+def test_order_details_look_further_if_the_newest_orders_fall_short(shop, monkeypatch, newest_orders):
+    expected = lines_of(reports.complete_order_details(shop, limit=3))
+    monkeypatch.setattr(reports, "NEWEST_ORDERS", newest_orders)
+    assert lines_of(reports.complete_order_details(shop, limit=3)) == expected
+
+
 def test_an_order_counts_once_in_each_of_its_categories(shop):
     assert lines_of(reports.category_sales_summary(shop)) == [
         "Home & Garden | 3 | 4 | 40.00 | 13.33",

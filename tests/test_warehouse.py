@@ -1,4 +1,4 @@
-"""Versions, partitions and scratch space."""
+"""Versions, changes to single files, and scratch space."""
 
 from __future__ import annotations
 
@@ -8,26 +8,37 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows
+from tests.building import SMALL_SHOP, write_parquet
+from tests.comparing import assert_same_rows, rows_of
+from tillworks.schema import ORDERS
 from tillworks.session import concurrently
 from tillworks.sources import files
-from tillworks.sources.scratch import materialize, materialized, scratch_folder
-from tillworks.sources.warehouse import by_id_range
+from tillworks.sources.counters import add_to_counters
+from tillworks.sources.scratch import checkpoint, materialize, materialized, scratch_folder
+from tillworks.sources.warehouse import Warehouse
 
 
 def numbers(spark, start: int, end: int, label: str):
-    return spark.range(start, end).withColumn("label", F.lit(label))
+    """Ten ids to a partition, and so to a file."""
+    ids = spark.range(start, end, numPartitions=(end - start + 9) // 10)
+    return ids.withColumn("label", F.lit(label))
 
 
 def publish(warehouse, rows):
     draft = warehouse.draft()
-    draft.replace("numbers", rows, by_id_range("id", width=10))
+    draft.replace("numbers", rows)
     return draft.publish()
 
 
+def rows_in_shared_files(first, second):
+    shared = set(first.inputFiles()) & set(second.inputFiles())
+    return first.sparkSession.read.parquet(*map(files.from_uri, shared))
+
+
 def test_a_missing_warehouse_is_an_error(warehouse):
-    with pytest.raises(FileNotFoundError):
-        warehouse.current()
+    for attempt in (warehouse.current, warehouse.revise, lambda: warehouse.version(1)):
+        with pytest.raises(FileNotFoundError):
+            attempt()
 
 
 def test_a_reader_keeps_its_version_and_never_sees_a_draft(spark, warehouse):
@@ -37,7 +48,7 @@ def test_a_reader_keeps_its_version_and_never_sees_a_draft(spark, warehouse):
     assert warehouse.current().read("numbers").count() == 3
     draft.publish()
     assert warehouse.current().read("numbers").count() == 5
-    assert first.read("numbers").count() == 3
+    assert first.read("numbers").count() == warehouse.version(1).read("numbers").count() == 3
 
 
 def test_the_slower_of_two_writers_is_refused(warehouse):
@@ -48,26 +59,74 @@ def test_the_slower_of_two_writers_is_refused(warehouse):
     assert warehouse.current().notes == {"by": "quick"}
 
 
-def test_changes_rewrite_only_their_own_partitions(spark, warehouse):
-    before = set(publish(warehouse, numbers(spark, 0, 40, "old")).read("numbers").inputFiles())
-    draft = warehouse.draft()
+@pytest.mark.parametrize("folder", ["plain", "50% off é"])
+def test_changes_rewrite_only_their_own_files(spark, tmp_path, folder):
+    warehouse = Warehouse(spark, tmp_path / folder)
+    before = publish(warehouse, numbers(spark, 0, 40, "old")).read("numbers")
+    draft = warehouse.revise()
     draft.upsert("numbers", numbers(spark, 38, 42, "new"), ["id"])
-    draft.delete("numbers", spark.range(10), ["id"])
+    draft.swap("numbers", spark.range(10))
     after = draft.publish().read("numbers")
     assert_same_rows(after, numbers(spark, 10, 38, "old").union(numbers(spark, 38, 42, "new")))
-    assert {Path(f).parent.name for f in before & set(after.inputFiles())} == {"part=1", "part=2"}
+    assert_same_rows(rows_in_shared_files(before, after), numbers(spark, 10, 30, "old"))
+
+
+def test_rewritten_files_stay_sorted_apart(spark, warehouse, many_partitions):
+    publish(warehouse, numbers(spark, 0, 80, "old").repartition(4))
+    draft = warehouse.revise()
+    draft.upsert("numbers", numbers(spark, 0, 80, "new"), ["id"])
+    recent = draft.read_matching("numbers", spark.range(76, 80))
+    assert len(recent.inputFiles()) == 1 < len(draft.read("numbers").inputFiles())
+    assert_same_rows(recent, numbers(spark, 76, 80, "new"))
+
+
+def test_a_moved_warehouse_still_reads(spark, warehouse, tmp_path):
+    publish(warehouse, numbers(spark, 0, 20, "row"))
+    draft = warehouse.revise()
+    draft.swap("numbers", spark.range(1))
+    draft.publish()
+    moved = Warehouse(spark, Path(warehouse.root).rename(tmp_path / "moved"))
+    assert_same_rows(moved.current().read("numbers"), numbers(spark, 1, 20, "row"))
+
+
+def test_adopted_files_are_never_changed(spark, shop, warehouse, tmp_path):
+    source = tmp_path / "outside" / "orders.parquet"
+    write_parquet(source, ORDERS, SMALL_SHOP["orders"])
+    content = source.read_bytes()
+    warehouse.adopt({"orders": str(source)})
+    draft = warehouse.revise()
+    draft.swap("orders", spark.range(100, 102).toDF("order_id"))
+    assert_same_rows(draft.publish().read("orders"), shop.orders.where("order_id >= 102"))
+    assert list(source.parent.iterdir()) == [source] and source.read_bytes() == content
 
 
 def test_appends_skip_known_rows_and_are_compacted(spark, warehouse):
     publish(warehouse, numbers(spark, 0, 1, "row"))
-    draft = warehouse.draft()
+    draft = warehouse.revise()
     for end in range(2, 6):
-        assert draft.append_unseen("numbers", numbers(spark, 0, end, "row")).count() == 1
-    draft.compact(max_folders=3)
+        assert draft.append_unseen("numbers", numbers(spark, 0, end, "row"), "id").count() == 1
+    draft.compact("numbers")
     assert len(draft.read("numbers").inputFiles()) == 1
     assert_same_rows(draft.read("numbers"), numbers(spark, 0, 5, "row"))
 
 
+def test_counters_find_their_rows_by_null_keys_too(spark, warehouse):
+    def amounts(*rows):
+        return spark.createDataFrame(rows, "day long, kind string, total long")
+
+    publish(warehouse, amounts((None, "a", 1), (1, None, 2), (1, "a", 3)).repartition(3))
+    draft = warehouse.revise()
+    for row in ((None, "a", 10), (1, None, 20), (2, "b", 30)):
+        add_to_counters(draft, "numbers", amounts(row), ["day", "kind"])
+    expected = [(None, "a", 11), (1, None, 22), (1, "a", 3), (2, "b", 30)]
+    assert_same_rows(draft.read("numbers"), expected)
+
+
+def test_a_checkpoint_keeps_the_order_of_the_rows(spark, many_partitions):
+    rows = spark.range(100).orderBy(F.xxhash64("id"))
+    assert rows_of(checkpoint(rows)) == rows_of(rows)
+
+
 def test_short_lived_tables_are_removed_and_others_stay(spark):
     kept = materialize(spark.range(5))
     with materialized(spark, spark.range(5)) as brief:

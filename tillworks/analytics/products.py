@@ -81,7 +81,7 @@ def supplier_scorecard(shop: Dataset) -> DataFrame:
         .groupBy("supplier")
         .agg(F.count_distinct("order_id").alias("total_orders"))
     )
-    return lookup(ranges, orders, ["supplier"], "left").select(
+    return lookup(ranges, orders, ["supplier"], "left", nulls_match=True).select(
         "supplier",
         "product_count",
         "unsold_products",

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import cache, partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,14 +18,21 @@ from tillworks.analytics.totals import (
 from tillworks.functions.dates import days_before_latest
 from tillworks.functions.money import or_zero, rounded_average
 from tillworks.functions.text import customer_name
-from tillworks.operators.joins import lookup
 from tillworks.schema import Dataset
+from tillworks.sources.scratch import materialize
+
+Report = Callable[[Dataset], DataFrame]
 
+# The latest lines are first sought among this many orders, which bounds their broadcast.
+NEWEST_ORDERS = 5000
 
-def top_customers_by_revenue(shop: Dataset, limit: int = 20) -> DataFrame:
+
+def top_customers_by_revenue(
+    shop: Dataset, limit: int = 20, buyers: Report = buyer_totals
+) -> DataFrame:
     """The customers who spent the most, to aim loyalty efforts."""
     return (
-        shop.customers.join(buyer_totals(shop), "customer_id")
+        shop.customers.join(buyers(shop), "customer_id")
         .select(
             "customer_id",
             customer_name(),
@@ -69,26 +79,29 @@ def lines_of(orders: DataFrame, shop: Dataset) -> DataFrame:
     Ids roughly follow time, so for recent orders the lowest id lets the scan skip most lines.
     """
     lowest_id = orders.agg(F.min("order_id")).scalar()
-    return lookup(shop.order_items.where(F.col("order_id") >= lowest_id), orders, ["order_id"])
+    return shop.order_items.where(F.col("order_id") >= lowest_id).join(orders, "order_id")
 
 
 def complete_order_details(shop: Dataset, days: int = 30, limit: int = 100) -> DataFrame:
-    """The latest order lines with their customer and product. The limit may split an order."""
-    lines = lines_of(recent_orders(shop, days), shop)
-    return (
-        with_product(with_customer(lines, shop, customer_name()), shop, "product_name")
-        .orderBy(F.desc("order_date"), F.desc("order_id"), "order_item_id")
-        .limit(limit)
-        .select(
-            "order_id",
-            "order_date",
-            "customer_name",
-            "product_name",
-            "quantity",
-            "subtotal",
-            "status",
-        )
-    )
+    """The latest order lines with their customer and product. The limit may split an order.
+
+    The newest orders nearly always fill the limit, and finding their lines shuffles no large
+    table. Only if they fall short are all orders of the period joined.
+    """
+    newest_first = [F.desc("order_date"), F.desc("order_id")]
+    columns = "order_id order_date customer_name product_name quantity subtotal status".split()
+
+    def latest(lines: DataFrame) -> DataFrame:
+        named = with_product(lines, shop, "product_name").select("order_item_id", *columns)
+        return materialize(named.orderBy(*newest_first, "order_item_id").limit(limit))
+
+    recent = recent_orders(shop, days).select("order_id", "customer_id", "order_date", "status")
+    newest = F.broadcast(recent.orderBy(*newest_first).limit(NEWEST_ORDERS))
+    newest = F.broadcast(with_customer(newest, shop, customer_name()))
+    found = latest(shop.order_items.join(newest, "order_id"))
+    if found.count() < limit:
+        found = latest(lines_of(with_customer(recent, shop, customer_name()), shop))
+    return found.orderBy(*newest_first, "order_item_id").limit(limit).select(*columns)
 
 
 def category_sales_summary(shop: Dataset) -> DataFrame:
@@ -111,15 +124,17 @@ def category_report(category_totals: DataFrame) -> DataFrame:
     ).orderBy(F.desc("total_revenue"), "category")
 
 
-def repeat_buyers(shop: Dataset, min_orders: int = 2) -> DataFrame:
+def repeat_buyers(shop: Dataset, min_orders: int = 2, buyers: Report = buyer_totals) -> DataFrame:
     """The totals of the buyers with at least ``min_orders`` orders that have lines."""
-    return buyer_totals(shop).where(F.col("total_orders") >= min_orders)
+    return buyers(shop).where(F.col("total_orders") >= min_orders)
 
 
-def customer_engagement_metrics(shop: Dataset, min_orders: int = 2, limit: int = 50) -> DataFrame:
+def customer_engagement_metrics(
+    shop: Dataset, min_orders: int = 2, limit: int = 50, buyers: Report = buyer_totals
+) -> DataFrame:
     """The highest-spending repeat buyers with their review activity."""
     return (
-        shop.customers.join(repeat_buyers(shop, min_orders), "customer_id")
+        shop.customers.join(repeat_buyers(shop, min_orders, buyers), "customer_id")
         .join(review_totals(shop.reviews, "customer_id"), "customer_id", "left")
         .select(
             "customer_id",
@@ -135,10 +150,23 @@ def customer_engagement_metrics(shop: Dataset, min_orders: int = 2, limit: int =
     )
 
 
-STANDARD_REPORTS = {
+STANDARD_REPORTS: dict[str, Report] = {
     "top_customers_by_revenue": top_customers_by_revenue,
     "product_performance_with_reviews": product_performance_with_reviews,
     "complete_order_details": complete_order_details,
     "category_sales_summary": category_sales_summary,
     "customer_engagement_metrics": customer_engagement_metrics,
 }
+
+
+def standard_report_batch() -> dict[str, Report]:
+    """The five reports for one run, in which both customer reports share one pass over the lines."""
+
+    @cache
+    def stored_buyers(shop: Dataset) -> DataFrame:
+        return materialize(buyer_totals(shop).select("customer_id", "total_orders", "total_spent"))
+
+    sharing = (top_customers_by_revenue, customer_engagement_metrics)
+    return STANDARD_REPORTS | {
+        report.__name__: partial(report, buyers=stored_buyers) for report in sharing
+    }

@@ -1,7 +1,8 @@
 """The totals that most analyses start from.
 
 Lines and reviews are totalled before they meet another table. That keeps one from multiplying
-the other, and it reduces a hot order, product or customer to one row before the join.
+the other, and it reduces a hot order, product or customer to one row before the join. Where single
+lines must meet their parent, adaptive execution cuts a hot key's lines into pieces.
 """
 
 from __future__ import annotations
@@ -10,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import latest, month_start
-from tillworks.operators.joins import lookup
 from tillworks.schema import Dataset
 
 
@@ -61,16 +61,21 @@ def buyer_activity(shop: Dataset) -> DataFrame:
     )
 
 
+def _with_parent(rows: DataFrame, parent: DataFrame, key: str, *columns: str | Column) -> DataFrame:
+    attributes = parent.select(key, *columns)
+    return rows.join(attributes, key).select(*rows.columns, *attributes.columns[1:])
+
+
 def with_order(rows: DataFrame, shop: Dataset, *columns: str | Column) -> DataFrame:
     """The rows whose ``order_id`` is known, with the given columns of that order."""
-    return lookup(rows, shop.orders.select("order_id", *columns), ["order_id"])
+    return _with_parent(rows, shop.orders, "order_id", *columns)
 
 
 def with_product(rows: DataFrame, shop: Dataset, *columns: str | Column) -> DataFrame:
     """The rows whose ``product_id`` is known, with the given columns of that product."""
-    return lookup(rows, shop.products.select("product_id", *columns), ["product_id"])
+    return _with_parent(rows, shop.products, "product_id", *columns)
 
 
 def with_customer(rows: DataFrame, shop: Dataset, *columns: str | Column) -> DataFrame:
     """The rows whose ``customer_id`` is known, with the given columns of that customer."""
-    return lookup(rows, shop.customers.select("customer_id", *columns), ["customer_id"])
+    return _with_parent(rows, shop.customers, "customer_id", *columns)

@@ -58,10 +58,9 @@ def report(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Export the result of a SQL query over the warehouse's tables as CSV."""
+    """Run a SQL query over the warehouse's tables, export its result and show the first rows."""
     shop = Warehouse(spark, args.warehouse).current().dataset()
-    row_count = export_sql(shop, args.name, args.statement, args.values, args.results_dir)
-    return _row_counts(spark, {args.name: row_count})
+    return export_sql(shop, args.name, args.statement, args.values, args.results_dir)
 
 
 def subset(spark: SparkSession, args: Namespace) -> DataFrame:

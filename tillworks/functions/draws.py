@@ -29,7 +29,10 @@ class Draws:
         return F.pmod(self.bits(tag), F.lit(high - low + 1)) + low
 
     def choice(self, tag: str, options: Sequence[str]) -> Column:
-        return F.lit(list(options))[self.integer(tag, 0, len(options) - 1).cast("int")]
+        """Uniform among ``options``, each of which is a single line."""
+        # One literal builds far faster than one per option, and Spark folds the split.
+        array = F.split(F.lit("\n".join(options)), "\n")
+        return F.get(array, F.pmod(self.bits(tag), len(options)).cast("int"))
 
     def day(self, tag: str, first: date | Column, last: date) -> Column:
         """Uniform from ``first`` to ``last``, inclusive; ``first`` itself if that is later."""

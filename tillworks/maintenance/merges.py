@@ -1,4 +1,4 @@
-"""Merging a later export into stored tables by id. Only partitions with changes are rewritten."""
+"""Merging a later export into stored tables by id. Only files with changes are rewritten."""
 
 from __future__ import annotations
 
@@ -11,12 +11,13 @@ from tillworks.operators.frames import union_all
 from tillworks.operators.joins import lookup
 from tillworks.quality import screening
 from tillworks.quality.profile import table_row_counts
-from tillworks.schema import CUSTOMERS, DATE, LOAD_TIERS, PRODUCTS, Dataset, Table
+from tillworks.schema import CUSTOMERS, DATE, LOAD_TIERS, PRODUCTS, TABLES, Dataset, Table
 from tillworks.session import concurrently
 from tillworks.sources.scratch import materialize, materialized
-from tillworks.sources.warehouse import Draft, Warehouse, by_id_range
+from tillworks.sources.warehouse import Draft, Warehouse
 
 CUSTOMER_HISTORY = "customer_history"
+_FATES = ("inserted", "updated", "unchanged", "rejected")
 
 
 def compare_with_stored(incoming: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
@@ -33,38 +34,33 @@ def is_change() -> Column:
     return F.col("action").isin("inserted", "updated")
 
 
+def _ids(staged: DataFrame, table: Table) -> DataFrame:
+    return staged.select(table.key).dropna().distinct()
+
+
 def merge_export(warehouse: Warehouse, staged: Dataset) -> DataFrame:
     """Upsert an unchecked export into all five tables without breaking any rule.
 
     Rows that would break one go to the quarantine tables and leave the stored row alone.
     Returns, per table, how many distinct staged rows met each fate, and ``rows_after``.
     """
-    draft = warehouse.draft()
-    summaries = []
-    for tier in LOAD_TIERS:
-        summaries += concurrently(
-            warehouse.spark, lambda table: _merge_table(draft, table, staged[table.name]), tier
-        )
+    draft = warehouse.revise()
+
+    def merge(table: Table) -> DataFrame:
+        return _merge_table(draft, table, table.conform(staged[table.name]))
+
+    fates = [counts for tier in LOAD_TIERS for counts in concurrently(draft.spark, merge, tier)]
     sizes = table_row_counts(draft.publish().dataset()).withColumnRenamed("row_count", "rows_after")
-    return union_all(summaries).join(sizes, "table_name")
+    return union_all(fates).join(sizes, "table_name")
 
 
 def _merge_table(draft: Draft, table: Table, staged: DataFrame) -> DataFrame:
-    rows = screening.collapse_copies(table.conform(staged))
-
-    def claimed_by_several_ids(column: str) -> DataFrame:
-        claims = union_all(side.select(column, table.key) for side in (staged, draft.read(table.name)))
-        return (
-            claims.groupBy(column)
-            .agg((F.min(table.key) != F.max(table.key)).alias("several"))
-            .where("several")
-            .select(column)
-        )
-
-    contested = {column: claimed_by_several_ids(column) for column in table.unique}
-    screened = screening.screen(rows, table, contested, parents=draft.dataset())
+    """Merge one table, whose parents the draft already holds merged, and count the fates."""
+    parents = Dataset(lambda name: draft.read_span(name, staged.select(TABLES[name].key)))
+    rivals = staged.dropna(subset=table.key).unionByName(draft.read(table.name))
+    screened = screening.screen(staged, table, parents, rivals)
     judged = materialize(
-        compare_with_stored(screened, draft.read_near(table.name, staged), table)
+        compare_with_stored(screened, draft.read_matching(table.name, _ids(staged, table)), table)
         .withColumn("action", F.when(screening.is_sound(), F.col("action")).otherwise("rejected"))
         .drop("stored")
     )
@@ -72,23 +68,26 @@ def _merge_table(draft: Draft, table: Table, staged: DataFrame) -> DataFrame:
     draft.replace(screening.quarantine_name(table), screening.set_aside(judged, table))
     return judged.agg(
         F.lit(table.name).alias("table_name"),
-        *(
-            F.count_if(F.col("action") == action).alias(action)
-            for action in ("inserted", "updated", "unchanged", "rejected")
-        ),
+        *(F.count_if(F.col("action") == fate).alias(fate) for fate in _FATES),
     )
 
 
+def upsert_usable_rows(draft: Draft, table: Table, staged: DataFrame) -> DataFrame:
+    """Apply the staged rows that are sound in themselves. Returns them as ``compare_with_stored``."""
+    stored = draft.read_matching(table.name, _ids(staged, table))
+    compared = materialize(compare_with_stored(screening.usable_rows(staged, table), stored, table))
+    draft.upsert(table.name, compared.where(is_change()), [table.key])
+    return compared
+
+
 def upsert_products(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Apply new products and changed prices and stock to the catalog.
 
     Returns the merged catalog with each product's ``action`` and ``previous_price``. A product
     without a usable staged row is 'kept'.
     """
-    draft = warehouse.draft()
-    usable = screening.usable_rows(staged, PRODUCTS)
-    compared = materialize(compare_with_stored(usable, draft.read_near("products", staged), PRODUCTS))
-    draft.upsert("products", compared.where(is_change()), ["product_id"])
+    draft = warehouse.revise()
+    compared = upsert_usable_rows(draft, PRODUCTS, staged)
     kept = F.col("action").isNull()
     return (
         draft.publish()
@@ -109,15 +108,17 @@ def start_customer_history(warehouse: Warehouse, customers: DataFrame) -> None:
         {"version": F.lit(1), "valid_from": unbounded, "valid_to": unbounded}
     )
     draft = warehouse.draft()
-    draft.replace(CUSTOMER_HISTORY, history, by_id_range("customer_id"))
+    draft.replace(CUSTOMER_HISTORY, history)
     draft.publish()
 
 
 def merge_customer_history(warehouse: Warehouse, staged: DataFrame, load_date: date) -> DataFrame:
     """Give each new or changed customer a new version, closing the old one. Returns the history."""
-    draft = warehouse.draft()
-    current = draft.read_near(CUSTOMER_HISTORY, staged).where(F.col("valid_to").isNull())
-    compared = compare_with_stored(screening.usable_rows(staged, CUSTOMERS), current, CUSTOMERS)
+    draft = warehouse.revise()
+    known = draft.read_matching(CUSTOMER_HISTORY, _ids(staged, CUSTOMERS))
+    compared = compare_with_stored(
+        screening.usable_rows(staged, CUSTOMERS), known.where(F.isnull("valid_to")), CUSTOMERS
+    )
     closed = F.col("stored").withField("valid_to", F.lit(load_date))
     opened = F.struct(
         *CUSTOMERS.columns,
@@ -125,7 +126,7 @@ def merge_customer_history(warehouse: Warehouse, staged: DataFrame, load_date: d
         F.lit(load_date).alias("valid_from"),
         F.lit(None).cast(DATE).alias("valid_to"),
     )
-    versions = compared.where(is_change()).select(F.inline(F.array_compact(F.array(closed, opened))))
-    with materialized(warehouse.spark, versions) as changed:
+    versions = F.inline(F.array_compact(F.array(closed, opened)))
+    with materialized(warehouse.spark, compared.where(is_change()).select(versions)) as changed:
         draft.upsert(CUSTOMER_HISTORY, changed, ["customer_id", "version"])
     return draft.publish().read(CUSTOMER_HISTORY)

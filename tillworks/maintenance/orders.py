@@ -5,36 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.analytics.order_flow import is_delete, last_changes
+from tillworks.analytics.order_flow import CHANGE_ORDER, is_delete, last_changes
 from tillworks.analytics.totals import valued_orders
 from tillworks.functions.money import or_zero
-from tillworks.operators.joins import lookup
 from tillworks.schema import ORDERS, Dataset
+from tillworks.session import concurrently
 from tillworks.sources.scratch import materialize, materialized
-from tillworks.sources.warehouse import Version, Warehouse, by_month
+from tillworks.sources.warehouse import Version, Warehouse
 
 REMOVED_ORDERS = "removed_orders"
 
 
 def store_orders_by_month(warehouse: Warehouse, orders: DataFrame) -> Version:
-    """Publish ``orders`` with one partition per month, since the feed mostly touches recent ones."""
+    """Publish ``orders`` with a folder per month, since the feed mostly touches recent ones."""
     draft = warehouse.draft()
-    draft.replace("orders", ORDERS.conform(orders), by_month("order_date"))
+    draft.replace("orders", ORDERS.conform(orders), month_of="order_date")
     return draft.publish()
 
 
 def apply_order_changes(warehouse: Warehouse, changes: DataFrame) -> Version:
     """Give every order in the feed the state after its last change. No rule is checked.
 
-    Only the partitions that an order enters or leaves are rewritten.
+    Only the months that an order enters or leaves get new files.
     """
-    draft = warehouse.draft()
+    draft = warehouse.revise()
     with materialized(warehouse.spark, last_changes(changes, "order_id")) as last:
-        incoming = ORDERS.conform(last.where(~is_delete()))
-        outgoing = draft.read("orders").join(last, "order_id", "left_semi")
-        touched = draft.partitions_of("orders", incoming.unionByName(outgoing))
-        kept = draft.read("orders", touched).join(last, "order_id", "left_anti")
-        draft.rewrite("orders", touched, kept.unionByName(incoming))
+        draft.swap("orders", last.select("order_id"), last.where(~is_delete()))
     return draft.publish()
 
 
@@ -43,14 +39,13 @@ def cascade_order_deletes(warehouse: Warehouse, changes: DataFrame) -> DataFrame
 
     Returns what went, one row per order. The same rows are added to ``removed_orders``.
     """
-    draft = warehouse.draft()
-    deleted = last_changes(changes, "order_id").where(is_delete())
-    orders = materialize(draft.read("orders").join(deleted, "order_id", "left_semi"))
-    lines = materialize(
-        lookup(draft.read("order_items"), orders.select("order_id"), ["order_id"], "left_semi")
-    )
-    draft.delete("orders", orders, ["order_id"])
-    draft.delete("order_items", lines, ["order_item_id"])
+    draft = warehouse.revise()
+    last = last_changes(changes.select("order_id", "op", *CHANGE_ORDER), "order_id")
+    deleted = materialize(last.where(is_delete()).select("order_id"))
+    orders = materialize(draft.read_matching("orders", deleted))
+    gone = orders.select("order_id")
+    lines = draft.read_matching("order_items", gone)
+    concurrently(draft.spark, lambda name: draft.swap(name, gone), ("orders", "order_items"))
 
     removed = valued_orders(Dataset.of(orders=orders, order_items=lines), keep_empty=True).select(
         "order_id",

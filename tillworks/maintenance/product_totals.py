@@ -8,24 +8,26 @@ from pyspark.sql import functions as F
 from tillworks.analytics.reports import product_report
 from tillworks.analytics.totals import line_totals, review_totals
 from tillworks.functions.money import TOTAL, or_zero
-from tillworks.maintenance.merges import compare_with_stored, is_change
-from tillworks.operators.frames import union_all
-from tillworks.quality.screening import usable_rows
+from tillworks.maintenance.merges import is_change, upsert_usable_rows
 from tillworks.schema import ORDER_ITEMS, REVIEWS, Dataset, Table
 from tillworks.session import concurrently
-from tillworks.sources.scratch import materialize
-from tillworks.sources.warehouse import Version, Warehouse, by_id_range
+from tillworks.sources.counters import add_to_counters, sum_by
+from tillworks.sources.warehouse import Version, Warehouse
 
 PRODUCT_TOTALS = "product_totals"
 _MEASURES = ("units", "revenue", "review_count", "rating_count", "rating_sum")
 
 
 def store_product_totals(warehouse: Warehouse) -> Version:
-    """Total the warehouse's lines and reviews per product. This is the only full pass."""
-    draft = warehouse.draft()
-    totals = _add_up(_contributions(draft.read("order_items"), draft.read("reviews")))
-    draft.replace(PRODUCT_TOTALS, totals, by_id_range("product_id"))
-    return draft.publish()
+    """Total the warehouse's lines and reviews per product.
+
+    This is the only full pass. It is due again only after another job has changed those tables.
+    """
+    draft = warehouse.revise()
+    amounts = _contributions(draft.read("order_items"), draft.read("reviews"))
+    totals = sum_by(amounts, ["product_id"]).withColumn("revenue", F.col("revenue").cast(TOTAL))
+    draft.replace(PRODUCT_TOTALS, totals)
+    return draft.publish({PRODUCT_TOTALS: "current"})
 
 
 def refresh_product_totals(warehouse: Warehouse, staged: Dataset) -> Version:
@@ -33,25 +35,21 @@ def refresh_product_totals(warehouse: Warehouse, staged: Dataset) -> Version:
 
     Each changed row adds its own values and takes back those of the row it replaces, which may
     belong to another product. Rows and totals are published together, so a second run finds
-    nothing to change.
+    nothing to change. Totals that are missing, or older than another job's changes, are first
+    computed anew.
     """
-    draft = warehouse.draft()
+    if PRODUCT_TOTALS not in warehouse.current().notes:
+        store_product_totals(warehouse)
+    draft = warehouse.revise()
 
     def merge(table: Table) -> DataFrame:
-        rows = staged[table.name]
-        stored = draft.read_near(table.name, rows)
-        compared = compare_with_stored(usable_rows(rows, table), stored, table)
-        changed = materialize(compared.where(is_change()))
-        draft.upsert(table.name, changed, [table.key])
-        return changed
+        return upsert_usable_rows(draft, table, staged[table.name]).where(is_change())
 
     incoming = concurrently(warehouse.spark, merge, (ORDER_ITEMS, REVIEWS))
     outgoing = [rows.where(F.col("stored").isNotNull()).select("stored.*") for rows in incoming]
     difference = _contributions(*incoming).unionByName(_contributions(*outgoing, sign=-1))
-    touched = draft.partitions_of(PRODUCT_TOTALS, difference)
-    totals = _add_up(union_all([draft.read(PRODUCT_TOTALS, touched), difference]))
-    draft.rewrite(PRODUCT_TOTALS, touched, totals)
-    return draft.publish()
+    add_to_counters(draft, PRODUCT_TOTALS, difference, ["product_id"])
+    return draft.publish(draft.notes)
 
 
 def stored_product_report(version: Version) -> DataFrame:
@@ -65,8 +63,3 @@ def _contributions(lines: DataFrame, reviews: DataFrame, sign: int = 1) -> DataF
         review_totals(reviews, "product_id"), allowMissingColumns=True
     )
     return both.select("product_id", *((or_zero(name) * sign).alias(name) for name in _MEASURES))
-
-
-def _add_up(contributions: DataFrame) -> DataFrame:
-    totals = contributions.groupBy("product_id").agg(*(F.sum(m).alias(m) for m in _MEASURES))
-    return totals.withColumn("revenue", F.col("revenue").cast(TOTAL))

@@ -1,5 +1,6 @@
-"""The maintenance jobs as dry runs: each changes a temporary copy of a data folder's tables.
+"""The maintenance jobs as dry runs, which leave the data folder as it is.
 
+Each starts from the folder's checked tables and writes its changes to a temporary warehouse.
 Money comes as doubles.
 """
 
@@ -14,25 +15,25 @@ from tillworks.functions.money import as_doubles
 from tillworks.maintenance import layouts, merges, orders, product_totals
 from tillworks.schema import TABLES, Dataset
 from tillworks.session import concurrently
-from tillworks.sources.folder import read_changes, read_shop, read_stage
+from tillworks.sources.folder import SHOP, read_changes, read_shop, read_stage, table_path
 from tillworks.sources.scratch import scratch_folder
 from tillworks.sources.warehouse import Warehouse
 
 
-def _copy_of(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
+def _warehouse_of(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
-    warehouse.copy_in(read_shop(spark, data_dir), names)
+    warehouse.adopt({name: table_path(data_dir, TABLES[name], SHOP) for name in names})
     return warehouse
 
 
 def warehouse_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the later export into all five tables without breaking a rule; count the fates."""
-    return merges.merge_export(_copy_of(spark, data_dir, *TABLES), read_stage(spark, data_dir))
+    return merges.merge_export(_warehouse_of(spark, data_dir, *TABLES), read_stage(spark, data_dir))
 
 
 def product_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply new products and changed prices and stock, and show what happened to each."""
-    warehouse = _copy_of(spark, data_dir, "products")
+    warehouse = _warehouse_of(spark, data_dir, "products")
     return as_doubles(merges.upsert_products(warehouse, read_stage(spark, data_dir).products))
 
 
@@ -48,7 +49,7 @@ def customer_history_merge(
 
 def product_performance_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the product report from new and corrected rows, not from all history."""
-    warehouse = _copy_of(spark, data_dir, "products", "order_items", "reviews")
+    warehouse = _warehouse_of(spark, data_dir, "products", "order_items", "reviews")
     product_totals.store_product_totals(warehouse)
     refreshed = product_totals.refresh_product_totals(warehouse, read_stage(spark, data_dir))
     return as_doubles(product_totals.stored_product_report(refreshed))
@@ -64,7 +65,7 @@ def order_change_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the orders that the feed deleted, with their lines, and list what went."""
-    warehouse = _copy_of(spark, data_dir, "orders", "order_items")
+    warehouse = _warehouse_of(spark, data_dir, "orders", "order_items")
     return as_doubles(orders.cascade_order_deletes(warehouse, read_changes(spark, data_dir)))
 
 

@@ -7,22 +7,23 @@ from pyspark.sql import functions as F
 
 from tillworks.analytics.totals import with_order
 from tillworks.operators import graph
+from tillworks.operators.groups import Groups
 from tillworks.operators.itemsets import frequent_sets
-from tillworks.operators.overlap import memberships, overlapping_pairs, partner_counts
+from tillworks.operators.overlap import overlapping_pairs, partner_counts
 from tillworks.schema import Dataset
 from tillworks.sources.scratch import materialize
 
 
-def baskets(lines: DataFrame) -> DataFrame:
-    return memberships(lines, item="product_id", group="order_id")
+def baskets(lines: DataFrame) -> Groups:
+    return Groups.of(lines, item="product_id", group="order_id")
 
 
 def basket_product_pairs(shop: Dataset, min_orders: int = 3) -> DataFrame:
     """The pairs of products in at least ``min_orders`` baskets, with confidence and lift."""
-    members = baskets(shop.order_items)
-    basket_count = members.agg(F.count_distinct("group")).scalar()
+    orders = baskets(shop.order_items)
+    basket_count = orders.total().scalar()
     both, with_a, with_b = F.col("shared"), F.col("groups_a"), F.col("groups_b")
-    return overlapping_pairs(members, min_shared=min_orders).select(
+    return overlapping_pairs(orders, min_shared=min_orders).select(
         F.col("a").alias("product_a"),
         F.col("b").alias("product_b"),
         both.alias("pair_orders"),
@@ -43,14 +44,17 @@ def frequent_itemsets(shop: Dataset, min_orders: int = 10) -> DataFrame:
     )
 
 
-def similar_products(shop: Dataset, min_similarity: float = 0.25, min_buyers: int = 5) -> DataFrame:
+def similar_products(
+    shop: Dataset, min_similarity: float = 0.25, min_buyers: int = 5
+) -> DataFrame:
     """The pairs of products whose sets of buyers have a Jaccard similarity of ``min_similarity``.
 
     Prefix filtering finds every such pair. MinHash would miss some, and one customer who buys
     everything would still fill its buckets.
     """
-    purchases = with_order(shop.order_items, shop, "customer_id")
-    buyers = memberships(purchases, item="product_id", group="customer_id")
+    lines = with_order(shop.order_items, shop, "customer_id")
+    purchases = materialize(lines.select("product_id", "customer_id"))
+    buyers = Groups.of(purchases, item="product_id", group="customer_id")
     either = F.col("groups_a") + F.col("groups_b") - F.col("shared")
     return overlapping_pairs(buyers, min_jaccard=min_similarity, min_groups=min_buyers).select(
         F.col("a").alias("product_a"),
@@ -62,10 +66,10 @@ def similar_products(shop: Dataset, min_similarity: float = 0.25, min_buyers: in
 
 def product_pagerank(shop: Dataset, iterations: int = 20) -> DataFrame:
     """How central each product is in the network of joint purchases, and its number of links."""
-    members = baskets(shop.order_items)
+    orders = baskets(shop.order_items)
     return (
-        graph.shared_group_pagerank(members, iterations)
-        .join(partner_counts(members), "item")
+        graph.shared_group_pagerank(orders, iterations)
+        .join(partner_counts(orders), "item")
         .select(F.col("item").alias("product_id"), F.col("partners").alias("neighbours"), "score")
     )
 
@@ -79,5 +83,5 @@ def product_communities(shop: Dataset, min_orders: int = 3) -> DataFrame:
         F.col("node").alias("product_id"),
         "strength",
         F.col("smallest").alias("community_id"),
-        F.col("members").alias("community_size"),
+        F.col("orders").alias("community_size"),
     )

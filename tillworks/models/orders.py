@@ -74,7 +74,7 @@ def order_cancellation_risk(shop: Dataset, horizon_days: int = 90) -> DataFrame:
     for trait in traits:
         record = F.struct(F.count("*").alias("orders"), F.count_if("cancelled").alias("cancelled"))
         records = known.groupBy(trait).agg(record.alias(f"{trait}_record"))
-        orders = lookup(orders, records, [trait], "left")
+        orders = lookup(orders, records, [trait], "left", nulls_match=True)
 
     def log_odds(trait: str) -> Column:
         # An example is left out of its own record, which would otherwise give its label away.

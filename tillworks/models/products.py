@@ -16,32 +16,35 @@ from tillworks.schema import TEXT, Dataset
 from tillworks.sources.scratch import materialize
 
 PAIR = ["customer_id", "product_id"]
-# The item-to-item model: each product's nearest neighbours among those sharing enough orders.
-NEIGHBOURS = 12
-MIN_SHARED_ORDERS = 2
-# Imaginary orders without the neighbour, so that rarely sold products have less say.
+# A rule "who orders A also orders B" needs this many orders with both, and this share of A's.
+MIN_SUPPORT = 3
+MIN_CONFIDENCE = 0.03
+# Imaginary orders of A without B, so that rarely sold products have less say.
 CONFIDENCE_PRIOR = 10
 
 
 def product_recommendations(shop: Dataset, count: int = 10, holdout_days: int = 90) -> DataFrame:
     """Recommend ``count`` products to each buyer that they have not bought, best first.
 
-    Each purchase votes for the products most often ordered with it. A customer with too few
-    such products gets the most widely bought ones to fill the list. The last ``holdout_days``
-    are left out, to test against; pass 0 to learn from everything.
+    Association rules are mined from all baskets, and each purchase votes through all its rules.
+    A customer with too few votes gets the most widely bought products to fill the list. The last
+    ``holdout_days`` are left out, to test against; pass 0 to learn from everything.
     """
     cutoff = days_before_latest(shop.orders, "order_date", holdout_days)
     lines = with_order(shop.order_items, shop, "customer_id", "order_date")
     lines = materialize(lines.where(F.col("order_date") <= cutoff).select("order_id", *PAIR))
     bought = materialize(lines.select(*PAIR).distinct())
 
-    votes = (
-        lookup(bought, _neighbours(lines), ["product_id"])
-        .select("customer_id", F.inline("neighbours"))
+    rules = materialize(_association_rules(lines))
+    votes = bought.withColumnRenamed("product_id", "source").join(rules, "source")
+    # A purchase is a row without a score, which vetoes the product in the same aggregate.
+    unbought = (
+        votes.unionByName(bought, allowMissingColumns=True)
         .groupBy(*PAIR)
-        .agg(F.sum("score").alias("score"))
+        .agg(F.sum("score").alias("score"), F.bool_or(F.isnull("score")).alias("vetoed"))
+        .where("NOT vetoed")
     )
-    learned = materialize(_best(votes.join(bought, PAIR, "left_anti"), "customer_id", count))
+    learned = materialize(_best(unbought.drop("vetoed"), count))
     served = learned.where(F.col("rank") == count).select("customer_id")
     unserved = lookup(bought, served, ["customer_id"], "left_anti")
     candidates = (
@@ -50,19 +53,19 @@ def product_recommendations(shop: Dataset, count: int = 10, holdout_days: int =
         .groupBy(*PAIR)
         .agg(F.max("score").alias("score"))
     )
-    return _best(candidates, "customer_id", count).select(
+    return _best(candidates, count).select(
         "customer_id", F.col("rank").alias("rec_rank"), "product_id"
     )
 
 
-def _best(scored: DataFrame, owner: str, count: int) -> DataFrame:
-    """Each owner's ``count`` best products. Spark applies the limit before the shuffle too."""
-    best_first = Window.partitionBy(owner).orderBy(F.desc("score"), "product_id")
+def _best(scored: DataFrame, count: int) -> DataFrame:
+    """Each customer's ``count`` best products. Spark applies the limit before the shuffle too."""
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return scored.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= count)
 
 
-def _neighbours(lines: DataFrame) -> DataFrame:
-    """Per product, its ``neighbours`` with the share of its orders that have them, in millionths.
+def _association_rules(lines: DataFrame) -> DataFrame:
+    """The rules from a ``source`` to a ``product_id``. Their ``score`` is confidence in millionths.
 
     Whole numbers add up the same in any order, so ties do not depend on the partitioning.
     """
@@ -72,14 +75,9 @@ def _neighbours(lines: DataFrame) -> DataFrame:
         score = F.ceil(confidence * 1e6).alias("score")
         return F.struct(F.col(source).alias("source"), F.col(target).alias("product_id"), score)
 
-    pairs = overlapping_pairs(baskets(lines), min_shared=MIN_SHARED_ORDERS)
-    directed = pairs.select(F.inline(F.array(direction("a", "b"), direction("b", "a"))))
-    return (
-        _best(directed, "source", NEIGHBOURS)
-        .groupBy("source")
-        .agg(F.collect_list(F.struct("product_id", "score")).alias("neighbours"))
-        .withColumnRenamed("source", "product_id")
-    )
+    pairs = overlapping_pairs(baskets(lines), min_shared=MIN_SUPPORT)
+    rules = pairs.select(F.inline(F.array(direction("a", "b"), direction("b", "a"))))
+    return rules.where(F.col("score") >= MIN_CONFIDENCE * 1e6)
 
 
 def _popular_unbought(purchases: DataFrame, everyone: DataFrame, count: int) -> DataFrame:

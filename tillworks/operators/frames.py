@@ -12,8 +12,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right), frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of all frames, by column name. ``fill_missing`` makes absent columns null."""
+    return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)
 
 
 def literal_rows(

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.draws import Draws
+from tillworks.operators.frames import union_all
+from tillworks.operators.groups import Groups
 from tillworks.operators.joins import lookup
 from tillworks.sources.scratch import materialize
 
-# PageRank stores its scores this often, which keeps the plan short and bounds lost work.
-ITERATIONS_PER_PLAN = 5
 # If all nodes changed community at once, neighbours would keep swapping places.
 MOVING_PERCENT = 65
 
@@ -118,44 +118,30 @@ def name_by_smallest(labels: DataFrame) -> DataFrame:
     return lookup(labels, groups, ["label"]).drop("label")
 
 
-def shared_group_pagerank(members: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
+def shared_group_pagerank(groups: Groups, iterations: int, damping: float = 0.85) -> DataFrame:
     """The PageRank ``score`` of each ``item``, where a link weighs the groups two items share.
 
-    The links are never built. Each item pays its score per unit of strength into its groups
-    and collects each group's pot, less its own payment. An iteration is therefore linear in
-    the memberships, however large a group is.
+    The links within a large group are never built. Each member pays its score per unit of
+    strength into the group's pot, and collects the pot less its own payment. An iteration is
+    therefore linear in the memberships, however large a group is.
     """
-    linked = members.where(F.col("size") > 1)
-    items = materialize(
-        linked.groupBy("item").agg(
-            F.sum(F.col("size") - 1).alias("strength"), F.count("*").alias("groups")
+    linked = groups.memberships().where(F.col("size") > 1)
+    items = materialize(linked.groupBy("item").agg(F.sum(F.col("size") - 1).alias("strength")))
+    item_count, payment = max(items.count(), 1), F.col("payment")
+    new_score = (1 - damping) / item_count + damping * F.sum("inflow")
+
+    scores = items.withColumn("score", F.lit(1 / item_count))
+    for _ in range(iterations):
+        payments = scores.selectExpr("item", "score / strength AS payment")
+        paid_in = groups.large.join(payments, "item")
+        pots = paid_in.groupBy("group").agg(F.sum(payment).alias("pot"))
+        from_pots = lookup(paid_in, pots, ["group"]).selectExpr("item", "pot - payment AS inflow")
+        over_links = groups.links_in_small.join(payments, "item").selectExpr(
+            "partner AS item", "weight * payment AS inflow"
         )
-    )
-    size = max(items.count(), 1)
-    # An item's own payments come back out through a private pot with a negative weight. That
-    # way an iteration reads the previous scores once, and the plan grows linearly.
-    shared = linked.select("item", F.col("group").alias("pot"), F.lit(1).alias("weight"))
-    private = items.select(
-        "item", F.col("item").alias("pot"), (-F.col("groups")).alias("weight"), "strength"
-    )
-    stakes = shared.unionByName(private, allowMissingColumns=True).withColumn(
-        "private", F.col("strength").isNotNull()
-    )
-
-    scores = items.select("item", "strength", F.lit(1 / size).alias("score"))
-    for done in range(1, iterations + 1):
-        payments = scores.select("item", (F.col("score") / F.col("strength")).alias("payment"))
-        pots = (
-            lookup(stakes, payments, ["item"])
-            .groupBy("pot", "private")
-            .agg(F.sum("payment").alias("amount"))
-        )
-        score = (1 - damping) / size + damping * F.sum(F.col("weight") * F.col("amount"))
-        scores = (
-            lookup(stakes, pots, ["pot", "private"])
+        scores = materialize(
+            union_all([over_links, from_pots, items], fill_missing=True)
             .groupBy("item")
-            .agg(F.max("strength").alias("strength"), score.alias("score"))
+            .agg(F.max("strength").alias("strength"), new_score.alias("score"))
         )
-        if done % ITERATIONS_PER_PLAN == 0:
-            scores = materialize(scores)
     return scores.select("item", "score")

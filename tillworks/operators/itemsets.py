@@ -1,7 +1,7 @@
 """Frequent sets of items of any size, level by level (Agrawal and Srikant, 1994).
 
-Spark's FP-growth needs each group as one array and all frequent items on one machine. Here
-groups stay rows, so a group of any size is spread like all others.
+Spark's FP-growth needs each group as one array and all frequent items on one machine. Here a
+large group stays spread over rows, and is only ever asked whether it holds a candidate.
 """
 
 from __future__ import annotations
@@ -12,36 +12,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.frames import union_all
+from tillworks.operators.groups import Groups
 from tillworks.operators.joins import lookup
 from tillworks.operators.overlap import overlapping_pairs
 from tillworks.sources.scratch import materialize
 
 
-def frequent_sets(members: DataFrame, min_groups: int) -> DataFrame:
+def frequent_sets(groups: Groups, min_groups: int) -> DataFrame:
     """Every set of ``items`` that at least ``min_groups`` groups contain, with its ``groups``."""
-    singles = (
-        members.groupBy("item")
-        .agg(F.count("*").alias("groups"))
-        .where(F.col("groups") >= min_groups)
-        .select(F.array("item").alias("items"), "groups")
-    )
+    is_frequent = F.col("groups") >= min_groups
+    singles = groups.item_counts().select(F.array("item").alias("items"), "groups")
     # Sets list their items from rare to common. A best seller then always comes last, where
     # nothing is joined to it, and every count starts from the set's fewest groups.
     rare_first = F.when(F.col("groups_a") <= F.col("groups_b"), F.array("a", "b")).otherwise(
         F.array("b", "a")
     )
     pairs = materialize(
-        overlapping_pairs(members, min_shared=min_groups).select(
+        overlapping_pairs(groups, min_shared=min_groups).select(
             rare_first.alias("items"), F.col("shared").alias("groups")
         )
     )
-    levels = [singles, pairs]
+    levels = [singles.where(is_frequent), pairs]
+    nothing_picked = groups.small.select(F.slice("items", 1, 0), "items").toDF("picked", "rest")
+    occurrences = _pick_one_more(_pick_one_more(nothing_picked))
     for size in count(3):
         candidates = materialize(_extend(levels[-1], pairs, size))
         if candidates.isEmpty():
             return union_all(levels)
-        counted = _count_groups(candidates, members, size)
-        levels.append(materialize(counted.where(F.col("groups") >= min_groups)))
+        promising = _among(occurrences.where(F.size("rest") > 0), levels[-1])
+        occurrences = _pick_one_more(materialize(promising.drop("items")))
+        holders = _among(occurrences, candidates).select("items")
+        holders = holders.union(_large_holders(candidates, groups, size))
+        counted = holders.groupBy("items").agg(F.count("*").alias("groups"))
+        levels.append(materialize(counted.where(is_frequent)))
 
 
 def _extend(smaller: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
@@ -56,12 +59,26 @@ def _extend(smaller: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
             F.array_append(F.slice("items", 1, size - 2), F.col("next")).alias("items"),
         )
     )
-    return lookup(extended, smaller, ["items"], "left_semi").select(F.col("candidate").alias("items"))
+    return lookup(extended, smaller, ["items"], "left_semi").select("candidate").toDF("items")
+
+
+def _pick_one_more(occurrences: DataFrame) -> DataFrame:
+    """Within a small group, add each of the later items in ``rest`` to the ``picked`` ones."""
+    return occurrences.select("*", F.posexplode("rest").alias("place", "item")).select(
+        F.array_append("picked", F.col("item")).alias("picked"),
+        F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"),
+    )
+
+
+def _among(occurrences: DataFrame, sets: DataFrame) -> DataFrame:
+    """The occurrences of the given sets, each with its set's ``items``."""
+    return occurrences.join(sets.select("items", F.sort_array("items").alias("picked")), "picked")
 
 
-def _count_groups(candidates: DataFrame, members: DataFrame, size: int) -> DataFrame:
-    holders = candidates.withColumn("item", F.col("items")[0]).join(members.drop("size"), "item")
+def _large_holders(candidates: DataFrame, groups: Groups, size: int) -> DataFrame:
+    """A candidate's ``items``, once for each large group that contains them all."""
+    holders = candidates.withColumn("item", F.col("items")[0]).join(groups.large, "item")
     for place in range(1, size):
         asking = holders.withColumn("item", F.col("items")[place])
-        holders = lookup(asking, members, ["item", "group"], "left_semi")
-    return holders.groupBy("items").agg(F.count("*").alias("groups"))
+        holders = lookup(asking, groups.large, ["item", "group"], "left_semi")
+    return holders.select("items")

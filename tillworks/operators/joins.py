@@ -4,21 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a ``table`` that has one row per key. A null key matches a null key.
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    nulls_match: bool = False,
+) -> DataFrame:
+    """Join ``rows`` to a ``table`` that has one row per key.
 
     Spark broadcasts ``table`` if it measures it as small. Otherwise adaptive execution cuts
     each hot partition of ``rows`` into pieces and gives every piece the matching table rows.
     It refuses to do that when the join shares its shuffle with an aggregate on the same keys
-    before or after it, which is the usual case here. A null-safe condition hashes the keys
-    differently, so this join always has shuffles of its own and can always be split.
+    before or after it, which is the usual case here. This join compares expressions instead of
+    the bare key columns, so it has shuffles of its own and can be split.
     """
+
+    def same(left: Column, right: Column) -> Column:
+        if nulls_match:
+            return left.eqNullSafe(right)
+        return F.when(F.isnotnull(left), left) == F.when(F.isnotnull(right), right)
+
     renamed = {key: f"_lookup_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    matches = [same(F.col(key), F.col(other)) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
@@ -43,4 +55,4 @@ def as_of_join(events: DataFrame, timeline: DataFrame, keys: Sequence[str], day:
         .where(asked)
         .select(*keys, day, "_answer.*")
     )
-    return lookup(events, answers, [*keys, day], "left")
+    return lookup(events, answers, [*keys, day], "left", nulls_match=True)

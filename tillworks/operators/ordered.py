@@ -83,7 +83,15 @@ def _borders(blocks: DataFrame, end_row: Column, totals: Sequence[str]) -> DataF
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1, ascending by the unique ``order``."""
-    return ordered_scan(rows, [], order, totals={name: F.lit(1)})
+    # This id has the partition's number in its upper bits, and counts rows in the lower 33.
+    sorted_rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    stored = materialize(sorted_rows.withColumn(name, F.monotonically_increasing_id()))
+    blocks = stored.withColumn("_block", F.shiftright(name, 33))
+    sizes = blocks.groupBy("_block").agg(F.count("*").alias("rows"), F.max(name).alias("last_id"))
+    shift = F.sum("rows").over(Window.orderBy("_block")) - F.col("last_id")
+    # There is one shift per shuffle partition, which bounds the window and the broadcast.
+    shifted = blocks.join(F.broadcast(sizes.select("_block", shift.alias("_shift"))), "_block")
+    return shifted.select(*rows.columns, (F.col(name) + F.col("_shift")).alias(name))
 
 
 def exact_percentiles(
@@ -101,7 +109,7 @@ def exact_percentiles(
         return F.min(F.when(F.col("_through") * 100 >= F.col("row_count") * percent, F.col(value)))
 
     return (
-        lookup(scanned, sizes, keys)
+        lookup(scanned, sizes, keys, nulls_match=True)
         .groupBy(*keys, "row_count")
         .agg(*(first_to_reach(percent).alias(name) for name, percent in percents.items()))
     )

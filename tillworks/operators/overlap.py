@@ -1,133 +1,106 @@
 """Items that share groups, such as products that share orders or buyers. All results are exact.
 
-Pairing up the members of every group is quadratic in the largest group. Two things avoid that:
-
-* Prefix filtering (Chaudhuri, Ganti and Kaushik, 2006). A pair that must share k groups also
-  meets outside the k - 1 largest groups of either item. Those groups are never paired up; they
-  are only probed for the pairs that were found elsewhere.
-* Tiling. A large group that does have to be paired up is cut into tiles of bounded size.
+Pairing up the members of every group is quadratic in the largest group. Prefix filtering
+(Chaudhuri, Ganti and Kaushik, 2006) avoids that: a pair that must share k groups also meets
+outside the k - 1 largest groups of either item. Those groups are held back. They are never
+paired up, only probed for the pairs that were found elsewhere.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.operators.frames import union_all
+from tillworks.operators.groups import Groups, pair_up
 from tillworks.operators.joins import lookup
-from tillworks.session import shuffle_partitions
 from tillworks.sources.scratch import materialize
 
-# These three limits only move work between two exact methods; they never change a result.
-SMALL_GROUP = 24
+# Groups beyond this many per item are paired up instead of probed, with the same result.
 MAX_HELD_BACK = 32
-TILE_SIDE = 256
-
-
-def memberships(rows: DataFrame, item: str, group: str) -> DataFrame:
-    """The distinct ``item`` and ``group`` pairs in ``rows``, each with its group's ``size``."""
-    members = rows.select(F.col(item).alias("item"), F.col(group).alias("group")).distinct()
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
-    return materialize(lookup(members, sizes, ["group"]))
 
 
 def overlapping_pairs(
-    members: DataFrame, *, min_shared: int = 1, min_jaccard: float = 0.0, min_groups: int = 1
+    groups: Groups, *, min_shared: int = 1, min_jaccard: float = 0.0, min_groups: int = 1
 ) -> DataFrame:
-    """All pairs ``a`` < ``b`` that overlap enough, with ``shared``, ``groups_a`` and ``groups_b``.
+    """All pairs ``a`` < ``b`` that overlap enough, with ``groups_a``, ``groups_b`` and ``shared``.
 
     Only items in at least ``min_groups`` groups take part.
     """
-    jaccard = Decimal(str(min_jaccard))
+    part, whole = Fraction(min_jaccard).limit_denominator().as_integer_ratio()
 
-    def is_enough(shared: Column) -> Column:
-        either = F.col("groups_a") + F.col("groups_b") - shared
-        return (shared >= min_shared) & (shared >= either * jaccard)
+    def must_share(count: Column, divisor: int) -> Column:
+        return F.greatest(F.ceil(count * part / divisor), F.lit(max(min_shared, 1)))
 
-    must_share = F.greatest(F.lit(max(min_shared, 1)), F.ceil(F.col("groups") * jaccard))
-    items = materialize(_hold_back(members, must_share, max(min_shared, min_groups)))
-    exposed = lookup(members, items, ["item"]).where(~F.array_contains("held", F.col("group")))
-    met = (
-        _pair_up(exposed, exposed)
-        .where(F.col("a") < F.col("b"))
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("met"))
-    )
+    needed = must_share(F.col("groups_a") + F.col("groups_b"), whole + part)
+    within_reach = needed <= F.least("groups_a", "groups_b")
+    frequent = groups.item_counts().where(F.col("groups") >= max(min_shared, min_groups))
+    items = materialize(_hold_back(frequent, groups, must_share(F.col("groups"), whole) - 1))
+
+    exposed = groups.large.join(items, "item").where(~F.array_contains("held", F.col("group")))
+    in_large = pair_up(exposed, exposed, ["groups"]).where((F.col("a") < F.col("b")) & within_reach)
+    met = groups.pairs_in_small().union(in_large.select("a", "b")).groupBy("a", "b").count()
     for side in ("a", "b"):
-        met = lookup(met, items.toDF(side, f"groups_{side}", f"held_{side}"), [side])
+        met = met.join(items.toDF(side, f"groups_{side}", f"large_{side}", f"held_{side}"), side)
 
     # Both items hold back from the same ranking, so one of the two lists has all that was missed.
-    at_most = F.col("met") + F.greatest(F.size("held_a"), F.size("held_b"))
-    probes = met.where(is_enough(at_most)).withColumn(
+    longer_list = F.greatest(F.size("held_a"), F.size("held_b"))
+    at_most = F.col("count") + F.least(longer_list, "large_a", "large_b")
+    probes = met.where(within_reach & (at_most >= needed)).withColumn(
         "group", F.explode_outer(F.array_union("held_a", "held_b"))
     )
     partner = F.when(F.array_contains("held_a", F.col("group")), F.col("b")).otherwise(F.col("a"))
-    large = members.where(F.col("size") > SMALL_GROUP)
     return (
-        lookup(probes.withColumn("item", partner), large, ["item", "group"], "left")
+        lookup(probes.withColumn("item", partner), groups.large, ["item", "group"], "left")
         .groupBy("a", "b", "groups_a", "groups_b")
-        .agg((F.max("met") + F.count("size")).alias("shared"))
-        .where(is_enough(F.col("shared")))
+        .agg((F.max("count") + F.count("size")).alias("shared"))
+        .where(F.col("shared") >= needed)
     )
 
 
-def _hold_back(members: DataFrame, must_share: Column, min_groups: int) -> DataFrame:
-    """Per ``item``: its number of ``groups``, and the largest of them, which can be ``held`` back."""
+def _hold_back(items: DataFrame, groups: Groups, allowed: Column) -> DataFrame:
+    """Add ``held``: the item's largest groups, up to the ``allowed`` number."""
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "group")
     # Spark applies the rank limit before the shuffle too, so a hot item sends few rows.
     largest = (
-        members.where(F.col("size") > SMALL_GROUP)
-        .withColumn("rank", F.row_number().over(largest_first))
+        groups.large.withColumn("rank", F.row_number().over(largest_first))
         .where(F.col("rank") <= MAX_HELD_BACK)
         .groupBy("item")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "group")))["group"].alias("largest"))
     )
-    spare = F.least(must_share - 1, F.lit(MAX_HELD_BACK)).cast("int")
-    return (
-        members.groupBy("item")
-        .agg(F.count("*").alias("groups"))
-        .where(F.col("groups") >= min_groups)
-        .join(largest, "item", "left")
-        .select("item", "groups", F.slice(F.coalesce("largest", F.array()), 1, spare).alias("held"))
-    )
-
-
-def _pair_up(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Each ``a`` of ``left`` with each ``b`` of ``right`` in the same group, tile by tile."""
-    tiles = F.ceil(F.col("size") / TILE_SIDE).cast("int")
-    tile = ["group", "row", "column"]
-
-    def spread(members: DataFrame, name: str, own_axis: str, other_axis: str) -> DataFrame:
-        placed = members.where(F.col("size") > 1).select(
-            "group",
-            F.col("item").alias(name),
-            F.pmod(F.hash("item"), tiles).alias(own_axis),
-            F.explode(F.sequence(F.lit(0), tiles - 1)).alias(other_axis),
-        )
-        # Few bytes in make many rows out, so adaptive execution must not merge these partitions.
-        return placed.repartition(shuffle_partitions(members.sparkSession), *tile).hint("merge")
+    count = F.least(allowed, F.lit(MAX_HELD_BACK)).cast("int")
+    held = F.slice(F.coalesce("largest", F.array()), 1, count)
+    return items.join(largest, "item", "left").select(*items.columns, held.alias("held"))
 
-    return spread(left, "a", "row", "column").join(spread(right, "b", "column", "row"), tile)
 
-
-def partner_counts(members: DataFrame) -> DataFrame:
+def partner_counts(groups: Groups) -> DataFrame:
     """For each ``item``, the number of other items that share a group with it, as ``partners``.
 
-    An item's largest group counts by its size alone. Only its other groups are paired up, to
-    find the partners outside the largest.
+    An item's largest large group, its home, counts by its size alone. Only its other groups are
+    paired up, to find the partners outside the home.
     """
-    largest = materialize(
-        members.groupBy("item").agg(F.max(F.struct("size", "group")).alias("largest"))
-    )
-    others = lookup(members, largest, ["item"]).where(F.col("group") != F.col("largest.group"))
-    in_play = lookup(members, others.select("group").distinct(), ["group"], "left_semi")
-    pairs = _pair_up(others, in_play).select("a", F.col("b").alias("item")).distinct()
-    homes = largest.select(F.col("item").alias("a"), "largest.group")
-    outside = (
-        lookup(lookup(pairs, homes, ["a"]), members, ["item", "group"], "left_anti")
-        .groupBy(F.col("a").alias("item"))
-        .agg(F.count("*").alias("outside"))
+    largest = F.max(F.struct("size", "group")).alias("home")
+    homes = materialize(groups.large.groupBy("item").agg(largest))
+    others = groups.large.join(homes, "item").where(F.col("group") != F.col("home.group"))
+    in_play = lookup(groups.large, others.select("group").distinct(), ["group"], "left_semi")
+    links = groups.links_in_small.select("item", "partner")
+    residents = groups.large.withColumnRenamed("item", "partner")
+    met = (
+        links.union(pair_up(others, in_play).select("a", "b"))
+        .join(homes.select("item", "home.group"), "item")
+        .distinct()
     )
-    partners = F.col("largest.size") - 1 + F.coalesce("outside", F.lit(0))
-    return largest.join(outside, "item", "left").select("item", partners.alias("partners"))
+    outside_home = lookup(met, residents, ["partner", "group"], "left_anti")
+
+    def counted(rows: DataFrame, each: Column | int) -> DataFrame:
+        return rows.select("item", F.lit(each).cast("long").alias("partners"))
+
+    parts = [
+        counted(groups.memberships(), 0),
+        counted(links.join(homes, "item", "left_anti"), 1),
+        counted(homes, F.col("home.size") - 1),
+        counted(outside_home, 1),
+    ]
+    return union_all(parts).groupBy("item").agg(F.sum("partners").alias("partners"))

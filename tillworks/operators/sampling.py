@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.draws import Draws
-from tillworks.operators.joins import lookup
 from tillworks.operators.ordered import number_rows
 
 ROWS_PER_TASK = 2_000_000
@@ -42,7 +41,7 @@ class Population:
 
         def attach(rows: DataFrame, position: Column) -> DataFrame:
             asking = rows.withColumn("_position", position)
-            return lookup(asking, numbered, ["_position"]).drop("_position")
+            return asking.join(numbered, "_position").drop("_position")
 
         return cls(size, attach)
 

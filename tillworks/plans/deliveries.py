@@ -13,8 +13,8 @@ from tillworks.functions.csv_fields import has_sound_quoting
 from tillworks.operators.frames import literal_rows
 from tillworks.plans import loading
 from tillworks.plans.reporting import export_reports
-from tillworks.quality.profile import table_row_counts
 from tillworks.schema import TABLES
+from tillworks.session import concurrently
 from tillworks.sources.csv_files import write_csv
 from tillworks.sources.csv_records import file_name
 from tillworks.sources.scratch import scratch_folder
@@ -36,8 +36,16 @@ class Delivery:
         """The non-empty records in a table's file, bad ones included."""
         return self.files[table].records if table in self.files else 0
 
+    @property
+    def notes(self) -> dict[str, str]:
+        """What the warehouse version records about its origin."""
+        return {"delivery": str(self.day)}
+
     def load(self, warehouse: Warehouse) -> loading.LoadResult:
         """Replace the warehouse's tables by this delivery, if it is fit to load."""
+        return self.offer(warehouse).settle(warehouse, self.notes)
+
+    def offer(self, warehouse: Warehouse) -> loading.Offer:
         # In a file, one record's stray quote could pair up with another's and hide them both.
         torn = [
             f"{table}: {file.torn} records with broken quoting"
@@ -47,7 +55,7 @@ class Delivery:
         paths = {
             name: f"{self.folder}/file_name={file_name(table)}" for name, table in TABLES.items()
         }
-        return loading.load_csv_files(warehouse, paths, {"delivery": str(self.day)}, torn)
+        return loading.offer_csv_files(warehouse, paths, torn)
 
 
 def unpack_deliveries(records: DataFrame) -> list[Delivery]:
@@ -109,10 +117,15 @@ def _write_parts(records: DataFrame, layout: DataFrame, root: str) -> None:
 
 
 def ingest_deliveries(records: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Offer every delivery to the warehouse, oldest first, and report each table's fate."""
-    report, stored = [], dict(table_row_counts(warehouse.visible_tables()).collect())
-    for delivery in unpack_deliveries(records):
-        result = delivery.load(warehouse)
+    """Load every delivery that is fit, oldest first, and report each table's fate.
+
+    Deliveries do not depend on each other, so they are checked side by side and published in turn.
+    """
+    deliveries = unpack_deliveries(records)
+    offers = concurrently(warehouse.spark, lambda delivery: delivery.offer(warehouse), deliveries)
+    report, stored = [], loading.visible_row_counts(warehouse)
+    for delivery, offer in zip(deliveries, offers, strict=True):
+        result = offer.settle(warehouse, delivery.notes)
         if result.published:
             stored = result.offered_rows
         report += [
@@ -135,10 +148,10 @@ def report_on_newest_delivery(
     Why each newer one was refused is exported as ``refused_deliveries``. If the warehouse
     already holds the delivery, as after a stop between load and reports, it is not loaded again.
     """
-    loaded = warehouse.draft().notes.get("delivery")
+    loaded = warehouse.draft().notes
     chosen, refusals = None, []
     for delivery in reversed(unpack_deliveries(records)):
-        if str(delivery.day) == loaded or (result := delivery.load(warehouse)).published:
+        if delivery.notes == loaded or (result := delivery.load(warehouse)).published:
             chosen = delivery.day
             break
         refusals += [(delivery.day, result.outcome, problem) for problem in result.problems]

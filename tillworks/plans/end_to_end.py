@@ -15,8 +15,8 @@ from tillworks.generation.tables import DEFAULT_SEED, Sizes, generate_dataset
 from tillworks.operators.frames import literal_rows, union_all
 from tillworks.plans.loading import load_csv_folder
 from tillworks.plans.reporting import export_reports
-from tillworks.quality.rules import integrity_rule_summary
-from tillworks.schema import TABLES, Dataset
+from tillworks.quality.rules import integrity_rule_summary, rules_of
+from tillworks.schema import TABLES, Dataset, Table
 from tillworks.session import concurrently
 from tillworks.sources.csv_files import read_dataset, write_dataset
 from tillworks.sources.scratch import materialize
@@ -51,8 +51,13 @@ def run_stages(
 def inspect_csv_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Per table of a CSV data set: its rows, its range of ids and the number of rules it breaks."""
     parsed = read_dataset(spark, folder)
-    # The tables are scanned three times below, and Parquet is much cheaper to scan than CSV.
-    stored = concurrently(spark, lambda name: materialize(parsed[name]), TABLES)
+
+    def store_checked_columns(table: Table) -> DataFrame:
+        """They are scanned three times below, and Parquet is much cheaper to scan than CSV."""
+        checked = dict.fromkeys(rule.column_name for rule in rules_of(table))
+        return materialize(parsed[table.name].select(*checked))
+
+    stored = concurrently(spark, store_checked_columns, TABLES.values())
     dataset = Dataset.of(**dict(zip(TABLES, stored, strict=True)))
     extents = union_all(
         dataset[name].agg(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.frames import union_all, write_measured
 from tillworks.quality import screening
+from tillworks.quality.profile import table_row_counts
 from tillworks.quality.rules import integrity_rule_summary
 from tillworks.schema import LOAD_TIERS, TABLES, Dataset, Table
 from tillworks.session import concurrently
@@ -19,7 +20,7 @@ from tillworks.sources import files
 from tillworks.sources.csv_files import HeaderError, dataset_paths, read_file_records
 from tillworks.sources.csv_records import parse_records
 from tillworks.sources.scratch import materialized
-from tillworks.sources.warehouse import Draft, Version, Warehouse
+from tillworks.sources.warehouse import Draft, StoredTable, Version, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -55,55 +56,67 @@ class LoadResult:
 
     def require_published(self) -> LoadResult:
         if not self.published:
-            raise LoadRefused(f"{self.outcome}: {'; '.join(self.problems)}")
+            raise LoadRefused(str(self))
         return self
 
+    def __str__(self) -> str:
+        return f"{self.outcome}: {'; '.join(self.problems) or 'no problems'}"
+
+
+@dataclass(frozen=True)
+class Offer:
+    """A load that has been written and checked, but that no reader sees before ``settle``."""
+
+    result: LoadResult
+    tables: Mapping[str, StoredTable] = field(default_factory=dict)
+
+    def settle(self, warehouse: Warehouse, notes: Mapping[str, object] | None = None) -> LoadResult:
+        """Publish the tables if they passed all checks, and otherwise log what is wrong."""
+        if self.result.published:
+            draft = warehouse.draft()
+            draft.tables.update(self.tables)
+            draft.publish(notes)
+        else:
+            log.warning("load refused, %s", self.result)
+        return self.result
+
 
 def publish_dataset(warehouse: Warehouse, dataset: Dataset) -> LoadResult:
     """Replace the five tables by those of ``dataset``, if these keep all the rules."""
     draft = warehouse.draft()
     draft.replace_tables(dataset)
-    return _publish_if_sound(draft)
+    return _check_rules(draft).settle(warehouse)
 
 
 def load_csv_folder(warehouse: Warehouse, folder: str) -> LoadResult:
     """Replace the five tables from ``customers.csv``, ``products.csv`` and so on in ``folder``."""
-    return load_csv_files(warehouse, dataset_paths(folder))
+    return offer_csv_files(warehouse, dataset_paths(folder)).settle(warehouse)
 
 
-def load_csv_files(
-    warehouse: Warehouse,
-    paths: Mapping[str, str],
-    notes: Mapping[str, object] | None = None,
-    known_damage: Sequence[str] = (),
-) -> LoadResult:
-    """Replace the five tables from one CSV file, or folder of parts, each.
+def offer_csv_files(
+    warehouse: Warehouse, paths: Mapping[str, str], known_damage: Sequence[str] = ()
+) -> Offer:
+    """Write and check the five tables from one CSV file, or folder of parts, each.
 
     The load is refused if a file is missing, if a header or record does not fit the schema, or
     if a rule is broken. The result names every problem of the first of these kinds.
     ``known_damage`` describes malformed records that the caller has already found in the files.
     """
     spark = warehouse.spark
-    missing = [name for name in TABLES if not files.exists(spark, paths[name])]
-    if missing:
-        return _refuse(MISSING_FILE, [f"{name}: the file is missing" for name in missing])
+    if missing := [name for name in TABLES if not files.exists(spark, paths[name])]:
+        return Offer(LoadResult(MISSING_FILE, [f"{name}: the file is missing" for name in missing]))
     if known_damage:
-        return _refuse(MALFORMED, list(known_damage))
+        return Offer(LoadResult(MALFORMED, list(known_damage)))
 
     draft = warehouse.draft()
     found = concurrently(spark, lambda t: _stage_csv(draft, paths[t.name], t), TABLES.values())
     if problems := [problem for problem in found if problem]:
-        return _refuse(MALFORMED, problems)
-    return _publish_if_sound(draft, notes)
-
-
-def _refuse(outcome: str, problems: list[str], rules: list[Row] | None = None) -> LoadResult:
-    log.warning("load refused (%s): %s", outcome, "; ".join(problems))
-    return LoadResult(outcome, problems, rules or [])
+        return Offer(LoadResult(MALFORMED, problems))
+    return _check_rules(draft)
 
 
 def _stage_csv(draft: Draft, path: str, table: Table) -> str | None:
-    """Parse a file into the draft, counting malformed records in the same pass. Say what is wrong."""
+    """Parse a file into the draft, and say what is wrong with it. Faults are counted on the way."""
     try:
         records = read_file_records(draft.spark, path, table)
     except HeaderError as error:
@@ -120,7 +133,7 @@ def _stage_csv(draft: Draft, path: str, table: Table) -> str | None:
     return None
 
 
-def _publish_if_sound(draft: Draft, notes: Mapping[str, object] | None = None) -> LoadResult:
+def _check_rules(draft: Draft) -> Offer:
     """The rules are checked on the written files, so what is checked is what readers will get."""
     rules = integrity_rule_summary(draft.dataset()).collect()
     problems = sorted(
@@ -128,10 +141,15 @@ def _publish_if_sound(draft: Draft, notes: Mapping[str, object] | None = None) -
         for rule in rules
         if not rule.passed
     )
-    if problems:
-        return _refuse(RULE_VIOLATION, problems, rules)
-    draft.publish(notes)
-    return LoadResult(PUBLISHED, rules=rules)
+    result = LoadResult(RULE_VIOLATION if problems else PUBLISHED, problems, rules)
+    return Offer(result, {name: draft.tables[name] for name in TABLES})
+
+
+def visible_row_counts(warehouse: Warehouse) -> dict[str, int]:
+    """The rows that a reader of each table gets now; 0 until something is published."""
+    if not warehouse.versions():
+        return dict.fromkeys(TABLES, 0)
+    return dict(table_row_counts(warehouse.current().dataset()).collect())
 
 
 def load_with_quarantine(warehouse: Warehouse, staged: Dataset) -> Version:
@@ -142,9 +160,8 @@ def load_with_quarantine(warehouse: Warehouse, staged: Dataset) -> Version:
     draft = warehouse.draft()
 
     def load(table: Table) -> None:
-        rows = screening.collapse_copies(table.conform(staged[table.name]))
-        contested = {column: screening.repeated_values(rows, column) for column in table.unique}
-        judged = screening.screen(rows, table, contested, parents=draft.dataset())
+        rows = table.conform(staged[table.name])
+        judged = screening.screen(rows, table, parents=draft.dataset(), rivals=rows)
         with materialized(draft.spark, judged) as screened:
             draft.replace_table(table, screened.where(screening.is_sound()))
             draft.replace(screening.quarantine_name(table), screening.set_aside(screened, table))

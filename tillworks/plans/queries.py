@@ -24,11 +24,16 @@ from tillworks.sources.scratch import scratch_folder
 from tillworks.sources.warehouse import Warehouse
 
 SALES_BY_COUNTRY = """
-WITH order_values AS (SELECT order_id, sum(subtotal) AS revenue FROM order_items GROUP BY order_id)
-SELECT country, count(DISTINCT customer_id) AS buyers, count(*) AS total_orders,
-       sum(revenue) AS total_revenue
-FROM orders JOIN order_values USING (order_id) JOIN customers USING (customer_id)
-WHERE status = ? AND order_date BETWEEN ? AND ?
+WITH order_values AS (
+    SELECT order_id, sum(subtotal) AS revenue FROM order_items GROUP BY order_id
+), buyers AS (
+    SELECT customer_id, count(*) AS orders, sum(revenue) AS revenue
+    FROM orders JOIN order_values USING (order_id)
+    WHERE status = ? AND order_date BETWEEN ? AND ?
+    GROUP BY customer_id
+)
+SELECT country, count(*) AS buyers, sum(orders) AS total_orders, sum(revenue) AS total_revenue
+FROM buyers JOIN customers USING (customer_id)
 GROUP BY country
 """
 
@@ -75,7 +80,7 @@ def dataset_publish(spark: SparkSession, data_dir: str) -> DataFrame:
         offered, broken = result.offered_rows, result.broken_rules
         rows += [
             (attempt, name, offered[name], broken[name], result.published, visible)
-            for name, visible in table_row_counts(warehouse.visible_tables()).collect()
+            for name, visible in loading.visible_row_counts(warehouse).items()
         ]
     return literal_rows(
         spark,
@@ -86,6 +91,7 @@ def dataset_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the sound rows of the unchecked export, set the others aside, and count both."""
     loaded = loading.load_with_quarantine(Warehouse.temporary(spark), read_stage(spark, data_dir))
     return loading.quarantine_summary(loaded)
 
@@ -157,8 +163,8 @@ def delivered_sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """A parameterised statement at work: the delivered orders of the first half of 2024."""
     shop, results = read_shop(spark, data_dir), scratch_folder(spark, "results")
     values = ["Delivered", date(2024, 1, 1), date(2024, 6, 30)]
-    reporting.export_sql(shop, "sales_by_country", SALES_BY_COUNTRY, values, results)
-    return as_doubles(reporting.run_sql(shop, SALES_BY_COUNTRY, values))
+    exported = reporting.export_sql(shop, "sales_by_country", SALES_BY_COUNTRY, values, results)
+    return as_doubles(exported)
 
 
 def invented_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

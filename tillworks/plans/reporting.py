@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.analytics.reports import STANDARD_REPORTS
+from tillworks.analytics.reports import Report, standard_report_batch
 from tillworks.operators.frames import literal_rows
 from tillworks.schema import TABLES, Dataset
 from tillworks.sources.csv_files import write_csv
+from tillworks.sources.scratch import checkpoint
 
 # A report's control total is the sum of whichever of these columns it has.
 _MONEY_COLUMNS = ("total_revenue", "subtotal", "total_spent")
@@ -22,23 +24,27 @@ class ReportError(RuntimeError):
     """A named report or query failed."""
 
 
+@contextmanager
+def _naming_failures(name: str) -> Iterator[None]:
+    try:
+        yield
+    except Exception as error:
+        raise ReportError(f"{name} failed: {error}") from error
+
+
 def export_reports(
-    shop: Dataset,
-    results_dir: str,
-    reports: Mapping[str, Callable[[Dataset], DataFrame]] = STANDARD_REPORTS,
+    shop: Dataset, results_dir: str, reports: Mapping[str, Report] | None = None
 ) -> DataFrame:
     """Export each report as sorted CSV under its name, then a ``manifest``, which is returned.
 
     The first error stops the batch and names its report. The exports before it stay, and none
     is ever left half written.
     """
-    runs = []
+    reports, runs = standard_report_batch() if reports is None else reports, []
     for run_order, (name, report) in enumerate(reports.items(), start=1):
         started = time.monotonic()
-        try:
+        with _naming_failures(f"report {name}"):
             row_count, money_total = _export(report(shop), f"{results_dir}/{name}")
-        except Exception as error:
-            raise ReportError(f"report {name} failed: {error}") from error
         runs.append((name, run_order, row_count, money_total, time.monotonic() - started))
 
     manifest = literal_rows(
@@ -72,9 +78,9 @@ def run_sql(shop: Dataset, statement: str, values: Sequence[object] = ()) -> Dat
 
 def export_sql(
     shop: Dataset, name: str, statement: str, values: Sequence[object], results_dir: str
-) -> int:
-    """Export a query's result as CSV under ``name``, and return its number of rows."""
-    try:
-        return write_csv(run_sql(shop, statement, values), f"{results_dir}/{name}")["row_count"]
-    except Exception as error:
-        raise ReportError(f"query {name} failed: {error}") from error
+) -> DataFrame:
+    """Run a query once, export its result as CSV under ``name``, and return the same rows."""
+    with _naming_failures(f"query {name}"):
+        result = checkpoint(run_sql(shop, statement, values))
+        write_csv(result, f"{results_dir}/{name}")
+    return result

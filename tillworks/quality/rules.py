@@ -6,17 +6,17 @@ list the offenders of one kind of rule.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.logic import any_of
-from tillworks.functions.money import sum_where
-from tillworks.operators.frames import union_all
+from tillworks.operators.frames import literal_rows, union_all
 from tillworks.operators.joins import lookup
-from tillworks.schema import HIGHEST_RATING, ID, LOWEST_RATING, TABLES, TEXT, Dataset, Table
+from tillworks.schema import HIGHEST_RATING, LOWEST_RATING, TABLES, TEXT, Dataset, Table
 
 
 class Rule(NamedTuple):
@@ -37,6 +37,11 @@ def rules_of(table: Table) -> Iterator[Rule]:
         yield from (Rule(table.name, column, kind) for column in columns)
 
 
+RULES = [rule for table in TABLES.values() for rule in rules_of(table)]
+_RULE_NUMBERS = {rule: number for number, rule in enumerate(RULES)}
+_USE = "struct<domain: int, role: int, id: bigint, text: string>"
+
+
 def lacks_required(table: Table) -> Column:
     return any_of(F.col(name).isNull() for name in table.required)
 
@@ -47,36 +52,64 @@ def out_of_range(table: Table, column: str) -> Column:
 
 def integrity_rule_summary(dataset: Dataset) -> DataFrame:
     """One row per rule, with the number of rows that break it. A row can break several."""
+    rules = literal_rows(
+        dataset.orders.sparkSession,
+        [(number, *rule) for rule, number in _RULE_NUMBERS.items()],
+        "rule int, table_name string, column_name string, rule_kind string",
+    )
     tallies = [_tally_row_rules(dataset[name], table) for name, table in TABLES.items()]
     return (
-        union_all([*tallies, _tally_key_rules(dataset)])
+        union_all([*tallies, _tally_key_rules(dataset)], fill_missing=True)
+        .join(F.broadcast(rules), "rule")
         .groupBy(*Rule._fields)
         .agg(F.sum("checked").alias("checked_rows"), F.sum("violating").alias("violating_rows"))
         .withColumn("passed", F.col("violating_rows") == 0)
     )
 
 
-def _tally(rows: DataFrame, checked: Column, violating: Mapping[Rule, Column]) -> DataFrame:
-    """Evaluate the aggregates of several rules in one pass, and give each rule a row."""
-    lines = [
-        F.struct(
-            *(F.lit(value).alias(name) for name, value in rule._asdict().items()),
-            checked.cast("long").alias("checked"),
-            count.cast("long").alias("violating"),
-        )
-        for rule, count in violating.items()
-    ]
-    return rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+def _tally_row_rules(rows: DataFrame, table: Table) -> DataFrame:
+    """In one pass, each rule's rows and those of its offenders that a single row reveals."""
 
+    def offends(rule: Rule) -> Column:
+        if rule.rule_kind in ("primary_key", "not_null"):
+            return F.isnull(rule.column_name)
+        return out_of_range(table, rule.column_name) if rule.rule_kind == "range" else F.lit(False)
 
-def _tally_row_rules(rows: DataFrame, table: Table) -> DataFrame:
-    """Count the rows for all of a table's rules, and the offenders that one row reveals."""
-    violating = dict.fromkeys(rules_of(table), F.lit(0))
-    for column in table.required:
-        violating[Rule(table.name, column, "not_null")] = F.count_if(F.col(column).isNull())
-    for column in table.ranges:
-        violating[Rule(table.name, column, "range")] = F.count_if(out_of_range(table, column))
-    return _tally(rows, F.count("*"), violating)
+    counts = [(F.lit(_RULE_NUMBERS[rule]), F.count_if(offends(rule))) for rule in rules_of(table)]
+    tally = rows.agg(F.count("*").alias("checked"), F.create_map(*chain(*counts)).alias("counts"))
+    return tally.select("checked", F.explode("counts").alias("rule", "violating"))
+
+
+def _tally_key_rules(dataset: Dataset) -> DataFrame:
+    """Count duplicates and orphans for all keys, with one shuffle and no join.
+
+    A key and the foreign keys that point to it form a domain, and each value's uses are counted
+    per column. It is a duplicate if it is used twice as the key, and an orphan if never.
+    """
+    domains = list(_key_domains())
+
+    def uses_in(table: Table) -> DataFrame:
+        uses = [
+            F.struct(F.lit(number), F.lit(role), *_as_id_or_text(table, rule.column_name))
+            for number, domain in enumerate(domains)
+            for role, rule in enumerate(domain)
+            if rule.table_name == table.name
+        ]
+        return dataset[table.name].select(F.inline(F.array([use.cast(_USE) for use in uses])))
+
+    counts = [F.count_if(F.col("role") == role) for role in range(max(map(len, domains)))]
+    rule_numbers = F.lit([[_RULE_NUMBERS[rule] for rule in domain] for domain in domains])
+    uses_as_key = F.col("uses")[0]
+    return (
+        union_all(map(uses_in, TABLES.values()))
+        .dropna(how="all", subset=["id", "text"])
+        .groupBy("domain", "id", "text")
+        .agg(F.array(counts).alias("uses"))
+        .where(uses_as_key != 1)
+        .select("domain", "uses", F.posexplode("uses").alias("role", "violating"))
+        .where((F.col("role") == 0) | (uses_as_key == 0))
+        .select(F.get(F.get(rule_numbers, "domain"), "role").alias("rule"), "violating")
+    )
 
 
 def _key_domains() -> Iterator[list[Rule]]:
@@ -92,48 +125,9 @@ def _key_domains() -> Iterator[list[Rule]]:
         yield from ([Rule(table.name, column, "unique")] for column in table.unique)
 
 
-def _tally_key_rules(dataset: Dataset) -> DataFrame:
-    """Check all primary, unique and foreign keys with one shuffle and no join.
-
-    Each value's uses are counted per role. It is a duplicate if it is used twice as the key,
-    and an orphan if it is used only as a foreign key.
-    """
-    places = {
-        rule: (domain, role)
-        for domain, rules in enumerate(_key_domains())
-        for role, rule in enumerate(rules)
-    }
-
-    def use(rule: Rule) -> Column:
-        domain, role = places[rule]
-        kind = TABLES[rule.table_name].columns[rule.column_name]
-        return F.struct(
-            F.lit(domain).alias("domain"),
-            F.lit(role).alias("role"),
-            (F.col(rule.column_name) if kind == ID else F.lit(None).cast(ID)).alias("id"),
-            (F.col(rule.column_name) if kind == TEXT else F.lit(None).cast(TEXT)).alias("text"),
-        )
-
-    uses = union_all(
-        dataset[name].select(F.inline(F.array([use(r) for r in places if r.table_name == name])))
-        for name in TABLES
-    )
-    roles = sorted({role for _, role in places.values()})
-    values = uses.groupBy("domain", "id", "text").agg(
-        F.array([F.count_if(F.col("role") == role) for role in roles]).alias("uses")
-    )
-
-    missing, uses_as_key = F.col("id").isNull() & F.col("text").isNull(), F.col("uses")[0]
-    broken = {
-        "primary_key": missing | (uses_as_key > 1),
-        "unique": ~missing & (uses_as_key > 1),
-        "foreign_key": ~missing & (uses_as_key == 0),
-    }
-    violating = {
-        rule: sum_where((F.col("domain") == domain) & broken[rule.rule_kind], F.col("uses")[role])
-        for rule, (domain, role) in places.items()
-    }
-    return _tally(values, F.lit(0), violating)
+def _as_id_or_text(table: Table, column: str) -> tuple[Column, Column]:
+    value, nothing = F.col(column), F.lit(None)
+    return (nothing, value) if table.columns[column] == TEXT else (value, nothing)
 
 
 def check_not_null(dataset: Dataset) -> DataFrame:
@@ -166,7 +160,7 @@ def check_primary_key(dataset: Dataset) -> DataFrame:
             .where(F.col(key).isNull() | (F.col("row_count") > 1))
         )
         return (
-            lookup(rows, ids, [key])
+            lookup(rows, ids, [key], nulls_match=True)
             .distinct()
             .groupBy(F.lit(table.name).alias("table_name"), F.col(key).alias("row_id"), "row_count")
             .agg(F.count("*").alias("distinct_rows"))
@@ -189,24 +183,29 @@ def check_unique(dataset: Dataset) -> DataFrame:
     )
 
 
-def check_foreign_key(dataset: Dataset) -> DataFrame:
-    """The non-null foreign key values that are no id in their parent table, with their row counts."""
+def orphaned_values(rows: DataFrame, table: Table, column: str, parents: Dataset) -> DataFrame:
+    """The non-null values of a foreign key that are no parent's id, each with its ``row_count``."""
+    parent = TABLES[table.parents[column]]
+    known = parents[parent.name].select(F.col(parent.key).alias(column)).distinct()
+    return (
+        rows.where(F.col(column).isNotNull())
+        .groupBy(column)
+        .agg(F.count("*").alias("row_count"))
+        .join(known, column, "left_anti")
+    )
 
-    def orphans(table: Table, column: str, parent: Table) -> DataFrame:
-        known = dataset[parent.name].select(F.col(parent.key).alias("missing_id")).distinct()
-        return (
-            dataset[table.name]
-            .where(F.col(column).isNotNull())
-            .groupBy(F.col(column).alias("missing_id"))
-            .agg(F.count("*").alias("row_count"))
-            .join(known, "missing_id", "left_anti")
-            .select(F.lit(table.name).alias("table_name"), F.lit(column).alias("column_name"), "*")
-        )
 
+def check_foreign_key(dataset: Dataset) -> DataFrame:
+    """The values of all five foreign keys that find no parent row."""
     return union_all(
-        orphans(table, column, TABLES[parent])
-        for table in TABLES.values()
-        for column, parent in table.parents.items()
+        orphaned_values(dataset[name], table, column, dataset).select(
+            F.lit(name).alias("table_name"),
+            F.lit(column).alias("column_name"),
+            F.col(column).alias("missing_id"),
+            "row_count",
+        )
+        for name, table in TABLES.items()
+        for column in table.parents
     )
 
 

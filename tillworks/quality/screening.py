@@ -6,63 +6,84 @@ Screened rows carry ``copies``, the number of identical rows that they stand for
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.logic import any_of
+from tillworks.operators.frames import union_all
 from tillworks.operators.joins import lookup
-from tillworks.quality.rules import lacks_required, out_of_range
-from tillworks.schema import TABLES, Dataset, Table
-
-
-def collapse_copies(rows: DataFrame) -> DataFrame:
-    """One row for each set of rows that are equal in all columns."""
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-
-
-def repeated_values(rows: DataFrame, column: str) -> DataFrame:
-    """The non-null values of ``column`` that are on more than one row."""
-    counts = rows.groupBy(column).agg(F.count("*").alias("rows"))
-    return counts.where(F.col(column).isNotNull() & (F.col("rows") > 1)).select(column)
+from tillworks.quality.rules import lacks_required, orphaned_values, out_of_range
+from tillworks.schema import Dataset, Table
+from tillworks.sources.scratch import materialize
 
 
 def screen(
-    collapsed: DataFrame,
-    table: Table,
-    contested: Mapping[str, DataFrame] | None = None,
-    parents: Dataset | None = None,
+    staged: DataFrame, table: Table, parents: Dataset | None = None, rivals: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``reason``: 'primary_key', 'not_null', 'unique', 'range' or 'foreign_key'.
+    """The distinct staged rows with ``copies`` and ``reason``.
 
-    Nothing tells which of two rows with one id is the newer, so both fail. ``contested`` holds,
-    for each unique column to check, the values that no row may have. Foreign keys are checked
-    only if ``parents`` is given.
+    The reasons are, in this order, 'primary_key', 'not_null', 'unique', 'range' and
+    'foreign_key'. Nothing tells which of two rows with one id is the newer, so both fail.
+    Unique columns are checked only if ``rivals`` is given: all rows that lay claim to a value,
+    the staged ones included. Foreign keys are checked only if ``parents`` is given.
     """
-    rows = _flag(collapsed, repeated_values(collapsed, table.key), "_repeated")
-    clashes, orphans = [], []
-    for column, values in (contested or {}).items():
-        rows = _flag(rows, values, f"_contested_{column}")
-        clashes.append(F.col(f"_contested_{column}"))
-    for column, parent in table.parents.items() if parents else ():
-        ids = parents[parent].select(F.col(TABLES[parent].key).alias(column))
-        rows = _flag(rows, ids, f"_known_{column}")
-        orphans.append(F.col(f"_known_{column}").isNull())
+    unique = table.unique if rivals is not None else ()
+    foreign = tuple(table.parents) if parents is not None else ()
+    # The key columns alone reveal the offending values. Once stored, these are seen to be few
+    # and are broadcast, so whole rows are shuffled only if the export is very dirty.
+    searches = [
+        _repeated_values(staged, table.key),
+        *(_contested_values(rivals, column, table.key) for column in unique),
+        *(orphaned_values(staged, table, column, parents).select(column) for column in foreign),
+    ]
+    offending = materialize(union_all(searches, fill_missing=True))
+
+    rows = _collapse_copies(staged, table.key, offending)
+    for column in (*unique, *foreign):
+        rows = _flag(rows, column, offending)
+
+    def offends(columns: Iterable[str]) -> Column:
+        return any_of(F.col(_flag_name(column)) for column in columns)
 
     reason = (
-        F.when(F.col(table.key).isNull() | F.col("_repeated"), "primary_key")
+        F.when(F.isnull(table.key) | offends([table.key]), "primary_key")
         .when(lacks_required(table), "not_null")
-        .when(any_of(clashes), "unique")
+        .when(offends(unique), "unique")
         .when(any_of(out_of_range(table, column) for column in table.ranges), "range")
-        .when(any_of(orphans), "foreign_key")
+        .when(offends(foreign), "foreign_key")
     )
-    return rows.select(*collapsed.columns, reason.alias("reason"))
+    return rows.select(*staged.columns, "copies", reason.alias("reason"))
+
+
+def _collapse_copies(staged: DataFrame, key: str, repeated: DataFrame) -> DataFrame:
+    """Merge identical rows, and flag those that still share an id. Only doubtful rows are compared."""
+    flagged, flag = _flag(staged, key, repeated), _flag_name(key)
+    doubtful = F.isnull(key) | F.isnotnull(flag)
+    alone = flagged.where(~doubtful).withColumn("copies", F.lit(1))
+    merged = flagged.where(doubtful).groupBy(*staged.columns).agg(F.count("*").alias("copies"))
+    return alone.unionByName(_flag(merged, key, _repeated_values(merged, key)))
+
+
+def _repeated_values(rows: DataFrame, column: str) -> DataFrame:
+    return rows.groupBy(column).count().where("count > 1").select(column)
+
+
+def _contested_values(rows: DataFrame, column: str, key: str) -> DataFrame:
+    """The values of ``column`` that come with more than one id. A missing id counts as one."""
+    several = (F.min(key) != F.max(key)) | F.count(key).between(1, F.count("*") - 1)
+    return rows.groupBy(column).agg(several.alias("several")).where("several").select(column)
+
+
+def _flag(rows: DataFrame, column: str, offending: DataFrame) -> DataFrame:
+    """Add a flag that is true where ``column`` holds an offending value, and otherwise null."""
+    values = offending.select(column).dropna().withColumn(_flag_name(column), F.lit(True))
+    return lookup(rows, values, [column], "left")
 
 
-def _flag(rows: DataFrame, values: DataFrame, name: str) -> DataFrame:
-    """Add a column that is true on the rows that hold one of ``values``, and otherwise null."""
-    return lookup(rows, values.withColumn(name, F.lit(True)), values.columns, "left")
+def _flag_name(column: str) -> str:
+    return f"_offending_{column}"
 
 
 def is_sound() -> Column:
@@ -71,7 +92,7 @@ def is_sound() -> Column:
 
 def usable_rows(staged: DataFrame, table: Table) -> DataFrame:
     """The staged rows that have an id of their own, all required values and none out of range."""
-    return screen(collapse_copies(staged), table).where(is_sound()).select(*table.columns)
+    return screen(table.conform(staged), table).where(is_sound()).select(*table.columns)
 
 
 def set_aside(screened: DataFrame, table: Table) -> DataFrame:

@@ -7,7 +7,6 @@ from dataclasses import dataclass, field
 from functools import cache
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ID = T.LongType()
@@ -23,7 +22,7 @@ LOWEST_RATING, HIGHEST_RATING = 1, 5
 HIGHEST_POOR_RATING = 2
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Table:
     """A table's columns in file order, with the rules that a load enforces.
 
@@ -48,7 +47,11 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Select this table's columns by name, in order and with their declared types."""
-        return rows.select(*(F.col(name).cast(kind) for name, kind in self.columns.items()))
+        return cast_to(rows, self.schema)
+
+
+def cast_to(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    return rows.selectExpr(*(f"cast(`{c.name}` as {c.dataType.simpleString()})" for c in schema))
 
 
 CUSTOMERS = Table(

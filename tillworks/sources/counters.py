@@ -1,4 +1,4 @@
-"""Stored tables of sums that batches add to."""
+"""Stored tables of sums that later rows add to, or take away from."""
 
 from __future__ import annotations
 
@@ -10,6 +10,12 @@ from pyspark.sql import functions as F
 from tillworks.sources.warehouse import Draft
 
 
+def sum_by(amounts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sum of every other column per value of ``keys``, under the same names."""
+    measures = [name for name in amounts.columns if name not in keys]
+    return amounts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
+
+
 def add_to_counters(
     draft: Draft,
     name: str,
@@ -21,12 +27,8 @@ def add_to_counters(
 
     Missing rows start at zero. ``finish`` may filter the new totals or derive columns from them.
     """
-    touched = draft.partitions_of(name, amounts)
-    totals = (
-        draft.read(name, touched)
-        .select(*amounts.columns)
-        .unionByName(amounts)
-        .groupBy(*keys)
-        .agg(*(F.sum(column).alias(column) for column in amounts.columns if column not in keys))
-    )
-    draft.rewrite(name, touched, finish(totals))
+
+    def add(stored: DataFrame) -> DataFrame:
+        return finish(sum_by(stored.select(*amounts.columns).unionByName(amounts), keys))
+
+    draft.rewrite(name, amounts.select(*keys).distinct(), add)

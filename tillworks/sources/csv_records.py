@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import lru_cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.csv_fields import read_as, split_record, unquote
@@ -25,37 +27,40 @@ def parse_records(records: DataFrame, table: Table) -> DataFrame:
     'field_count' and 'type' that applies, and for 'type' ``column_name`` is the first mistyped
     column. Each record is judged alone. Empty records are blank lines and give no row.
     """
-    kinds = table.columns
-    split = records.where(F.col("record_text") != "").withColumn(
-        "_fields", split_record(F.col("record_text"))
-    )
-    texts = split.withColumns(
-        {f"_text_{name}": unquote(F.get("_fields", place)) for place, name in enumerate(kinds)}
-    )
-    typed = texts.withColumns(
-        {name: read_as(F.col(f"_text_{name}"), kind) for name, kind in kinds.items()}
-    )
+    rows = records.where(F.col("record_text") != "")
+    for step in _parsing_steps(table):
+        rows = rows.select("*", *step)
+    # A filter on a plain projection is pushed below it, and would then split the record again
+    # for every field that it mentions. A filter on a generator's output stays where it is.
+    return rows.select(*records.columns, F.inline(F.array("_parsed")))
+
 
+@lru_cache
+def _parsing_steps(table: Table) -> list[list[Column]]:
+    """Each step's columns use those before. They are built once, not for every file and batch."""
+    kinds = table.columns
+    texts = {name: F.col(f"_text_{name}") for name in kinds}
     complete = F.size("_fields") == len(kinds)
     mistyped = F.coalesce(
         *(
-            F.when(F.col(f"_text_{name}").isNotNull() & F.col(name).isNull(), name)
-            for name, kind in kinds.items()
-            if kind != TEXT
+            F.when(F.isnotnull(text) & F.isnull(name), name)
+            for name, text in texts.items()
+            if kinds[name] != TEXT
         ),
         F.lit(None).cast(TEXT),
     )
     reason = (
-        F.when(F.col("_fields").isNull(), "quoting")
+        F.when(F.isnull("_fields"), "quoting")
         .when(~complete, "field_count")
         .when(mistyped.isNotNull(), "type")
     )
-    parsed = F.struct(
-        *kinds, reason.alias("reason"), F.when(complete, mistyped).alias("column_name")
-    )
-    # A filter on a plain projection is pushed below it, and would then split the record again
-    # for every field that it mentions. A filter on a generator's output stays where it is.
-    return typed.select(*records.columns, F.inline(F.array(parsed)))
+    verdict = reason.alias("reason"), F.when(complete, mistyped).alias("column_name")
+    return [
+        [split_record(F.col("record_text")).alias("_fields")],
+        [unquote(F.get("_fields", n)).alias(f"_text_{name}") for n, name in enumerate(kinds)],
+        [read_as(texts[name], kind).alias(name) for name, kind in kinds.items()],
+        [F.struct(*kinds, *verdict).alias("_parsed")],
+    ]
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:

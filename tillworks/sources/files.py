@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -17,6 +18,17 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return system, system.makeQualified(location)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` as ``scheme://host/path``, without escapes."""
+    return from_uri(locate(spark, path)[1].toUri().toString())
+
+
+def from_uri(uri: str) -> str:
+    """The path behind an escaped URI such as Spark reports, in the form of ``absolute``."""
+    parts = urlsplit(uri)
+    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = locate(spark, path)
     return system.exists(location)
@@ -30,6 +42,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def smaller_than(spark: SparkSession, paths: list[str], size: int) -> list[str]:
+    """The URIs of the data files at ``paths`` that have fewer than ``size`` bytes."""
+    if not paths:
+        return []
+    listing = spark.read.format("binaryFile").load(paths)
+    return [row.path for row in listing.where(listing["length"] < size).select("path").collect()]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = locate(spark, path)
     with closing(system.open(location)) as stream:

@@ -44,8 +44,17 @@ def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         system.delete(location, True)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for rows whose order matters: a reliable checkpoint keeps it."""
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(scratch_folder(rows.sparkSession, "checkpoints"))
+    return rows.checkpoint()
+
+
 def _store(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.mode("append").parquet(folder)
+    # Working tables are mostly ids, for which building a dictionary is wasted time.
+    rows.write.mode("append").option("parquet.enable.dictionary", False).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

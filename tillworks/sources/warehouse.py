@@ -1,16 +1,16 @@
 """Parquet tables that change together.
 
-A job writes new Parquet folders and then publishes one small JSON file that lists the
-folders of every table. Readers resolve that file once, so they see all of a job's changes or
-none, and a failed job leaves the previous version as it was. Partitions that a job does not
-touch are shared between versions. One job writes at a time, and nothing is ever deleted.
+A job writes new Parquet files and then publishes one small JSON file that lists the paths of
+every table. Readers resolve that file once, so they see all of a job's changes or none, and a
+failed job leaves the previous version as it was. Versions share the files that a job did not
+touch. One job writes at a time, and no file is ever changed or deleted.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,140 +19,161 @@ from pyspark.sql.types import StructType
 
 from tillworks.operators.frames import literal_rows
 from tillworks.operators.joins import lookup
-from tillworks.schema import TABLES, Dataset, Table
+from tillworks.schema import TABLES, Dataset, Table, cast_to
 from tillworks.session import concurrently
 from tillworks.sources import files
 from tillworks.sources.scratch import scratch_folder
 
-# A table's partitioning is a SQL expression that gives each row a number or a date.
-UNPARTITIONED = "0"
-_PARTITION = "part"
+SMALL_FILE_BYTES = 16 << 20
 
 
-def by_id_range(column: str, width: int = 1 << 24, partitions: int = 4096) -> str:
-    """Keep neighbouring ids together, so that changes to recent rows touch few partitions."""
-    return f"pmod({column} div {width}, {partitions})"
+@dataclass
+class StoredTable:
+    """``paths`` are folders or files: relative to the warehouse, or URLs if they lie elsewhere.
 
+    A table with ``month_of`` has a folder for each month of that date column.
+    """
 
-def by_month(column: str) -> str:
-    return f"trunc(cast({column} as date), 'month')"
+    schema: dict
+    paths: list[str] = field(default_factory=list)
+    month_of: str | None = None
 
 
-@dataclass
-class StoredTable:
-    schema: dict
-    partition_by: str
-    folders: dict[str, list[str]]
+class _KeySet:
+    """Distinct keys to look for in a stored table. A null key matches a null key."""
+
+    def __init__(self, keys: DataFrame):
+        self.keys, (name, kind) = keys, keys.dtypes[0]
+        # As text, the bounds make the trip through Python without meeting a time zone.
+        self.count, self.has_nulls, *bounds = keys.selectExpr(
+            "count(*)",
+            f"count({', '.join(keys.columns)}) < count(*)",
+            f"string(min({name}))",
+            f"string(max({name}))",
+        ).first()
+        self.span = F.col(name).between(*(F.lit(end).cast(kind) for end in bounds)) | F.isnull(name)
+
+    def join(self, stored: DataFrame, how: str) -> DataFrame:
+        return lookup(stored, self.keys, self.keys.columns, how, nulls_match=self.has_nulls)
 
 
 class Version:
     """The tables as one job published them, with that job's ``notes``."""
 
     def __init__(self, spark: SparkSession, root: str, number: int):
-        self.spark, self.root, self.number = spark, root, number
+        self.spark, self.root, self.number = spark, files.absolute(spark, root), number
         listing = json.loads(files.read_text(spark, _listing_path(root, number))) if number else {}
         self.notes: dict = listing.get("notes", {})
         self.tables = {
             name: StoredTable(**entry) for name, entry in listing.get("tables", {}).items()
         }
 
-    def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
-        """A whole table, or only the given partitions of it."""
-        table = self.tables[name]
-        schema = StructType.fromJson(table.schema)
-        wanted = table.folders if partitions is None else partitions
-        return self._scan(schema, [f for part in wanted for f in table.folders.get(part, [])])
-
-    def read_near(self, name: str, rows: DataFrame) -> DataFrame:
-        """Only the partitions of a table that ``rows`` belong to."""
-        return self.read(name, self.partitions_of(name, rows))
-
     def dataset(self) -> Dataset:
         return Dataset(self.read)
 
-    def partitions_of(self, name: str, rows: DataFrame) -> set[str]:
-        """The partitions of table ``name`` that ``rows`` belong to."""
-        return {row[0] for row in self._labelled(name, rows).select(_PARTITION).distinct().collect()}
+    def read(self, name: str) -> DataFrame:
+        return self._scan(name, self.tables[name].paths)
+
+    def read_span(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows between the lowest and highest value in the first column of ``keys``, or null.
+
+        Ids rise over time, so for recent keys Parquet's statistics skip nearly all of the table.
+        """
+        stored = self.read(name)
+        return stored.where(_KeySet(keys).span) if self.tables[name].paths else stored
+
+    def read_matching(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows that have one of the distinct ``keys``. Only their files are read whole."""
+        stored, wanted = self.read(name), _KeySet(keys)
+        if len(stored.inputFiles()) > 1:
+            stored = self._scan(name, self._files_with(name, wanted))
+        return wanted.join(stored.where(wanted.span), "left_semi")
 
-    def _labelled(self, name: str, rows: DataFrame) -> DataFrame:
-        label = F.expr(self.tables[name].partition_by).cast("string")
-        return rows.withColumn(_PARTITION, F.coalesce(label, F.lit("none")))
+    def _files_with(self, name: str, wanted: _KeySet) -> set[str]:
+        located = self.read(name).where(wanted.span).select("*", "_metadata.file_path")
+        hits = wanted.join(located, "left_semi").select("file_path").distinct()
+        return {self._shorten(row.file_path) for row in hits.collect()}
 
-    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        if not folders:
+    def _scan(self, name: str, paths: Collection[str]) -> DataFrame:
+        schema = StructType.fromJson(self.tables[name].schema)
+        if not paths:
             return literal_rows(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{f}" for f in folders))
+        return self.spark.read.schema(schema).parquet(*map(self._resolve, paths))
+
+    def _resolve(self, path: str) -> str:
+        return path if "://" in path else f"{self.root}/{path}"
+
+    def _shorten(self, uri: str) -> str:
+        return files.from_uri(uri).removeprefix(f"{self.root}/")
 
 
 class Draft(Version):
     """The next version. It reads its own writes; nobody else sees them before ``publish``."""
 
-    def define(self, name: str, schema: StructType, partition_by: str = UNPARTITIONED) -> None:
+    def define(self, name: str, schema: StructType, month_of: str | None = None) -> None:
         """Start table ``name`` anew, without rows."""
-        self.tables[name] = StoredTable(schema.jsonValue(), partition_by, {})
+        self.tables[name] = StoredTable(schema.jsonValue(), month_of=month_of)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str = UNPARTITIONED) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, month_of: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        self.define(name, rows.schema, partition_by)
+        self.define(name, rows.schema, month_of)
         return self.append(name, rows)
 
     def replace_table(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace one of the shop's tables, with its declared columns and types."""
-        return self.replace(table.name, table.conform(rows), by_id_range(table.key))
+        return self.replace(table.name, table.conform(rows))
 
     def replace_tables(self, dataset: Dataset, names: Collection[str] = tuple(TABLES)) -> None:
-        concurrently(self.spark, lambda name: self.replace_table(TABLES[name], dataset[name]), names)
+        concurrently(self.spark, lambda n: self.replace_table(TABLES[n], dataset[n]), names)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, and return them as stored."""
-        table = self.tables[name]
-        schema = StructType.fromJson(table.schema)
-        target = f"{name}/{uuid4().hex}"
-        typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in schema))
-        # Rebalancing gives files of even size: it merges small partitions and splits hot ones.
-        writer = self._labelled(name, typed).hint("rebalance", _PARTITION).write
-        writer.partitionBy(_PARTITION).parquet(f"{self.root}/{target}")
-        written = {
-            entry.removeprefix(f"{_PARTITION}="): f"{target}/{entry}"
-            for entry in files.list_names(self.spark, f"{self.root}/{target}")
-            if entry.startswith(f"{_PARTITION}=")
-        }
-        for partition, folder in written.items():
-            table.folders.setdefault(partition, []).append(folder)
-        return self._scan(schema, list(written.values()))
-
-    def append_unseen(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add the distinct ``rows`` that the table does not hold yet, and return those."""
-        seen = self.read_near(name, rows)
-        return self.append(name, lookup(rows.distinct(), seen, rows.columns, "left_anti"))
-
-    def rewrite(self, name: str, partitions: Collection[str], rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the content of the given partitions, and return them as stored."""
-        for partition in partitions:
-            self.tables[name].folders.pop(partition, None)
-        return self.append(name, rows)
+        table, folder = self.tables[name], f"{name}/{uuid4().hex}"
+        typed = cast_to(rows, StructType.fromJson(table.schema))
+        if table.month_of:
+            months = _write_by_month(typed, table.month_of, self._resolve(folder))
+            written = [f"{folder}/{month}" for month in months]
+        else:
+            typed.write.parquet(self._resolve(folder))
+            written = [folder]
+        table.paths += written
+        return self._scan(name, written)
+
+    def append_unseen(self, name: str, rows: DataFrame, key: str) -> DataFrame:
+        """Add those of the distinct ``rows`` that the table does not hold yet, and return them.
+
+        ``key`` is an id column that rises over time, so that old files need not be read.
+        """
+        seen = self.read_span(name, rows.select(key))
+        return self.append(name, lookup(rows, seen, rows.columns, "left_anti", nulls_match=True))
+
+    def rewrite(self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the files that hold one of the distinct ``keys`` by ``change`` of their rows."""
+        if self.tables[name].paths:
+            self._rewrite(name, _KeySet(keys), change)
+        else:
+            self.append(name, change(self.read(name)))
+
+    def swap(self, name: str, keys: DataFrame, rows: DataFrame | None = None) -> None:
+        """Delete the stored rows that have one of the distinct ``keys``, and add ``rows``."""
+        leaving = _KeySet(keys)
+
+        def change(stored: DataFrame) -> DataFrame:
+            kept = leaving.join(stored, "left_anti")
+            return kept if rows is None else kept.unionByName(rows.select(*stored.columns))
+
+        self._rewrite(name, leaving, change)
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add ``rows`` in place of stored rows with the same keys, which must fix the partition."""
-        touched = self.partitions_of(name, rows)
-        if touched:
-            stored = self.read(name, touched)
-            kept = lookup(stored, rows.select(*keys), keys, "left_anti")
-            self.rewrite(name, touched, kept.unionByName(rows.select(*stored.columns)))
-
-    def delete(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Take out the stored rows with the keys of ``rows``, in the partitions of ``rows``."""
-        touched = self.partitions_of(name, rows)
-        if touched:
-            kept = lookup(self.read(name, touched), rows.select(*keys), keys, "left_anti")
-            self.rewrite(name, touched, kept)
-
-    def compact(self, max_folders: int = 16) -> None:
-        """Merge the partitions that many appends have scattered over more than ``max_folders``."""
-        for name, table in self.tables.items():
-            scattered = [part for part, held in table.folders.items() if len(held) > max_folders]
-            if scattered:
-                self.rewrite(name, scattered, self.read(name, scattered))
+        """Add ``rows`` in place of the stored rows with the same values in the columns ``keys``."""
+        self.swap(name, rows.select(*keys), rows)
+
+    def compact(self, name: str) -> None:
+        """Merge the small files that many appends leave. Large files are never written again."""
+        paths = [self._resolve(path) for path in self.tables[name].paths]
+        small = set(map(self._shorten, files.smaller_than(self.spark, paths, SMALL_FILE_BYTES)))
+        if len(small) > 1:
+            self.append(name, self._take_out(name, small).hint("rebalance"))
 
     def publish(self, notes: Mapping[str, object] | None = None) -> Version:
         """Make all changes visible at once. Fails if another job has published in the meantime."""
@@ -164,6 +185,24 @@ class Draft(Version):
         files.create_text(self.spark, _listing_path(self.root, number), json.dumps(listing))
         return Version(self.spark, self.root, number)
 
+    def _rewrite(self, name: str, keys: _KeySet, change: Callable[[DataFrame], DataFrame]) -> None:
+        if keys.count == 0:
+            return
+        touched = self._files_with(name, keys) if self.tables[name].paths else set()
+        rows = change(self._take_out(name, touched))
+        if len(touched) > 1:
+            # Left mixed, the new files would all be touched by the next change. The table's first
+            # column, its id, lets the rows of one hot key spread over several of them.
+            rows = rows.repartitionByRange(*keys.keys.columns, rows.columns[0])
+        self.append(name, rows)
+
+    def _take_out(self, name: str, leaving: set[str]) -> DataFrame:
+        """Strike files from a table's list, and return their rows."""
+        if leaving:
+            held = map(self._shorten, self.read(name).inputFiles())
+            self.tables[name].paths = sorted(set(held) - leaving)
+        return self._scan(name, leaving)
+
 
 class Warehouse:
     """The folder ``root`` with all versions of its tables."""
@@ -180,6 +219,12 @@ class Warehouse:
         names = files.list_names(self.spark, f"{self.root}/_versions")
         return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
 
+    def version(self, number: int) -> Version:
+        """The tables as they were after the job that published version ``number``."""
+        if number not in self.versions():
+            raise FileNotFoundError(f"the warehouse at {self.root} has no version {number}")
+        return Version(self.spark, self.root, number)
+
     def current(self) -> Version:
         """The latest published version. A missing warehouse is an error."""
         versions = self.versions()
@@ -193,16 +238,36 @@ class Warehouse:
             return self.current().dataset()
         return Dataset(lambda name: literal_rows(self.spark, [], TABLES[name].schema))
 
+    def draft(self) -> Draft:
+        """Start a change on top of the latest version, or of nothing."""
+        return Draft(self.spark, self.root, max(self.versions(), default=0))
+
+    def revise(self) -> Draft:
+        """Start a change to the tables of the latest version. A missing warehouse is an error."""
+        return Draft(self.spark, self.root, self.current().number)
+
     def copy_in(self, dataset: Dataset, names: Collection[str] = tuple(TABLES)) -> Version:
         """Publish tables that have already been checked, without checking them again."""
         draft = self.draft()
         draft.replace_tables(dataset, names)
         return draft.publish()
 
-    def draft(self) -> Draft:
-        """Start a change on top of the latest version, or of nothing."""
-        return Draft(self.spark, self.root, max(self.versions(), default=0))
+    def adopt(self, paths: Mapping[str, str]) -> Version:
+        """Publish checked Parquet tables where they lie. They are only ever read, never changed."""
+        draft = self.draft()
+        for name, path in paths.items():
+            draft.define(name, TABLES[name].schema)
+            draft.tables[name].paths.append(files.absolute(self.spark, path))
+        return draft.publish()
 
 
 def _listing_path(root: str, number: int) -> str:
     return f"{root}/_versions/{number:010d}.json"
+
+
+def _write_by_month(rows: DataFrame, column: str, folder: str) -> list[str]:
+    """Returns the months' folders. Rebalancing gives each few files, yet splits a large month."""
+    labelled = rows.withColumn("month", F.expr(f"left(cast(`{column}` as string), 7)"))
+    labelled.hint("rebalance", "month").write.partitionBy("month").parquet(folder)
+    names = files.list_names(rows.sparkSession, folder)
+    return [name for name in names if name.startswith("month=")]

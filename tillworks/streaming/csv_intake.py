@@ -19,7 +19,7 @@ IGNORED_RECORDS = "ignored_records"
 
 
 def csv_intake(records: DataFrame) -> StreamJob:
-    """Append well-formed records to the five typed tables, by delivery. No rule is checked.
+    """Append well-formed records, with their delivery, to five typed tables. No rule is checked.
 
     Malformed records go unaltered to ``quarantined_records``. Empty records and those of stray
     files are only counted, in ``ignored_records``.
@@ -28,7 +28,7 @@ def csv_intake(records: DataFrame) -> StreamJob:
     def apply(batch: DataFrame, draft: Draft) -> None:
         concurrently(draft.spark, lambda output: draft.append(*output), _route(batch).items())
 
-    tables = {name: (rows.schema, "delivered_on") for name, rows in _route(records).items()}
+    tables = {name: rows.schema for name, rows in _route(records).items()}
     return StreamJob(records, tables, apply)
 
 
@@ -50,9 +50,8 @@ def intake_summary(version: Version) -> DataFrame:
     """Per delivered file, the records appended, quarantined and ignored, from the stored tables."""
 
     def fates(name: str, file: Column, fate: str, records: Column) -> DataFrame:
-        return version.read(name).select(
-            "delivered_on", file.alias("file_name"), F.lit(fate).alias("fate"), records.alias("records")
-        )
+        stored = version.read(name).select("delivered_on", file, F.lit(fate), records)
+        return stored.toDF("delivered_on", "file_name", "fate", "records")
 
     one = F.lit(1)
     outputs = [

@@ -11,9 +11,9 @@ from tillworks.analytics.order_flow import CHANGE_ORDER, is_delete, last_changes
 from tillworks.functions.dates import hour_start
 from tillworks.functions.money import TOTAL, or_zero
 from tillworks.schema import OPEN_STATUSES, ORDERS, TIMESTAMP
+from tillworks.sources.counters import add_to_counters, sum_by
 from tillworks.sources.scratch import materialized
-from tillworks.sources.warehouse import Draft, by_id_range, by_month
-from tillworks.streaming.counters import add_to_counters
+from tillworks.sources.warehouse import Draft
 from tillworks.streaming.runner import StreamJob
 
 CURRENT_ORDERS = "current_orders"
@@ -22,7 +22,6 @@ HOURLY_ACTIVITY = "hourly_activity"
 STALLED_ORDERS = "stalled_orders"
 _SEEN_CHANGES = "seen_changes"
 _ORDER_ACTIVITY = "order_activity"
-_BY_ORDER = by_id_range("order_id")
 
 
 def _order_states(changes: DataFrame) -> DataFrame:
@@ -33,19 +32,22 @@ def _order_states(changes: DataFrame) -> DataFrame:
     )
 
 
+def _last_per_order(states: DataFrame) -> DataFrame:
+    return last_changes(states, "order_id")
+
+
+def _keep_last(batch: DataFrame, draft: Draft) -> None:
+    ids = batch.select("order_id")
+    draft.rewrite(CURRENT_ORDERS, ids, lambda stored: _last_per_order(stored.unionByName(batch)))
+
+
 def current_orders(changes: DataFrame) -> StreamJob:
     """Keep ``current_orders``: each order's state after its last change.
 
     Deleted orders stay as markers, so that an older change that arrives late cannot revive them.
     """
     states = _order_states(changes)
-
-    def apply(batch: DataFrame, draft: Draft) -> None:
-        touched = draft.partitions_of(CURRENT_ORDERS, batch)
-        candidates = draft.read(CURRENT_ORDERS, touched).unionByName(batch)
-        draft.rewrite(CURRENT_ORDERS, touched, last_changes(candidates, "order_id"))
-
-    return StreamJob(states, {CURRENT_ORDERS: (states.schema, _BY_ORDER)}, apply)
+    return StreamJob(states, {CURRENT_ORDERS: states.schema}, _keep_last, _last_per_order)
 
 
 def status_totals(changes: DataFrame) -> StreamJob:
@@ -66,25 +68,22 @@ def status_totals(changes: DataFrame) -> StreamJob:
         return totals.where(F.col("order_count") > 0)
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        ids = batch.select("order_id").distinct()
-        before = draft.read_near(CURRENT_ORDERS, batch).join(ids, "order_id", "left_semi")
-        with materialized(draft.spark, last_changes(before.unionByName(batch), "order_id")) as after:
-            draft.upsert(CURRENT_ORDERS, after, ["order_id"])
-            moves = contribution(after, 1).unionByName(contribution(before, -1))
-            add_to_counters(draft, STATUS_TOTALS, moves, group, without_empty_groups)
+        before = draft.read_matching(CURRENT_ORDERS, batch.select("order_id"))
+        after = _last_per_order(before.unionByName(batch))
+        moves = contribution(after, 1).unionByName(contribution(before, -1))
+        with materialized(draft.spark, sum_by(moves, group)) as net_moves:
+            add_to_counters(draft, STATUS_TOTALS, net_moves, group, without_empty_groups)
+        _keep_last(batch, draft)
 
-    tables = {
-        CURRENT_ORDERS: (states.schema, _BY_ORDER),
-        STATUS_TOTALS: (contribution(states, 1).schema, by_month("order_date")),
-    }
-    return StreamJob(states, tables, apply)
+    tables = {CURRENT_ORDERS: states.schema, STATUS_TOTALS: contribution(states, 1).schema}
+    return StreamJob(states, tables, apply, _last_per_order)
 
 
 def hourly_activity(changes: DataFrame, late_after: timedelta = timedelta(minutes=10)) -> StreamJob:
     """Keep ``hourly_activity``: changes, deletes, cancellations and late arrivals per event hour.
 
     A repeat may come at any distance, so the changes seen are kept in a table, of which a batch
-    reads only its own id ranges. Spark's de-duplication would hold them all as state for ever.
+    reads only its own span of ids. Spark's de-duplication would hold them all as state for ever.
     """
     kinds = {
         "changes": F.lit(True),
@@ -99,14 +98,11 @@ def hourly_activity(changes: DataFrame, late_after: timedelta = timedelta(minute
     )
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        fresh = draft.append_unseen(_SEEN_CHANGES, batch)
+        fresh = draft.append_unseen(_SEEN_CHANGES, batch, "change_id")
         add_to_counters(draft, HOURLY_ACTIVITY, fresh.drop("change_id"), ["hour_start"])
 
-    tables = {
-        _SEEN_CHANGES: (counted.schema, by_id_range("change_id")),
-        HOURLY_ACTIVITY: (counted.drop("change_id").schema, by_month("hour_start")),
-    }
-    return StreamJob(counted, tables, apply)
+    tables = {_SEEN_CHANGES: counted.schema, HOURLY_ACTIVITY: counted.drop("change_id").schema}
+    return StreamJob(counted, tables, apply, condense=DataFrame.distinct)
 
 
 def stalled_orders(changes: DataFrame, patience: timedelta = timedelta(hours=72)) -> StreamJob:
@@ -123,6 +119,7 @@ def stalled_orders(changes: DataFrame, patience: timedelta = timedelta(hours=72)
         changes.groupBy("order_id", window)
         .agg(F.min("changed_at").alias("first_at"), F.max(change).alias("last"))
         .select("order_id", F.col("window.start").alias("window_start"), "first_at", "last.*")
+        .withColumn("changed_on", F.to_date("changed_at"))
     )
 
     def apply(batch: DataFrame, draft: Draft) -> None:
@@ -130,16 +127,17 @@ def stalled_orders(changes: DataFrame, patience: timedelta = timedelta(hours=72)
         newest = batch.agg(F.greatest(F.max("changed_at"), was).cast("string")).first()[0]
         draft.notes["feed_time"], now = newest, F.lit(newest).cast(TIMESTAMP)
         draft.upsert(_ORDER_ACTIVITY, batch, ["order_id", "window_start"])
-        # Orders outside the batch stall too, when the feed's time passes their deadline.
-        fell_due = F.col("changed_at").between(was - F.lit(patience), now - F.lit(patience))
+        # Orders outside the batch stall too, when the feed's time passes their deadline. They
+        # are sought by date, because Parquet can skip rows by dates but not by local times.
+        fell_due = F.col("changed_on").between(*(F.to_date(t - patience) for t in (was, now)))
         affected = draft.read(_ORDER_ACTIVITY).where(fell_due).unionByName(batch)
-        touched = draft.partitions_of(STALLED_ORDERS, affected)
-        alerts = _stalls(draft.read(_ORDER_ACTIVITY, touched), now, patience)
-        draft.rewrite(STALLED_ORDERS, touched, alerts)
+        with materialized(draft.spark, affected.select("order_id").distinct()) as orders:
+            alerts = _stalls(draft.read_matching(_ORDER_ACTIVITY, orders), now, patience)
+            draft.swap(STALLED_ORDERS, orders, alerts)
 
     tables = {
-        _ORDER_ACTIVITY: (activity.schema, _BY_ORDER),
-        STALLED_ORDERS: (_stalls(activity, F.col("changed_at"), patience).schema, _BY_ORDER),
+        _ORDER_ACTIVITY: activity.schema,
+        STALLED_ORDERS: _stalls(activity, F.col("changed_at"), patience).schema,
     }
     return StreamJob(activity, tables, apply, output_mode="update")
 

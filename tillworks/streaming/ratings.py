@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.schema import TIMESTAMP
-from tillworks.sources.warehouse import Draft, by_month
+from tillworks.sources.warehouse import Draft
 from tillworks.streaming.runner import StreamJob
 
 RATING_WINDOWS = "rating_windows"
@@ -34,7 +34,6 @@ def rating_alerts(reviews: DataFrame, min_ratings: int = 3, poor_below: float =
     )
 
     def apply(changed: DataFrame, draft: Draft) -> None:
-        draft.upsert(RATING_WINDOWS, changed, ["product_id", "window_start"])
+        draft.upsert(RATING_WINDOWS, changed, ["window_start", "product_id"])
 
-    tables = {RATING_WINDOWS: (windows.schema, by_month("window_start"))}
-    return StreamJob(windows, tables, apply, output_mode="update")
+    return StreamJob(windows, {RATING_WINDOWS: windows.schema}, apply, output_mode="update")

@@ -14,6 +14,7 @@ from tillworks.sources.scratch import materialized
 from tillworks.sources.warehouse import Draft, Version, Warehouse
 
 MAX_BATCH_BYTES = 64 << 30
+BATCHES_PER_COMPACTION = 16
 
 
 def read_stream(
@@ -34,43 +35,31 @@ def read_stream(
 class StreamJob:
     """A stream, and how each of its batches changes a warehouse.
 
-    ``tables`` gives the schema and partitioning of each table that ``apply`` writes. The job
-    owns its warehouse: the checkpoint lies in the same folder.
+    ``condense`` first reduces a batch, for instance to one row per key. ``apply`` then works the
+    result into the ``tables``, and may read it several times. The job owns its warehouse: the
+    checkpoint lies in the same folder.
     """
 
     stream: DataFrame
-    tables: Mapping[str, tuple[StructType, str]]
+    tables: Mapping[str, StructType]
     apply: Callable[[DataFrame, Draft], None]
+    condense: Callable[[DataFrame], DataFrame] = lambda batch: batch
     output_mode: str = "append"
 
     def start(self, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-        """Start or resume. With an interval such as '1 minute' it runs on, else until caught up.
-
-        A batch's changes are published together with its number. After a stop Spark replays
-        the last batch, which is then applied only if that had not happened.
-        """
+        """Start or resume. With an interval such as '1 minute' it runs on, else until caught up."""
         if not warehouse.versions():
             empty = warehouse.draft()
-            for name, (schema, partition_by) in self.tables.items():
-                empty.define(name, schema, partition_by)
+            for name, schema in self.tables.items():
+                empty.define(name, schema)
             empty.publish()
 
-        def commit(batch: DataFrame, batch_id: int) -> None:
-            # Storing the batch runs the stream's plan exactly once. It also hands the rows to
-            # the caller's session, where adaptive execution can split skewed joins.
-            with materialized(warehouse.spark, batch) as rows:
-                draft = warehouse.draft()
-                if batch_id > draft.notes.get("batch", -1):
-                    self.apply(rows, draft)
-                    draft.compact()
-                    draft.publish(draft.notes | {"batch": batch_id})
-
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{warehouse.root}/_checkpoint")
             .trigger(**trigger)
-            .foreachBatch(commit)
+            .foreachBatch(lambda batch, batch_id: self._commit(warehouse, batch, batch_id))
             .start()
         )
 
@@ -78,3 +67,19 @@ class StreamJob:
         """Process everything that has arrived, and return the resulting tables."""
         self.start(warehouse).awaitTermination()
         return warehouse.current()
+
+    def _commit(self, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+        """Publish a batch's changes together with its number.
+
+        After a stop Spark replays the last batch. It is always computed, exactly once, which
+        Spark's own state needs, but it is applied only if that had not happened yet.
+        """
+        with materialized(warehouse.spark, self.condense(batch)) as rows:
+            draft = warehouse.draft()
+            if batch_id <= draft.notes.get("batch", -1):
+                return
+            self.apply(rows, draft)
+            if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+                for name in self.tables:
+                    draft.compact(name)
+            draft.publish(draft.notes | {"batch": batch_id})

@@ -8,8 +8,8 @@ from pyspark.sql.types import StructType
 
 from tillworks.analytics.reports import category_report
 from tillworks.operators.joins import lookup
-from tillworks.sources.warehouse import UNPARTITIONED, Draft, Warehouse, by_id_range
-from tillworks.streaming.counters import add_to_counters
+from tillworks.sources.counters import add_to_counters, sum_by
+from tillworks.sources.warehouse import Draft, Warehouse
 from tillworks.streaming.runner import StreamJob
 
 CATEGORY_SALES = "category_sales"
@@ -18,7 +18,6 @@ UNMATCHED_LINES = "unmatched_lines"
 _CATEGORY_ORDERS = "category_orders"
 _SEEN_HEADERS = "seen_headers"
 _SEEN_LINES = "seen_lines"
-_BY_ORDER = by_id_range("order_id")
 
 _CATEGORY_SALES_SCHEMA = (
     "category string, total_orders long, total_units_sold long,"
@@ -32,31 +31,34 @@ def category_sales(lines: DataFrame, products: DataFrame) -> StreamJob:
     """Keep ``category_sales``, the category report, against a fixed catalog.
 
     An order's lines may arrive far apart, so the orders already counted in each category are
-    kept in a table, of which a batch reads only its own id ranges.
+    kept in a table, of which a batch reads only its own span of ids.
     """
-    categories = products.select("product_id", "category")
+    pair = ["category", "order_id"]
+    sold = lines.join(products.select("product_id", "category"), "product_id").select(
+        *pair, F.col("quantity").alias("total_units_sold"), F.col("subtotal").alias("total_revenue")
+    )
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        sold = lookup(batch, categories, ["product_id"])
-        new_orders = draft.append_unseen(_CATEGORY_ORDERS, sold.select("category", "order_id"))
-        amounts = sold.select("category", F.lit(0), "quantity", "subtotal").union(
-            new_orders.select("category", F.lit(1), F.lit(0), F.lit(0))
+        new_orders = draft.append_unseen(_CATEGORY_ORDERS, batch.select(*pair), "order_id")
+        amounts = new_orders.withColumn("total_orders", F.lit(1)).unionByName(
+            batch, allowMissingColumns=True
+        )
+        add_to_counters(
+            draft, CATEGORY_SALES, amounts.drop("order_id"), ["category"], category_report
         )
-        named = amounts.toDF("category", "total_orders", "total_units_sold", "total_revenue")
-        add_to_counters(draft, CATEGORY_SALES, named, ["category"], category_report)
 
     tables = {
-        _CATEGORY_ORDERS: (StructType.fromDDL("category string, order_id long"), _BY_ORDER),
-        CATEGORY_SALES: (StructType.fromDDL(_CATEGORY_SALES_SCHEMA), UNPARTITIONED),
+        _CATEGORY_ORDERS: sold.select(*pair).schema,
+        CATEGORY_SALES: StructType.fromDDL(_CATEGORY_SALES_SCHEMA),
     }
-    return StreamJob(lines.select("order_id", "product_id", "quantity", "subtotal"), tables, apply)
+    return StreamJob(sold, tables, apply, condense=lambda batch: sum_by(batch, pair))
 
 
 def order_line_match(orders: DataFrame, lines: DataFrame) -> StreamJob:
     """Keep ``matched_lines``: each distinct line with each distinct header of its order.
 
-    Either side may come first, by any margin, so both wait in tables. A batch pairs its new
-    lines with all headers and its new headers with the earlier lines, which finds each pair once.
+    Either side may come first, by any margin, so both wait in tables. A stream-stream join would
+    hold them as state for ever, and all lines of a hot order in one task.
     """
     headers = orders.where(F.col("order_id").isNotNull()).select(*_HEADER)
     lines = lines.select(*_LINE)
@@ -65,21 +67,21 @@ def order_line_match(orders: DataFrame, lines: DataFrame) -> StreamJob:
     )
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        touched = draft.partitions_of(_SEEN_LINES, batch)
-        earlier_lines = draft.read(_SEEN_LINES, touched)
-        new_lines = draft.append_unseen(_SEEN_LINES, batch.where("is_line").select(*_LINE))
-        new_headers = draft.append_unseen(_SEEN_HEADERS, batch.where("NOT is_line").select(*_HEADER))
-        pairs = new_lines.join(draft.read(_SEEN_HEADERS, touched), "order_id").unionByName(
-            earlier_lines.join(new_headers, "order_id")
-        )
-        draft.append(MATCHED_LINES, pairs)
+        # New headers meet the earlier lines, then new lines meet all headers: each pair once.
+        for own, other, arrived in (
+            (_SEEN_HEADERS, _SEEN_LINES, batch.where("NOT is_line").select(*_HEADER)),
+            (_SEEN_LINES, _SEEN_HEADERS, batch.where("is_line").select(*_LINE)),
+        ):
+            fresh = draft.append_unseen(own, arrived, "order_id")
+            partners = draft.read_span(other, fresh.select("order_id"))
+            draft.append(MATCHED_LINES, fresh.join(partners, "order_id"))
 
     tables = {
-        _SEEN_HEADERS: (headers.schema, _BY_ORDER),
-        _SEEN_LINES: (lines.schema, _BY_ORDER),
-        MATCHED_LINES: (arrivals.drop("is_line").schema, _BY_ORDER),
+        _SEEN_HEADERS: headers.schema,
+        _SEEN_LINES: lines.schema,
+        MATCHED_LINES: arrivals.drop("is_line").schema,
     }
-    return StreamJob(arrivals, tables, apply)
+    return StreamJob(arrivals, tables, apply, condense=DataFrame.distinct)
 
 
 def close_order_line_match(warehouse: Warehouse) -> DataFrame:
@@ -89,7 +91,8 @@ def close_order_line_match(warehouse: Warehouse) -> DataFrame:
     """
     draft = warehouse.draft()
     known = draft.read(_SEEN_HEADERS).select("order_id").distinct()
-    draft.replace(UNMATCHED_LINES, lookup(draft.read(_SEEN_LINES), known, ["order_id"], "left_anti"))
+    unmatched = lookup(draft.read(_SEEN_LINES), known, ["order_id"], "left_anti")
+    draft.replace(UNMATCHED_LINES, unmatched)
     version = draft.publish(draft.notes)
     pairs = version.read(MATCHED_LINES).withColumn("matched", F.lit(True))
     leftovers = version.read(UNMATCHED_LINES).withColumn("matched", F.lit(False))
