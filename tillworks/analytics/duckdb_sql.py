@@ -215,6 +215,49 @@ SELECT order_item_id, product_id, quantity, subtotal::DOUBLE AS subtotal,
 FROM shop_order_items LEFT JOIN shop_products USING (product_id)
 """
 
+SALES_BY_DISCOUNT_DEPTH = """
+SELECT category,
+       coalesce(list_max([band FOR band IN [1, 10, 20, 30, 50]
+                          IF (listed - subtotal) * 100 >= listed * band]), 0)
+           AS discount_from_percent,
+       count(*) AS line_count, avg(quantity) AS units_per_line, sum(subtotal)::DOUBLE AS revenue,
+       sum(listed - subtotal)::DOUBLE AS revenue_forgone
+FROM (SELECT *, quantity * price::DECIMAL(28, 2) AS listed
+      FROM shop_order_items JOIN shop_products USING (product_id))
+WHERE quantity > 0 AND price > 0 GROUP BY 1, 2
+"""
+
+PRODUCT_RETURN_RATES = """
+WITH sold AS (
+    SELECT product_id, sum(greatest(quantity, 0))::BIGINT AS units_sold,
+           sum(greatest(-quantity, 0))::BIGINT AS units_returned,
+           sum(if(quantity < 0, -subtotal, 0))::DOUBLE AS refunds, category
+    FROM shop_order_items JOIN shop_products USING (product_id)
+    GROUP BY ALL HAVING units_sold > 0)
+SELECT *, sum(units_returned) OVER peers / sum(units_sold) OVER peers AS category_rate,
+       (units_returned + category_rate * 50) / (units_sold + 50) AS damped_rate
+FROM sold WINDOW peers AS (PARTITION BY category)
+"""
+
+UNUSUAL_SALES_DAYS = f"""
+WITH daily AS (
+    SELECT category, order_date, sum(subtotal) AS revenue
+    FROM {_SALES} JOIN shop_products USING (product_id) GROUP BY ALL),
+filled AS (
+    SELECT category, order_date, coalesce(revenue, 0) AS revenue
+    FROM (SELECT category, first_day + unnest(range({_LATEST} - first_day + 1))::INT AS order_date
+          FROM (SELECT category, min(order_date) AS first_day FROM daily GROUP BY ALL))
+    LEFT JOIN daily USING (category, order_date)),
+compared AS (
+    SELECT d.category, d.order_date, d.revenue, quantile_disc(e.revenue, 0.5) AS usual
+    FROM filled d, range(1, 8) AS back(weeks), filled e
+    WHERE e.category = d.category AND e.order_date = d.order_date - 7 * weeks::INT
+    GROUP BY ALL HAVING count(*) = 7)
+SELECT category, order_date, revenue::DOUBLE AS revenue, usual::DOUBLE AS usual_revenue,
+       if(revenue > usual, 'spike', 'slump') AS kind
+FROM compared WHERE usual > 0 AND (revenue > 2 * usual OR 2 * revenue < usual)
+"""
+
 CUSTOMER_PROFILES = f"""
 WITH favourites AS (
     SELECT customer_id, category AS top_category

@@ -91,18 +91,3 @@ def supplier_scorecard(shop: Dataset) -> DataFrame:
         "review_count",
         "average_rating",
     )
-
-
-def line_catalog_pricing(shop: Dataset) -> DataFrame:
-    """Every line priced from the catalog, and how far the amount charged lies below that."""
-    prices = shop.products.select("product_id", F.col("price").alias("catalog_price"))
-    list_subtotal = line_amount(F.col("quantity"), F.col("catalog_price"))
-    return lookup(shop.order_items, prices, ["product_id"], "left").select(
-        "order_item_id",
-        "product_id",
-        "quantity",
-        "subtotal",
-        "catalog_price",
-        list_subtotal.alias("list_subtotal"),
-        (list_subtotal - F.col("subtotal")).alias("discount_amount"),
-    )

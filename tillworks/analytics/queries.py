@@ -11,6 +11,7 @@ from tillworks.analytics import (
     estimates,
     listings,
     order_flow,
+    pricing,
     products,
     reports,
     reviews,
@@ -61,6 +62,11 @@ def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(sales.daily_revenue_trend(read_shop(spark, data_dir)))
 
 
+def unusual_sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a category's revenue doubled or halved: campaigns, outages, bad loads."""
+    return as_doubles(sales.unusual_sales_days(read_shop(spark, data_dir)))
+
+
 def category_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's monthly revenue and share, against the month and the year before."""
     return as_doubles(sales.category_monthly_growth(read_shop(spark, data_dir)))
@@ -103,7 +109,17 @@ def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_catalog_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line at its catalog price, to show the discount that was really given."""
-    return as_doubles(products.line_catalog_pricing(read_shop(spark, data_dir)))
+    return as_doubles(pricing.line_catalog_pricing(read_shop(spark, data_dir)))
+
+
+def sales_by_discount_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether deeper discounts sell more units per line, and what they cost, per category."""
+    return as_doubles(pricing.sales_by_discount_depth(read_shop(spark, data_dir)))
+
+
+def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each product comes back, against what is usual in its category."""
+    return as_doubles(pricing.product_return_rates(read_shop(spark, data_dir)))
 
 
 def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

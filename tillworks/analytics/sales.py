@@ -12,11 +12,12 @@ from tillworks.analytics.totals import (
     with_order,
     with_product,
 )
-from tillworks.functions.dates import month_number, month_start
+from tillworks.functions.dates import latest, month_number, month_start
 from tillworks.functions.money import or_zero, ratio, sum_where
 from tillworks.operators.joins import lookup
 from tillworks.operators.ordered import exact_percentiles
 from tillworks.schema import STATUSES, Dataset
+from tillworks.sources.scratch import materialize
 
 
 def daily_revenue_trend(shop: Dataset) -> DataFrame:
@@ -47,6 +48,39 @@ def daily_revenue_trend(shop: Dataset) -> DataFrame:
     )
 
 
+def daily_category_sales(shop: Dataset) -> DataFrame:
+    """Line totals per category and day, over the lines with a known order and product."""
+    lines = with_product(with_order(shop.order_items, shop, "order_date"), shop, "category")
+    return line_totals(lines, "category", "order_date")
+
+
+def unusual_sales_days(shop: Dataset, weeks: int = 7, factor: int = 2) -> DataFrame:
+    """The days on which a category took over ``factor`` times, or under that part of, the usual.
+
+    The usual revenue is the median of the same weekday in the ``weeks`` before, which earlier
+    unusual days hardly move. A day without any sale counts as 0, so outages show as a 'slump'.
+    """
+    daily = materialize(daily_category_sales(shop))
+    days = F.sequence("first_day", latest(shop.orders, "order_date"))
+    calendar = (
+        daily.groupBy("category")
+        .agg(F.min("order_date").alias("first_day"))
+        .select("category", days.alias("days"))
+        .select("category", F.explode("days").alias("order_date"))
+    )
+    same_weekday = Window.partitionBy("category", F.weekday("order_date")).orderBy("order_date")
+    earlier = F.sort_array(F.collect_list("revenue").over(same_weekday.rowsBetween(-weeks, -1)))
+    revenue, usual = F.col("revenue"), F.col("usual_revenue")
+    kind = F.when(revenue > usual * factor, "spike").when(revenue * factor < usual, "slump")
+    return (
+        calendar.join(daily, ["category", "order_date"], "left")
+        .select("category", "order_date", or_zero("revenue").alias("revenue"))
+        .withColumn("usual_revenue", F.when(F.size(earlier) == weeks, earlier[(weeks - 1) // 2]))
+        .withColumn("kind", F.when(usual > 0, kind))
+        .dropna(subset="kind")
+    )
+
+
 def monthly_product_sales(shop: Dataset) -> DataFrame:
     """Line totals per known product and month, with the product's name and category."""
     lines = with_order(shop.order_items, shop, month_start("order_date").alias("order_month"))

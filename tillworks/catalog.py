@@ -1,4 +1,4 @@
-"""The ready-made queries by name. Each takes a session and a data folder and returns a DataFrame."""
+"""The ready-made queries by name. Each takes a session and a data folder."""
 
 from __future__ import annotations
 
@@ -22,3 +22,9 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for name, query in vars(module).items()
     if inspect.isfunction(query) and query.__module__ == module.__name__ and name[0] != "_"
 }
+
+
+def describe_queries() -> str:
+    """A line with the name and purpose of every query."""
+    width = max(map(len, QUERIES))
+    return "\n".join(f"{name:{width}}  {inspect.getdoc(query)}" for name, query in QUERIES.items())

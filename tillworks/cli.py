@@ -3,24 +3,30 @@
 from __future__ import annotations
 
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.catalog import QUERIES
+from tillworks.catalog import QUERIES, describe_queries
 from tillworks.generation.subset import copy_customer_subset
-from tillworks.generation.tables import DEFAULT_SEED, Sizes, generate_dataset
+from tillworks.generation.tables import DEFAULT_SEED, Sizes, generate_dataset, mask_customers
 from tillworks.maintenance.merges import merge_export
+from tillworks.maintenance.orders import apply_order_changes, cascade_order_deletes
 from tillworks.operators.frames import literal_rows
 from tillworks.plans import loading
+from tillworks.plans.deliveries import ingest_deliveries, report_on_newest_delivery
 from tillworks.plans.end_to_end import STAGES, run_stages
 from tillworks.plans.reporting import ReportError, export_reports, export_sql
 from tillworks.quality.profile import table_row_counts
+from tillworks.quality.reconciliation import version_changes
 from tillworks.quality.rules import integrity_rule_summary
+from tillworks.schema import CSV_RECORDS, ORDER_CHANGES
 from tillworks.session import build_session
-from tillworks.sources.csv_files import HeaderError, read_dataset, write_csv, write_dataset
+from tillworks.sources.csv_files import read_dataset, write_csv, write_dataset
+from tillworks.sources.folder import read_parquet
 from tillworks.sources.warehouse import Warehouse
+from tillworks.streaming.jobs import STREAM_JOBS, stream_job
 
 SHOWN_ROWS = 50
 
@@ -47,41 +53,79 @@ def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     return _row_counts(spark, result.offered_rows)
 
 
-def merge(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Upsert a later CSV export into the warehouse, and quarantine what would break a rule."""
-    return merge_export(Warehouse(spark, args.warehouse), read_dataset(spark, args.csv_dir))
-
-
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Export the five standard reports as CSV."""
     return export_reports(Warehouse(spark, args.warehouse).current().dataset(), args.results_dir)
 
 
+def run(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Generate, ingest and report in one working folder."""
+    sizes = Sizes.for_customers(args.customers)
+    return run_stages(spark, args.work_dir, sizes, args.seed, args.stage or STAGES)
+
+
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a SQL query over the warehouse's tables, export its result and show the first rows."""
     shop = Warehouse(spark, args.warehouse).current().dataset()
     return export_sql(shop, args.name, args.statement, args.values, args.results_dir)
 
 
+def query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a ready-made query on a warehouse or on a folder of Parquet tables."""
+    result = QUERIES[args.name](spark, args.data_dir)
+    if args.csv:
+        return _row_counts(spark, {args.name: write_csv(result, args.csv)["row_count"]})
+    return result
+
+
+def deliveries(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load the deliveries in a Parquet table of raw CSV records, each all or nothing."""
+    records = read_parquet(spark, args.records, CSV_RECORDS)
+    warehouse = Warehouse(spark, args.warehouse)
+    if not args.report_to:
+        return ingest_deliveries(records, warehouse)
+    day = report_on_newest_delivery(records, warehouse, args.report_to)
+    if day is None:
+        raise loading.LoadRefused(f"no delivery is fit; see {args.report_to}/refused_deliveries")
+    return literal_rows(spark, [(day,)], "reported_delivery date")
+
+
+def merge(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Upsert a later CSV export into the warehouse, and quarantine what would break a rule."""
+    return merge_export(Warehouse(spark, args.warehouse), read_dataset(spark, args.csv_dir))
+
+
+def feed(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Apply a Parquet table of order changes. Deleted orders take their lines along."""
+    changes = read_parquet(spark, args.changes, ORDER_CHANGES)
+    warehouse = Warehouse(spark, args.warehouse)
+    cascade_order_deletes(warehouse, changes)
+    return table_row_counts(apply_order_changes(warehouse, changes).dataset())
+
+
+def diff(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Count what has changed in the warehouse since an earlier version."""
+    warehouse = Warehouse(spark, args.warehouse)
+    current = warehouse.current()
+    changes = version_changes(warehouse.version(args.since or current.number - 1), current)
+    return changes.orderBy("table_name", "change", "column_name")
+
+
 def subset(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy a random share of the customers, with all their rows, to another warehouse."""
     shop = Warehouse(spark, args.warehouse).current().dataset()
+    if args.mask:
+        shop = shop.replacing(customers=mask_customers(shop.customers, args.seed))
     copy = copy_customer_subset(shop, Warehouse(spark, args.target), args.one_in, args.seed)
     return table_row_counts(copy.dataset())
 
 
-def run(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Generate, ingest and report in one working folder."""
-    sizes = Sizes.for_customers(args.customers)
-    return run_stages(spark, args.work_dir, sizes, args.seed, args.stage or STAGES)
-
-
-def query(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a ready-made query on a folder of Parquet tables."""
-    result = QUERIES[args.name](spark, args.data_dir)
-    if args.csv:
-        return _row_counts(spark, {args.name: write_csv(result, args.csv)["row_count"]})
-    return result
+def follow(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Start or resume a streaming job, which keeps its tables in a warehouse of its own."""
+    warehouse, job = Warehouse(spark, args.warehouse), stream_job(spark, args.name, args.inputs)
+    job.start(warehouse, args.every).awaitTermination()
+    version = warehouse.current()
+    return _row_counts(spark, {name: version.read(name).count() for name in job.tables})
 
 
 def _row_counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
@@ -99,23 +143,39 @@ def build_parser() -> ArgumentParser:
             command.add_argument(operand)
         return command
 
-    generating, running = add(generate, "csv_dir"), add(run, "work_dir")
-    running.add_argument("--stage", action="append", choices=STAGES, help="run only this stage")
+    generating = add(generate, "csv_dir")
     add(check, "csv_dir")
     add(ingest, "csv_dir", "warehouse").add_argument(
         "--quarantine", action="store_true", help="set rows that break a rule aside, load the rest"
     )
-    add(merge, "csv_dir", "warehouse")
     add(report, "warehouse", "results_dir")
+    running = add(run, "work_dir")
+    running.add_argument("--stage", action="append", choices=STAGES, help="run only this stage")
     add(sql, "warehouse", "results_dir", "name", "statement").add_argument(
         "values", nargs="*", help="one value for each ? in the statement"
     )
-    sampling = add(subset, "warehouse", "target")
-    sampling.add_argument("--one-in", type=int, default=10, help="keep one customer in this many")
+
     querying = add(query)
-    querying.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
+    querying.epilog, querying.formatter_class = describe_queries(), RawDescriptionHelpFormatter
+    querying.add_argument("name", choices=QUERIES, metavar="name", help="one of those below")
     querying.add_argument("data_dir")
-    querying.add_argument("--csv", help="export all rows to this folder instead of showing the first")
+    querying.add_argument("--csv", help="export all rows to this folder")
+
+    add(deliveries, "records", "warehouse").add_argument(
+        "--report-to", help="load only the newest fit delivery, and export its reports here"
+    )
+    add(merge, "csv_dir", "warehouse")
+    add(feed, "changes", "warehouse")
+    add(diff, "warehouse").add_argument("--since", type=int, help="default: the version before")
+    sampling = add(subset, "warehouse", "target")
+    sampling.add_argument("--one-in", type=int, default=10, help="keep one customer in this many")
+    sampling.add_argument("--mask", action="store_true", help="invent names and contact details")
+
+    following = add(follow)
+    following.add_argument("name", choices=STREAM_JOBS)
+    following.add_argument("warehouse")
+    following.add_argument("inputs", nargs="+", help="a Parquet folder for each table it reads")
+    following.add_argument("--every", help="keep running, at an interval such as '1 minute'")
 
     for command in (generating, running):
         command.add_argument("--customers", type=int, default=1000, help="sizes all five tables")
@@ -128,7 +188,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     try:
         args.job(build_session(), args).show(SHOWN_ROWS, truncate=False)
-    except (FileNotFoundError, HeaderError, loading.LoadRefused, ReportError) as error:
+    except (FileNotFoundError, ValueError, loading.LoadRefused, ReportError) as error:
         print(f"tillworks: {error}", file=sys.stderr)
         return 1
     return 0

@@ -17,6 +17,11 @@ def invented_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.generate_customers(spark, read_shop(spark, data_dir).customers.count())
 
 
+def masked_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shop's customers under invented names and contact details, for use in development."""
+    return tables.mask_customers(read_shop(spark, data_dir).customers)
+
+
 def invented_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """As many products as the shop has."""
     return as_doubles(tables.generate_products(spark, read_shop(spark, data_dir).products.count()))

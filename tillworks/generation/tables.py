@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.analytics.totals import line_totals
@@ -64,6 +64,21 @@ def generate_customers(spark: SparkSession, count: int, seed: int = DEFAULT_SEED
     return CUSTOMERS.conform(_fill_customers(id_range(spark, count, "customer_id"), seed))
 
 
+def mask_customers(customers: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Real customers under invented names and contact details, which derive from the id alone.
+
+    Ids, towns, dates and gaps stay, so joins and regional reports work as on the real rows.
+    """
+    personal = ("first_name", "last_name", "email", "phone", "address", "zip_code")
+    both = _fill_customers(customers.select("customer_id", F.struct("*").alias("real")), seed)
+
+    def choose(name: str) -> Column:
+        real = F.col("real")[name]
+        return (F.when(real.isNotNull(), F.col(name)) if name in personal else real).alias(name)
+
+    return both.select(*map(choose, CUSTOMERS.columns))
+
+
 def generate_products(spark: SparkSession, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """A catalog whose categories, prices, stock and dates are independent."""
     return PRODUCTS.conform(_fill_products(id_range(spark, count, "product_id"), seed))

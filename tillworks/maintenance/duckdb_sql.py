@@ -52,6 +52,33 @@ WAREHOUSE_INCREMENTAL_MERGE = f"WITH {','.join(map(_accepted, TABLES.values()))}
     for name, table in TABLES.items()
 )
 
+WAREHOUSE_VERSION_CHANGES = f"WITH {','.join(map(_accepted, TABLES.values()))} " + union(
+    f"""SELECT '{name}' AS table_name, if(s.{table.key} IS NULL, 'inserted', 'updated') AS change,
+               {label} AS column_name, count(*) AS row_count
+        FROM merged_{name} m LEFT JOIN shop_{name} s ON s.{table.key} = m.{table.key}
+        WHERE {differs} GROUP BY 2"""
+    for name, table in TABLES.items()
+    for label, differs in [
+        ("NULL", "m IS DISTINCT FROM s"),
+        *(
+            (f"'{column}'", f"s.{table.key} NOTNULL AND m.{column} IS DISTINCT FROM s.{column}")
+            for column in table.columns
+        ),
+    ]
+)
+
+_DIFFERING = ", ".join(f"if(f.{c} IS DISTINCT FROM e.{c}, '{c}', NULL)" for c in ORDERS.columns)
+
+FEED_EXPORT_MISMATCHES = f"""
+SELECT f.order_id, changed_at,
+       CASE WHEN op = 'delete' THEN if(e.order_id IS NULL, NULL, 'deleted')
+            WHEN e.order_id IS NULL THEN 'not_exported'
+            WHEN concat({_DIFFERING}) <> '' THEN 'differs' END AS mismatch,
+       if(mismatch = 'differs', concat_ws(',', {_DIFFERING}), NULL) AS differing_columns
+FROM {LAST_CHANGES} f LEFT JOIN {_usable(ORDERS)} e ON e.order_id = f.order_id
+WHERE mismatch IS NOT NULL
+"""
+
 PRODUCT_CATALOG_UPSERT = f"""
 WITH usable AS {_usable(PRODUCTS)}
 SELECT m.* REPLACE (m.price::DOUBLE AS price),

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tillworks.analytics.totals import with_customer, with_product
 from tillworks.functions.dates import month_start
 from tillworks.functions.text import customer_name
-from tillworks.operators.joins import lookup
 from tillworks.schema import Dataset
 from tillworks.session import shuffle_partitions
 from tillworks.sources import files
@@ -26,8 +25,8 @@ def order_line_fact(shop: Dataset) -> DataFrame:
     """All order lines with their order, customer and product attributes, for dashboards."""
     # Customers join the orders first, so the far more numerous lines are shuffled once less.
     orders = with_customer(shop.orders, shop, customer_name(), "country")
-    lines = with_product(shop.order_items, shop, "product_name", "category")
-    return lookup(lines, orders, ["order_id"]).select(
+    lines = shop.order_items.join(orders, "order_id")
+    return with_product(lines, shop, "product_name", "category").select(
         "order_item_id",
         "order_id",
         "order_date",
@@ -63,6 +62,9 @@ def write_bucketed(
     Tables with equally many buckets join and aggregate on ``key`` without a shuffle, and a
     lookup reads one bucket. A rerun points the name at new files under ``folder``.
     """
+    catalog = rows.sparkSession.catalog
+    if catalog.tableExists(name) and catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} is not an external table; replacing it would delete its data")
     buckets = buckets or shuffle_partitions(rows.sparkSession)
     # Rebalancing on the bucket number gives each bucket one file, and a hot bucket several.
     (

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.analytics.totals import valued_orders
 from tillworks.functions.money import as_doubles
 from tillworks.maintenance import layouts, merges, orders, product_totals
+from tillworks.quality import reconciliation
 from tillworks.schema import TABLES, Dataset
 from tillworks.session import concurrently
 from tillworks.sources.folder import SHOP, read_changes, read_shop, read_stage, table_path
@@ -31,6 +32,20 @@ def warehouse_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame
     return merges.merge_export(_warehouse_of(spark, data_dir, *TABLES), read_stage(spark, data_dir))
 
 
+def warehouse_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the later export, and show per table and column what the new version changed."""
+    warehouse = _warehouse_of(spark, data_dir, *TABLES)
+    before = warehouse.current()
+    merges.merge_export(warehouse, read_stage(spark, data_dir))
+    return reconciliation.version_changes(before, warehouse.current())
+
+
+def feed_export_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders on which the change feed and the later export disagree, before either is applied."""
+    changes, exported = read_changes(spark, data_dir), read_stage(spark, data_dir).orders
+    return reconciliation.feed_export_mismatches(changes, exported)
+
+
 def product_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply new products and changed prices and stock, and show what happened to each."""
     warehouse = _warehouse_of(spark, data_dir, "products")

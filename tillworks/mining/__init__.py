@@ -1 +1 @@
-"""Patterns across rows: products that go together, and accounts that belong together."""
+"""Patterns across rows: the products, the accounts and the words that belong together."""

@@ -78,10 +78,10 @@ def product_communities(shop: Dataset, min_orders: int = 3) -> DataFrame:
     """Families of products, from the links between those that share ``min_orders`` baskets."""
     pairs = overlapping_pairs(baskets(shop.order_items), min_shared=min_orders)
     links = materialize(pairs.select("a", "b", F.col("shared").alias("weight")))
-    strengths = graph.both_ways(links).groupBy("node").agg(F.sum("weight").alias("strength"))
+    strengths = graph.strengths(graph.both_ways(links))
     return strengths.join(graph.name_by_smallest(graph.communities(links)), "node").select(
         F.col("node").alias("product_id"),
         "strength",
         F.col("smallest").alias("community_id"),
-        F.col("orders").alias("community_size"),
+        F.col("members").alias("community_size"),
     )

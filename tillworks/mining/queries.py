@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.mining import accounts, baskets
+from tillworks.mining import accounts, baskets, themes
 from tillworks.sources.folder import read_shop
 
 
@@ -36,3 +36,8 @@ def product_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that belong to one person, by shared emails or phone numbers."""
     return accounts.duplicate_customer_accounts(read_shop(spark, data_dir))
+
+
+def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The themes of reviews, and which of them drive complaints in each category."""
+    return themes.review_topics(read_shop(spark, data_dir))

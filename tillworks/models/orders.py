@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.analytics.totals import line_totals, with_order, with_product
+from tillworks.analytics.sales import daily_category_sales
 from tillworks.functions.dates import days_before_latest
 from tillworks.functions.money import or_zero, sum_where
 from tillworks.models.learners import fit_glm
@@ -26,9 +26,8 @@ def category_demand_forecast(shop: Dataset, horizon_days: int = 28) -> DataFrame
     a week. That pattern is learned from a year of the whole shop, which steadies small categories.
     """
     cutoff = days_before_latest(shop.orders, "order_date", horizon_days)
-    lines = with_product(with_order(shop.order_items, shop, "order_date"), shop, "category")
     daily = materialize(
-        line_totals(lines, "category", "order_date").select(
+        daily_category_sales(shop).select(
             "category", F.col("order_date").alias("forecast_date"), "units", cutoff.alias("cutoff")
         )
     )

@@ -52,8 +52,3 @@ def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stars that the text of a new or unrated review speaks for."""
     return reviews.review_sentiment(read_shop(spark, data_dir))
-
-
-def review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The themes of reviews, and which of them drive complaints in each category."""
-    return reviews.review_topics(read_shop(spark, data_dir))

@@ -1,27 +1,19 @@
-"""Ratings predicted from who and what, or from the text, and the themes of reviews."""
+"""Ratings predicted from who rates what, or from the text of the review."""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.analytics.totals import with_product
 from tillworks.functions.dates import days_before_latest
-from tillworks.functions.money import or_zero, ratio
-from tillworks.functions.text import words
+from tillworks.functions.money import or_zero
 from tillworks.models.learners import classify_text
 from tillworks.operators.joins import lookup
-from tillworks.schema import HIGHEST_POOR_RATING, HIGHEST_RATING, LOWEST_RATING, TEXT, Dataset
-from tillworks.session import shuffle_partitions
-from tillworks.sources.scratch import materialize
+from tillworks.schema import HIGHEST_RATING, LOWEST_RATING, Dataset
 
 NEUTRAL_RATING = 3.0
 # Imaginary ratings at the mean, which keep the bias of a rarely seen product or customer small.
 BIAS_PRIORS = {"product_id": 2, "customer_id": 4}
-VOCABULARY_SIZE = 20_000
 
 
 def _in_stars(rating: Column) -> Column:
@@ -59,81 +51,3 @@ def review_sentiment(shop: Dataset, holdout_days: int = 90) -> DataFrame:
     return scored.select(
         "review_id", "rating", _in_stars(expected if ratings else F.lit(NEUTRAL_RATING))
     )
-
-
-def review_topics(shop: Dataset, topics: int = 8, top_terms: int = 8, seed: int = 42) -> DataFrame:
-    """The themes of reviews in each category, and how strongly each goes with complaints.
-
-    Each review counts for its main theme. A complaint is a rating of 2 or less.
-    ``complaint_share`` is the theme's part of the category's complaints, and ``complaint_lift``
-    its complaint rate over the category's, so a lift above 1 marks a theme that drives them.
-    """
-    reviews = with_product(shop.reviews, shop, "category")
-    names, themed = _assign_topics(reviews, topics, top_terms, seed)
-    complaints, rated = F.col("complaints"), F.col("rated")
-    category = Window.partitionBy("category")
-    category_complaints = F.sum(complaints).over(category)
-    category_rate = ratio(category_complaints, F.sum(rated).over(category))
-    return (
-        themed.groupBy("category", "topic")
-        .agg(
-            F.count("*").alias("review_count"),
-            F.count("rating").alias("rated"),
-            F.avg("rating").alias("mean_rating"),
-            F.count_if(F.col("rating") <= HIGHEST_POOR_RATING).alias("complaints"),
-        )
-        .select(
-            "category",
-            "topic",
-            F.get(F.lit(names), F.col("topic") - 1).cast(TEXT).alias("top_terms"),
-            "review_count",
-            "mean_rating",
-            "complaints",
-            ratio(complaints, category_complaints).alias("complaint_share"),
-            ratio(ratio(complaints, rated), category_rate).alias("complaint_lift"),
-        )
-    )
-
-
-def _assign_topics(
-    reviews: DataFrame, topics: int, top_terms: int, seed: int
-) -> tuple[list[str], DataFrame]:
-    """Fit latent Dirichlet allocation. Returns the topics' top terms and each review's ``topic``."""
-    # Inference costs far more than reading, so the texts are spread over all the cores.
-    texts = materialize(
-        reviews.repartition(shuffle_partitions(reviews.sparkSession), "review_id").select(
-            "category", "rating", words("review_text").alias("words")
-        )
-    )
-    vocabulary = _vocabulary(texts)
-    if len(vocabulary) < 2:
-        return vocabulary, texts.limit(0).withColumn("topic", F.lit(1))
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    documents = counter.transform(texts)
-    learner = LDA(k=topics, seed=seed, maxIter=20, subsamplingRate=0.2, learningOffset=1.0)
-    model = learner.fit(documents)
-    names = [
-        " ".join(vocabulary[term] for term in topic.termIndices)
-        for topic in sorted(model.describeTopics(top_terms).collect())
-    ]
-    # A review without any vocabulary word has all weights 0, and no theme.
-    weighted = model.transform(documents).select(
-        "category", "rating", F.explode(F.array(vector_to_array("topicDistribution"))).alias("weights")
-    )
-    strongest = F.array_max("weights")
-    main_topic = F.array_position("weights", strongest).cast("int")
-    return names, weighted.where(strongest > 0).withColumn("topic", main_topic)
-
-
-def _vocabulary(texts: DataFrame) -> list[str]:
-    """The words in the most reviews, without English stop words. This bounds the model's size."""
-    stop_words = StopWordsRemover.loadDefaultStopWords("english")
-    commonest = (
-        texts.select(F.explode(F.array_distinct("words")).alias("word"))
-        .where(~F.col("word").isin(stop_words))
-        .groupBy("word")
-        .count()
-        .orderBy(F.desc("count"), "word")
-    )
-    return [row.word for row in commonest.take(VOCABULARY_SIZE)]

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.draws import Draws
 from tillworks.operators.frames import union_all
 from tillworks.operators.groups import Groups
 from tillworks.operators.joins import lookup
@@ -21,6 +20,11 @@ def both_ways(links: DataFrame) -> DataFrame:
     return links.select(F.inline(F.array(ends)), "*").drop("a", "b")
 
 
+def strengths(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with the total ``weight`` of its edges as ``strength``."""
+    return edges.groupBy("node").agg(F.sum("weight").alias("strength"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``node`` that has a link to another the ``label`` of its component.
 
@@ -62,10 +66,10 @@ def communities(links: DataFrame, levels: int = 3, sweeps: int = 3, seed: int =
             edges = materialize(
                 contracted.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
             )
-        strengths = edges.groupBy("node").agg(F.sum("weight").alias("strength"))
-        nodes = strengths.withColumn("label", F.col("node"))
+        nodes = strengths(edges).withColumn("label", F.col("node"))
         for sweep in range(sweeps):
-            may_move = Draws(seed, "node").integer(f"{level}.{sweep}", 1, 100) <= MOVING_PERCENT
+            ticket = F.xxhash64(F.lit(f"{seed}:{level}:{sweep}"), "node")
+            may_move = F.pmod(ticket, 100) < MOVING_PERCENT
             nodes = materialize(_sweep(nodes.withColumn("may_move", may_move), edges, total_weight))
         merges.append(nodes.select("node", "label"))
     return _follow(merges)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from dataclasses import dataclass
 from datetime import date
 
@@ -20,7 +19,7 @@ from tillworks.sources.csv_records import file_name
 from tillworks.sources.scratch import scratch_folder
 from tillworks.sources.warehouse import Warehouse
 
-PART_BYTES = 128 << 20
+PART_BYTES = 32 << 20
 _FILE = ["delivered_on", "file_name"]
 
 
@@ -61,7 +60,8 @@ class Delivery:
 def unpack_deliveries(records: DataFrame) -> list[Delivery]:
     """Write all deliveries as CSV files with headers, in one pass, and list them oldest first.
 
-    A large file is spread over parts of even size. Stray files are left out.
+    A large file is spread over parts of even size. Stray files are left out, and so are files of
+    blank lines alone: those count as missing and cannot empty a table.
     """
     spark = records.sparkSession
     text = F.col("record_text")
@@ -77,21 +77,18 @@ def unpack_deliveries(records: DataFrame) -> list[Delivery]:
         )
         .collect()
     )
+    arrived = [file for file in inventory if file.file_name and file.records]
     layout = literal_rows(
         spark,
-        [
-            (file.delivered_on, file.file_name, file.parts, ",".join(table.columns))
-            for file in inventory
-            if (table := tables.get(file.file_name))
-        ],
+        [(*file[:2], file.parts, ",".join(tables[file.file_name].columns)) for file in arrived],
         "delivered_on date, file_name string, parts long, header string",
     )
     root = f"{scratch_folder(spark, 'deliveries')}/csv"
     _write_parts(records, layout, root)
 
-    files: dict[date, dict[str, Row]] = defaultdict(dict)
-    for file in inventory:
-        files[file.delivered_on] |= {tables[file.file_name].name: file} if file.file_name else {}
+    files: dict[date, dict[str, Row]] = {file.delivered_on: {} for file in inventory}
+    for file in arrived:
+        files[file.delivered_on][tables[file.file_name].name] = file
     return [Delivery(day, f"{root}/delivered_on={day}", files[day]) for day in sorted(files)]
 
 

@@ -45,7 +45,7 @@ _DELIVERIES = f"""{PARSED_RECORDS}, {",".join(map(_typed, TABLES.values()))},
 files AS (SELECT DISTINCT table_name, table_name || '.csv' AS file_name FROM declared),
 outcomes AS (
     SELECT delivered_on,
-           CASE WHEN count(DISTINCT table_name) < 5 THEN 'missing_file'
+           CASE WHEN count(DISTINCT table_name) FILTER (record_text <> '') < 5 THEN 'missing_file'
                 WHEN delivered_on IN (SELECT delivered_on FROM judged WHERE reason IS NOT NULL)
                     THEN 'malformed'
                 WHEN delivered_on IN (

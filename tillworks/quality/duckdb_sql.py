@@ -185,3 +185,22 @@ SELECT 'review_follows_purchase', count(*), count(*) FILTER (NOT EXISTS (
              AND order_date <= review_date))
 FROM shop_reviews r WHERE review_date IS NOT NULL
 """
+
+_KNOWN_PRODUCT = "product_id IN (SELECT product_id FROM shop_products)"
+_KNOWN_BUYER = "order_id IN (SELECT order_id FROM shop_orders JOIN shop_customers USING (customer_id))"
+
+REPORT_RECONCILIATION = union(
+    f"""SELECT '{view}' AS view, '{measure}' AS measure,
+               coalesce(sum({value}) FILTER ({kept}), 0)::DOUBLE AS reported,
+               coalesce(sum({value}), 0)::DOUBLE AS expected,
+               coalesce(sum({value}) FILTER (NOT {kept}), 0)::DOUBLE AS missing
+        FROM shop_{table}"""
+    for view, measure, table, value, kept in (
+        ("by_product", "revenue", "order_items", "subtotal", _KNOWN_PRODUCT),
+        ("by_product", "units", "order_items", "quantity", _KNOWN_PRODUCT),
+        ("by_product", "reviews", "reviews", "1", _KNOWN_PRODUCT),
+        ("by_category", "revenue", "order_items", "subtotal", _KNOWN_PRODUCT),
+        ("by_category", "units", "order_items", "quantity", _KNOWN_PRODUCT),
+        ("by_customer", "revenue", "order_items", "subtotal", _KNOWN_BUYER),
+    )
+)

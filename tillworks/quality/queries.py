@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.quality import audit, profile, rules
+from tillworks.functions.money import as_doubles
+from tillworks.quality import audit, profile, reconciliation, rules
 from tillworks.sources.folder import read_records, read_shop, read_stage
 from tillworks.sources.warehouse import Warehouse
 
@@ -64,3 +65,8 @@ def csv_malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def business_invariant_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count breaches of six relationships that sound data keeps but no load rule enforces."""
     return audit.business_invariant_audit(read_shop(spark, data_dir))
+
+
+def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals: whether the views by product, category and customer lose any money."""
+    return as_doubles(reconciliation.report_reconciliation(read_shop(spark, data_dir)))

@@ -156,6 +156,10 @@ class Dataset:
     def of(cls, **tables: DataFrame) -> Dataset:
         return cls(tables.__getitem__)
 
+    def replacing(self, **tables: DataFrame) -> Dataset:
+        """The same data set with other rows for the named tables."""
+        return Dataset(lambda name: tables[name] if name in tables else self[name])
+
     def __getitem__(self, name: str) -> DataFrame:
         return self._read(name)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.schema import CSV_RECORDS, ORDER_CHANGES, TABLES, Dataset, Table
+from tillworks.sources.warehouse import Warehouse
 
 SHOP = "shop_"
 STAGE = "stage_"
@@ -18,12 +19,20 @@ def table_path(data_dir: str, table: Table, prefix: str = "") -> str:
     return f"{data_dir}/{prefix}{table.name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table, prefix: str = "") -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read with the declared schema, which saves the job that would infer it."""
-    return spark.read.schema(table.schema).parquet(table_path(data_dir, table, prefix))
+    return spark.read.schema(table.schema).parquet(path)
+
+
+def read_table(spark: SparkSession, data_dir: str, table: Table, prefix: str = "") -> DataFrame:
+    return read_parquet(spark, table_path(data_dir, table, prefix), table)
 
 
 def read_shop(spark: SparkSession, data_dir: str) -> Dataset:
+    """The checked tables of a data folder, or the current ones if the folder is a warehouse."""
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.versions():
+        return warehouse.current().dataset()
     return Dataset(lambda name: read_table(spark, data_dir, TABLES[name], SHOP))
 
 

@@ -74,6 +74,11 @@ class Version:
     def read(self, name: str) -> DataFrame:
         return self._scan(name, self.tables[name].paths)
 
+    def read_apart_from(self, name: str, other: Version) -> DataFrame:
+        """The rows in those files of a table that ``other`` does not share."""
+        own = set(self.read(name).inputFiles()) - set(other.read(name).inputFiles())
+        return self._scan(name, [self._shorten(uri) for uri in own])
+
     def read_span(self, name: str, keys: DataFrame) -> DataFrame:
         """The rows between the lowest and highest value in the first column of ``keys``, or null.
 

@@ -5,67 +5,63 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.functions.money import as_doubles
-from tillworks.schema import CSV_RECORDS, ORDER_CHANGES, ORDER_ITEMS, ORDERS, REVIEWS, Table
-from tillworks.sources.folder import SHOP, STAGE, read_shop, table_path
+from tillworks.schema import CSV_RECORDS, ORDER_CHANGES, ORDER_ITEMS, ORDERS, PRODUCTS, REVIEWS
+from tillworks.sources.folder import SHOP, STAGE, table_path
 from tillworks.sources.warehouse import Warehouse
 from tillworks.streaming import csv_intake, order_feed, ratings, sales
-from tillworks.streaming.runner import StreamJob, read_stream
+from tillworks.streaming.jobs import stream_job
 
 
-def _stream(spark: SparkSession, data_dir: str, table: Table, prefix: str = "") -> DataFrame:
-    return read_stream(spark, table_path(data_dir, table, prefix), table)
-
-
-def _final_table(spark: SparkSession, job: StreamJob, name: str) -> DataFrame:
-    return as_doubles(job.catch_up(Warehouse.temporary(spark)).read(name))
+def _catch_up(spark: SparkSession, job: str, *paths: str) -> Warehouse:
+    warehouse = Warehouse.temporary(spark)
+    stream_job(spark, job, paths).catch_up(warehouse)
+    return warehouse
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append sound CSV records to typed tables as they arrive, and quarantine the rest."""
-    job = csv_intake.csv_intake(_stream(spark, data_dir, CSV_RECORDS))
-    return csv_intake.intake_summary(job.catch_up(Warehouse.temporary(spark)))
+    warehouse = _catch_up(spark, "csv_intake", table_path(data_dir, CSV_RECORDS))
+    return csv_intake.intake_summary(warehouse.current())
 
 
 def stream_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's current state, kept up to date from the change feed."""
-    job = order_feed.current_orders(_stream(spark, data_dir, ORDER_CHANGES))
-    return _final_table(spark, job, order_feed.CURRENT_ORDERS)
+    warehouse = _catch_up(spark, "current_orders", table_path(data_dir, ORDER_CHANGES))
+    return as_doubles(warehouse.current().read(order_feed.CURRENT_ORDERS))
 
 
 def stream_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live order counts and amounts per order date and status."""
-    job = order_feed.status_totals(_stream(spark, data_dir, ORDER_CHANGES))
-    return _final_table(spark, job, order_feed.STATUS_TOTALS)
+    warehouse = _catch_up(spark, "status_totals", table_path(data_dir, ORDER_CHANGES))
+    return as_doubles(warehouse.current().read(order_feed.STATUS_TOTALS))
 
 
 def stream_hourly_order_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order changes per hour, each counted once however late or often it arrives."""
-    job = order_feed.hourly_activity(_stream(spark, data_dir, ORDER_CHANGES))
-    return _final_table(spark, job, order_feed.HOURLY_ACTIVITY)
+    warehouse = _catch_up(spark, "hourly_activity", table_path(data_dir, ORDER_CHANGES))
+    return warehouse.current().read(order_feed.HOURLY_ACTIVITY)
 
 
 def stream_stalled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for open orders on which nothing happened for more than three days."""
-    job = order_feed.stalled_orders(_stream(spark, data_dir, ORDER_CHANGES))
-    return _final_table(spark, job, order_feed.STALLED_ORDERS)
+    warehouse = _catch_up(spark, "stalled_orders", table_path(data_dir, ORDER_CHANGES))
+    return warehouse.current().read(order_feed.STALLED_ORDERS)
 
 
 def stream_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category report, kept current as order lines arrive."""
-    lines = _stream(spark, data_dir, ORDER_ITEMS, SHOP)
-    job = sales.category_sales(lines, read_shop(spark, data_dir).products)
-    return _final_table(spark, job, sales.CATEGORY_SALES)
+    paths = [table_path(data_dir, table, SHOP) for table in (ORDER_ITEMS, PRODUCTS)]
+    warehouse = _catch_up(spark, "category_sales", *paths)
+    return as_doubles(warehouse.current().read(sales.CATEGORY_SALES))
 
 
 def stream_order_line_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines paired with their orders across two streams, and the lines left without one."""
-    warehouse = Warehouse.temporary(spark)
-    orders, lines = (_stream(spark, data_dir, table, STAGE) for table in (ORDERS, ORDER_ITEMS))
-    sales.order_line_match(orders, lines).catch_up(warehouse)
-    return as_doubles(sales.close_order_line_match(warehouse))
+    paths = [table_path(data_dir, table, STAGE) for table in (ORDERS, ORDER_ITEMS)]
+    return as_doubles(sales.close_order_line_match(_catch_up(spark, "order_line_match", *paths)))
 
 
 def stream_rating_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's ratings over sliding four-week windows, with poor spells flagged."""
-    job = ratings.rating_alerts(_stream(spark, data_dir, REVIEWS, SHOP))
-    return _final_table(spark, job, ratings.RATING_WINDOWS)
+    warehouse = _catch_up(spark, "rating_alerts", table_path(data_dir, REVIEWS, SHOP))
+    return warehouse.current().read(ratings.RATING_WINDOWS)
