@@ -13,10 +13,12 @@ from random import Random
 from tests.building import SMALL_SHOP, csv_record, write_parquet
 from tillworks.schema import CSV_RECORDS, ORDER_CHANGES, STATUSES, TABLES
 
-TEXTS = ["", " ", "NA", " padded ", 'say "hi"', "a,b", "back\\slash", "two\nlines", "cr\r\nlf", "é😀"]
+TEXTS = ["", " ", "NA", " padded ", 'say "hi"', "a,b", "back\\slash"]
+TEXTS += ["two\nlines", "cr\r\nlf", "é😀"]
 WORDS = "good GOOD bad Größe don't x2y хорошо 包装 naïve 🙂 fine, poor.".split()
 PHONES = ["999-555-0101", "(999) 555 0101", "9995550102", "000-000-0000", "12345", "n/a"]
-JUNK = ["1,000", "1.234", " 1", "+1", "1e3", "-", ".5", "1.", "2023-02-30", "0000-01-01", "2024-1-1"]
+JUNK = ["1,000", "1.234", " 1", "+1", "1e3", "-", ".5", "1."]
+JUNK += ["2023-02-30", "0000-01-01", "2024-1-1"]
 JUNK += ["2147483648", "9223372036854775808", "-0", "007", "0001-01-01", "1\n", "١"]
 SIZES = {"customers": 40, "products": 45, "orders": 160, "order_items": 1100, "reviews": 260}
 # The feed runs across the night on which clocks in New York skip an hour.
@@ -46,8 +48,9 @@ def write_awkward_folder(folder: Path, seed: int = 1) -> str:
 class RowMaker(Random):
     def __init__(self, seed: int):
         super().__init__(seed)
-        # Ids are negative, zero and far apart, so that they fall into several stored partitions.
-        pool = [*range(-20, 1500), *range(1 << 24, (1 << 24) + 400), *range(1 << 40, (1 << 40) + 99)]
+        # Ids are negative, zero and far apart, and some do not fit 32 bits.
+        high, huge = 1 << 24, 1 << 40
+        pool = [*range(-20, 1500), *range(high, high + 400), *range(huge, huge + 99)]
         self.ids = {name: self.sample(pool, size) for name, size in SIZES.items()}
 
     def maybe(self, value, chance: float = 0.85):
@@ -61,7 +64,8 @@ class RowMaker(Random):
         return self.ids[name][0] if luck < 0.3 else self.choice(self.ids[name])
 
     def day(self) -> date:
-        return date(2023, 1, 29) + timedelta(self.choice([0, 31, 200, 366, 400]) + self.randrange(5))
+        days = self.choice([0, 31, 200, 366, 400]) + self.randrange(5)
+        return date(2023, 1, 29) + timedelta(days)
 
     def money(self) -> Decimal:
         return Decimal(self.choice([0, 1, -1, 5, 1000, 1000, -1500, 1999, 123456789])) / 100
@@ -85,7 +89,8 @@ class RowMaker(Random):
         category = self.choice(["Books", "books", "Books ", "Toys", "É", ""])
         stock = self.choice([-3, 0, 1, 7, 50, 2_000_000_000])
         name, description = self.choices(TEXTS, k=2)
-        return [name, category, description, self.money(), stock, self.choice(TEXTS[:4]), self.day()]
+        price, supplier = self.money(), self.choice(TEXTS[:4])
+        return [name, category, description, price, stock, supplier, self.day()]
 
     def _orders(self) -> list:
         status = self.choice([*STATUSES, *STATUSES, "pending", "Delivered "])

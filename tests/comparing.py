@@ -8,6 +8,7 @@ from io import StringIO
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 
@@ -16,6 +17,10 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
 
 
+def table_of(frame: DataFrame) -> pd.DataFrame:
+    return pd.DataFrame(rows_of(frame), columns=frame.columns)
+
+
 def in_any_order(rows) -> list[tuple]:
     """Rows in a canonical order, which floating-point noise does not change."""
 
@@ -29,7 +34,8 @@ def in_any_order(rows) -> list[tuple]:
 def assert_same_rows(actual, expected, ordered: bool = False) -> None:
     arrange = list if ordered else in_any_order
     actual, expected = (
-        arrange(rows_of(side) if isinstance(side, DataFrame) else side) for side in (actual, expected)
+        arrange(rows_of(side) if isinstance(side, DataFrame) else side)
+        for side in (actual, expected)
     )
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(_same_value, got, wanted)), (got, wanted)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from tests.building import SMALL_SHOP, write_csv_folder
+from tests.building import SMALL_SHOP, records, write_csv_folder, write_parquet
 from tillworks.cli import main
+from tillworks.schema import ORDER_CHANGES
 
 
 @pytest.fixture
@@ -38,7 +39,52 @@ def test_an_unsound_export_is_refused_quarantined_or_merged(command, tmp_path):
     assert "|orders|0|0|7|0|7|" in command("merge", data, warehouse)
 
 
-def test_one_stage_and_a_ready_made_query(command, tmp_path, sample_dir):
-    assert "|generate|orders|20|" in command("run", tmp_path, "--stage", "generate", "--customers", 10)
+def test_stages_one_at_a_time_and_a_ready_made_query_on_the_warehouse(command, tmp_path):
+    generated = command("run", tmp_path, "--stage", "generate", "--customers", 10)
+    assert "|generate|orders|20|" in generated
+    assert "|ingest|orders|20|" in command("run", tmp_path, "--stage", "ingest")
+    assert "top_category" in command("query", "customer_profiles", tmp_path / "warehouse")
+
+
+def test_ready_made_queries_on_a_data_folder(command, tmp_path, sample_dir):
     assert "customer_name" in command("query", "top_customers_by_revenue", sample_dir)
-    assert "|largest_orders|100|" in command("query", "largest_orders", sample_dir, "--csv", tmp_path / "out")
+    exported = command("query", "largest_orders", sample_dir, "--csv", tmp_path / "out")
+    assert "|largest_orders|100|" in exported
+
+
+def test_deliveries_are_loaded_or_reported_on(command, tmp_path, data_root, empty_dir):
+    records, results = f"{data_root}/sf0.001/csv_records.parquet", tmp_path / "results"
+    assert "|2024-12-22|reviews|missing_file|0|" in command("deliveries", records, tmp_path / "all")
+    newest = command("deliveries", records, tmp_path / "newest", "--report-to", results)
+    assert "|2024-12-15|" in newest and (results / "manifest").is_dir()
+    nothing = f"{empty_dir}/csv_records.parquet"
+    refusal = command("deliveries", nothing, tmp_path / "none", "--report-to", results, status=1)
+    assert "nodeliveryisfit" in refusal
+
+
+def test_the_feed_is_applied_followed_and_audited(command, shop, warehouse, tmp_path):
+    changes = records(
+        "change_id changed_at op order_id customer_id order_date status",
+        (1, "2024-12-01T10:00", "delete", 102, None, None, None),
+        (2, "2024-12-01T10:00", "upsert", 104, 3, "2024-11-20", "Shipped"),
+    )
+    write_parquet(tmp_path / "feed" / "first.parquet", ORDER_CHANGES, changes)
+    warehouse.copy_in(shop)
+    assert "|orders|6|" in command("feed", tmp_path / "feed", warehouse.root)
+    assert command("diff", warehouse.root, "--since", 1).splitlines()[3:7] == [
+        "|order_items|deleted|NULL|2|",
+        "|orders|deleted|NULL|1|",
+        "|orders|updated|NULL|1|",
+        "|orders|updated|status|1|",
+    ]
+    live = ["current_orders", tmp_path / "live", tmp_path / "feed"]
+    assert "|current_orders|2|" in command("follow", *live)
+    assert "readsorder_changes" in command("follow", *live, tmp_path / "feed", status=1)
+
+
+def test_a_masked_subset_holds_no_real_email(command, shop, warehouse, tmp_path):
+    warehouse.copy_in(shop)
+    command("subset", warehouse.root, tmp_path / "small", "--one-in", 1, "--mask")
+    masked = command("query", "mailing_list", tmp_path / "small")
+    assert masked.count("@") == 5
+    assert not [row for row in SMALL_SHOP["customers"] if row["email"] in masked]

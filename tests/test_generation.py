@@ -28,7 +28,8 @@ def assert_near(count: int, draws: int, chance: float) -> None:
 def assert_uniform(values, options, slices: int | None = None) -> None:
     """Only ``options`` occur, and each of their ``slices`` about equally often."""
     options, values = list(options), list(values)
-    slice_of = {option: place * (slices or len(options)) // len(options) for place, option in enumerate(options)}
+    slices = slices or len(options)
+    slice_of = {option: place * slices // len(options) for place, option in enumerate(options)}
     counts = Counter(slice_of[value] for value in values)
     for number, size in Counter(slice_of.values()).items():
         assert_near(counts[number], len(values), size / len(options))
@@ -56,6 +57,18 @@ def test_customers(spark):
     assert_uniform(customers["registration_date"], days(), 8)
 
 
+def test_masking_hides_the_person_and_keeps_the_rest(spark, sample_dir):
+    real = read_shop(spark, sample_dir).customers.orderBy("customer_id")
+    before, after = (rows.toArrow().to_pydict() for rows in (real, tables.mask_customers(real)))
+    for name in ("customer_id", "city", "state", "country", "registration_date"):
+        assert after[name] == before[name]
+    for name in before:
+        assert [value is None for value in after[name]] == [value is None for value in before[name]]
+    for name in ("email", "phone", "address"):
+        assert set(after[name]) & set(before[name]) <= {None}
+    assert len(set(after["email"])) == len(after["email"])
+
+
 def test_products(spark):
     products = columns_of(tables.generate_products(spark, 20_000))
     assert_uniform(products["category"], tables.CATEGORIES)
@@ -70,12 +83,14 @@ def test_products(spark):
 def test_orders_follow_registrations_of_customers_whose_ids_have_gaps(spark):
     registered = {-7: date(2024, 11, 20), 3: None, 10**12: date(2030, 1, 1)}
     known = frame(spark, CUSTOMERS, records("customer_id registration_date", *registered.items()))
-    orders = columns_of(tables.generate_orders(spark, Population.stored(known, "customer_id"), 9000))
+    customers = Population.stored(known, "customer_id")
+    orders = columns_of(tables.generate_orders(spark, customers, 9000))
     assert_uniform(orders["customer_id"], registered)
     assert_uniform(orders["status"], STATUSES)
     assert_uniform(orders["payment_method"], tables.PAYMENT_METHODS)
     assert set(orders["total_amount"]) == {0}
-    dates = {key: [d for c, d in zip(orders["customer_id"], orders["order_date"]) if c == key] for key in registered}
+    placed = list(zip(orders["customer_id"], orders["order_date"]))
+    dates = {key: [day for customer, day in placed if customer == key] for key in registered}
     assert_uniform(dates[-7], days(registered[-7]))
     assert_uniform(dates[3], days(), 5)
     assert set(dates[10**12]) == {date(2030, 1, 1)}
@@ -87,7 +102,8 @@ def test_lines_cover_every_order_at_catalog_prices(spark, awkward_dir, many_part
     prices = {row.product_id: row.price for row in shop.products.collect()}
     orders = Population.stored(shop.orders, "order_id")
     products = Population.stored(shop.products, "product_id")
-    assert columns_of(tables.generate_order_items(spark, orders, products, 1))["order_id"] == order_ids
+    fewest = columns_of(tables.generate_order_items(spark, orders, products, 1))
+    assert fewest["order_id"] == order_ids
 
     lines = columns_of(tables.generate_order_items(spark, orders, products, 20_000))
     assert lines["order_id"][: len(order_ids)] == order_ids
@@ -95,7 +111,8 @@ def test_lines_cover_every_order_at_catalog_prices(spark, awkward_dir, many_part
     assert_uniform(lines["product_id"], prices)
     assert_uniform(lines["quantity"], range(1, 6))
     assert lines["unit_price"] == [prices[product] for product in lines["product_id"]]
-    assert lines["subtotal"] == [n * price for n, price in zip(lines["quantity"], lines["unit_price"])]
+    amounts = [count * price for count, price in zip(lines["quantity"], lines["unit_price"])]
+    assert lines["subtotal"] == amounts
 
 
 def test_reviews_are_drawn_from_real_purchases(spark, sample_dir):
@@ -107,17 +124,22 @@ def test_reviews_are_drawn_from_real_purchases(spark, sample_dir):
     first_bought = {(customer, product): day for customer, product, day in purchases}
     assert len(reviews["rating"]) == 3 * len(purchases) // 10
     written = zip(reviews["customer_id"], reviews["product_id"], reviews["review_date"])
-    assert all(first_bought[customer, product] <= day <= LAST_DAY for customer, product, day in written)
+    for customer, product, day in written:
+        assert first_bought[customer, product] <= day <= LAST_DAY
     assert_uniform(reviews["rating"], range(1, 6))
     best_seller, lines = Counter(product for _, product, _ in purchases).most_common(1)[0]
-    assert_near(reviews["product_id"].count(best_seller), len(reviews["rating"]), lines / len(purchases))
+    reviewed = reviews["product_id"]
+    assert_near(reviewed.count(best_seller), len(reviewed), lines / len(purchases))
 
 
-@pytest.mark.parametrize("sizes", [Sizes.for_customers(1), Sizes.for_customers(333), Sizes(5, 3, 40, 7, 90)])
+@pytest.mark.parametrize(
+    "sizes", [Sizes.for_customers(1), Sizes.for_customers(333), Sizes(5, 3, 40, 7, 90)]
+)
 def test_a_data_set_keeps_all_rules_and_invariants(spark, sizes):
     data = generate_dataset(spark, sizes)
     assert integrity_rule_summary(data).where("NOT passed").collect() == []
-    assert business_invariant_audit(data).where("violating_rows > 0 OR checked_rows = 0").collect() == []
+    audit = business_invariant_audit(data)
+    assert audit.where("violating_rows > 0 OR checked_rows = 0").collect() == []
     expected = vars(sizes) | {"order_items": max(sizes.order_items, sizes.orders)}
     assert {name: len(columns_of(data[name])[TABLES[name].key]) for name in TABLES} == expected
 

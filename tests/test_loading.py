@@ -78,9 +78,10 @@ def test_files_with_only_a_header_load(warehouse, tmp_path):
 )
 def test_a_refused_load_keeps_the_previous_version(shop, warehouse, tmp_path, old, new, outcome):
     warehouse.copy_in(shop)
-    reviews = Path(write_csv_folder(tmp_path / "csv", SMALL_SHOP | {"order_items": []}), "reviews.csv")
+    folder = write_csv_folder(tmp_path / "csv", SMALL_SHOP | {"order_items": []})
+    reviews = Path(folder, "reviews.csv")
     reviews.write_text(reviews.read_text().replace(old, new, 1))
-    assert loading.load_csv_folder(warehouse, str(reviews.parent)).outcome == outcome
+    assert loading.load_csv_folder(warehouse, folder).outcome == outcome
     assert stored_sizes(warehouse) == SMALL_SHOP_SIZES
 
 
@@ -131,6 +132,12 @@ def test_a_large_delivery_is_spread_over_parts(spark, warehouse, sample_dir, mon
     assert stored_sizes(warehouse) == {name: first.records(name) for name in TABLES}
 
 
+def test_a_file_of_blank_lines_cannot_empty_a_table(spark, warehouse, awkward_dir):
+    records = read_records(spark, awkward_dir).where("delivered_on = '2024-12-04'")
+    (delivery,) = deliveries.unpack_deliveries(records)
+    assert delivery.load(warehouse).problems == ["reviews: the file is missing"]
+
+
 def test_a_restart_after_the_load_goes_on_to_the_reports(spark, warehouse, awkward_dir, tmp_path):
     records = read_records(spark, awkward_dir).where("delivered_on <= '2024-12-03'")
     for results in (tmp_path / "first", tmp_path / "second"):

@@ -109,7 +109,8 @@ def test_the_feed_moves_orders_between_months_and_leaves_other_months_alone(spar
         version = orders.apply_order_changes(warehouse, changes)
         after = files_by_month(version)
         assert set(after) == {"2024-11", "2024-12"} and after["2024-11"] == before["2024-11"]
-        assert sorted(row.order_id for row in version.read("orders").collect()) == [*range(101, 107)]
+        stored = version.read("orders").collect()
+        assert sorted(row.order_id for row in stored) == [*range(101, 107)]
 
 
 def test_deleted_orders_take_their_lines_along_once(spark, shop, warehouse):
@@ -152,6 +153,13 @@ def test_bucketed_tables_join_and_aggregate_without_a_shuffle(spark, shop, tmp_p
     assert "Exchange" not in executed_plan(valued_orders(stored))
 
 
+def test_bucketing_never_replaces_a_table_that_owns_its_files(spark, shop, tmp_path):
+    shop.orders.write.saveAsTable("precious")
+    with pytest.raises(ValueError, match="not an external table"):
+        layouts.write_bucketed(shop.order_items, "precious", str(tmp_path))
+    assert_same_rows(spark.table("precious"), shop.orders)
+
+
 def test_a_hot_bucket_is_not_left_to_one_task(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k"})
     rows = spark.range(0, 300_000, 1, 32).selectExpr("id", "if(id % 3 = 0, 1, id) AS customer_id")

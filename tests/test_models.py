@@ -12,29 +12,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import dataset, records
-from tests.comparing import duckdb_over, rows_of
+from tests.comparing import duckdb_over, rows_of, table_of
 from tillworks.functions.dates import days_before_latest
-from tillworks.mining.queries import product_communities
 from tillworks.models import customers, orders, products, queries, reviews
 from tillworks.schema import Dataset
 from tillworks.sources.folder import read_shop
 
 
-def table_of(result) -> pd.DataFrame:
-    return pd.DataFrame(rows_of(result), columns=result.columns)
-
-
 def area_under_curve(outcomes: pd.Series, scores: pd.Series) -> float:
     assert scores.between(0, 1).all()
     hits, misses = outcomes.sum(), (~outcomes).sum()
     return (scores.rank()[outcomes].sum() - hits * (hits + 1) / 2) / (hits * misses)
 
 
-@pytest.fixture(params=["sf0.01", "sf0.1"])
-def data_dir(data_root, request) -> str:
-    return f"{data_root}/{request.param}"
-
-
 def test_churn_is_ranked_well_and_calibrated(spark, data_dir):
     result = table_of(queries.customer_churn(spark, data_dir))
     assert area_under_curve(result.churned, result.churn_probability) >= 0.78
@@ -71,7 +61,8 @@ def test_the_demand_forecast_beats_a_flat_one(spark, large_dir):
     levels = duckdb_over(large_dir).sql("""
         SELECT category,
                coalesce(sum(quantity) FILTER (order_date BETWEEN cutoff - 27 AND cutoff), 0) / 28
-        FROM shop_order_items JOIN shop_orders USING (order_id) JOIN shop_products USING (product_id),
+        FROM shop_order_items JOIN shop_orders USING (order_id)
+             JOIN shop_products USING (product_id),
              (SELECT max(order_date) - 28 AS cutoff FROM shop_orders)
         WHERE order_date <= cutoff GROUP BY ALL""").fetchall()
     assert len(result) == 28 * len(levels) and result.predicted_units.min() >= 0
@@ -95,6 +86,19 @@ def test_most_categories_are_guessed_right(spark, data_dir):
     assert (result.predicted_category == result.category).mean() >= 0.75
 
 
+def test_a_prediction_depends_only_on_the_words_of_the_whole_text(spark):
+    # These review texts are made up for the test.
+    taught = [(5, "the great thing"), (1, "the awful thing")] * 20
+    asked = ["great", "GREAT!", "the " * 5000 + "awful", "awful", "unheard of", "", None]
+    rows = [(*example, "2020-01-01") for example in taught]
+    rows += [(None, text, "2024-01-01") for text in asked]
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    shop = dataset(spark, reviews=records("review_id rating review_text review_date", *numbered))
+    predicted = [row[-1] for row in sorted(rows_of(reviews.review_sentiment(shop)))]
+    great, shouted, buried, awful, *clueless = predicted
+    assert great == shouted > 4.5 and buried == awful < 1.5 and len(set(clueless)) == 1
+
+
 def test_segments_are_tight_and_numbered_by_their_first_customer(spark, data_dir):
     result = table_of(queries.customer_segments(spark, data_dir)).sort_values("customer_id")
     assert list(result.segment.unique()) == [1, 2, 3, 4, 5]
@@ -123,52 +127,14 @@ def test_recommendations_beat_the_best_sellers(spark, data_dir):
         assert sorted(offers[customer]) == list(range(1, 11))
         assert len(offered - bought) == 10 and offered <= buyers.keys()
         hits += bool(offered & after[customer])
-        baseline_hits += bool(set(islice((p for p in popular if p not in bought), 10)) & after[customer])
+        best_sellers = set(islice((p for p in popular if p not in bought), 10))
+        baseline_hits += bool(best_sellers & after[customer])
     assert hits >= 1.1 * baseline_hits
 
 
 def test_customers_with_few_candidates_get_them_all(shop):
-    offers = products.product_recommendations(shop, holdout_days=0).orderBy("customer_id", "rec_rank")
-    assert rows_of(offers) == [(1, 1, 12), (2, 1, 11), (3, 1, 10), (3, 2, 11), (5, 1, 10), (5, 2, 11)]
-
-
-def test_product_families_are_much_denser_than_chance(spark, data_dir):
-    result = table_of(product_communities(spark, data_dir)).set_index("product_id").sort_index()
-    links = duckdb_over(data_dir).sql("""
-        SELECT x.product_id AS a, y.product_id AS b, count(DISTINCT order_id) AS weight
-        FROM shop_order_items x JOIN shop_order_items y USING (order_id)
-        WHERE a <> b GROUP BY ALL HAVING weight >= 3""").df()
-    assert result.strength.to_dict() == links.groupby("a").weight.sum().to_dict()
-    for name, family in result.groupby("community_id"):
-        assert name == family.index.min() and (family.community_size == len(family)).all()
-    inside = links.a.map(result.community_id) == links.b.map(result.community_id)
-    shares = result.groupby("community_id").strength.sum() / links.weight.sum()
-    assert links.weight[inside].sum() / links.weight.sum() - (shares**2).sum() >= 0.25
-
-
-def test_topics_recover_planted_themes_and_flag_the_one_behind_complaints(spark):
-    # These review texts are made up for the test.
-    themes = {1: "battery died charger faulty".split(), 5: "fabric soft cosy warm".split()}
-    random = np.random.default_rng(1)
-    rows = [
-        (number, 1, rating, "The " + " and ".join(random.choice(themes[rating], 6)))
-        for number, rating in enumerate([1, 5, 5] * 200)
-    ]
-    shop = dataset(
-        spark,
-        products=records("product_id category", (1, "Gear")),
-        reviews=records("review_id product_id rating review_text", *rows, (-1, 1, 1, None)),
-    )
-    poor, good = reviews.review_topics(shop, topics=2, top_terms=4).orderBy("mean_rating").collect()
-    assert sorted(poor.top_terms.split()) == sorted(themes[1])
-    assert (poor.review_count, poor.complaint_share, poor.complaint_lift) == (200, 1, 3)
-    assert sorted(good.top_terms.split()) == sorted(themes[5]) and good.complaints == 0
-
-
-def test_topics_single_out_complaints_in_every_large_category(spark, large_dir):
-    result = table_of(queries.review_topics(spark, large_dir))
-    common = result[result.review_count >= 100]
-    assert (common.groupby("category").complaint_lift.max() >= 3).all()
+    offers = sorted(rows_of(products.product_recommendations(shop, holdout_days=0)))
+    assert offers == [(1, 1, 12), (2, 1, 11), (3, 1, 10), (3, 2, 11), (5, 1, 10), (5, 2, 11)]
 
 
 @pytest.mark.parametrize(
@@ -188,7 +154,8 @@ def test_changing_the_future_changes_no_prediction(
     spark, sample_dir, model, table, day, days, column, scrambled
 ):
     shop = read_shop(spark, sample_dir)
-    is_future = (F.col(day) > days_before_latest(shop[table], day, days)) & F.col(column).isNotNull()
+    cutoff = days_before_latest(shop[table], day, days)
+    is_future = (F.col(day) > cutoff) & F.col(column).isNotNull()
     changed = shop[table].withColumn(column, F.when(is_future, scrambled).otherwise(F.col(column)))
     other = Dataset(lambda name: changed if name == table else shop[name])
     first, second = (sorted(row[-1] for row in model(data).collect()) for data in (shop, other))
@@ -199,7 +166,9 @@ def test_without_training_rows_predictions_fall_back(spark):
     shop = dataset(
         spark,
         products=records("product_id product_name category", (1, "Lamp", "Home")),
-        reviews=records("review_id product_id customer_id rating review_date", (1, 1, 1, 5, "2024-01-01")),
+        reviews=records(
+            "review_id product_id customer_id rating review_date", (1, 1, 1, 5, "2024-01-01")
+        ),
     )
     assert reviews.rating_prediction(shop).first().predicted_rating == 3
     assert reviews.review_sentiment(shop).first().predicted_rating == 3

@@ -82,10 +82,12 @@ def test_exact_percentiles_pick_by_position(events, many_partitions):
 def test_as_of_join_takes_the_latest_row_up_to_the_day(spark):
     timeline = [(1, 10, "ten"), (1, 20, None), (2, None, "always"), (2, 5, "five")]
     answers = [(1, 9, None), (1, 10, "ten"), (1, 19, "ten"), (1, 19, "ten"), (1, 21, None)]
-    answers += [(1, None, None), (2, None, "always"), (2, 4, "always"), (2, 6, "five"), (3, 9, None)]
+    answers += [(1, None, None), (2, None, "always"), (2, 4, "always"), (2, 6, "five")]
+    answers += [(3, 9, None)]
     schema = "key int, day int, value string"
     asked = literal_rows(spark, answers, schema).drop("value")
-    assert_same_rows(as_of_join(asked, literal_rows(spark, timeline, schema), ["key"], "day"), answers)
+    known = literal_rows(spark, timeline, schema)
+    assert_same_rows(as_of_join(asked, known, ["key"], "day"), answers)
 
 
 @pytest.fixture(scope="module")
@@ -93,7 +95,8 @@ def groups() -> list[set[int]]:
     """Many small groups, several large ones that overlap, and one that holds every item."""
     random = Random(2)
     sizes = [random.randint(1, 5) for _ in range(150)] + [26, 30, 30, 35, 40, 60]
-    return [set(random.sample(range(60), size)) | ({0} if size % 2 else set()) for size in sizes] + [{99}]
+    drawn = [set(random.sample(range(60), size)) | ({0} if size % 2 else set()) for size in sizes]
+    return [*drawn, {99}]
 
 
 def members_of(spark, groups):
@@ -151,7 +154,7 @@ def test_a_giant_group_is_never_paired_up(spark):
 def test_frequent_sets_are_exact(spark, limits):
     random = Random(3)
     groups = [set(random.sample(range(10), random.randint(1, 9))) for _ in range(40)]
-    counts = Counter(s for g in groups for size in range(1, 10) for s in combinations(sorted(g), size))
+    counts = Counter(s for g in groups for n in range(1, 10) for s in combinations(sorted(g), n))
     found = frequent_sets(members_of(spark, groups), 4).collect()
     assert max(len(row[0]) for row in found) >= 5
     assert sorted((tuple(sorted(items)), n) for items, n in found) == sorted(
@@ -176,7 +179,8 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     links = literal_rows(spark, [*chain, *star, (-1, -2), (-2, -1), (-9, -9)], "a long, b long")
     found = graph.name_by_smallest(graph.connected_components(links))
     components = [range(2001), range(5000, 8000), range(-2, 0)]
-    assert_same_rows(found, [(node, nodes[0], len(nodes)) for nodes in components for node in nodes])
+    expected = [(node, nodes[0], len(nodes)) for nodes in components for node in nodes]
+    assert_same_rows(found, expected)
 
 
 def test_communities_find_cliques_joined_by_weak_links(spark):

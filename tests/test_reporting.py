@@ -94,8 +94,8 @@ def test_stage_by_stage_gives_the_same_reports_as_one_run(spark, tmp_path):
     for stages in (["generate"], ["generate", "ingest"], ["report"]):
         run_stages(spark, str(tmp_path / "steps"), sizes, stages=stages)
     for name in STANDARD_REPORTS:
-        first, second = (read_export(tmp_path / run / "results" / name) for run in ("whole", "steps"))
-        assert first == second
+        export = Path("results", name)
+        assert read_export(tmp_path / "whole" / export) == read_export(tmp_path / "steps" / export)
 
 
 def test_a_failed_stage_stops_the_later_ones(spark, tmp_path):

@@ -22,7 +22,8 @@ def test_top_customers_count_cancelled_orders_and_keep_namesakes_apart(shop):
 
 
 def test_a_tie_at_the_limit_goes_to_the_lower_id(shop):
-    assert [row.customer_id for row in reports.top_customers_by_revenue(shop, 2).collect()] == [1, 2]
+    best = reports.top_customers_by_revenue(shop, limit=2).collect()
+    assert [row.customer_id for row in best] == [1, 2]
 
 
 def test_product_report_keeps_products_without_activity(shop):
@@ -48,11 +49,12 @@ def test_order_details_reach_back_from_the_latest_order_even_if_it_has_no_lines(
 
 def test_order_details_take_a_period_and_a_limit(shop):
     assert reports.complete_order_details(shop, days=10).count() == 1
-    assert [row[0] for row in reports.complete_order_details(shop, limit=3).collect()] == [104, 103, 102]
+    latest = reports.complete_order_details(shop, limit=3).collect()
+    assert [row.order_id for row in latest] == [104, 103, 102]
 
 
 @pytest.mark.parametrize("newest_orders", [1, 3])
-def test_order_details_look_further_if_the_newest_orders_fall_short(shop, monkeypatch, newest_orders):
+def test_order_details_look_beyond_too_few_newest_orders(shop, monkeypatch, newest_orders):
     expected = lines_of(reports.complete_order_details(shop, limit=3))
     monkeypatch.setattr(reports, "NEWEST_ORDERS", newest_orders)
     assert lines_of(reports.complete_order_details(shop, limit=3)) == expected
@@ -80,10 +82,11 @@ def test_engagement_lists_repeat_buyers_with_or_without_reviews(shop):
 )
 def test_half_cents_go_away_from_zero(spark, spent, average):
     amounts = [spent, "0", "0", "0"]
+    lines = [{"order_id": n, "product_id": 1, "subtotal": x} for n, x in enumerate(amounts)]
     shop = dataset(
         spark,
         products=records("product_id category", (1, "Books")),
-        order_items=[{"order_id": n, "product_id": 1, "subtotal": x} for n, x in enumerate(amounts)],
+        order_items=lines,
     )
     assert str(reports.category_sales_summary(shop).first().average_order_value) == average
 

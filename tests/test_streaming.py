@@ -16,8 +16,7 @@ from tests.comparing import assert_matches_sql
 from tillworks import Warehouse
 from tillworks.schema import ORDER_CHANGES
 from tillworks.sources.warehouse import Draft
-from tillworks.streaming import duckdb_sql, order_feed, queries
-from tillworks.streaming.runner import read_stream
+from tillworks.streaming import duckdb_sql, order_feed, queries, runner
 
 STREAMED_TABLES = {
     "stream_csv_ingest": ["csv_records"],
@@ -47,6 +46,7 @@ def test_shuffled_input_with_crashes_before_and_after_a_publish(
     data_dir.mkdir()
     shutil.copy(f"{awkward_dir}/shop_products.parquet", data_dir)
     monkeypatch.setattr(Warehouse, "temporary", lambda _: warehouse)
+    monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 3)
 
     def crash_before(draft, notes):
         raise OSError("simulated crash")
@@ -71,7 +71,7 @@ def test_shuffled_input_with_crashes_before_and_after_a_publish(
 def test_a_running_stream_raises_and_withdraws_alerts(spark, warehouse, tmp_path):
     feed = tmp_path / "feed"
     feed.mkdir()
-    changes = read_stream(spark, str(feed), ORDER_CHANGES, files_per_batch=1)
+    changes = runner.read_stream(spark, str(feed), ORDER_CHANGES, files_per_batch=1)
     running = order_feed.stalled_orders(changes, timedelta(hours=48)).start(warehouse, "0 seconds")
 
     def alerts_after(*change) -> dict:

@@ -380,7 +380,8 @@ FROM starts WINDOW periods AS (PARTITION BY order_id ORDER BY changed_at, change
 
 ORDER_BACKLOG_DAILY = """
 WITH days AS (
-    SELECT unnest(generate_series(min(changed_at)::DATE, max(changed_at)::DATE, INTERVAL 1 DAY))::DATE
+    SELECT unnest(generate_series(
+        min(changed_at)::DATE, max(changed_at)::DATE, INTERVAL 1 DAY))::DATE
            AS as_of
     FROM order_changes),
 versions AS (

@@ -1,4 +1,4 @@
-"""Estimates from summaries of bounded size, for questions whose exact answer needs a big shuffle."""
+"""Estimates from summaries of bounded size, where the exact answer needs a big shuffle."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillworks.analytics.totals import with_order, with_product
 from tillworks.functions.dates import month_start
 from tillworks.schema import Dataset
+from tillworks.session import shuffle_partitions
 
 # 2^14 HyperLogLog registers: at most 16 KB per sketch and a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -18,6 +19,12 @@ SKETCH_BITS = 14
 QUANTILE_ACCURACY = 2000
 
 
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """One task merges the summaries of all others, so there must not be one per input file."""
+    spark = rows.sparkSession
+    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+
+
 def monthly_buyer_sketches(shop: Dataset) -> DataFrame:
     """Per category and month, the number of lines and a mergeable sketch of their buyers."""
     month = month_start("order_date").alias("order_month")
@@ -49,7 +56,7 @@ def approx_line_value_quantiles(
     shares = [percentile / 100 for percentile in percentiles]
     quantiles = F.percentile_approx(F.col("subtotal").cast("double"), shares, QUANTILE_ACCURACY)
     return (
-        with_product(shop.order_items, shop, "category")
+        _in_few_tasks(with_product(shop.order_items, shop, "category"))
         .groupBy("category")
         .agg(F.count("*").alias("line_count"), quantiles.alias("quantiles"))
         .select("*", F.posexplode(F.lit(list(percentiles))).alias("place", "percentile"))
@@ -69,7 +76,7 @@ def approx_best_sellers(shop: Dataset, min_share: float = 0.002) -> DataFrame:
     product. A second pass counts only those, which removes the false alarms.
     """
     lines = shop.order_items.select("product_id")
-    summary = lines.stat.freqItems(["product_id"], min_share / 2)
+    summary = _in_few_tasks(lines).stat.freqItems(["product_id"], min_share / 2)
     candidates = summary.select(F.explode("product_id_freqItems").alias("product_id"))
     return (
         lines.join(F.broadcast(candidates), "product_id", "left_semi")

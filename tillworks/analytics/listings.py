@@ -143,7 +143,8 @@ def revenue_by_country_and_category(shop: Dataset) -> DataFrame:
 
 def stock_and_sales(shop: Dataset) -> DataFrame:
     """Every product's stock beside the units it has sold, 0 if none."""
-    return shop.products.join(line_totals(shop.order_items, "product_id"), "product_id", "left").select(
+    sales = line_totals(shop.order_items, "product_id")
+    return shop.products.join(sales, "product_id", "left").select(
         "product_id", "stock_quantity", or_zero("units").alias("units_sold")
     )
 
@@ -153,7 +154,8 @@ def buyer_review_activity(shop: Dataset) -> DataFrame:
     return (
         shop.customers.join(buyer_totals(shop), "customer_id")
         .join(review_totals(shop.reviews, "customer_id"), "customer_id", "left")
-        .select("customer_id", "email", "total_orders", or_zero("review_count").alias("total_reviews"))
+        .withColumn("total_reviews", or_zero("review_count"))
+        .select("customer_id", "email", "total_orders", "total_reviews")
     )
 
 
@@ -162,7 +164,8 @@ def review_rates(shop: Dataset) -> DataFrame:
     sales = line_totals(shop.order_items, "product_id")
     reviews = review_totals(shop.reviews, "product_id")
     rate = ratio(F.col("review_count"), F.col("line_count")).alias("reviews_per_line")
-    return sales.join(reviews, "product_id").select("product_id", "line_count", "review_count", rate)
+    both = sales.join(reviews, "product_id")
+    return both.select("product_id", "line_count", "review_count", rate)
 
 
 def buyers_by_spend(shop: Dataset) -> DataFrame:

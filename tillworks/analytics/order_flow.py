@@ -17,6 +17,7 @@ from tillworks.schema import OPEN_STATUSES
 
 CHANGE_ORDER = ["changed_at", "change_id"]
 SECONDS_PER_HOUR = 3600
+_BACKLOG_COLUMNS = ("op", "status", "total_amount")
 
 
 def is_delete() -> Column:
@@ -24,7 +25,7 @@ def is_delete() -> Column:
 
 
 def last_changes(changes: DataFrame, *keys: str) -> DataFrame:
-    """The whole last row of each group. As an aggregate, it shrinks hot groups before the shuffle."""
+    """Each group's whole last row. As an aggregate, it shrinks hot groups before the shuffle."""
     others = [name for name in changes.columns if name not in (*keys, *CHANGE_ORDER)]
     return (
         changes.groupBy(*keys)
@@ -67,7 +68,10 @@ def order_backlog_daily(orders: DataFrame, changes: DataFrame) -> DataFrame:
     An order adds to a status on the day it enters and takes away on the day it leaves, so the
     work grows with the changes and not with orders times days.
     """
-    day_ends = last_changes(changes.withColumn("as_of", F.to_date("changed_at")), "order_id", "as_of")
+    dated = changes.select(
+        "order_id", F.to_date("changed_at").alias("as_of"), *CHANGE_ORDER, *_BACKLOG_COLUMNS
+    )
+    day_ends = last_changes(dated, "order_id", "as_of")
     status = F.when(~is_delete(), F.col("status")).alias("status")
     # Stored orders have a null day, which sorts first. An order has one row per day at most.
     states = day_ends.select("order_id", "as_of", status, "total_amount").unionByName(

@@ -24,7 +24,7 @@ from tillworks.sources.scratch import materialize
 Report = Callable[[Dataset], DataFrame]
 
 # The latest lines are first sought among this many orders, which bounds their broadcast.
-NEWEST_ORDERS = 5000
+NEWEST_ORDERS = 500
 
 
 def top_customers_by_revenue(
@@ -160,7 +160,7 @@ STANDARD_REPORTS: dict[str, Report] = {
 
 
 def standard_report_batch() -> dict[str, Report]:
-    """The five reports for one run, in which both customer reports share one pass over the lines."""
+    """The five reports for one run, in which the two on customers share a pass over the lines."""
 
     @cache
     def stored_buyers(shop: Dataset) -> DataFrame:

@@ -10,6 +10,7 @@ from tillworks.functions.money import or_zero, ratio
 from tillworks.functions.text import words
 from tillworks.operators.joins import as_of_join, lookup
 from tillworks.schema import HIGHEST_POOR_RATING, HIGHEST_RATING, LOWEST_RATING, Dataset
+from tillworks.sources.scratch import materialize
 
 PAIR = ["customer_id", "product_id"]
 
@@ -59,22 +60,19 @@ def unreviewed_purchases(shop: Dataset) -> DataFrame:
 
 def repeated_reviews(shop: Dataset) -> DataFrame:
     """The reviews that the same customer's later review of the product supersedes."""
-    content = F.struct("rating", "review_text")
-    review = F.struct("review_date", "review_id", content.alias("content"))
-    current = (
-        shop.reviews.groupBy(*PAIR)
-        .agg(F.max(review).alias("current"), F.count("*").alias("reviews"))
-        .where(F.col("reviews") > 1)
+    newest = F.max(F.struct("review_date", "review_id"))["review_id"].alias("current_review_id")
+    # The texts join in only after the few pairs with several reviews have been found.
+    repeated = materialize(
+        shop.reviews.groupBy(*PAIR).agg(newest, F.count("*").alias("reviews")).where("reviews > 1")
     )
+    involved = shop.reviews.join(repeated, PAIR)
+    content, is_current = F.struct("rating", "review_text"), F.expr("review_id = current_review_id")
+    current = involved.where(is_current).select("current_review_id", content.alias("current"))
+    same_content = F.equal_null(content, "current").alias("same_content")
     return (
-        lookup(shop.reviews, current, PAIR)
-        .where(F.col("review_id") != F.col("current.review_id"))
-        .select(
-            "review_id",
-            *PAIR,
-            F.col("current.review_id").alias("current_review_id"),
-            content.eqNullSafe(F.col("current.content")).alias("same_content"),
-        )
+        involved.where(~is_current)
+        .join(current, "current_review_id")
+        .select("review_id", *PAIR, "current_review_id", same_content)
     )
 
 

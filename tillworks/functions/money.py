@@ -20,7 +20,7 @@ def sum_where(condition: Column, value: Column) -> Column:
 
 
 def rounded_average(total: Column | str, count: Column | str) -> Column:
-    """``total / count`` to two decimals, halves away from zero; 0 if there is nothing to average."""
+    """``total / count`` to two decimals, halves away from zero; 0 for a count of 0."""
     quotient = F.try_divide(or_zero(total).cast(TOTAL), count)
     return or_zero(F.round(quotient, 2)).cast(TOTAL)
 

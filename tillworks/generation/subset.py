@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.analytics.totals import review_totals, valued_orders
 from tillworks.functions.money import or_zero
 from tillworks.generation.tables import DEFAULT_SEED
+from tillworks.operators.frames import union_all
 from tillworks.operators.joins import lookup
 from tillworks.operators.ordered import number_rows
 from tillworks.operators.sampling import sample_without_replacement
@@ -33,8 +34,8 @@ def copy_customer_subset(
 
     copy(["customers", "orders", "reviews"], chosen)
     copy(["order_items"], draft.read("orders").select("order_id"))
-    bought, reviewed = (draft.read(name).select("product_id") for name in ("order_items", "reviews"))
-    copy(["products"], bought.union(reviewed).distinct())
+    named = union_all(draft.read(name).select("product_id") for name in ("order_items", "reviews"))
+    copy(["products"], named.distinct())
     return draft.publish({"one_in": one_in, "seed": seed})
 
 

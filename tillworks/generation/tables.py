@@ -99,7 +99,7 @@ def generate_order_items(
     count: int,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Lines at catalog prices: one for each order in turn, then up to ``count`` on random orders."""
+    """Lines at catalog prices: one per order in turn, then up to ``count`` on random orders."""
     count = max(count, orders.size)
     orders.require_members(count, "orders")
     products.require_members(count, "products")
@@ -110,7 +110,7 @@ def generate_order_items(
 def generate_reviews(
     spark: SparkSession, purchases: Population, count: int, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Reviews of ``purchases`` (``product_id``, ``customer_id``, ``order_date``), none before it."""
+    """Reviews that follow ``purchases``: rows with a product, a customer and an order date."""
     purchases.require_members(count, "purchases")
     draws = Draws(seed, "review_id")
     reviews = purchases.draw(id_range(spark, count, "review_id"), draws, "purchase").withColumns(
@@ -153,7 +153,8 @@ def generate_dataset(spark: SparkSession, sizes: Sizes, seed: int = DEFAULT_SEED
 
 def _fill_customers(rows: DataFrame, seed: int) -> DataFrame:
     draws = Draws(seed, "customer_id")
-    mailbox = F.lower(F.concat_ws(".", "first_name", "last_name", F.col("customer_id").cast("string")))
+    number = F.col("customer_id").cast("string")
+    mailbox = F.lower(F.concat_ws(".", "first_name", "last_name", number))
     return rows.withColumns(
         {
             "first_name": invented.proper_name(draws, "first name", 2),

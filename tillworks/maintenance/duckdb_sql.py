@@ -38,13 +38,15 @@ merged_{table.name} AS {_merged(table, f"accepted_{table.name}")}"""
 
 LAST_CHANGES = """(
     SELECT * FROM order_changes
-    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC, change_id DESC) = 1)"""
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC, change_id DESC) = 1
+)"""
 
 WAREHOUSE_INCREMENTAL_MERGE = f"WITH {','.join(map(_accepted, TABLES.values()))} " + union(
     f"""SELECT '{name}' AS table_name, added AS inserted, accepted - added - same AS updated,
                same AS unchanged, offered - accepted AS rejected, rows_after
         FROM (SELECT
-            (SELECT count(*) FROM accepted_{name} ANTI JOIN shop_{name} USING ({table.key})) AS added,
+            (SELECT count(*) FROM accepted_{name} ANTI JOIN shop_{name} USING ({table.key}))
+                AS added,
             (SELECT count(*) FROM (FROM accepted_{name} INTERSECT FROM shop_{name})) AS same,
             (SELECT count(*) FROM accepted_{name}) AS accepted,
             (SELECT count(*) FROM (SELECT DISTINCT * FROM stage_{name})) AS offered,
@@ -96,7 +98,8 @@ SELECT *, 1 AS version, NULL::DATE AS valid_from,
            AS valid_to
 FROM shop_customers
 UNION ALL
-SELECT *, 1 + (customer_id IN (SELECT customer_id FROM shop_customers))::INT, DATE '2025-01-15', NULL
+SELECT *, 1 + (customer_id IN (SELECT customer_id FROM shop_customers))::INT,
+       DATE '2025-01-15', NULL
 FROM changed
 """
 

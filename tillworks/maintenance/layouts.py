@@ -44,7 +44,7 @@ def order_line_fact(shop: Dataset) -> DataFrame:
 
 
 def write_partitioned(rows: DataFrame, path: str, column: str) -> DataFrame:
-    """Replace ``path`` by a plain Parquet table with a folder per value of ``column``; read it back.
+    """Replace ``path`` by plain Parquet with a folder per value of ``column``, and read it back.
 
     Rebalancing gives each folder few files, yet spreads a large folder over many tasks.
     """

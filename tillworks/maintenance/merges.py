@@ -73,7 +73,7 @@ def _merge_table(draft: Draft, table: Table, staged: DataFrame) -> DataFrame:
 
 
 def upsert_usable_rows(draft: Draft, table: Table, staged: DataFrame) -> DataFrame:
-    """Apply the staged rows that are sound in themselves. Returns them as ``compare_with_stored``."""
+    """Apply the usable staged rows, and return them beside the rows that were stored before."""
     stored = draft.read_matching(table.name, _ids(staged, table))
     compared = materialize(compare_with_stored(screening.usable_rows(staged, table), stored, table))
     draft.upsert(table.name, compared.where(is_change()), [table.key])

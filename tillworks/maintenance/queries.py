@@ -41,7 +41,7 @@ def warehouse_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_export_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders on which the change feed and the later export disagree, before either is applied."""
+    """The orders on which the change feed and the later export disagree, and in which columns."""
     changes, exported = read_changes(spark, data_dir), read_stage(spark, data_dir).orders
     return reconciliation.feed_export_mismatches(changes, exported)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillworks.analytics.totals import buyer_activity, valued_orders
 from tillworks.functions.dates import latest
 from tillworks.functions.money import or_zero, ratio, sum_where
-from tillworks.models.learners import fit_glm
+from tillworks.models.linear import fit_glm
 from tillworks.schema import MONEY, Dataset
 from tillworks.sources.scratch import materialize
 
@@ -24,7 +24,9 @@ def customer_churn(shop: Dataset, horizon_days: int = 90) -> DataFrame:
     earlier, current = _snapshots(orders, shop, horizon_days)
     churned = F.col("next_orders") == 0
     chance = fit_glm(earlier, _habits(), churned, "binomial")
-    return current.select("customer_id", churned.alias("churned"), chance.alias("churn_probability"))
+    return current.select(
+        "customer_id", churned.alias("churned"), chance.alias("churn_probability")
+    )
 
 
 def customer_spend_forecast(shop: Dataset, horizon_days: int = 90) -> DataFrame:
@@ -71,7 +73,7 @@ def _snapshots(orders: DataFrame, shop: Dataset, horizon_days: int) -> tuple[Dat
 
 
 def _habits() -> list[Column]:
-    """How long, how often and how lately a customer has ordered, and how many orders are overdue."""
+    """How long, how often and how lately a customer has ordered, and how overdue they are."""
     daily_pace = F.col("orders") / (F.col("tenure") - F.col("recency") + 60)
     overdue = F.col("recency") * daily_pace
     return [F.log1p(value) for value in ("recency", "tenure", "orders", "recent_orders", overdue)]

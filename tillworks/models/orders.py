@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.analytics.sales import daily_category_sales
 from tillworks.functions.dates import days_before_latest
 from tillworks.functions.money import or_zero, sum_where
-from tillworks.models.learners import fit_glm
+from tillworks.models.linear import fit_glm
 from tillworks.operators.joins import lookup
 from tillworks.schema import Dataset
 from tillworks.sources.scratch import materialize

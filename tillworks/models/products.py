@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tillworks.analytics.totals import with_order
 from tillworks.functions.dates import days_before_latest
 from tillworks.mining.baskets import baskets
-from tillworks.models.learners import classify_text
+from tillworks.models import naive_bayes
 from tillworks.operators.joins import lookup
 from tillworks.operators.ordered import number_rows
 from tillworks.operators.overlap import overlapping_pairs
-from tillworks.schema import TEXT, Dataset
+from tillworks.schema import Dataset
 from tillworks.sources.scratch import materialize
 
 PAIR = ["customer_id", "product_id"]
@@ -102,12 +102,10 @@ def product_category_classifier(shop: Dataset, holdout_days: int = 180) -> DataF
     """Suggest a category, from name and description, for the newest and the undated products."""
     cutoff = days_before_latest(shop.products, "created_date", holdout_days)
     established = F.coalesce(F.col("created_date") <= cutoff, F.lit(False))
-    categories, scored = classify_text(
-        shop.products.where(established),
-        shop.products.where(~established),
-        F.concat_ws(" ", "product_name", "description"),
-        "category",
+    text, product = F.concat_ws(" ", "product_name", "description"), ["product_id", "category"]
+    model = naive_bayes.fit(shop.products.where(established), text, "category")
+    return (
+        naive_bayes.score(model, shop.products.where(~established), text, *product)
+        .groupBy(*product)
+        .agg(F.max(F.struct("score", "label"))["label"].alias("predicted_category"))
     )
-    likeliest = F.array_position("chances", F.array_max("chances")).cast("int") - 1
-    predicted = F.get(F.lit(categories), likeliest).cast(TEXT)
-    return scored.select("product_id", "category", predicted.alias("predicted_category"))

@@ -1,4 +1,4 @@
-"""The models, back-tested on a data folder with their default parameters. Money comes as doubles."""
+"""The models, back-tested on a data folder with default parameters. Money comes as doubles."""
 
 from __future__ import annotations
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import days_before_latest
 from tillworks.functions.money import or_zero
-from tillworks.models.learners import classify_text
+from tillworks.models import naive_bayes
 from tillworks.operators.joins import lookup
 from tillworks.schema import HIGHEST_RATING, LOWEST_RATING, Dataset
 
@@ -41,13 +41,18 @@ def rating_prediction(shop: Dataset, holdout_days: int = 90) -> DataFrame:
 
 
 def review_sentiment(shop: Dataset, holdout_days: int = 90) -> DataFrame:
-    """Score recent, undated and unrated reviews with the rating that their text leads one to expect."""
+    """Score recent, undated and unrated reviews with the rating that their text speaks for."""
     cutoff = days_before_latest(shop.reviews, "review_date", holdout_days)
     known = F.coalesce(F.col("review_date") <= cutoff, F.lit(False)) & F.col("rating").isNotNull()
-    ratings, scored = classify_text(
-        shop.reviews.where(known), shop.reviews.where(~known), F.col("review_text"), "rating"
-    )
-    expected = sum(F.col("chances")[place] * rating for place, rating in enumerate(ratings))
-    return scored.select(
-        "review_id", "rating", _in_stars(expected if ratings else F.lit(NEUTRAL_RATING))
+    text, review = F.col("review_text"), ["review_id", "rating"]
+    model = naive_bayes.fit(shop.reviews.where(known), text, "rating")
+    # A review has one row per number of stars here. Whole odds add up alike in any order.
+    behind_best = F.col("score") - F.max("score").over(Window.partitionBy(*review))
+    odds = (F.exp(behind_best * naive_bayes.SCORE_UNIT) * 1e6).cast("long")
+    expected = F.sum(F.col("odds") * F.col("label")) / F.sum("odds")
+    return (
+        naive_bayes.score(model, shop.reviews.where(~known), text, *review)
+        .withColumn("odds", odds)
+        .groupBy(*review)
+        .agg(_in_stars(F.coalesce(expected, F.lit(NEUTRAL_RATING))))
     )

@@ -70,7 +70,7 @@ class Groups:
 
     @cached_property
     def links_in_small(self) -> DataFrame:
-        """Each ``item`` and ``partner``, both ways, with their shared small groups as ``weight``."""
+        """Each ``item`` and ``partner``, both ways; ``weight`` counts their shared small groups."""
         pairs = materialize(self.pairs_in_small().groupBy("a", "b").count())
         return pairs.union(pairs.select("b", "a", "count")).toDF("item", "partner", "weight")
 

@@ -16,7 +16,8 @@ def _typed(table: Table) -> str:
     return f"""
 typed_{table.name} AS (
     SELECT record_id, delivered_on, {columns}
-    FROM cells ANTI JOIN mistyped USING (record_id) WHERE table_name = '{table.name}' GROUP BY 1, 2)"""
+    FROM cells ANTI JOIN mistyped USING (record_id)
+    WHERE table_name = '{table.name}' GROUP BY 1, 2)"""
 
 
 def _screened(table: Table) -> str:

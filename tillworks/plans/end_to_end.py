@@ -32,7 +32,7 @@ def run_stages(
     seed: int = DEFAULT_SEED,
     stages: Collection[str] = STAGES,
 ) -> DataFrame:
-    """Run the named stages in order, and count the rows of all they wrote. A failure stops the rest."""
+    """Run the named stages in order and count the rows they wrote. A failure stops the rest."""
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"unknown stages: {sorted(unknown)}")
     data, warehouse = f"{work_dir}/data", Warehouse(spark, f"{work_dir}/warehouse")

@@ -73,7 +73,7 @@ def csv_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer the checked tables and then the unchecked export, and show what readers see each time."""
+    """Offer the checked tables, then the unchecked export, and show what readers see each time."""
     warehouse, rows = Warehouse.temporary(spark), []
     for attempt, read in enumerate((read_shop, read_stage), start=1):
         result = loading.publish_dataset(warehouse, read(spark, data_dir))
@@ -105,11 +105,9 @@ def loaded_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def refreshed_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace a loaded warehouse by the later export, and count the rows before and after."""
     warehouse = Warehouse.temporary(spark)
-    before, after = (
-        table_row_counts(warehouse.copy_in(read(spark, data_dir)).dataset()).toDF("table_name", name)
-        for read, name in ((read_shop, "rows_before"), (read_stage, "rows_after"))
-    )
-    return before.join(after, "table_name")
+    before = table_row_counts(warehouse.copy_in(read_shop(spark, data_dir)).dataset())
+    after = table_row_counts(warehouse.copy_in(read_stage(spark, data_dir)).dataset())
+    return before.join(after, "table_name").toDF("table_name", "rows_before", "rows_after")
 
 
 def stored_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,8 +153,8 @@ def exported_product_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the five reports, and return the manifest without its timings."""
-    manifest = reporting.export_reports(read_shop(spark, data_dir), scratch_folder(spark, "results"))
-    return as_doubles(manifest.drop("seconds"))
+    shop, results = read_shop(spark, data_dir), scratch_folder(spark, "results")
+    return as_doubles(reporting.export_reports(shop, results).drop("seconds"))
 
 
 def delivered_sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:

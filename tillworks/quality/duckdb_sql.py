@@ -187,7 +187,8 @@ FROM shop_reviews r WHERE review_date IS NOT NULL
 """
 
 _KNOWN_PRODUCT = "product_id IN (SELECT product_id FROM shop_products)"
-_KNOWN_BUYER = "order_id IN (SELECT order_id FROM shop_orders JOIN shop_customers USING (customer_id))"
+_KNOWN_BUYER = """order_id IN (
+    SELECT order_id FROM shop_orders JOIN shop_customers USING (customer_id))"""
 
 REPORT_RECONCILIATION = union(
     f"""SELECT '{view}' AS view, '{measure}' AS measure,

@@ -76,10 +76,11 @@ def version_changes(before: Version, after: Version) -> DataFrame:
     def changes(table: Table) -> DataFrame:
         old = _as_struct(before.read_apart_from(table.name, after), table, "old")
         new = _as_struct(after.read_apart_from(table.name, before), table, "new")
+        change = _kind_of_change(only_new="inserted", only_old="deleted", both="updated")
         with_total = F.array_append(_differing_columns(table), F.lit(None).cast(TEXT))
         return old.join(new, table.key, "full").select(
             F.lit(table.name).alias("table_name"),
-            _kind_of_change(only_new="inserted", only_old="deleted", both="updated").alias("change"),
+            change.alias("change"),
             F.explode_outer(with_total).alias("column_name"),
         )
 

@@ -17,6 +17,7 @@ from tillworks.functions.logic import any_of
 from tillworks.operators.frames import literal_rows, union_all
 from tillworks.operators.joins import lookup
 from tillworks.schema import HIGHEST_RATING, LOWEST_RATING, TABLES, TEXT, Dataset, Table
+from tillworks.sources.scratch import materialize
 
 
 class Rule(NamedTuple):
@@ -150,23 +151,24 @@ def check_not_null(dataset: Dataset) -> DataFrame:
 
 def check_primary_key(dataset: Dataset) -> DataFrame:
     """The ids that are missing or repeated. ``distinct_rows`` above 1 means conflicting rows."""
+    ids = union_all(
+        dataset[name].select(F.lit(name).alias("table_name"), F.col(table.key).alias("row_id"))
+        for name, table in TABLES.items()
+    )
+    # Ids alone find the offenders, so that only their rows are shuffled and compared whole.
+    offenders = materialize(
+        ids.groupBy("table_name", "row_id")
+        .agg(F.count("*").alias("row_count"))
+        .where("row_id IS NULL OR row_count > 1")
+    )
 
-    def offenders(table: Table) -> DataFrame:
-        rows, key = dataset[table.name], table.key
-        # Ids alone find the offenders, so that only their rows are compared whole.
-        ids = (
-            rows.groupBy(key)
-            .agg(F.count("*").alias("row_count"))
-            .where(F.col(key).isNull() | (F.col("row_count") > 1))
-        )
-        return (
-            lookup(rows, ids, [key], nulls_match=True)
-            .distinct()
-            .groupBy(F.lit(table.name).alias("table_name"), F.col(key).alias("row_id"), "row_count")
-            .agg(F.count("*").alias("distinct_rows"))
-        )
+    def variants(table: Table) -> DataFrame:
+        rows = dataset[table.name].withColumnRenamed(table.key, "row_id")
+        own = offenders.where(F.col("table_name") == table.name)
+        return lookup(rows, own, ["row_id"], nulls_match=True).distinct().select(*own.columns)
 
-    return union_all(map(offenders, TABLES.values()))
+    counts = union_all(map(variants, TABLES.values())).groupBy(*offenders.columns)
+    return counts.agg(F.count("*").alias("distinct_rows"))
 
 
 def check_unique(dataset: Dataset) -> DataFrame:

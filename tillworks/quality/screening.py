@@ -58,7 +58,7 @@ def screen(
 
 
 def _collapse_copies(staged: DataFrame, key: str, repeated: DataFrame) -> DataFrame:
-    """Merge identical rows, and flag those that still share an id. Only doubtful rows are compared."""
+    """Merge identical rows and flag those that still share an id. Only these are compared whole."""
     flagged, flag = _flag(staged, key, repeated), _flag_name(key)
     doubtful = F.isnull(key) | F.isnotnull(flag)
     alone = flagged.where(~doubtful).withColumn("copies", F.lit(1))

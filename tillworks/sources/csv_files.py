@@ -132,10 +132,12 @@ def _join_lines(lines: DataFrame, splits: DataFrame, max_record_bytes: int) -> D
     )
     in_split = Window.partitionBy("file", "split").orderBy("position")
     so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Both sides scan the files. Were they ever cut differently, no line may go missing unnoticed.
+    before_split = F.coalesce("carried", F.raise_error("the CSV files changed while being read"))
     counted = (
-        lines.join(carried, ["file", "split"])
+        lines.join(carried, ["file", "split"], "left")
         .withColumn("line_no", F.row_number().over(in_split))
-        .withColumn("before", F.col("carried") + F.sum(toggles).over(so_far) - toggles)
+        .withColumn("before", before_split + F.sum(toggles).over(so_far) - toggles)
         .where((F.col("split") > 0) | (F.col("line_no") > 1))
     )
 

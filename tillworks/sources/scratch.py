@@ -15,7 +15,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty folder that all executors can reach. It lasts until the application ends."""
+    """A new, empty folder that all executors can reach. It lasts until the application ends."""
     folder = f"{_shared_root(spark)}/tillworks-{label}-{uuid4().hex}"
     system, location = files.locate(spark, folder)
     system.mkdirs(location)

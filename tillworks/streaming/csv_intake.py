@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.money import sum_where
 from tillworks.operators.frames import union_all
-from tillworks.quality.profile import malformed_records
-from tillworks.schema import TABLES
+from tillworks.schema import CSV_RECORDS, TABLES, Table
 from tillworks.session import concurrently
-from tillworks.sources.csv_records import file_name, parse_records, records_of, well_formed
+from tillworks.sources.csv_records import file_name, parse_records, records_of
 from tillworks.sources.warehouse import Draft, Version
 from tillworks.streaming.runner import StreamJob
 
 QUARANTINED_RECORDS = "quarantined_records"
 IGNORED_RECORDS = "ignored_records"
+_FILE = ["delivered_on", "file_name"]
+_FATES = ("appended", "quarantined", "ignored")
 
 
 def csv_intake(records: DataFrame) -> StreamJob:
@@ -24,43 +25,57 @@ def csv_intake(records: DataFrame) -> StreamJob:
     Malformed records go unaltered to ``quarantined_records``. Empty records and those of stray
     files are only counted, in ``ignored_records``.
     """
+    judged = _judge(records)
 
     def apply(batch: DataFrame, draft: Draft) -> None:
         concurrently(draft.spark, lambda output: draft.append(*output), _route(batch).items())
 
-    tables = {name: rows.schema for name, rows in _route(records).items()}
-    return StreamJob(records, tables, apply)
+    return StreamJob(judged, {name: rows.schema for name, rows in _route(judged).items()}, apply)
 
 
-def _route(records: DataFrame) -> dict[str, DataFrame]:
+def _judge(records: DataFrame) -> DataFrame:
+    """Parse each record once. It gets a ``fate``, and its typed row under its table's name."""
+    sound = F.isnull("reason")
+
+    def parse(table: Table) -> DataFrame:
+        verdict = {
+            "fate": F.when(sound, "appended").otherwise("quarantined"),
+            "record_text": F.when(~sound, F.col("record_text")),
+            table.name: F.when(sound, F.struct(*table.columns)),
+        }
+        parsed = parse_records(records_of(records, table), table)
+        return parsed.withColumns(verdict).drop(*table.columns)
+
+    stray = ~F.col("file_name").isin([file_name(table) for table in TABLES.values()])
+    blank = F.col("record_text") == ""
+    ignored = records.where(stray | blank).select(*_FILE, F.lit("ignored").alias("fate"))
+    return union_all([*map(parse, TABLES.values()), ignored], fill_missing=True)
+
+
+def _route(judged: DataFrame) -> dict[str, DataFrame]:
+    appended, quarantined, ignored = (judged.where(F.col("fate") == fate) for fate in _FATES)
     typed = {
-        name: well_formed(parse_records(records_of(records, table), table)).drop("file_name")
+        name: records_of(appended, table).select("record_id", "delivered_on", f"{name}.*")
         for name, table in TABLES.items()
     }
-    stray = ~F.col("file_name").isin([file_name(table) for table in TABLES.values()])
-    ignored = (
-        records.where(stray | (F.col("record_text") == ""))
-        .groupBy("delivered_on", "file_name")
-        .agg(F.count("*").alias("records"))
-    )
-    return typed | {QUARANTINED_RECORDS: malformed_records(records), IGNORED_RECORDS: ignored}
+    return typed | {
+        QUARANTINED_RECORDS: quarantined.select(*CSV_RECORDS.columns, "reason", "column_name"),
+        IGNORED_RECORDS: ignored.groupBy(*_FILE).agg(F.count("*").alias("records")),
+    }
 
 
 def intake_summary(version: Version) -> DataFrame:
     """Per delivered file, the records appended, quarantined and ignored, from the stored tables."""
 
-    def fates(name: str, file: Column, fate: str, records: Column) -> DataFrame:
+    def fates(name: str, file: Column | str, fate: str, records: Column | str) -> DataFrame:
         stored = version.read(name).select("delivered_on", file, F.lit(fate), records)
-        return stored.toDF("delivered_on", "file_name", "fate", "records")
+        return stored.toDF(*_FILE, "fate", "records")
 
     one = F.lit(1)
     outputs = [
         *(fates(name, F.lit(file_name(table)), "appended", one) for name, table in TABLES.items()),
-        fates(QUARANTINED_RECORDS, F.concat("table_name", F.lit(".csv")), "quarantined", one),
-        fates(IGNORED_RECORDS, F.col("file_name"), "ignored", F.col("records")),
-    ]
-    counts = [
-        sum_where(F.col("fate") == fate, F.col("records")).alias(fate)
-        for fate in ("appended", "quarantined", "ignored")
+        fates(QUARANTINED_RECORDS, "file_name", "quarantined", one),
+        fates(IGNORED_RECORDS, "file_name", "ignored", "records"),
     ]
-    return union_all(outputs).groupBy("delivered_on", "file_name").agg(*counts)
+    counts = [sum_where(F.col("fate") == fate, F.col("records")).alias(fate) for fate in _FATES]
+    return union_all(outputs).groupBy(*_FILE).agg(*counts)
