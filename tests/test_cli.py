@@ -77,6 +77,7 @@ def test_the_feed_is_applied_followed_and_audited(command, shop, warehouse, tmp_
         "|orders|updated|NULL|1|",
         "|orders|updated|status|1|",
     ]
+    assert "|unused_files|" in command("unused", warehouse.root, tmp_path / "unused")
     live = ["current_orders", tmp_path / "live", tmp_path / "feed"]
     assert "|current_orders|2|" in command("follow", *live)
     assert "readsorder_changes" in command("follow", *live, tmp_path / "feed", status=1)

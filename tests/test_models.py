@@ -162,6 +162,22 @@ def test_changing_the_future_changes_no_prediction(
     assert first == [pytest.approx(x, rel=1e-6) if isinstance(x, float) else x for x in second]
 
 
+@pytest.mark.parametrize(
+    ("model", "days"),
+    [
+        (customers.customer_churn, 90),
+        (customers.customer_spend_forecast, 90),
+        (orders.category_demand_forecast, 28),
+    ],
+)
+def test_a_back_test_is_the_forecast_made_at_its_cutoff(spark, sample_dir, model, days):
+    shop = read_shop(spark, sample_dir)
+    known = F.col("order_date") <= days_before_latest(shop.orders, "order_date", days)
+    forecast = model(shop.replacing(orders=shop.orders.where(known)), backtest=False)
+    then, now = sorted(rows_of(forecast)), sorted(rows_of(model(shop).select(*forecast.columns)))
+    assert then == [(*row[:-1], pytest.approx(row[-1], rel=1e-6)) for row in now]
+
+
 def test_without_training_rows_predictions_fall_back(spark):
     shop = dataset(
         spark,

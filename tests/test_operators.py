@@ -151,6 +151,12 @@ def test_a_giant_group_is_never_paired_up(spark):
     assert dict(counts.collect()) == {199_999: 199_998, 200_000: 2, 2: 1}
 
 
+def test_several_giant_groups_are_not_paired_up_either(spark):
+    giants = [range(90_000), range(30_000, 120_000), range(60_000, 150_000)]
+    counts = overlap.partner_counts(members_of(spark, giants)).groupBy("partners").count()
+    assert dict(counts.collect()) == {89_999: 60_000, 119_999: 60_000, 149_999: 30_000}
+
+
 def test_frequent_sets_are_exact(spark, limits):
     random = Random(3)
     groups = [set(random.sample(range(10), random.randint(1, 9))) for _ in range(40)]

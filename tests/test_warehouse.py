@@ -89,6 +89,21 @@ def test_a_moved_warehouse_still_reads(spark, warehouse, tmp_path):
     assert_same_rows(moved.current().read("numbers"), numbers(spark, 1, 20, "row"))
 
 
+def test_unused_files_are_those_of_older_versions_and_abandoned_drafts(spark, warehouse):
+    def unused_rows(keep: int):
+        return spark.read.parquet(*(file.path for file in warehouse.unused_files(keep).collect()))
+
+    publish(warehouse, numbers(spark, 0, 20, "old"))
+    abandoned = warehouse.draft().replace("numbers", numbers(spark, 0, 3, "abandoned"))
+    draft = warehouse.revise()
+    draft.upsert("numbers", numbers(spark, 0, 1, "new"), ["id"])
+    draft.define("empty", abandoned.schema)
+    draft.compact("empty")
+    draft.publish()
+    assert_same_rows(unused_rows(keep=2), abandoned)
+    assert_same_rows(unused_rows(keep=1), abandoned.union(numbers(spark, 0, 10, "old")))
+
+
 def test_adopted_files_are_never_changed(spark, shop, warehouse, tmp_path):
     source = tmp_path / "outside" / "orders.parquet"
     write_parquet(source, ORDERS, SMALL_SHOP["orders"])

@@ -111,6 +111,12 @@ def diff(spark: SparkSession, args: Namespace) -> DataFrame:
     return changes.orderBy("table_name", "change", "column_name")
 
 
+def unused(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Export a list of the files that only older versions or refused loads use."""
+    listing = Warehouse(spark, args.warehouse).unused_files(args.keep)
+    return _row_counts(spark, {"unused_files": write_csv(listing, args.csv_dir)["row_count"]})
+
+
 def subset(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy a random share of the customers, with all their rows, to another warehouse."""
     shop = Warehouse(spark, args.warehouse).current().dataset()
@@ -167,6 +173,9 @@ def build_parser() -> ArgumentParser:
     add(merge, "csv_dir", "warehouse")
     add(feed, "changes", "warehouse")
     add(diff, "warehouse").add_argument("--since", type=int, help="default: the version before")
+    add(unused, "warehouse", "csv_dir").add_argument(
+        "--keep", type=int, default=1, help="the number of latest versions that must stay readable"
+    )
     sampling = add(subset, "warehouse", "target")
     sampling.add_argument("--one-in", type=int, default=10, help="keep one customer in this many")
     sampling.add_argument("--mask", action="store_true", help="invent names and contact details")

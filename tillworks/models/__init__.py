@@ -1,5 +1,6 @@
 """Models learned from the warehouse.
 
-The predictive jobs are back-tests: they learn from the rows up to a cutoff, and return their
-predictions for the time after it beside what really happened.
+By default the predictive jobs are back-tests: they learn from the rows up to a cutoff, and return
+their predictions for the time after it beside what really happened. With ``backtest=False`` the
+forecasts learn from everything and look beyond the latest order.
 """

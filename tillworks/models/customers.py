@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.analytics.totals import buyer_activity, valued_orders
-from tillworks.functions.dates import latest
+from tillworks.functions.dates import days_before_latest
 from tillworks.functions.money import or_zero, ratio, sum_where
 from tillworks.models.linear import fit_glm
 from tillworks.schema import MONEY, Dataset
@@ -18,44 +18,49 @@ from tillworks.sources.scratch import materialize
 ORDER_VALUE_PRIOR = 8
 
 
-def customer_churn(shop: Dataset, horizon_days: int = 90) -> DataFrame:
-    """The chance that a customer places no order in the last ``horizon_days`` of the data."""
+def customer_churn(shop: Dataset, horizon_days: int = 90, backtest: bool = True) -> DataFrame:
+    """The chance that a customer places no order for ``horizon_days``."""
     orders = shop.orders.withColumn("revenue", F.lit(None).cast(MONEY))
-    earlier, current = _snapshots(orders, shop, horizon_days)
+    earlier, current = _snapshots(orders, shop, horizon_days, backtest)
     churned = F.col("next_orders") == 0
-    chance = fit_glm(earlier, _habits(), churned, "binomial")
-    return current.select(
-        "customer_id", churned.alias("churned"), chance.alias("churn_probability")
-    )
+    chance = fit_glm(earlier, _habits(), churned, "binomial").alias("churn_probability")
+    result = current.select("customer_id", churned.alias("churned"), chance)
+    return result if backtest else result.drop("churned")
 
 
-def customer_spend_forecast(shop: Dataset, horizon_days: int = 90) -> DataFrame:
-    """Each buyer's spend in the last ``horizon_days``: expected orders times their usual value."""
-    earlier, current = _snapshots(valued_orders(shop, keep_empty=True), shop, horizon_days)
+def customer_spend_forecast(
+    shop: Dataset, horizon_days: int = 90, backtest: bool = True
+) -> DataFrame:
+    """Each buyer's spend over ``horizon_days``: their expected orders times their usual value."""
+    orders = valued_orders(shop, keep_empty=True)
+    earlier, current = _snapshots(orders, shop, horizon_days, backtest)
     expected_orders = fit_glm(earlier, _habits(), F.col("next_orders"), "poisson")
     shop_average = current.agg(ratio(F.sum("spent"), F.sum("paid_orders"))).scalar()
     usual_value = ratio(
         F.col("spent") + shop_average * ORDER_VALUE_PRIOR, F.col("paid_orders") + ORDER_VALUE_PRIOR
     )
-    return current.where(F.col("paid_orders") > 0).select(
+    result = current.where(F.col("paid_orders") > 0).select(
         "customer_id",
         F.col("next_spend").alias("actual_spend"),
         (expected_orders * F.greatest(usual_value, F.lit(0.0))).alias("predicted_spend"),
     )
+    return result if backtest else result.drop("actual_spend")
 
 
-def _snapshots(orders: DataFrame, shop: Dataset, horizon_days: int) -> tuple[DataFrame, DataFrame]:
+def _snapshots(
+    orders: DataFrame, shop: Dataset, horizon_days: int, backtest: bool
+) -> tuple[DataFrame, DataFrame]:
     """Each customer's past and following ``horizon_days``, at two cutoffs and in one pass.
 
     The earlier snapshot's future ends at the later cutoff, so a model can learn from it without
     seeing any of the time that it is to predict.
     """
-    days_ago = F.datediff(latest(shop.orders, "order_date"), "order_date")
+    cutoff = days_before_latest(shop.orders, "order_date", horizon_days if backtest else 0)
     age, revenue = F.col("days_ago") - F.col("horizons_back") * horizon_days, F.col("revenue")
     past, future = age >= 0, age.between(-horizon_days, -1)
     snapshots = materialize(
-        orders.withColumn("days_ago", days_ago)
-        .withColumn("horizons_back", F.explode(F.lit([1, 2])))
+        orders.withColumn("days_ago", F.datediff(cutoff, "order_date"))
+        .withColumn("horizons_back", F.explode(F.lit([0, 1])))
         .groupBy("horizons_back", "customer_id")
         .agg(
             F.count_if(past).alias("orders"),
@@ -69,7 +74,7 @@ def _snapshots(orders: DataFrame, shop: Dataset, horizon_days: int) -> tuple[Dat
         )
         .where(F.col("orders") > 0)
     )
-    return snapshots.where("horizons_back = 2"), snapshots.where("horizons_back = 1")
+    return snapshots.where("horizons_back = 1"), snapshots.where("horizons_back = 0")
 
 
 def _habits() -> list[Column]:

@@ -19,13 +19,15 @@ PATTERN_WEEKS = 52
 CANCEL_RATE_PRIOR = 15
 
 
-def category_demand_forecast(shop: Dataset, horizon_days: int = 28) -> DataFrame:
-    """Daily units per category over the last ``horizon_days`` of the data.
+def category_demand_forecast(
+    shop: Dataset, horizon_days: int = 28, backtest: bool = True
+) -> DataFrame:
+    """Daily units per category over ``horizon_days``.
 
     The forecast is the category's level in the four weeks before, times the weekday's share of
     a week. That pattern is learned from a year of the whole shop, which steadies small categories.
     """
-    cutoff = days_before_latest(shop.orders, "order_date", horizon_days)
+    cutoff = days_before_latest(shop.orders, "order_date", horizon_days if backtest else 0)
     daily = materialize(
         daily_category_sales(shop).select(
             "category", F.col("order_date").alias("forecast_date"), "units", cutoff.alias("cutoff")
@@ -42,7 +44,7 @@ def category_demand_forecast(shop: Dataset, horizon_days: int = 28) -> DataFrame
     )
     weekly_level = sum_where(age < 7 * LEVEL_WEEKS, F.col("units")) / LEVEL_WEEKS
     dates = F.sequence(F.date_add("cutoff", 1), F.date_add("cutoff", horizon_days))
-    return (
+    result = (
         history.groupBy("category", "cutoff")
         .agg(F.greatest(weekly_level, F.lit(0.0)).alias("level"))
         .withColumn("forecast_date", F.explode(dates))
@@ -54,6 +56,7 @@ def category_demand_forecast(shop: Dataset, horizon_days: int = 28) -> DataFrame
             (F.col("level") * F.get(pattern.scalar(), weekday)).alias("predicted_units"),
         )
     )
+    return result if backtest else result.drop("actual_units")
 
 
 def order_cancellation_risk(shop: Dataset, horizon_days: int = 90) -> DataFrame:

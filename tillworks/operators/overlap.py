@@ -18,8 +18,9 @@ from tillworks.operators.groups import Groups, pair_up
 from tillworks.operators.joins import lookup
 from tillworks.sources.scratch import materialize
 
-# Groups beyond this many per item are paired up instead of probed, with the same result.
+# An item's large groups beyond these many are paired up instead, with the same result.
 MAX_HELD_BACK = 32
+MAX_HOMES = 3
 
 
 def overlapping_pairs(
@@ -36,8 +37,10 @@ def overlapping_pairs(
 
     needed = must_share(F.col("groups_a") + F.col("groups_b"), whole + part)
     within_reach = needed <= F.least("groups_a", "groups_b")
-    frequent = groups.item_counts().where(F.col("groups") >= max(min_shared, min_groups))
-    items = materialize(_hold_back(frequent, groups, must_share(F.col("groups"), whole) - 1))
+    own, fewest = F.col("groups"), max(min_shared, min_groups)
+    with_any_partner = F.greatest(must_share(own, whole), must_share(own + fewest, whole + part))
+    frequent = groups.item_counts().where(own >= fewest)
+    items = materialize(_hold_back(frequent, groups, with_any_partner - 1))
 
     exposed = groups.large.join(items, "item").where(~F.array_contains("held", F.col("group")))
     in_large = pair_up(exposed, exposed, ["groups"]).where((F.col("a") < F.col("b")) & within_reach)
@@ -62,45 +65,67 @@ def overlapping_pairs(
 
 def _hold_back(items: DataFrame, groups: Groups, allowed: Column) -> DataFrame:
     """Add ``held``: the item's largest groups, up to the ``allowed`` number."""
+    count = F.least(allowed, F.lit(MAX_HELD_BACK)).cast("int")
+    held = F.slice(F.coalesce("largest", F.array()), 1, count).alias("held")
+    return items.join(_largest(groups, MAX_HELD_BACK), "item", "left").select(*items.columns, held)
+
+
+def _largest(groups: Groups, count: int) -> DataFrame:
+    """Each ``item`` that is in large groups, with the ``count`` ``largest`` of them in order."""
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "group")
     # Spark applies the rank limit before the shuffle too, so a hot item sends few rows.
-    largest = (
+    return (
         groups.large.withColumn("rank", F.row_number().over(largest_first))
-        .where(F.col("rank") <= MAX_HELD_BACK)
+        .where(F.col("rank") <= count)
         .groupBy("item")
         .agg(F.sort_array(F.collect_list(F.struct("rank", "group")))["group"].alias("largest"))
     )
-    count = F.least(allowed, F.lit(MAX_HELD_BACK)).cast("int")
-    held = F.slice(F.coalesce("largest", F.array()), 1, count)
-    return items.join(largest, "item", "left").select(*items.columns, held.alias("held"))
 
 
 def partner_counts(groups: Groups) -> DataFrame:
     """For each ``item``, the number of other items that share a group with it, as ``partners``.
 
-    An item's largest large group, its home, counts by its size alone. Only its other groups are
-    paired up, to find the partners outside the home.
+    An item's few largest groups, its homes, are never paired up: their members are counted once
+    for all items with the same homes. Its other groups give the partners outside those.
     """
-    largest = F.max(F.struct("size", "group")).alias("home")
-    homes = materialize(groups.large.groupBy("item").agg(largest))
-    others = groups.large.join(homes, "item").where(F.col("group") != F.col("home.group"))
-    in_play = lookup(groups.large, others.select("group").distinct(), ["group"], "left_semi")
+    homes = materialize(_largest(groups, MAX_HOMES).toDF("item", "homes"))
+    away = groups.large.join(homes, "item").where(~F.array_contains("homes", F.col("group")))
+    hosts = lookup(groups.large, away.select("group").distinct(), ["group"], "left_semi")
     links = groups.links_in_small.select("item", "partner")
-    residents = groups.large.withColumnRenamed("item", "partner")
-    met = (
-        links.union(pair_up(others, in_play).select("a", "b"))
-        .join(homes.select("item", "home.group"), "item")
-        .distinct()
-    )
-    outside_home = lookup(met, residents, ["partner", "group"], "left_anti")
+    met = links.union(pair_up(away, hosts).select("a", "b")).join(homes, "item")
+    strangers = _outside(met, groups, MAX_HOMES).select("item", "partner").distinct()
 
-    def counted(rows: DataFrame, each: Column | int) -> DataFrame:
-        return rows.select("item", F.lit(each).cast("long").alias("partners"))
+    def each_counting(rows: DataFrame, amount: int) -> DataFrame:
+        return rows.select("item", F.lit(amount).alias("count"))
 
     parts = [
-        counted(groups.memberships(), 0),
-        counted(links.join(homes, "item", "left_anti"), 1),
-        counted(homes, F.col("home.size") - 1),
-        counted(outside_home, 1),
+        each_counting(groups.memberships(), 0),
+        each_counting(links.join(homes, "item", "left_anti"), 1),
+        each_counting(strangers, 1),
+        *(_newcomers(homes, groups, place) for place in range(MAX_HOMES)),
+        # An item is a member of its own homes, but not its own partner.
+        each_counting(homes, -1),
     ]
-    return union_all(parts).groupBy("item").agg(F.sum("partners").alias("partners"))
+    return union_all(parts).groupBy("item").agg(F.sum("count").alias("partners"))
+
+
+def _newcomers(homes: DataFrame, groups: Groups, place: int) -> DataFrame:
+    """Per ``item``, the ``count`` of members of its home at ``place`` that no earlier home has."""
+    so_far = F.slice("homes", 1, place + 1)
+    owners = homes.where(F.size("homes") > place).withColumn("homes", so_far)
+    members = (
+        owners.select("homes", F.get("homes", place).alias("group"))
+        .distinct()
+        .join(groups.large.withColumnRenamed("item", "partner"), "group")
+    )
+    counts = _outside(members, groups, place).groupBy("homes").count()
+    return lookup(owners, counts, ["homes"]).select("item", "count")
+
+
+def _outside(rows: DataFrame, groups: Groups, places: int) -> DataFrame:
+    """The rows whose ``partner`` is in none of the first ``places`` groups in ``homes``."""
+    members = groups.large.withColumnRenamed("item", "partner")
+    for place in range(places):
+        asking = rows.withColumn("group", F.get("homes", place))
+        rows = asking.join(members, ["partner", "group"], "left_anti")
+    return rows

@@ -147,7 +147,7 @@ def _check_rules(draft: Draft) -> Offer:
 
 def visible_row_counts(warehouse: Warehouse) -> dict[str, int]:
     """The rows that a reader of each table gets now; 0 until something is published."""
-    if not warehouse.versions():
+    if not warehouse.latest_number():
         return dict.fromkeys(TABLES, 0)
     return dict(table_row_counts(warehouse.current().dataset()).collect())
 

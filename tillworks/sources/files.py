@@ -8,7 +8,8 @@ from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -42,12 +43,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def smaller_than(spark: SparkSession, paths: list[str], size: int) -> list[str]:
-    """The URIs of the data files at ``paths`` that have fewer than ``size`` bytes."""
-    if not paths:
-        return []
-    listing = spark.read.format("binaryFile").load(paths)
-    return [row.path for row in listing.where(listing["length"] < size).select("path").collect()]
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The name of the last file, in sorted order, that matches a glob pattern."""
+    system, location = locate(spark, pattern)
+    matches = system.globStatus(location)
+    return matches[-1].getPath().getName() if matches else None
+
+
+def data_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The URI, as ``path``, and the ``length`` of every data file at or under ``paths``."""
+    listing = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
+    return listing.select(F.col("_metadata.file_path").alias("path"), "length")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -56,13 +62,11 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears whole or not at all. An existing file is an error."""
-    unfinished = _beside(spark, path, "_staging")
-    system, location = locate(spark, unfinished)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file. An existing file is an error."""
+    system, location = locate(spark, path)
     with closing(system.create(location, False)) as stream:
         stream.write(text.encode())
-    move(spark, unfinished, path)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

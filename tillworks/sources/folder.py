@@ -31,7 +31,7 @@ def read_table(spark: SparkSession, data_dir: str, table: Table, prefix: str = "
 def read_shop(spark: SparkSession, data_dir: str) -> Dataset:
     """The checked tables of a data folder, or the current ones if the folder is a warehouse."""
     warehouse = Warehouse(spark, data_dir)
-    if warehouse.versions():
+    if warehouse.latest_number():
         return warehouse.current().dataset()
     return Dataset(lambda name: read_table(spark, data_dir, TABLES[name], SHOP))
 

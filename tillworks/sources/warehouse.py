@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillworks.operators.frames import literal_rows
+from tillworks.operators.frames import literal_rows, union_all
 from tillworks.operators.joins import lookup
 from tillworks.schema import TABLES, Dataset, Table, cast_to
 from tillworks.session import concurrently
@@ -74,6 +74,11 @@ class Version:
     def read(self, name: str) -> DataFrame:
         return self._scan(name, self.tables[name].paths)
 
+    def files(self, *names: str) -> DataFrame:
+        """The ``path`` and ``length`` of each file of the named tables."""
+        paths = [self._resolve(path) for name in names for path in self.tables[name].paths]
+        return files.data_files(self.spark, paths)
+
     def read_apart_from(self, name: str, other: Version) -> DataFrame:
         """The rows in those files of a table that ``other`` does not share."""
         own = set(self.read(name).inputFiles()) - set(other.read(name).inputFiles())
@@ -175,8 +180,8 @@ class Draft(Version):
 
     def compact(self, name: str) -> None:
         """Merge the small files that many appends leave. Large files are never written again."""
-        paths = [self._resolve(path) for path in self.tables[name].paths]
-        small = set(map(self._shorten, files.smaller_than(self.spark, paths, SMALL_FILE_BYTES)))
+        listed = self.files(name).where(F.col("length") < SMALL_FILE_BYTES).collect()
+        small = {self._shorten(file.path) for file in listed}
         if len(small) > 1:
             self.append(name, self._take_out(name, small).hint("rebalance"))
 
@@ -187,7 +192,9 @@ class Draft(Version):
             "tables": {name: asdict(table) for name, table in self.tables.items()},
         }
         number = self.number + 1
-        files.create_text(self.spark, _listing_path(self.root, number), json.dumps(listing))
+        unfinished = f"{self.root}/_staging/{uuid4().hex}.json"
+        files.write_text(self.spark, unfinished, json.dumps(listing))
+        files.move(self.spark, unfinished, _listing_path(self.root, number))
         return Version(self.spark, self.root, number)
 
     def _rewrite(self, name: str, keys: _KeySet, change: Callable[[DataFrame], DataFrame]) -> None:
@@ -222,30 +229,35 @@ class Warehouse:
 
     def versions(self) -> list[int]:
         names = files.list_names(self.spark, f"{self.root}/_versions")
-        return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+        return [int(name.removesuffix(".json")) for name in names]
+
+    def latest_number(self) -> int:
+        """The number of the latest version; 0 if nothing has been published."""
+        name = files.last_match(self.spark, f"{self.root}/_versions/*.json")
+        return int(name.removesuffix(".json")) if name else 0
 
     def version(self, number: int) -> Version:
         """The tables as they were after the job that published version ``number``."""
-        if number not in self.versions():
+        if not files.exists(self.spark, _listing_path(self.root, number)):
             raise FileNotFoundError(f"the warehouse at {self.root} has no version {number}")
         return Version(self.spark, self.root, number)
 
     def current(self) -> Version:
         """The latest published version. A missing warehouse is an error."""
-        versions = self.versions()
-        if not versions:
+        number = self.latest_number()
+        if not number:
             raise FileNotFoundError(f"no warehouse has been published at {self.root}")
-        return Version(self.spark, self.root, versions[-1])
+        return Version(self.spark, self.root, number)
 
     def visible_tables(self) -> Dataset:
         """The five tables as a reader gets them now: empty until something is published."""
-        if self.versions():
+        if self.latest_number():
             return self.current().dataset()
         return Dataset(lambda name: literal_rows(self.spark, [], TABLES[name].schema))
 
     def draft(self) -> Draft:
         """Start a change on top of the latest version, or of nothing."""
-        return Draft(self.spark, self.root, max(self.versions(), default=0))
+        return Draft(self.spark, self.root, self.latest_number())
 
     def revise(self) -> Draft:
         """Start a change to the tables of the latest version. A missing warehouse is an error."""
@@ -265,6 +277,15 @@ class Warehouse:
             draft.tables[name].paths.append(files.absolute(self.spark, path))
         return draft.publish()
 
+    def unused_files(self, keep: int = 1) -> DataFrame:
+        """The data files that none of the last ``keep`` versions lists.
+
+        They are safe to remove while no job is writing, once nobody reads an older version.
+        """
+        kept = [self.version(number) for number in self.versions()[-keep:]] or [self.current()]
+        used = union_all(version.files(*version.tables) for version in kept)
+        return files.data_files(self.spark, [self.root]).join(used, "path", "left_anti")
+
 
 def _listing_path(root: str, number: int) -> str:
     return f"{root}/_versions/{number:010d}.json"

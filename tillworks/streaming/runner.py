@@ -10,11 +10,20 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillworks.schema import Table
+from tillworks.session import unless_set
 from tillworks.sources.scratch import materialized
 from tillworks.sources.warehouse import Draft, Version, Warehouse
 
 MAX_BATCH_BYTES = 64 << 30
 BATCHES_PER_COMPACTION = 16
+# Without watermarks Spark's state only grows, so it belongs on disk and not on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_stream(
@@ -48,20 +57,21 @@ class StreamJob:
 
     def start(self, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
         """Start or resume. With an interval such as '1 minute' it runs on, else until caught up."""
-        if not warehouse.versions():
+        if not warehouse.latest_number():
             empty = warehouse.draft()
             for name, schema in self.tables.items():
                 empty.define(name, schema)
             empty.publish()
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{warehouse.root}/_checkpoint")
             .trigger(**trigger)
             .foreachBatch(lambda batch, batch_id: self._commit(warehouse, batch, batch_id))
-            .start()
         )
+        with unless_set(warehouse.spark, STATE_SETTINGS):
+            return writer.start()
 
     def catch_up(self, warehouse: Warehouse) -> Version:
         """Process everything that has arrived, and return the resulting tables."""
