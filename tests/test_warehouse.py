@@ -12,8 +12,7 @@ from tests.building import SMALL_SHOP, write_parquet
 from tests.comparing import assert_same_rows, rows_of
 from tillworks.schema import ORDERS
 from tillworks.session import concurrently
-from tillworks.sources import files
-from tillworks.sources.counters import add_to_counters
+from tillworks.sources import files, updates
 from tillworks.sources.scratch import checkpoint, materialize, materialized, scratch_folder
 from tillworks.sources.warehouse import Warehouse
 
@@ -64,8 +63,8 @@ def test_changes_rewrite_only_their_own_files(spark, tmp_path, folder):
     warehouse = Warehouse(spark, tmp_path / folder)
     before = publish(warehouse, numbers(spark, 0, 40, "old")).read("numbers")
     draft = warehouse.revise()
-    draft.upsert("numbers", numbers(spark, 38, 42, "new"), ["id"])
-    draft.swap("numbers", spark.range(10))
+    updates.upsert(draft, "numbers", numbers(spark, 38, 42, "new"), ["id"])
+    updates.delete(draft, "numbers", spark.range(10))
     after = draft.publish().read("numbers")
     assert_same_rows(after, numbers(spark, 10, 38, "old").union(numbers(spark, 38, 42, "new")))
     assert_same_rows(rows_in_shared_files(before, after), numbers(spark, 10, 30, "old"))
@@ -74,8 +73,8 @@ def test_changes_rewrite_only_their_own_files(spark, tmp_path, folder):
 def test_rewritten_files_stay_sorted_apart(spark, warehouse, many_partitions):
     publish(warehouse, numbers(spark, 0, 80, "old").repartition(4))
     draft = warehouse.revise()
-    draft.upsert("numbers", numbers(spark, 0, 80, "new"), ["id"])
-    recent = draft.read_matching("numbers", spark.range(76, 80))
+    updates.upsert(draft, "numbers", numbers(spark, 0, 80, "new"), ["id"])
+    recent = updates.read_matching(draft, "numbers", spark.range(76, 80))
     assert len(recent.inputFiles()) == 1 < len(draft.read("numbers").inputFiles())
     assert_same_rows(recent, numbers(spark, 76, 80, "new"))
 
@@ -83,7 +82,7 @@ def test_rewritten_files_stay_sorted_apart(spark, warehouse, many_partitions):
 def test_a_moved_warehouse_still_reads(spark, warehouse, tmp_path):
     publish(warehouse, numbers(spark, 0, 20, "row"))
     draft = warehouse.revise()
-    draft.swap("numbers", spark.range(1))
+    updates.delete(draft, "numbers", spark.range(1))
     draft.publish()
     moved = Warehouse(spark, Path(warehouse.root).rename(tmp_path / "moved"))
     assert_same_rows(moved.current().read("numbers"), numbers(spark, 1, 20, "row"))
@@ -96,9 +95,9 @@ def test_unused_files_are_those_of_older_versions_and_abandoned_drafts(spark, wa
     publish(warehouse, numbers(spark, 0, 20, "old"))
     abandoned = warehouse.draft().replace("numbers", numbers(spark, 0, 3, "abandoned"))
     draft = warehouse.revise()
-    draft.upsert("numbers", numbers(spark, 0, 1, "new"), ["id"])
+    updates.upsert(draft, "numbers", numbers(spark, 0, 1, "new"), ["id"])
     draft.define("empty", abandoned.schema)
-    draft.compact("empty")
+    updates.compact(draft, "empty")
     draft.publish()
     assert_same_rows(unused_rows(keep=2), abandoned)
     assert_same_rows(unused_rows(keep=1), abandoned.union(numbers(spark, 0, 10, "old")))
@@ -110,7 +109,7 @@ def test_adopted_files_are_never_changed(spark, shop, warehouse, tmp_path):
     content = source.read_bytes()
     warehouse.adopt({"orders": str(source)})
     draft = warehouse.revise()
-    draft.swap("orders", spark.range(100, 102).toDF("order_id"))
+    updates.delete(draft, "orders", spark.range(100, 102).toDF("order_id"))
     assert_same_rows(draft.publish().read("orders"), shop.orders.where("order_id >= 102"))
     assert list(source.parent.iterdir()) == [source] and source.read_bytes() == content
 
@@ -119,8 +118,9 @@ def test_appends_skip_known_rows_and_are_compacted(spark, warehouse):
     publish(warehouse, numbers(spark, 0, 1, "row"))
     draft = warehouse.revise()
     for end in range(2, 6):
-        assert draft.append_unseen("numbers", numbers(spark, 0, end, "row"), "id").count() == 1
-    draft.compact("numbers")
+        added = updates.append_unseen(draft, "numbers", numbers(spark, 0, end, "row"), "id")
+        assert added.count() == 1
+    updates.compact(draft, "numbers")
     assert len(draft.read("numbers").inputFiles()) == 1
     assert_same_rows(draft.read("numbers"), numbers(spark, 0, 5, "row"))
 
@@ -132,7 +132,7 @@ def test_counters_find_their_rows_by_null_keys_too(spark, warehouse):
     publish(warehouse, amounts((None, "a", 1), (1, None, 2), (1, "a", 3)).repartition(3))
     draft = warehouse.revise()
     for row in ((None, "a", 10), (1, None, 20), (2, "b", 30)):
-        add_to_counters(draft, "numbers", amounts(row), ["day", "kind"])
+        updates.add_to_counters(draft, "numbers", amounts(row), ["day", "kind"])
     expected = [(None, "a", 11), (1, None, 22), (1, "a", 3), (2, "b", 30)]
     assert_same_rows(draft.read("numbers"), expected)
 

@@ -13,6 +13,7 @@ from tillworks.quality import screening
 from tillworks.quality.profile import table_row_counts
 from tillworks.schema import CUSTOMERS, DATE, LOAD_TIERS, PRODUCTS, TABLES, Dataset, Table
 from tillworks.session import concurrently
+from tillworks.sources import updates
 from tillworks.sources.scratch import materialize, materialized
 from tillworks.sources.warehouse import Draft, Warehouse
 
@@ -56,15 +57,16 @@ def merge_export(warehouse: Warehouse, staged: Dataset) -> DataFrame:
 
 def _merge_table(draft: Draft, table: Table, staged: DataFrame) -> DataFrame:
     """Merge one table, whose parents the draft already holds merged, and count the fates."""
-    parents = Dataset(lambda name: draft.read_span(name, staged.select(TABLES[name].key)))
+    parents = Dataset(lambda name: updates.read_span(draft, name, staged.select(TABLES[name].key)))
     rivals = staged.dropna(subset=table.key).unionByName(draft.read(table.name))
     screened = screening.screen(staged, table, parents, rivals)
+    stored = updates.read_matching(draft, table.name, _ids(staged, table))
     judged = materialize(
-        compare_with_stored(screened, draft.read_matching(table.name, _ids(staged, table)), table)
+        compare_with_stored(screened, stored, table)
         .withColumn("action", F.when(screening.is_sound(), F.col("action")).otherwise("rejected"))
         .drop("stored")
     )
-    draft.upsert(table.name, judged.where(is_change()), [table.key])
+    updates.upsert(draft, table.name, judged.where(is_change()), [table.key])
     draft.replace(screening.quarantine_name(table), screening.set_aside(judged, table))
     return judged.agg(
         F.lit(table.name).alias("table_name"),
@@ -74,9 +76,9 @@ def _merge_table(draft: Draft, table: Table, staged: DataFrame) -> DataFrame:
 
 def upsert_usable_rows(draft: Draft, table: Table, staged: DataFrame) -> DataFrame:
     """Apply the usable staged rows, and return them beside the rows that were stored before."""
-    stored = draft.read_matching(table.name, _ids(staged, table))
+    stored = updates.read_matching(draft, table.name, _ids(staged, table))
     compared = materialize(compare_with_stored(screening.usable_rows(staged, table), stored, table))
-    draft.upsert(table.name, compared.where(is_change()), [table.key])
+    updates.upsert(draft, table.name, compared.where(is_change()), [table.key])
     return compared
 
 
@@ -115,7 +117,7 @@ def start_customer_history(warehouse: Warehouse, customers: DataFrame) -> None:
 def merge_customer_history(warehouse: Warehouse, staged: DataFrame, load_date: date) -> DataFrame:
     """Give each new or changed customer a new version, closing the old one. Returns the history."""
     draft = warehouse.revise()
-    known = draft.read_matching(CUSTOMER_HISTORY, _ids(staged, CUSTOMERS))
+    known = updates.read_matching(draft, CUSTOMER_HISTORY, _ids(staged, CUSTOMERS))
     compared = compare_with_stored(
         screening.usable_rows(staged, CUSTOMERS), known.where(F.isnull("valid_to")), CUSTOMERS
     )
@@ -128,5 +130,5 @@ def merge_customer_history(warehouse: Warehouse, staged: DataFrame, load_date: d
     )
     versions = F.inline(F.array_compact(F.array(closed, opened)))
     with materialized(warehouse.spark, compared.where(is_change()).select(versions)) as changed:
-        draft.upsert(CUSTOMER_HISTORY, changed, ["customer_id", "version"])
+        updates.upsert(draft, CUSTOMER_HISTORY, changed, ["customer_id", "version"])
     return draft.publish().read(CUSTOMER_HISTORY)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from tillworks.analytics.totals import valued_orders
 from tillworks.functions.money import or_zero
 from tillworks.schema import ORDERS, Dataset
 from tillworks.session import concurrently
+from tillworks.sources import updates
 from tillworks.sources.scratch import materialize, materialized
 from tillworks.sources.warehouse import Version, Warehouse
 
@@ -30,7 +33,7 @@ def apply_order_changes(warehouse: Warehouse, changes: DataFrame) -> Version:
     """
     draft = warehouse.revise()
     with materialized(warehouse.spark, last_changes(changes, "order_id")) as last:
-        draft.swap("orders", last.select("order_id"), last.where(~is_delete()))
+        updates.swap(draft, "orders", last.select("order_id"), last.where(~is_delete()))
     return draft.publish()
 
 
@@ -42,10 +45,10 @@ def cascade_order_deletes(warehouse: Warehouse, changes: DataFrame) -> DataFrame
     draft = warehouse.revise()
     last = last_changes(changes.select("order_id", "op", *CHANGE_ORDER), "order_id")
     deleted = materialize(last.where(is_delete()).select("order_id"))
-    orders = materialize(draft.read_matching("orders", deleted))
+    orders = materialize(updates.read_matching(draft, "orders", deleted))
     gone = orders.select("order_id")
-    lines = draft.read_matching("order_items", gone)
-    concurrently(draft.spark, lambda name: draft.swap(name, gone), ("orders", "order_items"))
+    lines = updates.read_matching(draft, "order_items", gone)
+    concurrently(draft.spark, partial(updates.delete, draft, keys=gone), ("orders", "order_items"))
 
     removed = valued_orders(Dataset.of(orders=orders, order_items=lines), keep_empty=True).select(
         "order_id",

@@ -11,7 +11,7 @@ from tillworks.functions.money import TOTAL, or_zero
 from tillworks.maintenance.merges import is_change, upsert_usable_rows
 from tillworks.schema import ORDER_ITEMS, REVIEWS, Dataset, Table
 from tillworks.session import concurrently
-from tillworks.sources.counters import add_to_counters, sum_by
+from tillworks.sources import updates
 from tillworks.sources.warehouse import Version, Warehouse
 
 PRODUCT_TOTALS = "product_totals"
@@ -25,8 +25,8 @@ def store_product_totals(warehouse: Warehouse) -> Version:
     """
     draft = warehouse.revise()
     amounts = _contributions(draft.read("order_items"), draft.read("reviews"))
-    totals = sum_by(amounts, ["product_id"]).withColumn("revenue", F.col("revenue").cast(TOTAL))
-    draft.replace(PRODUCT_TOTALS, totals)
+    totals = updates.sum_by(amounts, ["product_id"])
+    draft.replace(PRODUCT_TOTALS, totals.withColumn("revenue", F.col("revenue").cast(TOTAL)))
     return draft.publish({PRODUCT_TOTALS: "current"})
 
 
@@ -48,7 +48,7 @@ def refresh_product_totals(warehouse: Warehouse, staged: Dataset) -> Version:
     incoming = concurrently(warehouse.spark, merge, (ORDER_ITEMS, REVIEWS))
     outgoing = [rows.where(F.col("stored").isNotNull()).select("stored.*") for rows in incoming]
     difference = _contributions(*incoming).unionByName(_contributions(*outgoing, sign=-1))
-    add_to_counters(draft, PRODUCT_TOTALS, difference, ["product_id"])
+    updates.add_to_counters(draft, PRODUCT_TOTALS, difference, ["product_id"])
     return draft.publish(draft.notes)
 
 

@@ -74,8 +74,9 @@ def version_changes(before: Version, after: Version) -> DataFrame:
     """
 
     def changes(table: Table) -> DataFrame:
-        old = _as_struct(before.read_apart_from(table.name, after), table, "old")
-        new = _as_struct(after.read_apart_from(table.name, before), table, "new")
+        earlier, later = (set(side.read(table.name).inputFiles()) for side in (before, after))
+        old = _as_struct(before.read_files(table.name, earlier - later), table, "old")
+        new = _as_struct(after.read_files(table.name, later - earlier), table, "new")
         change = _kind_of_change(only_new="inserted", only_old="deleted", both="updated")
         with_total = F.array_append(_differing_columns(table), F.lit(None).cast(TEXT))
         return old.join(new, table.key, "full").select(

@@ -9,7 +9,7 @@ touch. One job writes at a time, and no file is ever changed or deleted.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -18,14 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.operators.frames import literal_rows, union_all
-from tillworks.operators.joins import lookup
 from tillworks.schema import TABLES, Dataset, Table, cast_to
 from tillworks.session import concurrently
 from tillworks.sources import files
 from tillworks.sources.scratch import scratch_folder
 
-SMALL_FILE_BYTES = 16 << 20
-
 
 @dataclass
 class StoredTable:
@@ -39,24 +36,6 @@ class StoredTable:
     month_of: str | None = None
 
 
-class _KeySet:
-    """Distinct keys to look for in a stored table. A null key matches a null key."""
-
-    def __init__(self, keys: DataFrame):
-        self.keys, (name, kind) = keys, keys.dtypes[0]
-        # As text, the bounds make the trip through Python without meeting a time zone.
-        self.count, self.has_nulls, *bounds = keys.selectExpr(
-            "count(*)",
-            f"count({', '.join(keys.columns)}) < count(*)",
-            f"string(min({name}))",
-            f"string(max({name}))",
-        ).first()
-        self.span = F.col(name).between(*(F.lit(end).cast(kind) for end in bounds)) | F.isnull(name)
-
-    def join(self, stored: DataFrame, how: str) -> DataFrame:
-        return lookup(stored, self.keys, self.keys.columns, how, nulls_match=self.has_nulls)
-
-
 class Version:
     """The tables as one job published them, with that job's ``notes``."""
 
@@ -74,36 +53,18 @@ class Version:
     def read(self, name: str) -> DataFrame:
         return self._scan(name, self.tables[name].paths)
 
+    def read_files(self, name: str, uris: Collection[str]) -> DataFrame:
+        """The rows in some of a table's files, given as Spark reports them."""
+        return self._scan(name, [self._shorten(uri) for uri in uris])
+
+    def has_files(self, name: str) -> bool:
+        return bool(self.tables[name].paths)
+
     def files(self, *names: str) -> DataFrame:
         """The ``path`` and ``length`` of each file of the named tables."""
         paths = [self._resolve(path) for name in names for path in self.tables[name].paths]
         return files.data_files(self.spark, paths)
 
-    def read_apart_from(self, name: str, other: Version) -> DataFrame:
-        """The rows in those files of a table that ``other`` does not share."""
-        own = set(self.read(name).inputFiles()) - set(other.read(name).inputFiles())
-        return self._scan(name, [self._shorten(uri) for uri in own])
-
-    def read_span(self, name: str, keys: DataFrame) -> DataFrame:
-        """The rows between the lowest and highest value in the first column of ``keys``, or null.
-
-        Ids rise over time, so for recent keys Parquet's statistics skip nearly all of the table.
-        """
-        stored = self.read(name)
-        return stored.where(_KeySet(keys).span) if self.tables[name].paths else stored
-
-    def read_matching(self, name: str, keys: DataFrame) -> DataFrame:
-        """The rows that have one of the distinct ``keys``. Only their files are read whole."""
-        stored, wanted = self.read(name), _KeySet(keys)
-        if len(stored.inputFiles()) > 1:
-            stored = self._scan(name, self._files_with(name, wanted))
-        return wanted.join(stored.where(wanted.span), "left_semi")
-
-    def _files_with(self, name: str, wanted: _KeySet) -> set[str]:
-        located = self.read(name).where(wanted.span).select("*", "_metadata.file_path")
-        hits = wanted.join(located, "left_semi").select("file_path").distinct()
-        return {self._shorten(row.file_path) for row in hits.collect()}
-
     def _scan(self, name: str, paths: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(self.tables[name].schema)
         if not paths:
@@ -149,41 +110,12 @@ class Draft(Version):
         table.paths += written
         return self._scan(name, written)
 
-    def append_unseen(self, name: str, rows: DataFrame, key: str) -> DataFrame:
-        """Add those of the distinct ``rows`` that the table does not hold yet, and return them.
-
-        ``key`` is an id column that rises over time, so that old files need not be read.
-        """
-        seen = self.read_span(name, rows.select(key))
-        return self.append(name, lookup(rows, seen, rows.columns, "left_anti", nulls_match=True))
-
-    def rewrite(self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the files that hold one of the distinct ``keys`` by ``change`` of their rows."""
-        if self.tables[name].paths:
-            self._rewrite(name, _KeySet(keys), change)
-        else:
-            self.append(name, change(self.read(name)))
-
-    def swap(self, name: str, keys: DataFrame, rows: DataFrame | None = None) -> None:
-        """Delete the stored rows that have one of the distinct ``keys``, and add ``rows``."""
-        leaving = _KeySet(keys)
-
-        def change(stored: DataFrame) -> DataFrame:
-            kept = leaving.join(stored, "left_anti")
-            return kept if rows is None else kept.unionByName(rows.select(*stored.columns))
-
-        self._rewrite(name, leaving, change)
-
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add ``rows`` in place of the stored rows with the same values in the columns ``keys``."""
-        self.swap(name, rows.select(*keys), rows)
-
-    def compact(self, name: str) -> None:
-        """Merge the small files that many appends leave. Large files are never written again."""
-        listed = self.files(name).where(F.col("length") < SMALL_FILE_BYTES).collect()
-        small = {self._shorten(file.path) for file in listed}
-        if len(small) > 1:
-            self.append(name, self._take_out(name, small).hint("rebalance"))
+    def take_out(self, name: str, uris: Collection[str]) -> DataFrame:
+        """Strike some files from a table's list, and return their rows."""
+        if uris:
+            held = set(map(self._shorten, self.read(name).inputFiles()))
+            self.tables[name].paths = sorted(held.difference(map(self._shorten, uris)))
+        return self.read_files(name, uris)
 
     def publish(self, notes: Mapping[str, object] | None = None) -> Version:
         """Make all changes visible at once. Fails if another job has published in the meantime."""
@@ -197,24 +129,6 @@ class Draft(Version):
         files.move(self.spark, unfinished, _listing_path(self.root, number))
         return Version(self.spark, self.root, number)
 
-    def _rewrite(self, name: str, keys: _KeySet, change: Callable[[DataFrame], DataFrame]) -> None:
-        if keys.count == 0:
-            return
-        touched = self._files_with(name, keys) if self.tables[name].paths else set()
-        rows = change(self._take_out(name, touched))
-        if len(touched) > 1:
-            # Left mixed, the new files would all be touched by the next change. The table's first
-            # column, its id, lets the rows of one hot key spread over several of them.
-            rows = rows.repartitionByRange(*keys.keys.columns, rows.columns[0])
-        self.append(name, rows)
-
-    def _take_out(self, name: str, leaving: set[str]) -> DataFrame:
-        """Strike files from a table's list, and return their rows."""
-        if leaving:
-            held = map(self._shorten, self.read(name).inputFiles())
-            self.tables[name].paths = sorted(set(held) - leaving)
-        return self._scan(name, leaving)
-
 
 class Warehouse:
     """The folder ``root`` with all versions of its tables."""

@@ -11,7 +11,7 @@ from tillworks.analytics.order_flow import CHANGE_ORDER, is_delete, last_changes
 from tillworks.functions.dates import hour_start
 from tillworks.functions.money import TOTAL, or_zero
 from tillworks.schema import OPEN_STATUSES, ORDERS, TIMESTAMP
-from tillworks.sources.counters import add_to_counters, sum_by
+from tillworks.sources import updates
 from tillworks.sources.scratch import materialized
 from tillworks.sources.warehouse import Draft
 from tillworks.streaming.runner import StreamJob
@@ -37,8 +37,10 @@ def _last_per_order(states: DataFrame) -> DataFrame:
 
 
 def _keep_last(batch: DataFrame, draft: Draft) -> None:
-    ids = batch.select("order_id")
-    draft.rewrite(CURRENT_ORDERS, ids, lambda stored: _last_per_order(stored.unionByName(batch)))
+    def with_batch(stored: DataFrame) -> DataFrame:
+        return _last_per_order(stored.unionByName(batch))
+
+    updates.rewrite(draft, CURRENT_ORDERS, batch.select("order_id"), with_batch)
 
 
 def current_orders(changes: DataFrame) -> StreamJob:
@@ -68,11 +70,11 @@ def status_totals(changes: DataFrame) -> StreamJob:
         return totals.where(F.col("order_count") > 0)
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        before = draft.read_matching(CURRENT_ORDERS, batch.select("order_id"))
+        before = updates.read_matching(draft, CURRENT_ORDERS, batch.select("order_id"))
         after = _last_per_order(before.unionByName(batch))
         moves = contribution(after, 1).unionByName(contribution(before, -1))
-        with materialized(draft.spark, sum_by(moves, group)) as net_moves:
-            add_to_counters(draft, STATUS_TOTALS, net_moves, group, without_empty_groups)
+        with materialized(draft.spark, updates.sum_by(moves, group)) as net_moves:
+            updates.add_to_counters(draft, STATUS_TOTALS, net_moves, group, without_empty_groups)
         _keep_last(batch, draft)
 
     tables = {CURRENT_ORDERS: states.schema, STATUS_TOTALS: contribution(states, 1).schema}
@@ -98,8 +100,8 @@ def hourly_activity(changes: DataFrame, late_after: timedelta = timedelta(minute
     )
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        fresh = draft.append_unseen(_SEEN_CHANGES, batch, "change_id")
-        add_to_counters(draft, HOURLY_ACTIVITY, fresh.drop("change_id"), ["hour_start"])
+        fresh = updates.append_unseen(draft, _SEEN_CHANGES, batch, "change_id")
+        updates.add_to_counters(draft, HOURLY_ACTIVITY, fresh.drop("change_id"), ["hour_start"])
 
     tables = {_SEEN_CHANGES: counted.schema, HOURLY_ACTIVITY: counted.drop("change_id").schema}
     return StreamJob(counted, tables, apply, condense=DataFrame.distinct)
@@ -126,14 +128,14 @@ def stalled_orders(changes: DataFrame, patience: timedelta = timedelta(hours=72)
         was = F.lit(draft.notes.get("feed_time")).cast(TIMESTAMP)
         newest = batch.agg(F.greatest(F.max("changed_at"), was).cast("string")).first()[0]
         draft.notes["feed_time"], now = newest, F.lit(newest).cast(TIMESTAMP)
-        draft.upsert(_ORDER_ACTIVITY, batch, ["order_id", "window_start"])
+        updates.upsert(draft, _ORDER_ACTIVITY, batch, ["order_id", "window_start"])
         # Orders outside the batch stall too, when the feed's time passes their deadline. They
         # are sought by date, because Parquet can skip rows by dates but not by local times.
         fell_due = F.col("changed_on").between(*(F.to_date(t - patience) for t in (was, now)))
         affected = draft.read(_ORDER_ACTIVITY).where(fell_due).unionByName(batch)
         with materialized(draft.spark, affected.select("order_id").distinct()) as orders:
-            alerts = _stalls(draft.read_matching(_ORDER_ACTIVITY, orders), now, patience)
-            draft.swap(STALLED_ORDERS, orders, alerts)
+            alerts = _stalls(updates.read_matching(draft, _ORDER_ACTIVITY, orders), now, patience)
+            updates.swap(draft, STALLED_ORDERS, orders, alerts)
 
     tables = {
         _ORDER_ACTIVITY: activity.schema,

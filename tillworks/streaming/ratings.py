@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.schema import TIMESTAMP
+from tillworks.sources import updates
 from tillworks.sources.warehouse import Draft
 from tillworks.streaming.runner import StreamJob
 
@@ -34,6 +35,6 @@ def rating_alerts(reviews: DataFrame, min_ratings: int = 3, poor_below: float =
     )
 
     def apply(changed: DataFrame, draft: Draft) -> None:
-        draft.upsert(RATING_WINDOWS, changed, ["window_start", "product_id"])
+        updates.upsert(draft, RATING_WINDOWS, changed, ["window_start", "product_id"])
 
     return StreamJob(windows, {RATING_WINDOWS: windows.schema}, apply, output_mode="update")

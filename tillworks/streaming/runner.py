@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tillworks.schema import Table
 from tillworks.session import unless_set
+from tillworks.sources import updates
 from tillworks.sources.scratch import materialized
 from tillworks.sources.warehouse import Draft, Version, Warehouse
 
@@ -91,5 +92,5 @@ class StreamJob:
             self.apply(rows, draft)
             if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
                 for name in self.tables:
-                    draft.compact(name)
+                    updates.compact(draft, name)
             draft.publish(draft.notes | {"batch": batch_id})

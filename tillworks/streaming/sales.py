@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tillworks.analytics.reports import category_report
 from tillworks.operators.joins import lookup
-from tillworks.sources.counters import add_to_counters, sum_by
+from tillworks.sources import updates
 from tillworks.sources.warehouse import Draft, Warehouse
 from tillworks.streaming.runner import StreamJob
 
@@ -39,11 +39,11 @@ def category_sales(lines: DataFrame, products: DataFrame) -> StreamJob:
     )
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        new_orders = draft.append_unseen(_CATEGORY_ORDERS, batch.select(*pair), "order_id")
+        new_orders = updates.append_unseen(draft, _CATEGORY_ORDERS, batch.select(*pair), "order_id")
         amounts = new_orders.withColumn("total_orders", F.lit(1)).unionByName(
             batch, allowMissingColumns=True
         )
-        add_to_counters(
+        updates.add_to_counters(
             draft, CATEGORY_SALES, amounts.drop("order_id"), ["category"], category_report
         )
 
@@ -51,7 +51,7 @@ def category_sales(lines: DataFrame, products: DataFrame) -> StreamJob:
         _CATEGORY_ORDERS: sold.select(*pair).schema,
         CATEGORY_SALES: StructType.fromDDL(_CATEGORY_SALES_SCHEMA),
     }
-    return StreamJob(sold, tables, apply, condense=lambda batch: sum_by(batch, pair))
+    return StreamJob(sold, tables, apply, condense=lambda batch: updates.sum_by(batch, pair))
 
 
 def order_line_match(orders: DataFrame, lines: DataFrame) -> StreamJob:
@@ -72,8 +72,8 @@ def order_line_match(orders: DataFrame, lines: DataFrame) -> StreamJob:
             (_SEEN_HEADERS, _SEEN_LINES, batch.where("NOT is_line").select(*_HEADER)),
             (_SEEN_LINES, _SEEN_HEADERS, batch.where("is_line").select(*_LINE)),
         ):
-            fresh = draft.append_unseen(own, arrived, "order_id")
-            partners = draft.read_span(other, fresh.select("order_id"))
+            fresh = updates.append_unseen(draft, own, arrived, "order_id")
+            partners = updates.read_span(draft, other, fresh.select("order_id"))
             draft.append(MATCHED_LINES, fresh.join(partners, "order_id"))
 
     tables = {
