@@ -151,6 +151,12 @@ def test_short_lived_tables_are_removed_and_others_stay(spark):
     assert kept.count() == 5
 
 
+def test_working_tables_lie_in_the_shared_folder_that_the_session_names(spark):
+    shared = files.absolute(spark, spark.conf.get("spark.checkpoint.dir"))
+    stored = materialize(spark.range(5)).inputFiles()
+    assert stored and all(files.from_uri(uri).startswith(f"{shared}/") for uri in stored)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

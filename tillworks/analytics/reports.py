@@ -27,19 +27,21 @@ Report = Callable[[Dataset], DataFrame]
 NEWEST_ORDERS = 500
 
 
+def _best_customers(shop: Dataset, buyers: DataFrame, limit: int) -> DataFrame:
+    """The known ``buyers`` with the highest spend. Only these few meet names and emails."""
+    known = buyers.join(shop.customers, "customer_id", "left_semi")
+    best = known.orderBy(F.desc("total_spent"), "customer_id").limit(limit)
+    return with_customer(best, shop, customer_name(), "email")
+
+
 def top_customers_by_revenue(
     shop: Dataset, limit: int = 20, buyers: Report = buyer_totals
 ) -> DataFrame:
     """The customers who spent the most, to aim loyalty efforts."""
     return (
-        shop.customers.join(buyers(shop), "customer_id")
-        .select(
-            "customer_id",
-            customer_name(),
-            "email",
-            "total_orders",
-            F.col("total_spent").alias("total_revenue"),
-        )
+        _best_customers(shop, buyers(shop), limit)
+        .withColumnRenamed("total_spent", "total_revenue")
+        .select("customer_id", "customer_name", "email", "total_orders", "total_revenue")
         .orderBy(F.desc("total_revenue"), "customer_id")
         .limit(limit)
     )
@@ -134,11 +136,11 @@ def customer_engagement_metrics(
 ) -> DataFrame:
     """The highest-spending repeat buyers with their review activity."""
     return (
-        shop.customers.join(repeat_buyers(shop, min_orders, buyers), "customer_id")
+        _best_customers(shop, repeat_buyers(shop, min_orders, buyers), limit)
         .join(review_totals(shop.reviews, "customer_id"), "customer_id", "left")
         .select(
             "customer_id",
-            customer_name(),
+            "customer_name",
             "total_orders",
             "total_spent",
             rounded_average("total_spent", "total_orders").alias("average_order_value"),

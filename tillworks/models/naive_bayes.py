@@ -13,9 +13,9 @@ from tillworks.functions.text import words
 from tillworks.operators.joins import lookup
 from tillworks.sources.scratch import materialize
 
-# A word counts only if its likelihood-ratio statistic against the labels reaches this. The many
-# words that are spread by chance would otherwise drown the few telling ones.
-MIN_SURPRISE = 11
+# A word counts only if its likelihood-ratio statistic against the labels is this far above chance,
+# which is about 1 per label. The many other words would otherwise drown the few telling ones.
+MIN_SURPRISE = 8
 # A label's own word frequencies weigh this many times the overall ones, which smooth them.
 LABEL_WEIGHT = 10
 # Scores are whole numbers of this part of a natural logarithm, so they add up alike in any order.
@@ -43,7 +43,7 @@ def fit(examples: DataFrame, text: Column, label: str) -> DataFrame:
     cells = cells.where(word != _ANY_TEXT).withColumn("chance", chance)
     telling = (
         cells.groupBy("word")
-        .agg((2 * F.sum(seen * F.log(seen / F.col("chance")))).alias("surprise"))
+        .agg((2 * F.sum(seen * F.log(seen / F.col("chance"))) - F.count("*")).alias("surprise"))
         .where(F.col("surprise") >= MIN_SURPRISE)
     )
     weight = _as_score(F.log1p(LABEL_WEIGHT * seen / (F.col("chance") + 1))).alias("weight")

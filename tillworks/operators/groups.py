@@ -32,7 +32,7 @@ class Groups:
 
     @classmethod
     def of(cls, rows: DataFrame, item: str, group: str) -> Groups:
-        """The distinct values of column ``item`` for each value of column ``group``."""
+        """The distinct values of column ``item`` for each ``group``; neither may be null."""
         members = rows.select(F.col(item).alias("item"), F.col(group).alias("group"))
         counts = members.groupBy("group").count()
         large_ids = materialize(counts.where(F.col("count") > SMALL_GROUP).select("group"))

@@ -21,6 +21,7 @@ from tillworks.sources.warehouse import Warehouse
 
 PART_BYTES = 32 << 20
 _FILE = ["delivered_on", "file_name"]
+_ORIGIN = "delivery"
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,7 @@ class Delivery:
     @property
     def notes(self) -> dict[str, str]:
         """What the warehouse version records about its origin."""
-        return {"delivery": str(self.day)}
+        return {_ORIGIN: str(self.day)}
 
     def load(self, warehouse: Warehouse) -> loading.LoadResult:
         """Replace the warehouse's tables by this delivery, if it is fit to load."""
@@ -145,13 +146,16 @@ def report_on_newest_delivery(
     Why each newer one was refused is exported as ``refused_deliveries``. If the warehouse
     already holds the delivery, as after a stop between load and reports, it is not loaded again.
     """
-    loaded = warehouse.draft().notes
-    chosen, refusals = None, []
-    for delivery in reversed(unpack_deliveries(records)):
-        if delivery.notes == loaded or (result := delivery.load(warehouse)).published:
-            chosen = delivery.day
-            break
-        refusals += [(delivery.day, result.outcome, problem) for problem in result.problems]
+    loaded, chosen, refusals = warehouse.draft().notes.get(_ORIGIN), None, []
+    for (day,) in sorted(records.select("delivered_on").distinct().collect(), reverse=True):
+        if str(day) != loaded:
+            (delivery,) = unpack_deliveries(records.where(F.col("delivered_on") == day))
+            result = delivery.load(warehouse)
+            refusals += [(day, result.outcome, problem) for problem in result.problems]
+            if not result.published:
+                continue
+        chosen = day
+        break
 
     schema = "delivered_on date, outcome string, problem string"
     refused = literal_rows(warehouse.spark, refusals, schema)
