@@ -76,9 +76,34 @@ def test_engagement_lists_repeat_buyers_with_or_without_reviews(shop):
     assert reports.customer_engagement_metrics(shop, min_orders=1, limit=3).count() == 3
 
 
+def test_orders_of_every_status_make_up_a_customers_spend(spark):
+    # One customer's orders: the status and the subtotals of the lines.
+    history = [
+        ("Delivered", "963.00"),
+        ("Delivered", "336.51 939.84 940.12"),
+        ("Delivered", "1987.50"),
+        ("Processing", "1234.10 1697.60 1987.50"),
+        ("Shipped", "478.86 484.92"),
+        ("Cancelled", "341.84"),
+        ("Pending", "363.69 262.36"),
+    ]
+    orders = [(number, 1, status) for number, (status, _) in enumerate(history)]
+    lines = [(number, x) for number, (_, amounts) in enumerate(history) for x in amounts.split()]
+    shop = dataset(
+        spark,
+        customers=records("customer_id first_name last_name", (1, "Ada", "Stone")),
+        orders=records("order_id customer_id status", *orders),
+        order_items=records("order_id subtotal", *lines),
+    )
+    assert lines_of(reports.customer_engagement_metrics(shop)) == [
+        "1 | Ada Stone | 7 | 12017.84 | 1716.83 | 0 | 0.00"
+    ]
+
+
 @pytest.mark.parametrize(
     ("spent", "average"),
-    [("4.02", "1.01"), ("4.10", "1.03"), ("-4.02", "-1.01"), ("4.01", "1.00"), ("0.00", "0.00")],
+    [("4.02", "1.01"), ("4.10", "1.03"), ("-4.02", "-1.01"), ("4.01", "1.00"), ("0.00", "0.00")]
+    + [("11407.46", "2851.87"), ("10410.02", "2602.51")],
 )
 def test_half_cents_go_away_from_zero(spark, spent, average):
     amounts = [spent, "0", "0", "0"]
