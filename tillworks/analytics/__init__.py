@@ -1,6 +1,7 @@
-"""Reports and analyses: lazy functions from checked tables to a DataFrame.
+"""Reports and analyses: functions from checked tables to a DataFrame.
 
 Revenue is always the sum of the lines' ``subtotal``, never the total stated on the order.
 Orders of every status count, as do repeated lines and returns, unless a function says otherwise.
-Text is compared exactly.
+Text is compared exactly. Most functions only build a plan; those that use an intermediate result
+several times store it when they are called.
 """

@@ -25,6 +25,7 @@ Report = Callable[[Dataset], DataFrame]
 
 # The latest lines are first sought among this many orders, which bounds their broadcast.
 NEWEST_ORDERS = 500
+_ORDER_DETAILS = "order_id order_date customer_name product_name quantity subtotal status".split()
 
 
 def _best_customers(shop: Dataset, buyers: DataFrame, limit: int) -> DataFrame:
@@ -91,19 +92,21 @@ def complete_order_details(shop: Dataset, days: int = 30, limit: int = 100) -> D
     table. Only if they fall short are all orders of the period joined.
     """
     newest_first = [F.desc("order_date"), F.desc("order_id")]
-    columns = "order_id order_date customer_name product_name quantity subtotal status".split()
 
     def latest(lines: DataFrame) -> DataFrame:
-        named = with_product(lines, shop, "product_name").select("order_item_id", *columns)
-        return materialize(named.orderBy(*newest_first, "order_item_id").limit(limit))
+        return lines.orderBy(*newest_first, "order_item_id").limit(limit)
+
+    def latest_with_products(lines: DataFrame) -> DataFrame:
+        named = with_product(lines, shop, "product_name")
+        return materialize(latest(named.select("order_item_id", *_ORDER_DETAILS)))
 
     recent = recent_orders(shop, days).select("order_id", "customer_id", "order_date", "status")
-    newest = F.broadcast(recent.orderBy(*newest_first).limit(NEWEST_ORDERS))
-    newest = F.broadcast(with_customer(newest, shop, customer_name()))
-    found = latest(shop.order_items.join(newest, "order_id"))
+    newest = recent.orderBy(*newest_first).limit(NEWEST_ORDERS)
+    newest_named = with_customer(F.broadcast(newest), shop, customer_name())
+    found = latest_with_products(shop.order_items.join(F.broadcast(newest_named), "order_id"))
     if found.count() < limit:
-        found = latest(lines_of(with_customer(recent, shop, customer_name()), shop))
-    return found.orderBy(*newest_first, "order_item_id").limit(limit).select(*columns)
+        found = latest_with_products(lines_of(with_customer(recent, shop, customer_name()), shop))
+    return latest(found).select(*_ORDER_DETAILS)
 
 
 def category_sales_summary(shop: Dataset) -> DataFrame:

@@ -62,6 +62,6 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] == "local":
+    if spark.sparkContext.master.startswith("local"):
         return f"file:{tempfile.gettempdir()}"
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
