@@ -82,7 +82,10 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
 
     yield change
     for name, value in originals.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
@@ -98,6 +101,8 @@ def cluster_like(configure) -> None:
         {
             "spark.sql.shuffle.partitions": "32",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.files.minPartitionNum": "8",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",

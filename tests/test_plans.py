@@ -5,14 +5,19 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import executed_plan
+from tillworks.analytics import customers, pricing, reports, reviews, sales
 from tillworks.analytics import queries as analytics
-from tillworks.analytics import reports
 from tillworks.catalog import QUERIES
 from tillworks.generation.tables import Sizes, generate_dataset
+from tillworks.maintenance.layouts import order_line_fact
+from tillworks.quality.audit import business_invariant_audit
 from tillworks.quality.rules import integrity_rule_summary
+from tillworks.schema import TABLES, Dataset
 from tillworks.sources.folder import read_shop
+from tillworks.sources.scratch import materialize
 
 ANALYSES = [name for name, query in QUERIES.items() if query.__module__ == analytics.__name__]
 
@@ -49,3 +54,31 @@ def test_all_key_rules_share_one_shuffle(spark, sample_dir, cluster_like):
 @pytest.mark.parametrize("name", ["customers", "products", "order_items", "reviews"])
 def test_invented_tables_need_no_shuffle(spark, name):
     assert "Exchange" not in executed_plan(generate_dataset(spark, Sizes.for_customers(10))[name])
+
+
+@pytest.fixture(scope="module")
+def hot_shop(spark) -> Dataset:
+    """A third of the lines belong to one order, and a third to one product."""
+    shop = generate_dataset(spark, Sizes.for_customers(8000))
+    hot = {
+        "order_id": F.expr("if(order_item_id % 3 = 0, 1, order_id)"),
+        "product_id": F.expr("if(order_item_id % 3 = 1, 1, product_id)"),
+    }
+    shop = shop.replacing(order_items=shop.order_items.withColumns(hot).repartition(8))
+    return Dataset.of(**{name: materialize(shop[name]) for name in TABLES})
+
+
+@pytest.mark.parametrize(
+    ("job", "hot_joins"),
+    [
+        (reports.category_sales_summary, 1),
+        (pricing.line_catalog_pricing, 1),
+        (sales.top_products_per_category, 1),
+        (customers.customer_profiles, 1),
+        (reviews.rating_at_purchase, 2),
+        (business_invariant_audit, 2),
+        (order_line_fact, 2),
+    ],
+)
+def test_joins_of_single_lines_split_their_hot_keys(hot_shop, cluster_like, job, hot_joins):
+    assert executed_plan(job(hot_shop)).count("skew=true") >= hot_joins

@@ -97,7 +97,7 @@ def test_unused_files_are_those_of_older_versions_and_abandoned_drafts(spark, wa
     draft = warehouse.revise()
     updates.upsert(draft, "numbers", numbers(spark, 0, 1, "new"), ["id"])
     draft.define("empty", abandoned.schema)
-    updates.compact(draft, "empty")
+    updates.compact(draft, "empty", "id")
     draft.publish()
     assert_same_rows(unused_rows(keep=2), abandoned)
     assert_same_rows(unused_rows(keep=1), abandoned.union(numbers(spark, 0, 10, "old")))
@@ -120,11 +120,21 @@ def test_appends_skip_known_rows_and_are_compacted(spark, warehouse):
     for end in range(2, 6):
         added = updates.append_unseen(draft, "numbers", numbers(spark, 0, end, "row"), "id")
         assert added.count() == 1
-    updates.compact(draft, "numbers")
+    updates.compact(draft, "numbers", "id")
     assert len(draft.read("numbers").inputFiles()) == 1
     assert_same_rows(draft.read("numbers"), numbers(spark, 0, 5, "row"))
 
 
+def test_compacted_files_stay_sorted_apart(spark, warehouse, monkeypatch):
+    publish(warehouse, numbers(spark, 0, 80, "row").repartition(8))
+    draft = warehouse.revise()
+    monkeypatch.setattr(updates, "MERGED_FILE_BYTES", 3 * draft.files("numbers").first().length)
+    updates.compact(draft, "numbers", "id")
+    recent = updates.read_matching(draft, "numbers", spark.range(70, 80))
+    assert (len(recent.inputFiles()), len(draft.read("numbers").inputFiles())) == (1, 3)
+    assert_same_rows(draft.read("numbers"), numbers(spark, 0, 80, "row"))
+
+
 def test_counters_find_their_rows_by_null_keys_too(spark, warehouse):
     def amounts(*rows):
         return spark.createDataFrame(rows, "day long, kind string, total long")

@@ -12,6 +12,7 @@ from tillworks.maintenance.merges import is_change, upsert_usable_rows
 from tillworks.schema import ORDER_ITEMS, REVIEWS, Dataset, Table
 from tillworks.session import concurrently
 from tillworks.sources import updates
+from tillworks.sources.scratch import materialized
 from tillworks.sources.warehouse import Version, Warehouse
 
 PRODUCT_TOTALS = "product_totals"
@@ -48,7 +49,8 @@ def refresh_product_totals(warehouse: Warehouse, staged: Dataset) -> Version:
     incoming = concurrently(warehouse.spark, merge, (ORDER_ITEMS, REVIEWS))
     outgoing = [rows.where(F.col("stored").isNotNull()).select("stored.*") for rows in incoming]
     difference = _contributions(*incoming).unionByName(_contributions(*outgoing, sign=-1))
-    updates.add_to_counters(draft, PRODUCT_TOTALS, difference, ["product_id"])
+    with materialized(warehouse.spark, difference) as amounts:
+        updates.add_to_counters(draft, PRODUCT_TOTALS, amounts, ["product_id"])
     return draft.publish(draft.notes)
 
 

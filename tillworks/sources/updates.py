@@ -12,13 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import lookup
 from tillworks.sources.warehouse import Draft, Version
 
 SMALL_FILE_BYTES = 16 << 20
+MERGED_FILE_BYTES = 64 << 20
 
 Change = Callable[[DataFrame], DataFrame]
 
@@ -79,9 +80,8 @@ def _rewrite(draft: Draft, name: str, search: _Search, change: Change) -> None:
     touched = search.files(draft.read(name)) if draft.has_files(name) else []
     rows = change(draft.take_out(name, touched))
     if len(touched) > 1:
-        # Left mixed, the new files would all be touched by the next change. The table's first
-        # column, its id, lets the rows of one hot key spread over several of them.
-        rows = rows.repartitionByRange(*search.keys.columns, rows.columns[0])
+        # Left mixed, the new files would all be touched by the next change.
+        rows = rows.repartitionByRange(*search.keys.columns, _tie_breaker(rows))
     draft.append(name, rows)
 
 
@@ -135,8 +135,15 @@ def add_to_counters(
     rewrite(draft, name, amounts.select(*key_columns).distinct(), add)
 
 
-def compact(draft: Draft, name: str) -> None:
-    """Merge the small files that many appends leave. Large files are never written again."""
+def compact(draft: Draft, name: str, column: str) -> None:
+    """Merge the small files that many changes leave. The new ones divide ``column`` into spans."""
     small = draft.files(name).where(F.col("length") < SMALL_FILE_BYTES).collect()
     if len(small) > 1:
-        draft.append(name, draft.take_out(name, [file.path for file in small]).hint("rebalance"))
+        rows = draft.take_out(name, [file.path for file in small])
+        file_count = sum(file.length for file in small) // MERGED_FILE_BYTES + 1
+        draft.append(name, rows.repartitionByRange(file_count, column, _tie_breaker(rows)))
+
+
+def _tie_breaker(rows: DataFrame) -> Column:
+    """Lets a range partitioning spread the rows of one hot key over several files."""
+    return F.xxhash64(*rows.columns)

@@ -11,7 +11,7 @@ from tillworks.schema import CSV_RECORDS, TABLES, Table
 from tillworks.session import concurrently
 from tillworks.sources.csv_records import file_name, parse_records, records_of
 from tillworks.sources.warehouse import Draft, Version
-from tillworks.streaming.runner import StreamJob
+from tillworks.streaming.runner import LiveTable, StreamJob
 
 QUARANTINED_RECORDS = "quarantined_records"
 IGNORED_RECORDS = "ignored_records"
@@ -30,7 +30,8 @@ def csv_intake(records: DataFrame) -> StreamJob:
     def apply(batch: DataFrame, draft: Draft) -> None:
         concurrently(draft.spark, lambda output: draft.append(*output), _route(batch).items())
 
-    return StreamJob(judged, {name: rows.schema for name, rows in _route(judged).items()}, apply)
+    tables = {name: LiveTable(rows.schema, "delivered_on") for name, rows in _route(judged).items()}
+    return StreamJob(judged, tables, apply)
 
 
 def _judge(records: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tillworks.schema import OPEN_STATUSES, ORDERS, TIMESTAMP
 from tillworks.sources import updates
 from tillworks.sources.scratch import materialized
 from tillworks.sources.warehouse import Draft
-from tillworks.streaming.runner import StreamJob
+from tillworks.streaming.runner import LiveTable, StreamJob
 
 CURRENT_ORDERS = "current_orders"
 STATUS_TOTALS = "status_totals"
@@ -49,7 +49,8 @@ def current_orders(changes: DataFrame) -> StreamJob:
     Deleted orders stay as markers, so that an older change that arrives late cannot revive them.
     """
     states = _order_states(changes)
-    return StreamJob(states, {CURRENT_ORDERS: states.schema}, _keep_last, _last_per_order)
+    tables = {CURRENT_ORDERS: LiveTable(states.schema, "order_id")}
+    return StreamJob(states, tables, _keep_last, _last_per_order)
 
 
 def status_totals(changes: DataFrame) -> StreamJob:
@@ -77,7 +78,10 @@ def status_totals(changes: DataFrame) -> StreamJob:
             updates.add_to_counters(draft, STATUS_TOTALS, net_moves, group, without_empty_groups)
         _keep_last(batch, draft)
 
-    tables = {CURRENT_ORDERS: states.schema, STATUS_TOTALS: contribution(states, 1).schema}
+    tables = {
+        CURRENT_ORDERS: LiveTable(states.schema, "order_id"),
+        STATUS_TOTALS: LiveTable(contribution(states, 1).schema, "order_date"),
+    }
     return StreamJob(states, tables, apply, _last_per_order)
 
 
@@ -103,7 +107,10 @@ def hourly_activity(changes: DataFrame, late_after: timedelta = timedelta(minute
         fresh = updates.append_unseen(draft, _SEEN_CHANGES, batch, "change_id")
         updates.add_to_counters(draft, HOURLY_ACTIVITY, fresh.drop("change_id"), ["hour_start"])
 
-    tables = {_SEEN_CHANGES: counted.schema, HOURLY_ACTIVITY: counted.drop("change_id").schema}
+    tables = {
+        _SEEN_CHANGES: LiveTable(counted.schema, "change_id"),
+        HOURLY_ACTIVITY: LiveTable(counted.drop("change_id").schema, "hour_start"),
+    }
     return StreamJob(counted, tables, apply, condense=DataFrame.distinct)
 
 
@@ -137,9 +144,10 @@ def stalled_orders(changes: DataFrame, patience: timedelta = timedelta(hours=72)
             alerts = _stalls(updates.read_matching(draft, _ORDER_ACTIVITY, orders), now, patience)
             updates.swap(draft, STALLED_ORDERS, orders, alerts)
 
+    alert_schema = _stalls(activity, F.col("changed_at"), patience).schema
     tables = {
-        _ORDER_ACTIVITY: activity.schema,
-        STALLED_ORDERS: _stalls(activity, F.col("changed_at"), patience).schema,
+        _ORDER_ACTIVITY: LiveTable(activity.schema, "order_id"),
+        STALLED_ORDERS: LiveTable(alert_schema, "order_id"),
     }
     return StreamJob(activity, tables, apply, output_mode="update")
 

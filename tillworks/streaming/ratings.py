@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.schema import TIMESTAMP
 from tillworks.sources import updates
 from tillworks.sources.warehouse import Draft
-from tillworks.streaming.runner import StreamJob
+from tillworks.streaming.runner import LiveTable, StreamJob
 
 RATING_WINDOWS = "rating_windows"
 
@@ -37,4 +37,5 @@ def rating_alerts(reviews: DataFrame, min_ratings: int = 3, poor_below: float =
     def apply(changed: DataFrame, draft: Draft) -> None:
         updates.upsert(draft, RATING_WINDOWS, changed, ["window_start", "product_id"])
 
-    return StreamJob(windows, {RATING_WINDOWS: windows.schema}, apply, output_mode="update")
+    tables = {RATING_WINDOWS: LiveTable(windows.schema, "window_start")}
+    return StreamJob(windows, tables, apply, output_mode="update")

@@ -41,6 +41,14 @@ def read_stream(
     return spark.readStream.schema(table.schema).options(**limit).parquet(f"{parent}/{{{name}}}")
 
 
+@dataclass(frozen=True)
+class LiveTable:
+    """A table that a job keeps. Its files are arranged by the column that batches look up."""
+
+    schema: StructType
+    arranged_by: str
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, and how each of its batches changes a warehouse.
@@ -51,7 +59,7 @@ class StreamJob:
     """
 
     stream: DataFrame
-    tables: Mapping[str, StructType]
+    tables: Mapping[str, LiveTable]
     apply: Callable[[DataFrame, Draft], None]
     condense: Callable[[DataFrame], DataFrame] = lambda batch: batch
     output_mode: str = "append"
@@ -60,8 +68,8 @@ class StreamJob:
         """Start or resume. With an interval such as '1 minute' it runs on, else until caught up."""
         if not warehouse.latest_number():
             empty = warehouse.draft()
-            for name, schema in self.tables.items():
-                empty.define(name, schema)
+            for name, table in self.tables.items():
+                empty.define(name, table.schema)
             empty.publish()
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -91,6 +99,6 @@ class StreamJob:
                 return
             self.apply(rows, draft)
             if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-                for name in self.tables:
-                    updates.compact(draft, name)
+                for name, table in self.tables.items():
+                    updates.compact(draft, name, table.arranged_by)
             draft.publish(draft.notes | {"batch": batch_id})

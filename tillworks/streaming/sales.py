@@ -10,7 +10,7 @@ from tillworks.analytics.reports import category_report
 from tillworks.operators.joins import lookup
 from tillworks.sources import updates
 from tillworks.sources.warehouse import Draft, Warehouse
-from tillworks.streaming.runner import StreamJob
+from tillworks.streaming.runner import LiveTable, StreamJob
 
 CATEGORY_SALES = "category_sales"
 MATCHED_LINES = "matched_lines"
@@ -48,8 +48,8 @@ def category_sales(lines: DataFrame, products: DataFrame) -> StreamJob:
         )
 
     tables = {
-        _CATEGORY_ORDERS: sold.select(*pair).schema,
-        CATEGORY_SALES: StructType.fromDDL(_CATEGORY_SALES_SCHEMA),
+        _CATEGORY_ORDERS: LiveTable(sold.select(*pair).schema, "order_id"),
+        CATEGORY_SALES: LiveTable(StructType.fromDDL(_CATEGORY_SALES_SCHEMA), "category"),
     }
     return StreamJob(sold, tables, apply, condense=lambda batch: updates.sum_by(batch, pair))
 
@@ -77,9 +77,9 @@ def order_line_match(orders: DataFrame, lines: DataFrame) -> StreamJob:
             draft.append(MATCHED_LINES, fresh.join(partners, "order_id"))
 
     tables = {
-        _SEEN_HEADERS: headers.schema,
-        _SEEN_LINES: lines.schema,
-        MATCHED_LINES: arrivals.drop("is_line").schema,
+        _SEEN_HEADERS: LiveTable(headers.schema, "order_id"),
+        _SEEN_LINES: LiveTable(lines.schema, "order_id"),
+        MATCHED_LINES: LiveTable(arrivals.drop("is_line").schema, "order_id"),
     }
     return StreamJob(arrivals, tables, apply, condense=DataFrame.distinct)
 
