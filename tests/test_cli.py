@@ -46,6 +46,13 @@ def test_stages_one_at_a_time_and_a_ready_made_query_on_the_warehouse(command, t
     assert "top_category" in command("query", "customer_profiles", tmp_path / "warehouse")
 
 
+def test_bad_arguments_are_explained(command, shop, warehouse, tmp_path):
+    warehouse.copy_in(shop)
+    assert "negative" in command("generate", tmp_path / "data", "--customers", -1, status=1)
+    assert "cannotkeep" in command("subset", warehouse.root, tmp_path, "--one-in", 0, status=1)
+    assert "PATH_NOT_FOUND" in command("query", "price_list", tmp_path / "nowhere", status=1)
+
+
 def test_ready_made_queries_on_a_data_folder(command, tmp_path, sample_dir):
     assert "customer_name" in command("query", "top_customers_by_revenue", sample_dir)
     exported = command("query", "largest_orders", sample_dir, "--csv", tmp_path / "out")

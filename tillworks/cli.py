@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import logging
 import sys
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.catalog import QUERIES, describe_queries
@@ -29,6 +31,8 @@ from tillworks.sources.warehouse import Warehouse
 from tillworks.streaming.jobs import STREAM_JOBS, stream_job
 
 SHOWN_ROWS = 50
+# These errors are about the input, so they are reported without a stack trace.
+_INPUT_ERRORS = (AnalysisException, FileNotFoundError, ValueError, loading.LoadRefused, ReportError)
 
 
 def generate(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -195,9 +199,11 @@ def build_parser() -> ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tillworks").setLevel(logging.INFO)
     try:
         args.job(build_session(), args).show(SHOWN_ROWS, truncate=False)
-    except (FileNotFoundError, ValueError, loading.LoadRefused, ReportError) as error:
+    except _INPUT_ERRORS as error:
         print(f"tillworks: {error}", file=sys.stderr)
         return 1
     return 0

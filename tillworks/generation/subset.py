@@ -24,6 +24,8 @@ def copy_customer_subset(
     That is their orders, lines and reviews and the products that these name, so every foreign
     key that holds in ``shop`` holds in the copy.
     """
+    if one_in < 1:
+        raise ValueError(f"cannot keep one customer in {one_in}")
     count = (shop.customers.count() + one_in - 1) // one_in
     chosen = sample_without_replacement(shop.customers, "customer_id", count, seed)
     draft = target.draft()

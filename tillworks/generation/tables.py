@@ -7,7 +7,7 @@ its id. A whole data set therefore needs only one shuffle, for the order totals.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import date
 from decimal import Decimal
 
@@ -53,6 +53,10 @@ class Sizes:
     order_items: int
     reviews: int
 
+    def __post_init__(self) -> None:
+        if min(astuple(self)) < 0:
+            raise ValueError(f"a table cannot have a negative number of rows: {self}")
+
     @classmethod
     def for_customers(cls, count: int) -> Sizes:
         """The standard proportions: per customer half a product, 2 orders, 5 lines, 1.5 reviews."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -16,6 +17,8 @@ from tillworks.schema import TABLES, Dataset
 from tillworks.sources.csv_files import write_csv
 from tillworks.sources.scratch import checkpoint
 
+log = logging.getLogger(__name__)
+
 # A report's control total is the sum of whichever of these columns it has.
 _MONEY_COLUMNS = ("total_revenue", "subtotal", "total_spent")
 
@@ -45,7 +48,9 @@ def export_reports(
         started = time.monotonic()
         with _naming_failures(f"report {name}"):
             row_count, money_total = _export(report(shop), f"{results_dir}/{name}")
-        runs.append((name, run_order, row_count, money_total, time.monotonic() - started))
+        seconds = round(time.monotonic() - started, 3)
+        log.info("exported %s: %d rows in %.1f s", name, row_count, seconds)
+        runs.append((name, run_order, row_count, money_total, seconds))
 
     manifest = literal_rows(
         shop.orders.sparkSession,

@@ -9,6 +9,7 @@ touch. One job writes at a time, and no file is ever changed or deleted.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
@@ -23,6 +24,8 @@ from tillworks.session import concurrently
 from tillworks.sources import files
 from tillworks.sources.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class StoredTable:
@@ -127,6 +130,7 @@ class Draft(Version):
         unfinished = f"{self.root}/_staging/{uuid4().hex}.json"
         files.write_text(self.spark, unfinished, json.dumps(listing))
         files.move(self.spark, unfinished, _listing_path(self.root, number))
+        log.info("published version %d of %s", number, self.root)
         return Version(self.spark, self.root, number)
 
 
