@@ -5,29 +5,36 @@ from __future__ import annotations
 import math
 from bisect import bisect_left, bisect_right
 
+import pytest
+
 from tests.comparing import duckdb_over
 from tillworks.analytics import queries
 
 
-def test_distinct_buyers_are_within_five_percent(spark, large_dir):
-    exact = duckdb_over(large_dir).sql("""
+@pytest.fixture(params=["large_dir", "awkward_dir"])
+def folder(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+def test_distinct_buyers_are_within_five_percent(spark, folder):
+    exact = duckdb_over(folder).sql("""
         SELECT category, period, count(*), count(DISTINCT customer_id)
         FROM (SELECT *, unnest([strftime(order_date, '%Y-%m'), year(order_date)::TEXT, 'all'])
                         AS period
               FROM shop_order_items JOIN shop_orders USING (order_id)
               JOIN shop_products USING (product_id))
         GROUP BY ALL""").fetchall()
-    estimated = queries.approx_distinct_buyers(spark, large_dir).collect()
+    estimated = queries.approx_distinct_buyers(spark, folder).collect()
     for truth, estimate in zip(sorted(exact), sorted(estimated), strict=True):
         assert estimate[:3] == truth[:3]
         assert abs(estimate.approx_buyers - truth[3]) <= max(2, 0.05 * truth[3])
 
 
-def test_quantiles_are_within_half_a_percent_in_rank(spark, large_dir):
-    subtotals = dict(duckdb_over(large_dir).sql("""
+def test_quantiles_are_within_half_a_percent_in_rank(spark, folder):
+    subtotals = dict(duckdb_over(folder).sql("""
         SELECT category, list(subtotal::DOUBLE ORDER BY subtotal)
         FROM shop_order_items JOIN shop_products USING (product_id) GROUP BY ALL""").fetchall())
-    estimated = queries.approx_line_value_quantiles(spark, large_dir).collect()
+    estimated = queries.approx_line_value_quantiles(spark, folder).collect()
     assert len({row[:2] for row in estimated}) == len(estimated) == 6 * len(subtotals)
     for category, percentile, count, value in estimated:
         values, share = subtotals[category], percentile / 100

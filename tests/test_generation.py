@@ -183,9 +183,11 @@ def test_a_subset_is_a_sound_warehouse(spark, sample_dir, warehouse):
     assert all(copy[name].exceptAll(shop[name]).isEmpty() for name in TABLES)
 
 
-def test_a_subset_holds_everything_of_a_uniform_tenth_of_the_customers(spark, sample_dir):
-    chosen = columns_of(queries.customer_subset(spark, sample_dir))
-    everyone = duckdb_over(sample_dir).sql("""
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_a_subset_holds_everything_of_a_uniform_tenth_of_the_customers(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    chosen = columns_of(queries.customer_subset(spark, data_dir))
+    everyone = duckdb_over(data_dir).sql("""
         SELECT customer_id, count(DISTINCT order_id), count(order_item_id),
                (SELECT count(*) FROM shop_reviews r WHERE r.customer_id = c.customer_id)
         FROM shop_customers c LEFT JOIN shop_orders USING (customer_id)

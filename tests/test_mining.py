@@ -13,7 +13,8 @@ from tillworks.mining.queries import product_communities, review_topics
 PLANTED = {1: "battery died charger faulty".split(), 5: "fabric soft cosy warm".split()}
 
 
-def test_product_families_are_much_denser_than_chance(spark, data_dir):
+def checked_modularity(spark, data_dir: str) -> float:
+    """The modularity of the product families, once their strengths, names and sizes prove right."""
     result = table_of(product_communities(spark, data_dir)).set_index("product_id").sort_index()
     links = duckdb_over(data_dir).sql("""
         SELECT x.product_id AS a, y.product_id AS b, count(DISTINCT order_id) AS weight
@@ -24,7 +25,15 @@ def test_product_families_are_much_denser_than_chance(spark, data_dir):
         assert name == family.index.min() and (family.community_size == len(family)).all()
     inside = links.a.map(result.community_id) == links.b.map(result.community_id)
     shares = result.groupby("community_id").strength.sum() / links.weight.sum()
-    assert links.weight[inside].sum() / links.weight.sum() - (shares**2).sum() >= 0.25
+    return links.weight[inside].sum() / links.weight.sum() - (shares**2).sum()
+
+
+def test_product_families_are_much_denser_than_chance(spark, data_dir):
+    assert checked_modularity(spark, data_dir) >= 0.25
+
+
+def test_product_families_in_random_baskets_are_no_worse_than_one_family(spark, awkward_dir):
+    assert checked_modularity(spark, awkward_dir) >= 0
 
 
 def planted_shop(spark, *others: tuple):

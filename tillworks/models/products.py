@@ -27,8 +27,9 @@ def product_recommendations(shop: Dataset, count: int = 10, holdout_days: int =
     """Recommend ``count`` products to each buyer that they have not bought, best first.
 
     Association rules are mined from all baskets, and each purchase votes through all its rules.
-    A customer with too few votes gets the most widely bought products to fill the list. The last
-    ``holdout_days`` are left out, to test against; pass 0 to learn from everything.
+    A customer with too few votes gets the most widely bought products to fill the list. Ties go
+    to the lower product id. The last ``holdout_days`` are left out, to test against; pass 0 to
+    learn from everything.
     """
     cutoff = days_before_latest(shop.orders, "order_date", holdout_days)
     lines = with_order(shop.order_items, shop, "customer_id", "order_date")
@@ -93,7 +94,7 @@ def _popular_unbought(purchases: DataFrame, everyone: DataFrame, count: int) ->
     wanted = lookup(purchases, ranking, ["product_id"]).select("customer_id", places.alias("place"))
     return (
         lookup(wanted.distinct(), ranking, ["place"])
-        .join(everyone, PAIR, "left_anti")
+        .join(purchases, PAIR, "left_anti")
         .select(*PAIR, (-F.col("place")).alias("score"))
     )
 
