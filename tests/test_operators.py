@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, executed_plan
-from tillworks.operators import graph, overlap
+from tillworks.operators import copies, graph, overlap
 from tillworks.operators.frames import literal_rows
 from tillworks.operators.groups import Groups
 from tillworks.operators.itemsets import frequent_sets
@@ -63,6 +63,16 @@ def test_a_lookup_between_two_aggregates_splits_the_hot_key(spark, cluster_like,
     assert_same_rows(repeated.select("key", "n"), [(1, 50_000), (None, 7)][: 1 + nulls_match])
 
 
+@pytest.mark.parametrize("hot_ids", [0, 1, 100])
+def test_copies_are_counted_alike_for_hot_and_other_ids(spark, monkeypatch, hot_ids):
+    monkeypatch.setattr(copies, "MAX_HOT_IDS", hot_ids)
+    counts = Counter({(1, "a"): 3000, (1, None): 2, (2, "a"): 1500, (3, "a"): 2, (None, "a"): 1})
+    rows = literal_rows(spark, [*counts.elements(), (4, "a")], "id long, note string")
+    alone, doubtful = copies.split_off_doubtful(rows, "id", copies.repeated_values(rows, "id"))
+    assert_same_rows(alone, [(4, "a")])
+    assert_same_rows(doubtful, [(*row, count) for row, count in counts.items()])
+
+
 def test_exact_percentiles_pick_by_position(events, many_partitions):
     percents = {f"p{percent}": percent for percent in (0, 1, 50, 99, 100)}
     groups = defaultdict(list)

@@ -21,8 +21,12 @@ def review_purchase_match(shop: Dataset) -> DataFrame:
     ``verdict`` is 'verified' if there is one, and otherwise says why not: 'no_purchase',
     'undated' or 'before_purchase'.
     """
-    lines = with_order(shop.order_items, shop, "customer_id", "order_date")
-    reviewed = lookup(lines, shop.reviews.select(*PAIR).distinct(), PAIR, "left_semi")
+    purchases = (
+        with_order(shop.order_items, shop, "customer_id", "order_date")
+        .groupBy(*PAIR, "order_date")
+        .agg(F.max("order_id").alias("order_id"))
+    )
+    reviewed = lookup(purchases, shop.reviews.select(*PAIR).distinct(), PAIR, "left_semi")
     # Each purchase is also entered under a null day, which precedes all reviews, even undated
     # ones. A review that finds only this entry has a purchase, but none early enough.
     days = F.explode(F.array("order_date", F.lit(None)))

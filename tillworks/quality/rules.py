@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.logic import any_of
+from tillworks.operators.copies import repeated_values, split_off_doubtful
 from tillworks.operators.frames import literal_rows, union_all
-from tillworks.operators.joins import lookup
 from tillworks.schema import HIGHEST_RATING, LOWEST_RATING, TABLES, TEXT, Dataset, Table
 from tillworks.sources.scratch import materialize
 
@@ -156,19 +156,19 @@ def check_primary_key(dataset: Dataset) -> DataFrame:
         for name, table in TABLES.items()
     )
     # Ids alone find the offenders, so that only their rows are shuffled and compared whole.
-    offenders = materialize(
-        ids.groupBy("table_name", "row_id")
-        .agg(F.count("*").alias("row_count"))
-        .where("row_id IS NULL OR row_count > 1")
-    )
+    repeated = materialize(repeated_values(ids, "table_name", "row_id"))
 
-    def variants(table: Table) -> DataFrame:
+    def offenders(table: Table) -> DataFrame:
         rows = dataset[table.name].withColumnRenamed(table.key, "row_id")
-        own = offenders.where(F.col("table_name") == table.name)
-        return lookup(rows, own, ["row_id"], nulls_match=True).distinct().select(*own.columns)
+        own = repeated.where(F.col("table_name") == table.name)
+        _, doubtful = split_off_doubtful(rows, "row_id", own)
+        return doubtful.select(F.lit(table.name).alias("table_name"), "row_id", "copies")
 
-    counts = union_all(map(variants, TABLES.values())).groupBy(*offenders.columns)
-    return counts.agg(F.count("*").alias("distinct_rows"))
+    return (
+        union_all(map(offenders, TABLES.values()))
+        .groupBy("table_name", "row_id")
+        .agg(F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows"))
+    )
 
 
 def check_unique(dataset: Dataset) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.logic import any_of
+from tillworks.operators.copies import repeated_values, split_off_doubtful
 from tillworks.operators.frames import union_all
 from tillworks.operators.joins import lookup
 from tillworks.quality.rules import lacks_required, orphaned_values, out_of_range
@@ -34,7 +35,7 @@ def screen(
     # The key columns alone reveal the offending values. Once stored, these are seen to be few
     # and are broadcast, so whole rows are shuffled only if the export is very dirty.
     searches = [
-        _repeated_values(staged, table.key),
+        repeated_values(staged, table.key),
         *(_contested_values(rivals, column, table.key) for column in unique),
         *(orphaned_values(staged, table, column, parents).select(column) for column in foreign),
     ]
@@ -57,17 +58,11 @@ def screen(
     return rows.select(*staged.columns, "copies", reason.alias("reason"))
 
 
-def _collapse_copies(staged: DataFrame, key: str, repeated: DataFrame) -> DataFrame:
-    """Merge identical rows and flag those that still share an id. Only these are compared whole."""
-    flagged, flag = _flag(staged, key, repeated), _flag_name(key)
-    doubtful = F.isnull(key) | F.isnotnull(flag)
-    alone = flagged.where(~doubtful).withColumn("copies", F.lit(1))
-    merged = flagged.where(doubtful).groupBy(*staged.columns).agg(F.count("*").alias("copies"))
-    return alone.unionByName(_flag(merged, key, _repeated_values(merged, key)))
-
-
-def _repeated_values(rows: DataFrame, column: str) -> DataFrame:
-    return rows.groupBy(column).count().where("count > 1").select(column)
+def _collapse_copies(staged: DataFrame, key: str, offending: DataFrame) -> DataFrame:
+    """Merge identical rows, and flag those that still share an id."""
+    alone, doubtful = split_off_doubtful(staged, key, offending.dropna(subset=key))
+    flagged = _flag(doubtful, key, repeated_values(doubtful, key))
+    return union_all([alone.withColumn("copies", F.lit(1)), flagged], fill_missing=True)
 
 
 def _contested_values(rows: DataFrame, column: str, key: str) -> DataFrame:
