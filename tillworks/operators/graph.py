@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.operators.frames import union_all
 from tillworks.operators.groups import Groups
 from tillworks.operators.joins import lookup
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import materialize, release, supersede
 
 # If all nodes changed community at once, neighbours would keep swapping places.
 MOVING_PERCENT = 65
@@ -41,12 +41,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         ]
         lowest = F.min(F.least(*tickets))["label"].alias("label")
         merges.append(materialize(both_ways(links).groupBy("node").agg(lowest)))
-        links = materialize(
-            _relabel(links, merges[-1], "a", "b")
+        contracted = (
+            relabel(links, merges[-1], "a", "b")
             .where(F.col("a") != F.col("b"))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .distinct()
         )
+        links = supersede(contracted, links)
+    release(links)
     return _follow(merges)
 
 
@@ -62,7 +64,7 @@ def communities(links: DataFrame, levels: int = 3, sweeps: int = 3, seed: int =
     merges = []
     for level in range(levels):
         if merges:
-            contracted = _relabel(edges, merges[-1], "node", "neighbour")
+            contracted = relabel(edges, merges[-1], "node", "neighbour")
             edges = materialize(
                 contracted.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
             )
@@ -79,7 +81,7 @@ def _sweep(nodes: DataFrame, edges: DataFrame, total_weight: int) -> DataFrame:
     """Move each node that may move to the best of its own and its neighbours' communities."""
     outward = edges.where(F.col("node") != F.col("neighbour"))
     pulls = (
-        _relabel(outward, nodes, "neighbour")
+        relabel(outward, nodes, "neighbour")
         .select("node", F.col("neighbour").alias("option"), "weight")
         .union(nodes.select("node", "label", F.lit(0)))
         .groupBy("node", "option")
@@ -97,7 +99,7 @@ def _sweep(nodes: DataFrame, edges: DataFrame, total_weight: int) -> DataFrame:
     )
 
 
-def _relabel(rows: DataFrame, labels: DataFrame, *ends: str) -> DataFrame:
+def relabel(rows: DataFrame, labels: DataFrame, *ends: str) -> DataFrame:
     """Replace the node in each of the columns ``ends`` by its label, if it has one."""
     for end in ends:
         renamed = labels.select(F.col("node").alias(end), F.col("label").alias("_label"))
@@ -110,7 +112,7 @@ def _follow(merges: list[DataFrame]) -> DataFrame:
     """Compose successive labellings, the smallest first."""
     labels = merges[-1]
     for earlier in reversed(merges[:-1]):
-        labels = materialize(_relabel(earlier, labels, "label"))
+        labels = supersede(relabel(earlier, labels, "label"), earlier, labels)
     return labels
 
 

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.session import unless_set
 from tillworks.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder that all executors can reach. It lasts until the application ends."""
@@ -23,25 +27,54 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, into a shared Parquet table, and read that table from then on.
 
     This cuts the lineage in a way that survives lost executors. It also shows the planner the
     rows' true size, so that a later broadcast rests on a measurement and not on an estimate.
+    The table is read with ``spark``, by default the rows' own session.
     """
-    return _store(rows.sparkSession, rows, scratch_folder(rows.sparkSession, "rows"))
+    spark = spark or rows.sparkSession
+    folder = scratch_folder(spark, "rows")
+    # Working tables are mostly ids, for which building a dictionary is wasted time.
+    rows.write.mode("append").option("parquet.enable.dictionary", False).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _folders[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of results of ``materialize`` that nothing will read again.
+
+    Any other DataFrame, also one derived from such a result, is left alone.
+    """
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            system, location = files.locate(table.sparkSession, folder)
+            system.cancelDeleteOnExit(location)
+            system.delete(location, True)
+
+
+def supersede(rows: DataFrame, *spent: DataFrame) -> DataFrame:
+    """Materialize ``rows``, and then release the ``spent`` tables that they were made from."""
+    table = materialize(rows)
+    release(*spent)
+    return table
 
 
 @contextmanager
 def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, for long-running jobs: the table lasts only until the block ends."""
-    folder = scratch_folder(spark, "rows")
+    table = materialize(rows, spark)
     try:
-        yield _store(spark, rows, folder)
+        yield table
     finally:
-        system, location = files.locate(spark, folder)
-        system.cancelDeleteOnExit(location)
-        system.delete(location, True)
+        release(table)
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a query's shuffle files go when it ends, not at some later time."""
+    return unless_set(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -52,12 +85,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _store(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    # Working tables are mostly ids, for which building a dictionary is wasted time.
-    rows.write.mode("append").option("parquet.enable.dictionary", False).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:

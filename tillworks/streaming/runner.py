@@ -24,11 +24,19 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
 def read_stream(
     spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None
+) -> DataFrame:
+    """Follow the Parquet files of one of the shop's tables."""
+    return follow_parquet(spark, path, table.schema, files_per_batch)
+
+
+def follow_parquet(
+    spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow a folder of Parquet files, or read a single file as a stream, in bounded batches."""
     limit = (
@@ -38,7 +46,7 @@ def read_stream(
     )
     # The file source takes a single file only as a pattern; the braces make the name one.
     parent, _, name = path.rstrip("/").rpartition("/")
-    return spark.readStream.schema(table.schema).options(**limit).parquet(f"{parent}/{{{name}}}")
+    return spark.readStream.schema(schema).options(**limit).parquet(f"{parent}/{{{name}}}")
 
 
 @dataclass(frozen=True)
