@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.llm import bpe, language, packing, token_counts
+from tillworks.llm import (
+    bpe,
+    exact_dedup,
+    language,
+    line_dedup,
+    near_dedup,
+    ngram_model,
+    packing,
+    pii,
+    token_counts,
+)
 from tillworks.llm.vocabularies import tokenizer_file
 
 DOCUMENT_COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -29,6 +39,11 @@ def checksummed_pieces(docs: DataFrame) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that repeat an earlier one, exactly or nearly."""
+    return line_dedup.deduplicate_lines(read_documents(spark, data_dir).select("doc_id", "text"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return checksummed_pieces(read_documents(spark, data_dir)).drop("ids")
@@ -48,6 +63,40 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language.identify(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those found by rule."""
+
+    def count(kind: str) -> Column:
+        own = F.filter("rule_spans", lambda span: span["kind"] == kind)
+        return F.size(own).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: str) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    return pii.find(read_documents(spark, data_dir), pii.default_model(spark)).select(
+        "doc_id",
+        *(count(rule.kind) for rule in pii.RULES),
+        F.sha2(listed("rule_spans"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that differ only in white space, and which of them stays."""
+    return exact_dedup.exact_duplicates(spark, f"{data_dir}/documents.parquet")
+
+
+def ngram_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a trigram model that has not seen a seventh of them."""
+    return ngram_model.train_and_score(read_documents(spark, data_dir), held_out(7))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that share three quarters of their five-word shingles."""
+    return near_dedup.near_duplicates(read_documents(spark, data_dir))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's BPE ids and of the text that they decode to."""
     path = tokenizer_file("word_bpe_49k.json")

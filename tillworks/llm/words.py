@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 
 # Working arrays take some 30 bytes for each byte of text, so batches are handled in slices.
 SLICE_BYTES = 2 << 20
+# What a row counts for beside its text, since results such as sketches have a size of their own.
+ROW_BYTES = 512
 # The last byte but one of every white space character beyond ASCII, in UTF-8.
 WIDE_SPACE_BYTES = [chr(code).encode()[-2] for code in range(128, 0x3001) if chr(code).isspace()]
 
 
 def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole values with about ``max_bytes`` together. A long value is never cut."""
-    sizes = pc.binary_length(values).fill_null(0).to_numpy()
+    sizes = pc.binary_length(values).fill_null(0).to_numpy() + ROW_BYTES
     starts = np.cumsum(sizes) - sizes
     cuts = np.flatnonzero(np.diff(starts // max_bytes)) + 1
     return (slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(values)]))
