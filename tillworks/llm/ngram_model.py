@@ -200,6 +200,7 @@ class _Job:
         prefixes, counts, bounds = self._unpacked(questions)
         stored = _of_kind(shard, TRIE)["data"].to_pylist() or [self._trie_bytes(prefixes, counts)]
         found = NgramTrie.mapped(stored.pop(), self.mounted_folder).look_up(prefixes)
+        found[0] = self.vocabulary.value.classes(prefixes.first_ids(), found[0])
         number = shard["shard"][0].as_py()
         answers = [
             (number, block, ANSWERS, compress([values[start:end] for values in found]))
@@ -280,4 +281,5 @@ def _of_kind(messages: pa.Table, kind: int) -> pa.Table:
 
 
 def _table(messages: Sequence[tuple[int, int, int, bytes]]) -> pa.Table:
-    return pa.table(list(map(list, zip(*messages))), ["shard", "block", "kind", "data"])
+    fields = [*((name, pa.int64()) for name in ("shard", "block", "kind")), ("data", pa.binary())]
+    return pa.Table.from_struct_array(pa.array(messages, pa.struct(fields)))

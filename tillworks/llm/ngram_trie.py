@@ -53,6 +53,13 @@ class Prefixes:
             levels.append(tuple(part.astype(np.int32) for part in np.divmod(keys, len(word_ids))))
         return cls(word_ids, levels, leaves)
 
+    def first_ids(self) -> np.ndarray:
+        """The id of each n-gram's first word."""
+        ids = self.word_ids[self.levels[0][1]]
+        for parents, _ in self.levels[1:]:
+            ids = ids[parents]
+        return ids[self.leaves]
+
     def totals(self, counts: np.ndarray) -> list[np.ndarray]:
         """For each level, the sum of the n-grams' ``counts`` under each prefix."""
         totals = [np.bincount(self.leaves, counts)]
@@ -75,7 +82,7 @@ class Level:
     ) -> Level:
         opens_range = np.diff(parents, prepend=ABSENT) > 0
         gaps = np.where(opens_range, words + 1, np.diff(words, prepend=0))
-        pointers = bounds_of(np.bincount(parents, minlength=contexts))
+        pointers = bounds_of(np.bincount(parents, minlength=max(contexts, 1)))
         return cls(EliasFano.of(pointers), EliasFano.of(bounds_of(gaps)), values)
 
     def successors(self, contexts: np.ndarray, which: np.ndarray, words: np.ndarray) -> np.ndarray:

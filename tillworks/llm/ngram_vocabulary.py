@@ -76,10 +76,15 @@ class Vocabulary(NamedTuple):
             ids = np.where(self.hashes[places] == signed, self.ids[places], ids)
         return ids
 
-    def unigrams(self, ids: np.ndarray, in_shard: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Words' counts in the corpus and their classes. A rare word lies wholly in one shard."""
-        classes = np.searchsorted(self.counts, in_shard)
+    def classes(self, ids: np.ndarray, in_shard: np.ndarray) -> np.ndarray:
+        """Words' classes in the corpus, given those in a shard, which holds all of a rare word."""
+        classes = in_shard.copy()
         classes[ids < RARE] = self.class_of_id[ids[ids < RARE]]
+        return classes
+
+    def unigrams(self, ids: np.ndarray, in_shard: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Words' counts in the corpus and the classes of those, given their counts in a shard."""
+        classes = self.classes(ids, np.searchsorted(self.counts, in_shard))
         return self.counts[classes], classes
 
 
