@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillworks.llm.vocabularies import ID_TYPE
-from tillworks.llm.words import Memo, Words, batched, concatenated, offsets_of
+from tillworks.llm.vocabularies import ID_TYPE, detachable_marks
+from tillworks.llm.words import Memo, Words, batched, concatenated, numbers_in, offsets_of
 
 # For a pair of neighbouring symbols: the rank of their merge, and the symbol that they become.
 Merges = dict[tuple[int, int], tuple[int, int]]
@@ -67,12 +67,11 @@ class Encoder:
         self._added = {token["content"]: token["id"] for token in description["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._memo = Memo(self._encode_runs)
+        self._marks, self._memo = detachable_marks(tokenizer), Memo(self._encode_runs)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        words = Words.with_leading_spaces(texts)
-        ids = pa.array(self._memo(words.distinct), pa.binary())
-        return concatenated(ids, words.index, words.bounds)
+        words = Words.with_leading_spaces(texts, self._marks)
+        return concatenated(self._memo(words), words.index, words.bounds)
 
     def _encode_runs(self, runs: list[str]) -> list[bytes]:
         return [struct.pack(f"<{len(ids)}I", *ids) for ids in map(self._encode_run, runs)]
@@ -115,8 +114,7 @@ class Decoder:
         self._pieces = pa.array([pieces.get(number, b"") for number in range(max(pieces) + 2)])
 
     def decode(self, packed: pa.Array) -> pa.Array:
-        offsets = offsets_of(packed)
-        ids = np.frombuffer((packed.buffers()[2] or b"")[offsets[0] : offsets[-1]], ID_TYPE)
+        offsets, ids = offsets_of(packed), numbers_in(packed, ID_TYPE)
         bounds = (offsets - offsets[0]) // ID_TYPE.itemsize
         joined = concatenated(self._pieces, np.minimum(ids, len(self._pieces) - 1), bounds)
         if self._spaced:
@@ -128,8 +126,8 @@ def _read_description(path: str) -> dict:
     with open(path, encoding="utf-8") as file:
         description = json.load(file)
     model, decoder = description["model"], description["decoder"]
-    if model["type"] != "BPE" or not description["pre_tokenizer"]:
-        raise ValueError(f"{path} is not a BPE tokenizer that splits its text into words")
+    if model["type"] != "BPE":
+        raise ValueError(f"{path} is not a BPE tokenizer")
     if used := [option for option in UNSUPPORTED if model.get(option)]:
         raise ValueError(f"{path} uses unsupported options: {', '.join(used)}")
     if decoder and decoder["type"] != "ByteLevel":

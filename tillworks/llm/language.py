@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm.columns import free_name, with_fields
-from tillworks.llm.words import Memo, Words, batched, bounds_of
+from tillworks.llm.words import Memo, Words, batched, bounds_of, numbers_in
 
 UNDETERMINED = "und"
 WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
@@ -82,7 +82,7 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> pa.Array:
         words = Words.between_spaces(texts)
-        scores = np.frombuffer(b"".join(self._memo(words.distinct)), np.float32)
+        scores = numbers_in(self._memo(words), np.float32)
         totals = words.totals(scores.reshape(-1, self._table.shape[1]))
         known, n_words = totals[:, -2], totals[:, -1]
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillworks.llm.vocabularies import ID_TYPE
+from tillworks.llm.vocabularies import ID_TYPE, detachable_marks
 from tillworks.llm.words import Memo, Words, bounds_of, concatenated, offsets_of, slices
 
 CUT_COLUMNS = "doc_id long, doc_tokens long, start long, ids binary"
@@ -97,7 +97,7 @@ class _Cutter:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._size, self._end = size, struct.pack("<I", end_id)
-        self._memo = Memo(self._encode_runs)
+        self._marks, self._memo = detachable_marks(self._tokenizer), Memo(self._encode_runs)
 
     def _encode_runs(self, runs: list[str]) -> list[bytes]:
         # Spark already gives every core a task.
@@ -106,8 +106,8 @@ class _Cutter:
         return [struct.pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
 
     def cut(self, docs: pa.RecordBatch) -> pa.RecordBatch:
-        words = Words.with_leading_spaces(docs["text"].fill_null(""))
-        word_ids = pa.array([*self._memo(words.distinct), self._end], pa.binary())
+        words = Words.with_leading_spaces(docs["text"].fill_null(""), self._marks)
+        word_ids = pa.concat_arrays([self._memo(words), pa.array([self._end])])
         index = np.insert(words.index, words.bounds[1:], len(word_ids) - 1)
         ids = concatenated(word_ids, index, words.bounds + np.arange(len(words.bounds)))
         totals = _token_counts(ids)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.columns import with_fields
-from tillworks.llm.words import Memo, Words, batched
+from tillworks.llm.words import Memo, Words, batched, numbers_in
 
 WORD_START, INSIDE_WORD, NO_LINK = 0, 1, -1
 COUNTS = ["n_words", "n_tokens", "n_unknown"]
@@ -94,7 +94,7 @@ class PieceAutomaton:
 
     def count(self, texts: pa.Array) -> pa.Array:
         words = Words.between_spaces(texts)
-        counts = np.frombuffer(b"".join(self._memo(words.distinct)), np.int32)
+        counts = numbers_in(self._memo(words), np.int32)
         totals = words.totals(counts.reshape(-1, len(COUNTS))).astype(np.int64)
         return pa.StructArray.from_arrays(list(totals.T), COUNTS)
 

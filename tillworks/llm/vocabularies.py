@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+from tokenizers import Tokenizer
 
 # A text's ids are one binary value of little-endian unsigned 32-bit integers, as loaders read them.
 ID_TYPE = np.dtype("<u4")
@@ -16,3 +17,16 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     Only the process that builds the job reads it; executors get the vocabulary by broadcast.
     """
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def detachable_marks(tokenizer: Tokenizer) -> str:
+    """The sentence marks that a tokenizer never joins to the word before them.
+
+    Cutting them off beforehand changes no id, and leaves fewer different words to encode.
+    """
+    added = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    splitter = tokenizer.pre_tokenizer
+    if splitter is None:
+        raise ValueError("the tokenizer must split its text into words")
+    marks = (mark for mark in ".,;:!?" if mark not in added)
+    return "".join(mark for mark in marks if len(splitter.pre_tokenize_str(f"a{mark}")) == 2)

@@ -50,6 +50,12 @@ def offsets_of(values: pa.Array) -> np.ndarray:
     return offsets[values.offset : values.offset + len(values) + 1]
 
 
+def numbers_in(values: pa.Array, dtype: np.dtype | type) -> np.ndarray:
+    """The bytes of all binary values, end to end, read as numbers."""
+    offsets = offsets_of(values)
+    return np.frombuffer((values.buffers()[2] or b"")[offsets[0] : offsets[-1]], dtype)
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs starts, and where the last ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -74,15 +80,21 @@ class Words:
         return cls._of(flat.filter(filled), bounds - np.searchsorted(empty, bounds))
 
     @classmethod
-    def with_leading_spaces(cls, texts: pa.Array) -> Words:
-        """Each word with the white space before it, so that the words add up to the text."""
+    def with_leading_spaces(cls, texts: pa.Array, marks: str = "") -> Words:
+        """Each word with the white space before it, so that the words add up to the text.
+
+        Any of the ASCII ``marks`` that follows a to z starts a word too.
+        """
         offsets, data = offsets_of(texts), texts.buffers()[2] or pa.py_buffer(b"")
-        raw = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]]
+        raw = numbers_in(texts, np.uint8)
         cuts = np.flatnonzero(((raw[1:] == 32) | (raw[1:] == 10)) & (raw[:-1] > 32)) + 1
         wide = np.flatnonzero(raw[cuts - 1] > 127)
         cuts = np.delete(cuts, wide[np.isin(raw[cuts[wide] - 2], WIDE_SPACE_BYTES)])
         starts_word = np.zeros(len(raw) + 1, bool)
         starts_word[cuts] = starts_word[offsets - offsets[0]] = True
+        for mark in marks.encode():
+            places = np.flatnonzero(raw[1:] == mark)
+            starts_word[places[(raw[places] >= ord("a")) & (raw[places] <= ord("z"))] + 1] = True
         starts = np.flatnonzero(starts_word) + offsets[0]
         buffers = [None, pa.py_buffer(starts), data]
         flat = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, buffers)
@@ -115,26 +127,50 @@ def concatenated(values: pa.Array, index: np.ndarray, bounds: np.ndarray) -> pa.
 
 
 class Memo:
-    """Answers for words that a worker has met before. It starts afresh when it is full."""
-
-    ENTRY_OVERHEAD = 130
-
-    def __init__(self, compute: Callable[[list[str]], list[bytes]], max_bytes: int = 96 << 20):
-        self._compute, self._max_bytes = compute, max_bytes
-        self._known: dict[str, bytes] = {}
-        self._bytes = 0
-
-    def __call__(self, distinct: pa.Array) -> list[bytes]:
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        answers = list(map(self._known.get, words))
-        places = [place for place, answer in enumerate(answers) if answer is None]
-        missing = [words[place] for place in places]
-        computed = self._compute(missing) if missing else []
-        for place, answer in zip(places, computed):
-            answers[place] = answer
-        if self._bytes > self._max_bytes:
-            self._known, self._bytes = {}, 0
-            missing, computed = words, answers
-        self._known.update(zip(missing, computed))
-        self._bytes += self.ENTRY_OVERHEAD * len(missing) + sum(map(len, missing + computed))
-        return answers
+    """Binary answers for the words that a worker has met before, in about 70 MB.
+
+    A word's hash picks a slot, which names the entry that last claimed it. Entries lie end to end
+    in one buffer, and the memo starts afresh when that is full.
+    """
+
+    SLOTS, ENTRIES, BYTES = 1 << 22, 1 << 21, 32 << 20
+
+    def __init__(self, compute: Callable[[list[str]], list[bytes]]):
+        self._compute = compute
+        self._count = 0
+
+    def __call__(self, words: Words) -> pa.Array:
+        """The answer for each distinct word."""
+        if not self._count:
+            self._clear()
+        hashes = words.hashes()
+        entries = self._entry_in_slot[hashes % self.SLOTS]
+        missing = np.flatnonzero((self._hashes[entries] != hashes) | (entries == 0))
+        stored = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        known = pa.Array.from_buffers(pa.binary(), self._count, stored).take(entries)
+        if not len(missing):
+            return known
+        unknown = words.distinct.take(missing).to_numpy(zero_copy_only=False).tolist()
+        computed = pa.array(self._compute(unknown), pa.binary())
+        self._remember(hashes[missing], computed)
+        places = np.arange(len(known))
+        places[missing] = len(known) + np.arange(len(missing))
+        return pa.concat_arrays([known, computed]).take(places)
+
+    def _clear(self) -> None:
+        self._entry_in_slot = np.zeros(self.SLOTS, np.int32)
+        self._hashes = np.zeros(self.ENTRIES, np.uint64)
+        self._offsets = np.zeros(self.ENTRIES + 1, np.int32)
+        self._data = np.zeros(self.BYTES, np.uint8)
+        self._count = 1
+
+    def _remember(self, hashes: np.ndarray, answers: pa.Array) -> None:
+        first, end = self._count, self._count + len(hashes)
+        offsets = offsets_of(answers).astype(np.int64) + self._offsets[first]
+        if end > self.ENTRIES or offsets[-1] > self.BYTES:
+            self._count = 0
+            return
+        self._data[offsets[0] : offsets[-1]] = numbers_in(answers, np.uint8)
+        self._offsets[first : end + 1] = offsets
+        self._hashes[first:end], self._count = hashes, end
+        self._entry_in_slot[hashes % self.SLOTS] = np.arange(first, end)
