@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.words import Words, slices
+from tillworks.llm.workers import supply_library
 from tillworks.sources.scratch import materialized, short_lived_shuffles
 
 BLOCK_BYTES = 8 << 20
@@ -44,6 +45,7 @@ class Vocabulary(NamedTuple):
     @classmethod
     def learn(cls, texts: DataFrame, max_frequent: int) -> Vocabulary:
         """Count every word of every ``text``."""
+        supply_library(texts.sparkSession)
         partial = texts.select("text").mapInArrow(_count_words, "hash long, n long")
         spark, counted = texts.sparkSession, partial.groupBy("hash").agg(F.sum("n").alias("n"))
         with short_lived_shuffles(spark), materialized(spark, counted) as words:

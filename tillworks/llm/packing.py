@@ -20,6 +20,7 @@ from tokenizers import Tokenizer
 
 from tillworks.llm.vocabularies import ID_TYPE, detachable_marks
 from tillworks.llm.words import Memo, Words, bounds_of, concatenated, offsets_of, slices
+from tillworks.llm.workers import supply_library
 
 CUT_COLUMNS = "doc_id long, doc_tokens long, start long, ids binary"
 PIECE_COLUMNS = (
@@ -155,6 +156,7 @@ def pack(
     packed, also a repeated one or one without an id. Other columns are ignored. The result
     depends on the rows only, not on their order, so a repeated task packs as before.
     """
+    supply_library(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     # The addition stands for a row's fixed fields, so that empty texts fill lanes too.
     volume = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0

@@ -14,9 +14,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.llm.workers import supply_library
+
 # Working arrays take some 30 bytes for each byte of text, so batches are handled in slices.
 SLICE_BYTES = 2 << 20
 # What a row counts for beside its text, since results such as sketches have a size of their own.
@@ -39,8 +41,13 @@ def batched(compute: Callable[[pa.Array], pa.Array], values: Column | str, retur
     def over_slices(batch: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(batch[rows].fill_null("")) for rows in slices(batch)])
 
+    return _in_workers(over_slices, values, returns)
+
+
+def _in_workers(function: Callable, values: Column | str, returns: str) -> Column:
+    supply_library(SparkSession.active())
     # The mark keeps the optimizer from copying the call into every expression that uses it.
-    return F.arrow_udf(over_slices, returns).asNondeterministic()(values)
+    return F.arrow_udf(function, returns).asNondeterministic()(values)
 
 
 def offsets_of(values: pa.Array) -> np.ndarray:
