@@ -31,6 +31,10 @@ class Similarity(Protocol):
     def close(self, first: Column, second: Column) -> Column:
         """Whether two sketches are worth the exact check."""
 
+    def promising(self) -> Column:
+        """An aggregate over a bucket's sketches that is true if any two of them may be close."""
+        return F.count("*") > 1
+
     def confirm(self, pairs: DataFrame) -> DataFrame:
         """The pairs of nodes ``a`` and ``b`` that pass the exact check, materialized."""
 
@@ -45,7 +49,7 @@ def linked_groups(items: DataFrame, similarity: Similarity, tile: int = TILE_SIZ
     ``items`` has one row per ``node``, with its ``sketch`` and an array of its ``buckets``. It is
     read twice, so it should come from a stored table.
     """
-    members = _in_shared_buckets(items)
+    members = _in_shared_buckets(items, similarity)
     likely = materialize(_likely_pairs(members, similarity, tile))
     links = similarity.confirm(likely)
     labels = connected_components(links)
@@ -79,11 +83,11 @@ def with_contents(pairs: DataFrame, contents: DataFrame) -> DataFrame:
     return pairs
 
 
-def _in_shared_buckets(items: DataFrame) -> DataFrame:
+def _in_shared_buckets(items: DataFrame, similarity: Similarity) -> DataFrame:
     """Rows of ``bucket``, ``size``, ``node`` and ``sketch``, without the many buckets of one."""
     members = items.select("node", "sketch", F.explode("buckets").alias("bucket"))
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
-    shared = materialize(sizes.where(F.col("size") > 1))
+    size = F.when(similarity.promising(), F.count("*")).alias("size")
+    shared = materialize(members.groupBy("bucket").agg(size).where(F.isnotnull("size")))
     return supersede(lookup(sift(members, shared, "bucket"), shared, ["bucket"]), shared)
 
 
