@@ -38,11 +38,12 @@ def test_no_link_is_lost_in_buckets_of_many_tiles(spark):
     ]
     rows = literal_rows(spark, items, "node long, sketch long, buckets array<long>")
     found = name_by_smallest(linked_groups(rows, Nearby(), tile=8)).select("node", "smallest")
-    assert dict(found.collect()) == smallest_reachable({end for link in links for end in link}, links)
+    linked = {end for link in links for end in link}
+    assert dict(found.collect()) == smallest_reachable(linked, links)
 
 
 def test_a_large_family_costs_linear_work(spark):
-    family = spark.range(20_000).selectExpr("id AS node", "id % 4 AS sketch", "array(1L, 2L) buckets")
+    family = spark.range(20_000).selectExpr("id node", "id % 4 sketch", "array(1L, 2L) buckets")
     similarity = Nearby()
     sizes = linked_groups(family, similarity).groupBy("label").count()
     assert [row["count"] for row in sizes.collect()] == [20_000]

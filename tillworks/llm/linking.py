@@ -4,10 +4,12 @@ Two items are linked if they share a bucket, their sketches are close, and an ex
 it. The groups are those of all such links, but a link inside a group that is already connected
 changes nothing, so most pairs are never looked at:
 
-1. Each member of a bucket is tried against the bucket's most central member and one neighbour.
-   That is linear work, and it connects almost all of a family of near copies.
+1. Each bucket offers a member its most central member and one neighbour, and an item tries the
+   few that are offered most. That is linear work, and connects almost all of a family of copies.
 2. Where a bucket still holds several groups, the members outside its largest group are compared
    with the other groups, by sketch and in tiles of bounded size. Only close pairs leave a tile.
+   This step finds every link that the first one left out. Where that means many pairs, a few
+   members are tried first, which joins the large parts of a family at linear cost.
 """
 
 from __future__ import annotations
@@ -20,9 +22,10 @@ from pyspark.sql import functions as F
 from tillworks.llm.sieve import sift
 from tillworks.operators.graph import connected_components, relabel
 from tillworks.operators.joins import lookup
-from tillworks.sources.scratch import materialize, release, supersede
+from tillworks.sources.scratch import materialize, materialized, release, supersede
 
-TILE_SIZE = 1024
+# These only divide the work between tasks and steps; they never change a result.
+TILE_SIZE, FIRST_TRIES, PROBED_MEMBERS = 1024, 3, 8
 
 
 class Similarity(Protocol):
@@ -53,23 +56,37 @@ def linked_groups(items: DataFrame, similarity: Similarity, tile: int = TILE_SIZ
     likely = materialize(_likely_pairs(members, similarity, tile))
     links = similarity.confirm(likely)
     labels = connected_components(links)
-
-    # A bucket of two has had its only pair.
-    labelled = members.where(F.col("size") > 2).withColumn("label", F.col("node"))
-    labelled = supersede(relabel(labelled, labels, "label"), members, links)
-    narrowed = similarity.narrow(labelled)
-    untried = _pairs_across_groups(narrowed, similarity, tile).join(likely, ["a", "b"], "left_anti")
-    untried = supersede(untried, labelled, narrowed, likely)
-    if not untried.isEmpty():
-        links = similarity.confirm(untried)
-        merges = connected_components(relabel(links, labels, "a", "b"))
-        newly_linked = merges.join(labels, "node", "left_anti")
-        merged = relabel(labels, merges, "label").unionByName(newly_linked)
-        labels = supersede(merged, labels, merges, links)
-    release(untried)
+    labelled = relabel(members.withColumn("label", F.col("node")), labels, "label")
+    labelled = supersede(_in_mixed_buckets(labelled), members, links)
+    members = similarity.narrow(labelled)
+    if members is not labelled:
+        members = supersede(_in_mixed_buckets(members), labelled)
+
+    large = members.where(F.col("total") * F.col("outside") > PROBED_MEMBERS * tile)
+    if not large.isEmpty():
+        probed = large.where(_tile_among(F.col("total"), PROBED_MEMBERS) == 0)
+        probes = _pairs_across_groups(probed, large, similarity, tile)
+        labels = _joined_up(labels, probes, similarity)
+        relabelled = relabel(members.withColumn("label", F.col("node")), labels, "label")
+        members = supersede(_in_mixed_buckets(relabelled), members)
+    remaining = _pairs_across_groups(members, members, similarity, tile)
+    labels = _joined_up(labels, remaining.join(likely, ["a", "b"], "left_anti"), similarity)
+    release(members, likely)
     return labels
 
 
+def _joined_up(labels: DataFrame, pairs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The labels after the confirmed ones of ``pairs`` have merged their groups."""
+    with materialized(pairs.sparkSession, pairs) as stored:
+        if stored.isEmpty():
+            return labels
+        links = similarity.confirm(stored)
+    merges = connected_components(relabel(links, labels, "a", "b"))
+    newly_linked = merges.join(labels, "node", "left_anti")
+    merged = relabel(labels, merges, "label").unionByName(newly_linked)
+    return supersede(merged, labels, merges, links)
+
+
 def ends_of(pairs: DataFrame) -> DataFrame:
     """The ``node`` at either end of each pair."""
     return pairs.select(F.explode(F.array("a", "b")).alias("node"))
@@ -93,39 +110,55 @@ def _in_shared_buckets(items: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _likely_pairs(members: DataFrame, similarity: Similarity, tile: int) -> DataFrame:
     """Step 1. Each bucket deals its tiles differently, so a large family's tiles interlock."""
-    item = F.struct("node", "sketch")
+    item = F.struct("mates", "node", "sketch")
     in_tile = Window.partitionBy("bucket", "tile").orderBy("sketch", "node")
     whole_tile = in_tile.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    hub = F.max_by(item, F.struct("mates", "node")).over(whole_tile)
-    candidates = (
+    offered = F.array(F.max(item).over(whole_tile), F.lag(item).over(in_tile))
+    different = F.col("node") != F.col("other.node")
+    best_first = Window.partitionBy("node", "role").orderBy(F.desc("count"), F.desc("other"))
+    return _distinct_pairs(
         members.withColumn("mates", F.sum(F.col("size") - 1).over(Window.partitionBy("node")))
         .withColumn("tile", _tile_among(F.col("size"), tile))
-        .select("node", "sketch", F.array(hub, F.lag(item).over(in_tile)).alias("others"))
-        .select("node", "sketch", F.explode("others").alias("other"))
+        .select("node", "sketch", offered.alias("others"))
+        .select("node", "sketch", F.posexplode("others").alias("role", "other"))
+        .where(different & similarity.close(F.col("sketch"), F.col("other.sketch")))
+        .select("node", "role", F.col("other").dropFields("sketch").alias("other"))
+        .repartition("node")
+        .groupBy("node", "role", "other")
+        .count()
+        .withColumn("rank", F.row_number().over(best_first))
+        .where(F.col("rank") <= FIRST_TRIES)
     )
-    different = F.col("node") != F.col("other.node")
-    close = similarity.close(F.col("sketch"), F.col("other.sketch"))
-    return _distinct_pairs(candidates.where(different & close))
 
 
-def _pairs_across_groups(members: DataFrame, similarity: Similarity, tile: int) -> DataFrame:
-    """Step 2."""
-    mixed_buckets = (
+def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold several groups, with the bucket's ``total``, the number of
+    those ``outside`` its largest group, and whether the member is ``inside`` that group."""
+    members = members.select("bucket", "node", "sketch", "label")
+    total, largest = F.sum("count"), F.max(F.struct("count", "label"))
+    buckets = (
         members.groupBy("bucket", "label")
         .count()
         .groupBy("bucket")
-        .agg(F.sum("count").alias("total"), F.max(F.struct("count", "label")).alias("largest"))
-        .where(F.col("total") > F.col("largest.count"))
+        .agg(total.alias("total"), largest.alias("main"))
+        .withColumn("outside", F.col("total") - F.col("main.count"))
+        .where(F.col("outside") > 0)
     )
-    members = lookup(members, mixed_buckets, ["bucket"])
-    total, inside = F.col("total"), F.col("label") == F.col("largest.label")
-    outside = total - F.col("largest.count")
-    everyone = members.select(
-        *("bucket", "node", "sketch", "label", inside.alias("inside")),
+    inside = F.col("label") == F.col("main.label")
+    return lookup(members, buckets, ["bucket"]).withColumn("inside", inside).drop("main")
+
+
+def _pairs_across_groups(
+    partners: DataFrame, members: DataFrame, similarity: Similarity, tile: int
+) -> DataFrame:
+    """Step 2, for the outsiders among ``members`` and all of ``partners``."""
+    total, outside = F.col("total"), F.col("outside")
+    everyone = partners.select(
+        *("bucket", "node", "sketch", "label", "inside"),
         _tile_among(total, tile).alias("row"),
         _every_tile(outside, tile).alias("column"),
     )
-    outsiders = members.where(~inside).select(
+    outsiders = members.where(~F.col("inside")).select(
         *("bucket", F.struct("node", "sketch", "label").alias("other")),
         _every_tile(total, tile).alias("row"),
         _tile_among(outside, tile).alias("column"),

@@ -168,7 +168,7 @@ class _SimilarSets(Similarity):
         Only shingles that another group has too can be shared with it. Counting those, for the
         members of crowded buckets, bounds every overlap exactly.
         """
-        crowded = F.col("size") > self.settings.crowded_bucket
+        crowded = F.col("total") > self.settings.crowded_bucket
         if members.where(crowded).isEmpty():
             return members
         nodes = materialize(members.where(crowded).select("node", "label").distinct())
