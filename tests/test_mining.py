@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from tests.building import dataset, records
 from tests.comparing import duckdb_over, table_of
@@ -52,9 +53,11 @@ def planted_shop(spark, *others: tuple):
 
 def test_topics_recover_planted_themes_and_flag_the_one_behind_complaints(spark):
     shop = planted_shop(spark, (-1, 1, 1, None))
-    poor, good = themes.review_topics(shop).orderBy("mean_rating").collect()
+    wordless, poor, good = themes.review_topics(shop).orderBy("review_count").collect()
+    assert (wordless.topic, wordless.review_count, wordless.complaint_share) == (None, 1, 1 / 201)
     assert sorted(poor.top_terms.split()) == sorted(PLANTED[1])
-    assert (poor.review_count, poor.complaint_share, poor.complaint_lift) == (200, 1, 3)
+    assert (poor.review_count, poor.complaint_share) == (200, 200 / 201)
+    assert poor.complaint_lift == pytest.approx(601 / 201)
     assert sorted(good.top_terms.split()) == sorted(PLANTED[5]) and good.complaints == 0
 
 
@@ -70,5 +73,9 @@ def test_copies_of_one_text_make_no_theme_but_are_counted(spark):
 
 def test_topics_single_out_complaints_in_every_large_category(spark, large_dir):
     result = table_of(review_topics(spark, large_dir))
+    reviews = duckdb_over(large_dir).sql("""
+        SELECT category, count(*) FROM shop_reviews JOIN shop_products USING (product_id)
+        GROUP BY ALL""").fetchall()
+    assert result.groupby("category").review_count.sum().to_dict() == dict(reviews)
     common = result[result.review_count >= 100]
     assert (common.groupby("category").complaint_lift.max() >= 3).all()

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, permutations
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import Window
@@ -167,6 +168,18 @@ def test_several_giant_groups_are_not_paired_up_either(spark):
     assert dict(counts.collect()) == {89_999: 60_000, 119_999: 60_000, 149_999: 30_000}
 
 
+def test_many_overlapping_giant_groups_cost_no_more_than_their_classes(spark):
+    """Pairing up these twelve groups would make 600 million pairs."""
+    random = Random(4)
+    homes = [frozenset(random.sample(range(12), 6)) for _ in range(20_000)]
+    homes += [frozenset(range(7))] * 3
+    groups = [[item for item, own in enumerate(homes) if home in own] for home in range(12)]
+    members = members_of(spark, groups + [{item} for item in range(len(homes))])
+    expected = [(a, b, 8, 8, 7) for a, b in combinations(range(20_000, 20_003), 2)]
+    with patch.object(overlap, "MAX_HELD_BACK", 1):
+        assert_same_rows(overlap.overlapping_pairs(members, min_shared=7), expected)
+
+
 def test_frequent_sets_are_exact(spark, limits):
     random = Random(3)
     groups = [set(random.sample(range(10), random.randint(1, 9))) for _ in range(40)]
@@ -206,3 +219,13 @@ def test_communities_find_cliques_joined_by_weak_links(spark):
     links = literal_rows(spark, strong + weak, "a long, b long, weight long")
     found = graph.name_by_smallest(graph.communities(links))
     assert_same_rows(found, [(node, clique[0], 8) for clique in cliques for node in clique])
+
+
+def test_communities_go_on_merging_until_the_modularity_stops_rising(spark):
+    ring = [(n, (n + 1) % 900, 1) for n in range(900)]
+    links = literal_rows(spark, ring, "a long, b long, weight long")
+    labels = dict(graph.communities(links).collect())
+    inside = sum(labels[a] == labels[b] for a, b, _ in ring) / 900
+    best_possible = 1 - 2 / 30
+    by_chance = sum((size / 900) ** 2 for size in Counter(labels.values()).values())
+    assert inside - by_chance > best_possible - 0.01

@@ -6,6 +6,8 @@ a topic model, this needs no fixed vocabulary and holds no model on one machine.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,26 +20,31 @@ from tillworks.operators.joins import lookup
 from tillworks.schema import HIGHEST_POOR_RATING, Dataset
 from tillworks.sources.scratch import materialize
 
-# Two words stand together if the second is at most this many content words after the first.
-REACH = 3
-# They are linked if that happens this many times as often as by chance, and too often to be an
-# accident: a likelihood-ratio statistic of 15 occurs by chance about once in 10,000 pairs.
-MIN_LIFT = 1.3
-MIN_SURPRISE = 15
-# The links that still arise by accident join two or three words, which is no theme.
-MIN_THEME_WORDS = 4
+
+@dataclass(frozen=True)
+class WordLinks:
+    """When two words are linked.
+
+    They stand together if the second is at most ``reach`` content words after the first. That
+    must happen ``min_lift`` times as often as by chance, and so often that accident would make
+    fewer than ``false_links`` such links among all the pairs of words that occur.
+    """
+
+    reach: int = 3
+    min_lift: float = 1.3
+    false_links: float = 1.0
 
 
-def review_topics(shop: Dataset, top_terms: int = 8) -> DataFrame:
+def review_topics(shop: Dataset, top_terms: int = 8, links: WordLinks = WordLinks()) -> DataFrame:
     """The themes of reviews in each category, and how strongly each goes with complaints.
 
-    A review with words counts for the theme that most of them belong to; ``topic`` is null if
-    none belongs to any. A complaint is a rating of 2 or less. ``complaint_share`` is the theme's
-    part of the category's complaints, and ``complaint_lift`` its complaint rate over the
+    Every review counts once, for the theme that most of its words belong to; ``topic`` is null
+    if it has no word of any. A complaint is a rating of 2 or less. ``complaint_share`` is the
+    theme's part of the category's complaints, and ``complaint_lift`` its complaint rate over the
     category's, so a lift above 1 marks a theme that drives them.
     """
     reviews = materialize(_with_content_words(with_product(shop.reviews, shop, "category")))
-    themes = materialize(word_themes(reviews.select("words")))
+    themes = materialize(word_themes(reviews.select("words"), links))
     complaints, rated = F.col("complaints"), F.col("rated")
     counts = materialize(
         _main_topics(reviews, themes)
@@ -66,16 +73,15 @@ def review_topics(shop: Dataset, top_terms: int = 8) -> DataFrame:
     )
 
 
-def word_themes(texts: DataFrame) -> DataFrame:
+def word_themes(texts: DataFrame, rule: WordLinks = WordLinks()) -> DataFrame:
     """Each ``word`` in the lists ``words`` that has a theme, with its ``strength`` and ``topic``.
 
     A topic is named after its strongest word.
     """
-    links = materialize(_word_links(texts))
+    links = materialize(_word_links(texts, rule))
     members = graph.strengths(graph.both_ways(links)).join(graph.communities(links), "node")
     strongest = F.max(F.struct("strength", "node"))["node"].alias("topic")
-    topics = members.groupBy("label").agg(strongest, F.count("*").alias("size"))
-    named = lookup(members, topics.where(F.col("size") >= MIN_THEME_WORDS), ["label"])
+    named = lookup(members, members.groupBy("label").agg(strongest), ["label"])
     return named.select(F.col("node").alias("word"), "strength", "topic")
 
 
@@ -86,11 +92,11 @@ def _with_content_words(reviews: DataFrame) -> DataFrame:
     return worded.select("review_id", "category", "rating", "words")
 
 
-def _word_links(texts: DataFrame) -> DataFrame:
+def _word_links(texts: DataFrame, rule: WordLinks) -> DataFrame:
     """Links between words ``a`` and ``b``, whose ``weight`` is their meetings beyond chance."""
     # Copies of a text are no further evidence, so each text counts once.
     placed = texts.distinct().select("words", F.posexplode("words").alias("place", "word"))
-    nearby = F.explode(F.slice("words", F.col("place") + 2, REACH)).alias("other")
+    nearby = F.explode(F.slice("words", F.col("place") + 2, rule.reach)).alias("other")
     pairs = materialize(
         placed.select("word", nearby)
         .groupBy(F.least("word", "other").alias("a"), F.greatest("word", "other").alias("b"))
@@ -103,17 +109,21 @@ def _word_links(texts: DataFrame) -> DataFrame:
 
     seen = F.col("weight")
     expected = F.col("uses_a") / pairs.agg(2 * F.sum("weight")).scalar() * F.col("uses_b")
-    surprise = 2 * (seen * F.log(seen / expected) - seen + expected)
-    return links.where((seen >= expected * MIN_LIFT) & (surprise >= MIN_SURPRISE)).select(
+    # By Chernoff's bound, chance reaches a surprise of s with a probability below exp(-s).
+    # The first meeting only brings a pair up, and is no evidence.
+    again = F.greatest(seen - 1, expected)
+    surprise = again * F.log(again / expected) - again + expected
+    needed = pairs.agg(F.log(F.count("*") / rule.false_links)).scalar()
+    return links.where((seen >= expected * rule.min_lift) & (surprise >= needed)).select(
         "a", "b", F.ceil(seen - expected).alias("weight")
     )
 
 
 def _main_topics(reviews: DataFrame, themes: DataFrame) -> DataFrame:
     review = ["review_id", "category", "rating"]
+    worded = reviews.select(*review, F.explode_outer(F.array_distinct("words")).alias("word"))
     return (
-        reviews.select(*review, F.explode(F.array_distinct("words")).alias("word"))
-        .join(themes, "word", "left")
+        lookup(worded, themes, ["word"], "left")
         .groupBy(*review, "topic")
         .agg(F.count("topic").alias("words"), F.sum("strength").alias("strength"))
         .groupBy(*review)

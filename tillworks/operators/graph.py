@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from tillworks.sources.scratch import materialize, release, supersede
 
 # If all nodes changed community at once, neighbours would keep swapping places.
 MOVING_PERCENT = 65
+# They still may by bad luck, so only this many sweeps in a row without a gain end the search.
+PATIENCE = 4
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -52,33 +56,59 @@ def connected_components(links: DataFrame) -> DataFrame:
     return _follow(merges)
 
 
-def communities(links: DataFrame, levels: int = 3, sweeps: int = 3, seed: int = 0) -> DataFrame:
+def communities(links: DataFrame, tolerance: float = 0.005, seed: int = 0) -> DataFrame:
     """Give each ``node`` of a graph with link ``weight``s the ``label`` of a dense community.
 
     This is the Louvain method (Blondel et al., 2008) with simultaneous moves. In each sweep a
     random part of the nodes joins the community that raises modularity most; after each level
-    the communities become the nodes.
+    the communities become the nodes. Sweeps and levels go on for as long as they can raise the
+    modularity by ``tolerance``.
     """
     edges = both_ways(links)
     total_weight = edges.agg(F.sum("weight")).first()[0] or 1
     merges = []
-    for level in range(levels):
-        if merges:
-            contracted = relabel(edges, merges[-1], "node", "neighbour")
-            edges = materialize(
-                contracted.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
-            )
-        nodes = strengths(edges).withColumn("label", F.col("node"))
-        for sweep in range(sweeps):
-            ticket = F.xxhash64(F.lit(f"{seed}:{level}:{sweep}"), "node")
-            may_move = F.pmod(ticket, 100) < MOVING_PERCENT
-            nodes = materialize(_sweep(nodes.withColumn("may_move", may_move), edges, total_weight))
-        merges.append(nodes.select("node", "label"))
-    return _follow(merges)
-
-
-def _sweep(nodes: DataFrame, edges: DataFrame, total_weight: int) -> DataFrame:
-    """Move each node that may move to the best of its own and its neighbours' communities."""
+    for level in count():
+        labels, gain = _settle(edges, total_weight, tolerance, f"{seed}:{level}")
+        merges.append(labels)
+        if gain < tolerance:
+            break
+        contracted = relabel(edges, labels, "node", "neighbour").groupBy("node", "neighbour")
+        edges = supersede(contracted.agg(F.sum("weight").alias("weight")), edges)
+    release(edges)
+    return _follow(merges).select("node", "label")
+
+
+def _settle(
+    edges: DataFrame, total_weight: int, tolerance: float, seed: str
+) -> tuple[DataFrame, float]:
+    """The best labelling that sweeps reach from lone nodes, and the modularity that it gains.
+
+    They end when no move is worth making, or when the nodes have only been trading places.
+    """
+    nodes = strengths(edges).withColumn("label", F.col("node"))
+    spent, scores = [], []
+    for sweep in count():
+        nodes = materialize(_with_best_moves(nodes, edges, total_weight))
+        score, hope = (total or 0 for total in nodes.agg(F.sum("fit"), F.sum("hope")).first())
+        if not scores or score > max(scores):
+            release(*spent)
+            best = nodes
+        spent.append(nodes)
+        scores.append(score)
+        stuck = sweep >= PATIENCE and max(scores) < max(scores[:-PATIENCE]) + tolerance
+        if hope < tolerance or stuck:
+            release(*(table for table in spent if table is not best))
+            return best, max(scores) - scores[0]
+        may_move = F.pmod(F.xxhash64(F.lit(f"{seed}:{sweep}"), "node"), 100) < MOVING_PERCENT
+        label = F.when(may_move, F.col("choice")).otherwise(F.col("label"))
+        nodes = nodes.select("node", "strength", label.alias("label"))
+
+
+def _with_best_moves(nodes: DataFrame, edges: DataFrame, total_weight: int) -> DataFrame:
+    """Add each node's ``choice`` among its own and its neighbours' communities.
+
+    ``fit`` is its part of the modularity, but for a constant, and ``hope`` what the move adds.
+    """
     outward = edges.where(F.col("node") != F.col("neighbour"))
     pulls = (
         relabel(outward, nodes, "neighbour")
@@ -90,12 +120,16 @@ def _sweep(nodes: DataFrame, edges: DataFrame, total_weight: int) -> DataFrame:
     masses = nodes.groupBy(F.col("label").alias("option")).agg(F.sum("strength").alias("mass"))
     stays = F.col("option") == F.col("label")
     mass_of_others = F.col("mass") - F.when(stays, F.col("strength")).otherwise(0)
-    gain = F.col("pull") - F.col("strength") / total_weight * mass_of_others
+    fit = (F.col("pull") - F.col("strength") / total_weight * mass_of_others) / total_weight
+    present = F.max(F.when(stays, fit))
     return (
         lookup(lookup(pulls, masses, ["option"]), nodes, ["node"])
-        .where(stays | F.col("may_move"))
-        .groupBy("node", "strength")
-        .agg(F.max(F.struct(gain, stays, "option"))["option"].alias("label"))
+        .groupBy("node", "strength", "label")
+        .agg(
+            F.max(F.struct(fit, stays, "option"))["option"].alias("choice"),
+            present.alias("fit"),
+            (2 * (F.max(fit) - present)).alias("hope"),
+        )
     )
 
 
@@ -139,15 +173,13 @@ def shared_group_pagerank(groups: Groups, iterations: int, damping: float = 0.85
     scores = items.withColumn("score", F.lit(1 / item_count))
     for _ in range(iterations):
         payments = scores.selectExpr("item", "score / strength AS payment")
-        paid_in = groups.large.join(payments, "item")
+        paid_in = lookup(groups.large, payments, ["item"])
         pots = paid_in.groupBy("group").agg(F.sum(payment).alias("pot"))
         from_pots = lookup(paid_in, pots, ["group"]).selectExpr("item", "pot - payment AS inflow")
-        over_links = groups.links_in_small.join(payments, "item").selectExpr(
+        over_links = lookup(groups.links_in_small, payments, ["item"]).selectExpr(
             "partner AS item", "weight * payment AS inflow"
         )
-        scores = materialize(
-            union_all([over_links, from_pots, items], fill_missing=True)
-            .groupBy("item")
-            .agg(F.max("strength").alias("strength"), new_score.alias("score"))
-        )
+        inflows = union_all([over_links, from_pots, items], fill_missing=True).groupBy("item")
+        updated = inflows.agg(F.max("strength").alias("strength"), new_score.alias("score"))
+        scores = supersede(updated, scores)
     return scores.select("item", "score")

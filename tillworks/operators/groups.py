@@ -75,24 +75,33 @@ class Groups:
         return pairs.union(pairs.select("b", "a", "count")).toDF("item", "partner", "weight")
 
 
-def pair_up(left: DataFrame, right: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+def pair_up(
+    left: DataFrame, right: DataFrame | None = None, carried: Sequence[str] = ()
+) -> DataFrame:
     """Each item ``a`` of ``left`` with each ``b`` of ``right`` in the same large group.
 
+    Without ``right``, each item of ``left`` meets itself and every other once, in either order.
     A group is cut into tiles of bounded size, which go to different tasks. The ``carried``
     columns of both sides come along, with ``_a`` and ``_b`` after their names.
     """
-    tiles = F.ceil(F.col("size") / TILE_SIDE).cast("int")
-    tile = ["group", "row", "column"]
+    last = F.ceil(F.col("size") / TILE_SIDE).cast("int") - 1
+    own, tile = F.pmod(F.hash("item"), last + 1), ["group", "row", "column"]
+    everywhere = F.sequence(F.lit(0), last)
 
-    def spread(members: DataFrame, name: str, own_axis: str, other_axis: str) -> DataFrame:
+    def spread(members: DataFrame, name: str, own_axis: str, others: Column) -> DataFrame:
         placed = members.select(
             "group",
             F.col("item").alias(name),
             *(F.col(column).alias(f"{column}_{name}") for column in carried),
-            F.pmod(F.hash("item"), tiles).alias(own_axis),
-            F.explode(F.sequence(F.lit(0), tiles - 1)).alias(other_axis),
+            own.alias(own_axis),
+            F.explode(others).alias("column" if own_axis == "row" else "row"),
         )
         # Few bytes in make many rows out, so adaptive execution must not merge these partitions.
         return placed.repartition(shuffle_partitions(members.sparkSession), *tile).hint("merge")
 
-    return spread(left, "a", "row", "column").join(spread(right, "b", "column", "row"), tile)
+    if right is not None:
+        rows = spread(left, "a", "row", everywhere)
+        return rows.join(spread(right, "b", "column", everywhere), tile)
+    rows = spread(left, "a", "row", F.sequence(own, last))
+    columns = spread(left, "b", "column", F.sequence(F.lit(0), own))
+    return rows.join(columns, tile).where("row < column OR a <= b")

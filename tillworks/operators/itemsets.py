@@ -15,7 +15,7 @@ from tillworks.operators.frames import union_all
 from tillworks.operators.groups import Groups
 from tillworks.operators.joins import lookup
 from tillworks.operators.overlap import overlapping_pairs
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import materialize, release, supersede
 
 
 def frequent_sets(groups: Groups, min_groups: int) -> DataFrame:
@@ -35,16 +35,19 @@ def frequent_sets(groups: Groups, min_groups: int) -> DataFrame:
     levels = [singles.where(is_frequent), pairs]
     nothing_picked = groups.small.select(F.slice("items", 1, 0), "items").toDF("picked", "rest")
     occurrences = _pick_one_more(_pick_one_more(nothing_picked))
+    promising = nothing_picked
     for size in count(3):
         candidates = materialize(_extend(levels[-1], pairs, size))
         if candidates.isEmpty():
+            release(candidates, promising)
             return union_all(levels)
-        promising = _among(occurrences.where(F.size("rest") > 0), levels[-1])
-        occurrences = _pick_one_more(materialize(promising.drop("items")))
+        extensible = _among(occurrences.where(F.size("rest") > 0), levels[-1])
+        promising = supersede(extensible.drop("items"), promising)
+        occurrences = _pick_one_more(promising)
         holders = _among(occurrences, candidates).select("items")
         holders = holders.union(_large_holders(candidates, groups, size))
         counted = holders.groupBy("items").agg(F.count("*").alias("groups"))
-        levels.append(materialize(counted.where(is_frequent)))
+        levels.append(supersede(counted.where(is_frequent), candidates))
 
 
 def _extend(smaller: DataFrame, pairs: DataFrame, size: int) -> DataFrame:

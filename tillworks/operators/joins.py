@@ -15,7 +15,7 @@ def lookup(
     how: str = "inner",
     nulls_match: bool = False,
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` that has one row per key.
+    """Join ``rows`` to a ``table`` that has few rows per key, usually one.
 
     Spark broadcasts ``table`` if it measures it as small. Otherwise adaptive execution cuts
     each hot partition of ``rows`` into pieces and gives every piece the matching table rows.

@@ -4,6 +4,9 @@ Pairing up the members of every group is quadratic in the largest group. Prefix
 (Chaudhuri, Ganti and Kaushik, 2006) avoids that: a pair that must share k groups also meets
 outside the k - 1 largest groups of either item. Those groups are held back. They are never
 paired up, only probed for the pairs that were found elsewhere.
+
+Where many large groups overlap, the items that are in just the same ones form a class. Only one
+item of each class is paired up, and its pairs stand for those of all the members.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworks.functions.money import or_zero
 from tillworks.operators.frames import union_all
 from tillworks.operators.groups import Groups, pair_up
 from tillworks.operators.joins import lookup
@@ -40,29 +44,81 @@ def overlapping_pairs(
     own, fewest = F.col("groups"), max(min_shared, min_groups)
     with_any_partner = F.greatest(must_share(own, whole), must_share(own + fewest, whole + part))
     frequent = groups.item_counts().where(own >= fewest)
-    items = materialize(_hold_back(frequent, groups, with_any_partner - 1))
-
-    exposed = groups.large.join(items, "item").where(~F.array_contains("held", F.col("group")))
-    in_large = pair_up(exposed, exposed, ["groups"]).where((F.col("a") < F.col("b")) & within_reach)
-    met = groups.pairs_in_small().union(in_large.select("a", "b")).groupBy("a", "b").count()
-    for side in ("a", "b"):
-        met = met.join(items.toDF(side, f"groups_{side}", f"large_{side}", f"held_{side}"), side)
-
+    items = _hold_back(frequent, groups, with_any_partner - 1)
+    # Under a Jaccard limit, what an item needs of a partner depends on its number of groups too.
+    items = materialize(_with_leaders(items, groups, ["groups"] if part else []))
+
+    def described(pairs: DataFrame) -> DataFrame:
+        for side in "ab":
+            details = items.toDF(side, *(f"{name}_{side}" for name in items.columns[1:]))
+            pairs = lookup(pairs, details, [side])
+        return pairs.where(within_reach)
+
+    leaders = items.where(F.col("item") == F.col("leader"))
+    exposed = groups.large.join(leaders, "item").where(~F.array_contains("held", F.col("group")))
+    sizes = exposed.groupBy("group").agg(F.count("*").alias("size"))
+    of_classes = materialize(
+        pair_up(lookup(exposed.drop("size"), sizes, ["group"]), carried=["groups"])
+        .where(within_reach)
+        .groupBy(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
+        .agg(F.count("*").alias("exposed"))
+    )
+    classes = {"low": F.least("leader_a", "leader_b"), "high": F.greatest("leader_a", "leader_b")}
+    in_small = described(groups.pairs_in_small().groupBy("a", "b").count()).withColumns(classes)
+    in_small = in_small.where(F.col("count") + F.least("large_a", "large_b") >= needed)
+    in_large = of_classes.selectExpr("low AS a", "high AS b", "exposed", "true AS whole_classes")
+    met = [lookup(in_small, of_classes, list(classes), "left"), described(in_large)]
+    meetings = or_zero("count") + or_zero("exposed")
+    met = union_all(met, fill_missing=True).withColumn("count", meetings)
+    return _for_all_members(_with_held_groups(met, groups, needed), items)
+
+
+def _with_leaders(items: DataFrame, groups: Groups, also_equal: list[str]) -> DataFrame:
+    """Add ``leader``: the lowest item that is in just the same large groups, by a 128-bit hash."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "group")) for half in range(2)]
+    marks = groups.large.groupBy("item").agg(F.array(halves).alias("mark"))
+    marked, same = marks.join(items, "item"), ["mark", *also_equal]
+    leaders = lookup(marked, marked.groupBy(same).agg(F.min("item").alias("leader")), same)
+    led = items.join(leaders.select("item", "leader"), "item", "left")
+    return led.withColumn("leader", F.coalesce("leader", "item"))
+
+
+def _with_held_groups(met: DataFrame, groups: Groups, needed: Column) -> DataFrame:
+    """The pairs whose ``count`` reaches ``needed`` as ``shared``, with the groups held back."""
     # Both items hold back from the same ranking, so one of the two lists has all that was missed.
     longer_list = F.greatest(F.size("held_a"), F.size("held_b"))
     at_most = F.col("count") + F.least(longer_list, "large_a", "large_b")
-    probes = met.where(within_reach & (at_most >= needed)).withColumn(
+    probes = met.where(at_most >= needed).withColumn(
         "group", F.explode_outer(F.array_union("held_a", "held_b"))
     )
     partner = F.when(F.array_contains("held_a", F.col("group")), F.col("b")).otherwise(F.col("a"))
     return (
         lookup(probes.withColumn("item", partner), groups.large, ["item", "group"], "left")
-        .groupBy("a", "b", "groups_a", "groups_b")
+        .groupBy("a", "b", "groups_a", "groups_b", "whole_classes")
         .agg((F.max("count") + F.count("size")).alias("shared"))
         .where(F.col("shared") >= needed)
     )
 
 
+def _for_all_members(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """Replace each pair of classes by those of their members, which may share small groups too."""
+    members = pairs.where("whole_classes")
+    for side in "ab":
+        of_leader = items.selectExpr(f"leader AS {side}", f"(item, groups) AS member_{side}")
+        members = lookup(members, of_leader, [side])
+    first, second = F.least("member_a", "member_b"), F.greatest("member_a", "member_b")
+    members = members.where(first != second).select(
+        first["item"], second["item"], first["groups"], second["groups"], "shared"
+    )
+    return (
+        pairs.where(F.isnull("whole_classes"))
+        .drop("whole_classes")
+        .union(members)
+        .groupBy("a", "b", "groups_a", "groups_b")
+        .agg(F.max("shared").alias("shared"))
+    )
+
+
 def _hold_back(items: DataFrame, groups: Groups, allowed: Column) -> DataFrame:
     """Add ``held``: the item's largest groups, up to the ``allowed`` number."""
     count = F.least(allowed, F.lit(MAX_HELD_BACK)).cast("int")
