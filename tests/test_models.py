@@ -17,6 +17,7 @@ from tillworks.functions.dates import days_before_latest
 from tillworks.models import customers, orders, products, queries, reviews
 from tillworks.schema import Dataset
 from tillworks.sources.folder import read_shop
+from tillworks.sources.scratch import materialize
 
 
 def area_under_curve(outcomes: pd.Series, scores: pd.Series) -> float:
@@ -50,6 +51,21 @@ def test_the_spend_forecast_finds_the_top_customers(spark, data_dir):
     assert sorted(zip(result.customer_id, result.actual_spend)) == sorted(truth)
 
 
+@pytest.mark.parametrize(("days", "attainable"), [(175, 0.69), (200, 0.71), (270, 0.75)])
+def test_churn_and_spend_stay_calibrated_on_a_short_history(spark, large_dir, days, attainable):
+    """``attainable`` is the area that boosted trees reach when fitted on the true outcomes."""
+    shop = read_shop(spark, large_dir)
+    recent = F.col("order_date") > days_before_latest(shop.orders, "order_date", days)
+    shop = shop.replacing(orders=materialize(shop.orders.where(recent)))
+    churn = table_of(customers.customer_churn(shop))
+    assert area_under_curve(churn.churned, churn.churn_probability) >= attainable - 0.05
+    assert abs(churn.churn_probability.mean() - churn.churned.mean()) <= 0.1
+    spend = table_of(customers.customer_spend_forecast(shop)).astype(float)
+    top = spend.nlargest(math.ceil(len(spend) / 10), "predicted_spend")
+    assert top.actual_spend.sum() >= 0.25 * spend.actual_spend.sum()
+    assert spend.predicted_spend.sum() == pytest.approx(spend.actual_spend.sum(), rel=0.4)
+
+
 def test_cancellations_are_ranked_better_than_by_chance(spark, data_dir):
     result = table_of(queries.order_cancellation_risk(spark, data_dir))
     assert result.order_id.is_unique

@@ -19,12 +19,21 @@ ORDER_VALUE_PRIOR = 8
 
 
 def customer_churn(shop: Dataset, horizon_days: int = 90, backtest: bool = True) -> DataFrame:
-    """The chance that a customer places no order for ``horizon_days``."""
+    """The chance that a customer places no order for ``horizon_days``.
+
+    It follows from their order rate, corrected by how such customers behaved one horizon earlier.
+    """
     orders = shop.orders.withColumn("revenue", F.lit(None).cast(MONEY))
     earlier, current = _snapshots(orders, shop, horizon_days, backtest)
     churned = F.col("next_orders") == 0
-    chance = fit_glm(earlier, _habits(), churned, "binomial").alias("churn_probability")
-    result = current.select("customer_id", churned.alias("churned"), chance)
+    shape, expected = _order_rate(current, horizon_days)
+    # The chance of no order at that uncertain rate, kept just inside 0 and 1.
+    guess = 0.001 + 0.998 * (1 + expected / shape) ** -shape
+    caution = _caution(earlier, horizon_days)
+    chance = fit_glm(earlier, _habits(), churned, "binomial", guess, caution)
+    result = current.select(
+        "customer_id", churned.alias("churned"), chance.alias("churn_probability")
+    )
     return result if backtest else result.drop("churned")
 
 
@@ -34,7 +43,8 @@ def customer_spend_forecast(
     """Each buyer's spend over ``horizon_days``: their expected orders times their usual value."""
     orders = valued_orders(shop, keep_empty=True)
     earlier, current = _snapshots(orders, shop, horizon_days, backtest)
-    expected_orders = fit_glm(earlier, _habits(), F.col("next_orders"), "poisson")
+    guess, caution = _order_rate(current, horizon_days)[1], _caution(earlier, horizon_days)
+    expected_orders = fit_glm(earlier, _habits(), F.col("next_orders"), "poisson", guess, caution)
     shop_average = current.agg(ratio(F.sum("spent"), F.sum("paid_orders"))).scalar()
     usual_value = ratio(
         F.col("spent") + shop_average * ORDER_VALUE_PRIOR, F.col("paid_orders") + ORDER_VALUE_PRIOR
@@ -77,6 +87,24 @@ def _snapshots(
     return snapshots.where("horizons_back = 1"), snapshots.where("horizons_back = 0")
 
 
+def _order_rate(snapshot: DataFrame, horizon_days: int) -> tuple[Column, Column]:
+    """The shape and the mean of a gamma distribution for a customer's orders per horizon.
+
+    Their repeat orders count over the days since their first, with one more order that took as
+    long as the shop's repeat orders do on average. This needs no labels, so any history will do.
+    """
+    days, repeats = snapshot.agg(F.sum("tenure"), F.sum(F.col("orders") - 1)).first()
+    usual_gap = ((days or 0) + horizon_days) / ((repeats or 0) + 1)
+    return F.col("orders"), F.col("orders") * horizon_days / (F.col("tenure") + usual_gap)
+
+
+def _caution(earlier: DataFrame, horizon_days: int) -> float:
+    """The prior's weight. Examples from a history that was much shorter than today's say little,
+    however many they are, since their habits do not cover the range of today's."""
+    examples, days = earlier.agg(F.count("*"), or_zero(F.max("tenure"))).first()
+    return 5 + examples * (horizon_days / (days + 1)) ** 4 / 10
+
+
 def _habits() -> list[Column]:
     """How long, how often and how lately a customer has ordered, and how overdue they are."""
     daily_pace = F.col("orders") / (F.col("tenure") - F.col("recency") + 60)

@@ -1,4 +1,4 @@
-"""Spark ML's generalised linear model, made safe for very small histories."""
+"""A generalised linear model that corrects a baseline, as far as its examples justify."""
 
 from __future__ import annotations
 
@@ -10,9 +10,10 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.sources.scratch import materialize
+from tillworks.operators.frames import literal_rows
+from tillworks.sources.scratch import materialized
 
-MIN_EXAMPLES = 30
+# This only keeps the exponential from overflowing.
 MAX_LOG_PREDICTION = 30.0
 
 
@@ -21,25 +22,33 @@ def fit_glm(
     features: Sequence[Column],
     label: Column,
     family: Literal["binomial", "poisson"],
+    baseline: Column,
+    prior_weight: float = 5.0,
 ) -> Column:
     """Fit a probability or a count, and return the prediction as an expression over ``features``.
 
-    Reweighted least squares needs only a handful of passes over the examples. With too few of
-    them, or only one outcome, the prediction is their mean.
+    ``baseline`` is a guess that needs no labels, and the model scales its odds or its count. For
+    each coefficient, imaginary examples of ``prior_weight`` say that the guess is already right.
+    So one method serves every size: no examples leave the baseline as it is, and many outweigh
+    the prior. Reweighted least squares needs only a handful of passes over them.
     """
-    training = materialize(
-        examples.select(
-            F.array([feature.cast("double") for feature in features]).alias("features"),
-            label.cast("double").alias("label"),
-        )
+    spark, terms = examples.sparkSession, [F.lit(1.0), *features]
+    offset = F.log(baseline / (1 - baseline) if family == "binomial" else baseline)
+    neutral = 0.5 if family == "binomial" else 1.0
+    imaginary = [
+        ([sign * (place == own) for place in range(len(terms))], neutral, 0.0, prior_weight / 2)
+        for own in range(len(terms))
+        for sign in (-1.0, 1.0)
+    ]
+    columns = "features array<double>, label double, offset double, weight double"
+    real = examples.select(F.array(terms), label.cast("double"), offset, F.lit(1.0))
+    learner = GeneralizedLinearRegression(
+        family=family, fitIntercept=False, offsetCol="offset", weightCol="weight", tol=1e-3
     )
-    count, mean, spread = training.agg(F.count("*"), F.avg("label"), F.stddev_pop("label")).first()
-    if count < MIN_EXAMPLES or not spread:
-        return F.lit(mean or 0.0)
-
-    learner = GeneralizedLinearRegression(family=family, regParam=1e-4, maxIter=15, tol=1e-3)
-    model = learner.fit(training.withColumn("features", array_to_vector("features")))
-    terms = zip(features, model.coefficients.toArray().tolist(), strict=True)
-    linear = sum((feature * weight for feature, weight in terms), F.lit(model.intercept))
+    with materialized(spark, literal_rows(spark, imaginary, columns).union(real)) as training:
+        model = learner.fit(training.withColumn("features", array_to_vector("features")))
+
+    weighted = zip(terms, model.coefficients.toArray().tolist(), strict=True)
+    linear = sum((term * weight for term, weight in weighted), offset)
     odds = F.exp(F.least(linear, F.lit(MAX_LOG_PREDICTION)))
     return odds / (1 + odds) if family == "binomial" else odds

@@ -13,8 +13,6 @@ from tillworks.functions.text import words
 from tillworks.operators.joins import lookup
 from tillworks.sources.scratch import materialize
 
-# A word counts only if its likelihood-ratio statistic against the labels is this far above chance,
-# which is about 1 per label. The many other words would otherwise drown the few telling ones.
 MIN_SURPRISE = 8
 # A label's own word frequencies weigh this many times the overall ones, which smooth them.
 LABEL_WEIGHT = 10
@@ -25,8 +23,14 @@ SCORE_UNIT = 1e-6
 _ANY_TEXT = ""
 
 
-def fit(examples: DataFrame, text: Column, label: str) -> DataFrame:
-    """The model: per telling ``word`` and ``label``, a ``weight`` and the label's ``prior``."""
+def fit(
+    examples: DataFrame, text: Column, label: str, min_surprise: float = MIN_SURPRISE
+) -> DataFrame:
+    """The model: per telling ``word`` and ``label``, a ``weight`` and the label's ``prior``.
+
+    A word is telling if its likelihood-ratio statistic against the labels is ``min_surprise``
+    above chance, which is about 1 per label. The many other words would drown the telling ones.
+    """
     word, seen = F.col("word"), F.col("count")
     counts = materialize(
         examples.select(F.col(label).alias("label"), _each_word(text))
@@ -44,7 +48,7 @@ def fit(examples: DataFrame, text: Column, label: str) -> DataFrame:
     telling = (
         cells.groupBy("word")
         .agg((2 * F.sum(seen * F.log(seen / F.col("chance"))) - F.count("*")).alias("surprise"))
-        .where(F.col("surprise") >= MIN_SURPRISE)
+        .where(F.col("surprise") >= min_surprise)
     )
     weight = _as_score(F.log1p(LABEL_WEIGHT * seen / (F.col("chance") + 1))).alias("weight")
     evidence = lookup(cells, telling, ["word"]).select("word", "label", "prior", weight)
@@ -60,7 +64,7 @@ def score(model: DataFrame, rows: DataFrame, text: Column, *kept: str) -> DataFr
     """
     worded = rows.select(*kept, _each_word(text))
     return (
-        worded.join(model, "word", "left")
+        lookup(worded, model, ["word"], "left")
         .where(F.isnotnull("label") | (F.col("word") == _ANY_TEXT))
         .groupBy(*kept, "label")
         .agg((F.max("prior") + F.sum("weight")).alias("score"))

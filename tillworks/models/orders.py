@@ -75,7 +75,7 @@ def order_cancellation_risk(shop: Dataset, horizon_days: int = 90) -> DataFrame:
     traits = ("customer_id", "payment_method")
     for trait in traits:
         record = F.struct(F.count("*").alias("orders"), F.count_if("cancelled").alias("cancelled"))
-        records = known.groupBy(trait).agg(record.alias(f"{trait}_record"))
+        records = materialize(known.groupBy(trait).agg(record.alias(f"{trait}_record")))
         orders = lookup(orders, records, [trait], "left", nulls_match=True)
 
     def log_odds(trait: str) -> Column:
@@ -84,10 +84,11 @@ def order_cancellation_risk(shop: Dataset, horizon_days: int = 90) -> DataFrame:
         others = or_zero(record["orders"]) - own.cast("int")
         cancelled = or_zero(record["cancelled"]) - (own & F.col("cancelled")).cast("int")
         rate = (cancelled + shop_rate * CANCEL_RATE_PRIOR) / (others + CANCEL_RATE_PRIOR)
-        return F.log(rate / (1 - rate))
+        return F.log(rate / (1 - rate) * (1 - shop_rate) / shop_rate)
 
     features = [log_odds(trait) for trait in traits]
-    chance = fit_glm(orders.where("known"), features, F.col("cancelled"), "binomial")
+    examples = orders.where("known")
+    chance = fit_glm(examples, features, F.col("cancelled"), "binomial", F.lit(shop_rate))
     return orders.where(~F.col("known")).select(
         "order_id", "cancelled", chance.alias("cancel_probability")
     )

@@ -16,28 +16,34 @@ from tillworks.schema import Dataset
 from tillworks.sources.scratch import materialize
 
 PAIR = ["customer_id", "product_id"]
-# A rule "who orders A also orders B" needs this many orders with both, and this share of A's.
-MIN_SUPPORT = 3
-MIN_CONFIDENCE = 0.03
 # Imaginary orders of A without B, so that rarely sold products have less say.
 CONFIDENCE_PRIOR = 10
 
 
-def product_recommendations(shop: Dataset, count: int = 10, holdout_days: int = 90) -> DataFrame:
+def product_recommendations(
+    shop: Dataset,
+    count: int = 10,
+    holdout_days: int = 90,
+    min_support: int = 3,
+    min_confidence: float = 0.03,
+) -> DataFrame:
     """Recommend ``count`` products to each buyer that they have not bought, best first.
 
     Association rules are mined from all baskets, and each purchase votes through all its rules.
     A customer with too few votes gets the most widely bought products to fill the list. Ties go
     to the lower product id. The last ``holdout_days`` are left out, to test against; pass 0 to
     learn from everything.
+
+    A rule "who orders A also orders B" needs ``min_support`` orders with both, and these must be
+    at least ``min_confidence`` of A's orders.
     """
     cutoff = days_before_latest(shop.orders, "order_date", holdout_days)
     lines = with_order(shop.order_items, shop, "customer_id", "order_date")
     lines = materialize(lines.where(F.col("order_date") <= cutoff).select("order_id", *PAIR))
     bought = materialize(lines.select(*PAIR).distinct())
 
-    rules = materialize(_association_rules(lines))
-    votes = bought.withColumnRenamed("product_id", "source").join(rules, "source")
+    rules = materialize(_association_rules(lines, min_support, min_confidence))
+    votes = lookup(bought.withColumnRenamed("product_id", "source"), rules, ["source"])
     # A purchase is a row without a score, which vetoes the product in the same aggregate.
     unbought = (
         votes.unionByName(bought, allowMissingColumns=True)
@@ -65,7 +71,7 @@ def _best(scored: DataFrame, count: int) -> DataFrame:
     return scored.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= count)
 
 
-def _association_rules(lines: DataFrame) -> DataFrame:
+def _association_rules(lines: DataFrame, min_support: int, min_confidence: float) -> DataFrame:
     """The rules from a ``source`` to a ``product_id``. Their ``score`` is confidence in millionths.
 
     Whole numbers add up the same in any order, so ties do not depend on the partitioning.
@@ -76,9 +82,9 @@ def _association_rules(lines: DataFrame) -> DataFrame:
         score = F.ceil(confidence * 1e6).alias("score")
         return F.struct(F.col(source).alias("source"), F.col(target).alias("product_id"), score)
 
-    pairs = overlapping_pairs(baskets(lines), min_shared=MIN_SUPPORT)
+    pairs = overlapping_pairs(baskets(lines), min_shared=min_support)
     rules = pairs.select(F.inline(F.array(direction("a", "b"), direction("b", "a"))))
-    return rules.where(F.col("score") >= MIN_CONFIDENCE * 1e6)
+    return rules.where(F.col("score") >= min_confidence * 1e6)
 
 
 def _popular_unbought(purchases: DataFrame, everyone: DataFrame, count: int) -> DataFrame:
@@ -99,12 +105,14 @@ def _popular_unbought(purchases: DataFrame, everyone: DataFrame, count: int) ->
     )
 
 
-def product_category_classifier(shop: Dataset, holdout_days: int = 180) -> DataFrame:
+def product_category_classifier(
+    shop: Dataset, holdout_days: int = 180, min_surprise: float = naive_bayes.MIN_SURPRISE
+) -> DataFrame:
     """Suggest a category, from name and description, for the newest and the undated products."""
     cutoff = days_before_latest(shop.products, "created_date", holdout_days)
     established = F.coalesce(F.col("created_date") <= cutoff, F.lit(False))
     text, product = F.concat_ws(" ", "product_name", "description"), ["product_id", "category"]
-    model = naive_bayes.fit(shop.products.where(established), text, "category")
+    model = naive_bayes.fit(shop.products.where(established), text, "category", min_surprise)
     return (
         naive_bayes.score(model, shop.products.where(~established), text, *product)
         .groupBy(*product)
