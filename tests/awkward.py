@@ -11,7 +11,7 @@ from pathlib import Path
 from random import Random
 
 from tests.building import SMALL_SHOP, csv_record, write_parquet
-from tillworks.schema import CSV_RECORDS, ORDER_CHANGES, STATUSES, TABLES
+from tillworks.schema import CSV_RECORDS, ERASURE_REQUESTS, ORDER_CHANGES, STATUSES, TABLES
 
 TEXTS = ["", " ", "NA", " padded ", 'say "hi"', "a,b", "back\\slash"]
 TEXTS += ["two\nlines", "cr\r\nlf", "é😀"]
@@ -29,7 +29,7 @@ def write_empty_folder(folder: Path) -> str:
     for table in TABLES.values():
         for prefix in ("shop_", "stage_"):
             write_parquet(folder / f"{prefix}{table.name}.parquet", table, [])
-    for table in (ORDER_CHANGES, CSV_RECORDS):
+    for table in (ORDER_CHANGES, CSV_RECORDS, ERASURE_REQUESTS):
         write_parquet(folder / f"{table.name}.parquet", table, [])
     return str(folder)
 
@@ -42,6 +42,7 @@ def write_awkward_folder(folder: Path, seed: int = 1) -> str:
         write_parquet(folder / f"stage_{name}.parquet", table, maker.staged(name, stored))
     write_parquet(folder / "order_changes.parquet", ORDER_CHANGES, maker.changes(400))
     write_parquet(folder / "csv_records.parquet", CSV_RECORDS, maker.deliveries())
+    write_parquet(folder / "erasure_requests.parquet", ERASURE_REQUESTS, maker.requests(14))
     return str(folder)
 
 
@@ -135,6 +136,13 @@ class RowMaker(Random):
             )
         return self.sample(rows + self.choices(rows, k=count // 5), count + count // 5)
 
+    def requests(self, count: int) -> list[dict]:
+        askers = [None, 5001, *(self.parent("customers") for _ in range(count))]
+        return [
+            dict(zip(ERASURE_REQUESTS.columns, (number, asker, self.maybe(self.day(), 0.7))))
+            for number, asker in enumerate(askers)
+        ]
+
     def deliveries(self) -> list[dict]:
         def files(**changed: list[dict]) -> list[tuple[str, str]]:
             tables = (SMALL_SHOP | changed).items()

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
@@ -70,3 +73,34 @@ def executed_plan(frame: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         frame.explain()
     return printed.getvalue()
+
+
+def all_executed_plans(job: Callable[[], DataFrame]) -> str:
+    """Like ``executed_plan``, with the plans of everything that the job stores on the way."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer: DataFrameWriter, *args) -> None:
+        plans.append(executed_plan(writer._df))
+        write(writer, *args)
+
+    with patch.object(DataFrameWriter, "parquet", explain_and_write):
+        result = job()
+    return "".join([*plans, executed_plan(result)])
+
+
+def rows_scanned(frame: DataFrame) -> int:
+    """Run a query that has no shuffle, and count the rows that its scan took from the files."""
+    frame.collect()
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def jobs_started(spark: SparkSession, action: Callable[[], object]) -> int:
+    context, group = spark.sparkContext, uuid4().hex
+    context.setJobGroup(group, "counted")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))

@@ -6,7 +6,7 @@ import pytest
 
 from tests.building import SMALL_SHOP, records, write_csv_folder, write_parquet
 from tillworks.cli import main
-from tillworks.schema import ORDER_CHANGES
+from tillworks.schema import ERASURE_REQUESTS, ORDER_CHANGES
 
 
 @pytest.fixture
@@ -96,3 +96,16 @@ def test_a_masked_subset_holds_no_real_email(command, shop, warehouse, tmp_path)
     masked = command("query", "mailing_list", tmp_path / "small")
     assert masked.count("@") == 5
     assert not [row for row in SMALL_SHOP["customers"] if row["email"] in masked]
+
+
+def test_the_nightly_run_erasure_and_account_merge(command, shop, warehouse, tmp_path):
+    export = write_csv_folder(tmp_path / "export", SMALL_SHOP | {"reviews": [{"rating": "junk"}]})
+    feed, requests = tmp_path / "feed.parquet", tmp_path / "requests.parquet"
+    write_parquet(feed, ORDER_CHANGES, [])
+    write_parquet(requests, ERASURE_REQUESTS, [{"request_id": 1, "customer_id": 2}])
+    warehouse.copy_in(shop)
+    totals = command("nightly", export, feed, requests, warehouse.root, tmp_path / "results")
+    assert "|erase|order_items|5|75.01|" in totals
+    assert "|2|NULL|true|2|3|0|20.00|" in command("erase", requests, warehouse.root)
+    assert "|customers|4|" in command("unite", warehouse.root)
+    assert "|price|decimal(18,2)|" in command("read", f"{export}/products.csv", tmp_path / "typed")

@@ -87,7 +87,7 @@ def test_one_file_with_line_breaks_in_fields_is_read_by_many_tasks(
 def test_an_unclosed_quote_does_not_gather_the_rest_of_the_file(spark, tmp_path):
     path = tmp_path / "reviews.csv"
     path.write_text(f'{HEADER}\n1,1,1,1,"never closed,\n' + "2,1,1,1,fine,\n" * 500)
-    records = csv_files.read_file_records(spark, str(path), REVIEWS, max_record_bytes=1000)
+    records = csv_files.open_files(spark, {str(path): REVIEWS.columns})[0].records()
     reasons = parse_records(records, REVIEWS).groupBy("reason").count()
     assert dict(reasons.collect()) == {"quoting": 1, None: 500}
 
@@ -132,3 +132,38 @@ def test_a_second_export_replaces_the_first_without_deleting_it(spark, shop, tmp
     for name in TABLES:
         assert_same_rows(again[name], shop[name])
     assert len(list((tmp_path / "_replaced").glob("reviews.csv-*"))) == 2
+
+
+def test_a_record_of_many_lines_may_span_any_number_of_splits(spark, tmp_path, configure):
+    text = ("x" * 9999 + "\n") * 7000
+    path = f"{write_csv_folder(tmp_path, {'reviews': [{'review_text': text}]})}/reviews.csv"
+    configure({"spark.sql.files.maxPartitionBytes": "8m"})
+    lengths = csv_files.read_csv(spark, path, REVIEWS).selectExpr("length(review_text)")
+    assert rows_of(lengths) == [(70_000_000,)]
+
+
+def test_without_a_schema_all_values_decide_a_type_and_text_stays_as_it_is(spark, tmp_path):
+    path = tmp_path / "any.csv"
+    with pytest.raises(FileNotFoundError, match="any.csv"):
+        csv_files.read_csv_without_schema(spark, str(path))
+    path.write_text(
+        'id,"unit, price",a.b,day,late,spaced,nothing,note\n'
+        + '1,2,3,2024-02-29,1,1,,NA\n' * 500
+        + '-2,0.5,1e-3,"",2023-02-29, 1,"","say ""hi""\n\\"\n'
+    )
+    rows = csv_files.read_csv_without_schema(spark, str(path))
+    assert rows.columns[:3] == ["id", "unit, price", "a.b"]
+    kinds = ["bigint", "decimal(18,2)", "double", "date"] + ["string"] * 4
+    assert [kind for _, kind in rows.dtypes] == kinds and rows.count() == 501
+    last = (-2, 0.5, 0.001, None, "2023-02-29", " 1", None, 'say "hi"\n\\')
+    assert rows_of(rows.where("id < 0")) == [last]
+
+
+def test_an_export_is_parsed_once_and_its_malformed_records_are_set_aside(spark, shop, tmp_path):
+    folder = write_csv_folder(tmp_path, SMALL_SHOP)
+    with (tmp_path / "orders.csv").open("a") as file:
+        file.write("107,1,yesterday,,,\n")
+    parsed, unreadable = csv_files.parse_dataset(spark, folder)
+    assert_same_rows(parsed.orders, shop.orders)
+    assert all(path.endswith(".parquet") for path in parsed.orders.inputFiles())
+    assert rows_of(unreadable) == [("107,1,yesterday,,,", "type", "order_date", "orders")]

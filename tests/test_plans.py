@@ -7,24 +7,30 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import executed_plan
-from tillworks.analytics import customers, pricing, reports, reviews, sales
+from tests.comparing import all_executed_plans, executed_plan, jobs_started
+from tillworks.analytics import customers, pricing, products, reports, reviews, sales
 from tillworks.analytics import queries as analytics
 from tillworks.catalog import QUERIES
 from tillworks.generation.tables import Sizes, generate_dataset
 from tillworks.maintenance.layouts import order_line_fact
+from tillworks.mining import themes
+from tillworks.models import naive_bayes
+from tillworks.models.products import product_recommendations
+from tillworks.operators.graph import shared_group_pagerank
+from tillworks.operators.groups import Groups
 from tillworks.quality.audit import business_invariant_audit
 from tillworks.quality.rules import integrity_rule_summary
 from tillworks.schema import TABLES, Dataset
 from tillworks.sources.folder import read_shop
 from tillworks.sources.scratch import materialize
+from tillworks.streaming import sales as live_sales
 
 ANALYSES = [name for name, query in QUERIES.items() if query.__module__ == analytics.__name__]
 
 
 @pytest.mark.parametrize("name", ANALYSES)
 def test_no_analysis_uses_python_workers_or_pairs_up_tables(spark, data_root, name):
-    plan = executed_plan(QUERIES[name](spark, f"{data_root}/sf0.001"))
+    plan = all_executed_plans(lambda: QUERIES[name](spark, f"{data_root}/sf0.001"))
     assert not re.search("EvalPython|InPandas|CartesianProduct|NestedLoopJoin", plan)
 
 
@@ -45,6 +51,19 @@ def test_the_cutoff_for_recent_orders_reaches_the_scan(spark, sample_dir):
     assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(order_date", plan)
 
 
+def test_order_details_are_one_lazy_plan_with_bounds_on_both_large_scans(spark, sample_dir):
+    shop = read_shop(spark, sample_dir)
+    assert jobs_started(spark, lambda: reports.complete_order_details(shop)) == 0
+    plan = executed_plan(reports.complete_order_details(shop))
+    assert "TakeOrderedAndProject" in plan
+    for column in ("order_date", "order_id"):
+        assert re.search(rf"PushedFilters: \[[^]]*GreaterThanOrEqual\({column}", plan)
+
+
+def test_loading_five_deliveries_takes_few_jobs(spark, sample_dir):
+    assert jobs_started(spark, lambda: QUERIES["warehouse_ingest"](spark, sample_dir)) < 78
+
+
 def test_all_key_rules_share_one_shuffle(spark, sample_dir, cluster_like):
     plan = executed_plan(integrity_rule_summary(read_shop(spark, sample_dir)))
     final = plan.partition("Initial Plan")[0]
@@ -82,3 +101,57 @@ def hot_shop(spark) -> Dataset:
 )
 def test_joins_of_single_lines_split_their_hot_keys(hot_shop, cluster_like, job, hot_joins):
     assert executed_plan(job(hot_shop)).count("skew=true") >= hot_joins
+
+
+def splits_a_join_on(column: str, job) -> bool:
+    return bool(re.search(rf"skew=true\) \[[^]]*\b{column}#", all_executed_plans(job)))
+
+
+def test_stock_allocation_splits_a_hot_product(hot_shop, cluster_like):
+    waiting = hot_shop.replacing(orders=hot_shop.orders.withColumn("status", F.lit("Pending")))
+    assert splits_a_join_on("product_id", lambda: products.open_order_allocation(waiting))
+
+
+def test_text_models_split_a_word_that_every_text_has(spark, cluster_like):
+    # These texts are made up for the test.
+    texts = spark.range(0, 60_000, 1, 16).selectExpr(
+        "xxhash64(id) AS review_id",
+        "'Gear' AS category",
+        "id % 2 AS rating",
+        "array(if(id % 2 = 0, 'good', 'bad'), translate(id, '0123456789', 'abcdefghij')) AS words",
+    )
+    text = F.array_join("words", " ")
+    model = naive_bayes.fit(texts.limit(100), text, "rating")
+    assert splits_a_join_on("word", lambda: naive_bayes.score(model, texts, text, "review_id"))
+    topics = model.selectExpr("word", "word AS topic", "weight AS strength")
+    assert splits_a_join_on("word", lambda: themes._main_topics(texts, topics))
+
+
+def test_recommendations_and_ranks_split_a_product_that_everyone_buys(spark, cluster_like):
+    orders = spark.range(0, 40_000, 1, 16).selectExpr(
+        "id AS order_id", "xxhash64(id) AS customer_id", "DATE '2024-01-01' AS order_date"
+    )
+    bought = "explode(array(1, xxhash64(order_id % 13000))) AS product_id"
+    lines = orders.selectExpr("order_id", bought)
+    shop = Dataset.of(orders=orders, order_items=lines)
+    plans = all_executed_plans(lambda: product_recommendations(shop, count=1, holdout_days=0))
+    for column in ("source", "product_id", "place"):
+        assert re.search(rf"skew=true\) \[[^]]*\b{column}#", plans)
+    baskets = Groups.of(lines, "product_id", "order_id")
+    assert splits_a_join_on("item", lambda: shared_group_pagerank(baskets, 1))
+
+
+def test_streams_split_a_hot_product_and_a_hot_order(hot_shop, warehouse, cluster_like):
+    report = live_sales.category_sales(hot_shop.order_items, hot_shop.products)
+    assert splits_a_join_on("product_id", lambda: report.condense(report.stream))
+
+    match = live_sales.order_line_match(hot_shop.orders, hot_shop.order_items)
+    draft = warehouse.draft()
+
+    def one_batch():
+        for name, table in match.tables.items():
+            draft.define(name, table.schema)
+        match.apply(match.stream, draft)
+        return draft.read(live_sales.MATCHED_LINES).limit(1)
+
+    assert splits_a_join_on("order_id", one_batch)

@@ -14,7 +14,7 @@ from tillworks.analytics.reports import STANDARD_REPORTS
 from tillworks.generation.tables import Sizes
 from tillworks.plans.end_to_end import run_stages
 from tillworks.plans.loading import LoadRefused
-from tillworks.plans.reporting import ReportError, export_reports, export_sql, run_sql
+from tillworks.plans.reporting import ReportError, Statement, export_reports, export_sql, run_sql
 from tillworks.sources.folder import read_shop
 
 
@@ -77,15 +77,45 @@ def test_statements_may_hold_braces_and_comments_and_leave_no_views(spark, shop)
 @pytest.mark.parametrize("statement", ["SELECT missing FROM orders", "DROP TABLE IF EXISTS orders"])
 def test_a_failing_statement_names_its_query(shop, tmp_path, statement):
     with pytest.raises(ReportError, match="query weekly failed"):
-        export_sql(shop, "weekly", statement, [], str(tmp_path))
+        export_sql(shop, [Statement("weekly", statement)], str(tmp_path))
 
 
 def test_an_empty_result_exports_its_header(shop, tmp_path):
     statement = "SELECT email FROM customers WHERE ?"
-    assert export_sql(shop, "none", statement, [False], str(tmp_path)).count() == 0
+    statements = [Statement("none", statement, [False])]
+    (run,) = export_sql(shop, statements, str(tmp_path), keep_rows=True)
+    assert run.row_count == run.rows.count() == 0
     assert read_export(tmp_path / "none") == (["email"], [])
 
 
+@pytest.mark.parametrize("ending", [";", "; -- done", " ;\n/* a; b */ -- c;\n", " -- it's done;"])
+def test_a_statement_may_end_in_a_semicolon_and_comments(shop, ending):
+    assert rows_of(run_sql(shop, f"SELECT '; -- kept'{ending}")) == [("; -- kept",)]
+
+
+def test_one_column_exports_lose_no_row_and_every_run_is_recorded(shop, tmp_path):
+    statements = [
+        Statement("texts", "SELECT explode(array(NULL, '', ' ', 'a', '\"\"')) AS value"),
+        Statement("dates", "SELECT review_date FROM reviews WHERE rating > ?", [3]),
+        Statement("broken", "SELECT missing FROM orders"),
+        Statement("never", "SELECT 1"),
+    ]
+    with pytest.raises(ReportError, match="query broken failed"):
+        export_sql(shop, statements, str(tmp_path))
+    assert read_export(tmp_path / "texts")[1] == [[""], [""], [" "], ["a"], ['""']]
+    assert read_export(tmp_path / "dates")[1] == [[""]] * 3
+    header, runs = read_export(tmp_path / "run_record")
+    assert header[-1] == "seconds" and all(float(run[-1]) > 0 for run in runs)
+    assert [run[:-1] for run in runs] == [["texts", "1", "5"], ["dates", "2", "3"]]
+    assert not (tmp_path / "never").exists()
+
+
+@pytest.mark.parametrize("names", [["../outside"], ["twice", "twice"], ["run_record"], [""]])
+def test_a_query_name_cannot_replace_another_folder(shop, tmp_path, names):
+    with pytest.raises(ValueError, match="query names"):
+        export_sql(shop, [Statement(name, "SELECT 1") for name in names], str(tmp_path))
+
+
 def test_stage_by_stage_gives_the_same_reports_as_one_run(spark, tmp_path):
     sizes = Sizes.for_customers(1001)
     whole = run_stages(spark, str(tmp_path / "whole"), sizes)

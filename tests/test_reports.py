@@ -53,11 +53,11 @@ def test_order_details_take_a_period_and_a_limit(shop):
     assert [row.order_id for row in latest] == [104, 103, 102]
 
 
-@pytest.mark.parametrize("newest_orders", [1, 3])
-def test_order_details_look_beyond_too_few_newest_orders(shop, monkeypatch, newest_orders):
+def test_order_details_look_beyond_many_newer_orders_without_lines(spark, shop):
+    empty = [(200 + number, 1, "2024-11-30") for number in range(600)]
+    busy = small_shop(spark, orders=records("order_id customer_id order_date", *empty))
     expected = lines_of(reports.complete_order_details(shop, limit=3))
-    monkeypatch.setattr(reports, "NEWEST_ORDERS", newest_orders)
-    assert lines_of(reports.complete_order_details(shop, limit=3)) == expected
+    assert lines_of(reports.complete_order_details(busy, limit=3)) == expected
 
 
 def test_an_order_counts_once_in_each_of_its_categories(shop):

@@ -16,7 +16,8 @@ from tests.comparing import assert_matches_sql
 from tillworks import Warehouse
 from tillworks.schema import ORDER_CHANGES
 from tillworks.sources.warehouse import Draft
-from tillworks.streaming import duckdb_sql, order_feed, queries, runner
+from tillworks.streaming import duckdb_sql, journal, order_feed, queries, runner
+from tillworks.streaming.jobs import stream_job
 
 STREAMED_TABLES = {
     "stream_csv_ingest": ["csv_records"],
@@ -79,7 +80,7 @@ def test_a_running_stream_raises_and_withdraws_alerts(spark, warehouse, tmp_path
         write_parquet(tmp_path / "next.parquet", ORDER_CHANGES, rows)
         (tmp_path / "next.parquet").rename(feed / f"{change[0]}.parquet")
         running.processAllAvailable()
-        stored = warehouse.current().read(order_feed.STALLED_ORDERS).collect()
+        stored = journal.read(warehouse.current(), order_feed.STALLED_ORDERS).collect()
         return {row.change_id: row.resolved_at and row.resolved_at.day for row in stored}
 
     try:
@@ -90,3 +91,19 @@ def test_a_running_stream_raises_and_withdraws_alerts(spark, warehouse, tmp_path
         assert alerts_after(5, "2025-01-02T12:00", "upsert", 7, "Shipped") == {}
     finally:
         running.stop()
+
+
+@pytest.mark.parametrize("job", ["current_orders", "status_totals", "stalled_orders"])
+def test_a_batch_with_one_old_id_writes_only_what_it_changes(spark, warehouse, tmp_path, job):
+    def rows_written(number: int, order_ids) -> int:
+        moment = f"2025-01-01T0{number}:00"
+        changes = [(10_000 * number + order, moment, "upsert", order) for order in order_ids]
+        rows = records("change_id changed_at op order_id", *changes)
+        write_parquet(tmp_path / f"feed/{number}.parquet", ORDER_CHANGES, rows)
+        before = set(Path(warehouse.root).rglob("*.parquet"))
+        stream_job(spark, job, [str(tmp_path / "feed")]).catch_up(warehouse)
+        written = set(Path(warehouse.root).rglob("*.parquet")) - before
+        return sum(pq.read_metadata(path).num_rows for path in written)
+
+    assert rows_written(0, range(5000)) >= 5000
+    assert rows_written(1, [0, *range(4990, 5010)]) <= 22

@@ -9,11 +9,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import SMALL_SHOP, write_parquet
-from tests.comparing import assert_same_rows, rows_of
-from tillworks.schema import ORDERS
+from tests.comparing import assert_same_rows, rows_of, rows_scanned
+from tillworks.schema import ORDERS, TABLES
 from tillworks.session import concurrently
 from tillworks.sources import files, updates
-from tillworks.sources.scratch import checkpoint, materialize, materialized, scratch_folder
+from tillworks.sources.folder import read_shop
+from tillworks.sources.scratch import (
+    checkpoint,
+    materialize,
+    materialized,
+    release,
+    scratch_folder,
+    supersede,
+)
 from tillworks.sources.warehouse import Warehouse
 
 
@@ -180,3 +188,30 @@ def test_concurrent_actions_keep_their_order_and_the_callers_properties(spark):
     context.setLocalProperty("owner", "nightly")
     seen = concurrently(spark, lambda n: (n, context.getLocalProperty("owner")), range(3))
     assert seen == [(0, "nightly"), (1, "nightly"), (2, "nightly")]
+
+
+def test_one_old_id_does_not_make_a_search_read_everything_in_between(spark, warehouse):
+    version = publish(warehouse, spark.range(100_000))
+    ids = spark.range(99_900, 100_000).union(spark.range(5, 6))
+    assert_same_rows(updates.read_span(version, "numbers", ids), ids)
+
+
+def test_the_latest_version_is_found_among_any_number(warehouse):
+    for number in range(1, 11):
+        assert warehouse.draft().publish().number == warehouse.latest_number() == number
+
+
+def test_only_a_stored_table_itself_can_be_released(spark):
+    table = materialize(spark.range(5))
+    release(table.where("id > 0"), spark.range(5))
+    assert files.exists(spark, table.inputFiles()[0])
+    assert supersede(table.where("id > 0"), table).count() == 4
+    assert not files.exists(spark, table.inputFiles()[0])
+
+
+def test_a_lookup_by_any_foreign_key_skips_most_of_a_loaded_table(spark, warehouse, large_dir):
+    version = warehouse.copy_in(read_shop(spark, large_dir))
+    for name, table in TABLES.items():
+        for column in table.parents:
+            found = version.read(name).where(F.col(column) == 777)
+            assert rows_scanned(found) < version.read(name).count() / 2

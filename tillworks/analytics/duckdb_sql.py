@@ -233,8 +233,8 @@ WITH sold AS (
            sum(greatest(-quantity, 0))::BIGINT AS units_returned,
            sum(if(quantity < 0, -subtotal, 0))::DOUBLE AS refunds, category
     FROM shop_order_items JOIN shop_products USING (product_id)
-    GROUP BY ALL HAVING units_sold > 0)
-SELECT *, sum(units_returned) OVER peers / sum(units_sold) OVER peers AS category_rate,
+    GROUP BY ALL HAVING units_sold + units_returned > 0)
+SELECT *, sum(units_returned) OVER peers / nullif(sum(units_sold) OVER peers, 0) AS category_rate,
        (units_returned + category_rate * 50) / (units_sold + 50) AS damped_rate
 FROM sold WINDOW peers AS (PARTITION BY category)
 """
@@ -536,3 +536,17 @@ LARGEST_ORDERS = f"""
 SELECT order_id, customer_id, order_date, amount::DOUBLE AS revenue FROM {_ORDER_VALUES}
 ORDER BY amount DESC, order_id LIMIT 100
 """
+
+OPEN_ORDER_ALLOCATION = """
+WITH queue AS (
+    SELECT order_item_id, order_id, product_id, quantity,
+           coalesce(stock_quantity, 0)::BIGINT + quantity - sum(quantity) OVER (
+               PARTITION BY product_id ORDER BY order_date, order_id, order_item_id) AS stock_left
+    FROM shop_order_items JOIN shop_orders USING (order_id)
+    LEFT JOIN shop_products USING (product_id)
+    WHERE quantity > 0 AND status IN ('Pending', 'Processing'))
+SELECT * EXCLUDE (stock_left), least(quantity, greatest(stock_left, 0))::INT AS allocated_units,
+       quantity - allocated_units AS short_units,
+       bool_and(stock_left >= quantity) OVER (PARTITION BY order_id) AS order_complete
+FROM queue
+"""

@@ -51,10 +51,11 @@ def sales_by_discount_depth(shop: Dataset, bands: Sequence[int] = (1, 10, 20, 30
 
 
 def product_return_rates(shop: Dataset, prior_units: int = 50) -> DataFrame:
-    """The share of each sold product's units that come back, beside its category's.
+    """The share of each product's units that come back, beside its category's.
 
     A line with a negative quantity is a return. ``damped_rate`` adds ``prior_units`` imaginary
     sales at the category's rate, so that one return does not condemn a product with two sales.
+    A product with only returns counts too. Both rates are null in a category without any sale.
     """
     quantity = F.col("quantity")
     totals = shop.order_items.groupBy("product_id").agg(
@@ -62,9 +63,9 @@ def product_return_rates(shop: Dataset, prior_units: int = 50) -> DataFrame:
         (-sum_where(quantity < 0, quantity)).alias("units_returned"),
         (-sum_where(quantity < 0, F.col("subtotal"))).alias("refunds"),
     )
-    products = with_product(totals.where("units_sold > 0"), shop, "category")
+    products = with_product(totals.where("units_sold > 0 OR units_returned > 0"), shop, "category")
     usual = ratio(F.sum("units_returned"), F.sum("units_sold")).alias("category_rate")
     returned = F.col("units_returned") + F.col("category_rate") * prior_units
     return lookup(products, products.groupBy("category").agg(usual), ["category"]).withColumn(
-        "damped_rate", returned / (F.col("units_sold") + prior_units)
+        "damped_rate", ratio(returned, F.col("units_sold") + prior_units)
     )

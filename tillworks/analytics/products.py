@@ -10,7 +10,7 @@ from tillworks.analytics.totals import line_totals, review_totals, with_product
 from tillworks.functions.money import line_amount, or_zero, ratio, rounded_average
 from tillworks.operators.joins import lookup
 from tillworks.operators.ordered import ordered_scan
-from tillworks.schema import Dataset
+from tillworks.schema import UNSHIPPED_STATUSES, Dataset
 
 
 def product_abc_classes(shop: Dataset, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
@@ -91,3 +91,27 @@ def supplier_scorecard(shop: Dataset) -> DataFrame:
         "review_count",
         "average_rating",
     )
+
+
+def open_order_allocation(shop: Dataset) -> DataFrame:
+    """Share each product's stock among the lines of unshipped orders, the oldest order first.
+
+    A line may be served in part, and an order that is short of something keeps what it got.
+    Unknown or negative stock counts as none. The queue of a best seller is spread over many tasks.
+    """
+    waiting = shop.orders.where(F.col("status").isin(*UNSHIPPED_STATUSES))
+    lines = shop.order_items.select("order_item_id", "order_id", "product_id", "quantity")
+    queue = ordered_scan(
+        lookup(lines.where("quantity > 0"), waiting.select("order_id", "order_date"), ["order_id"]),
+        ["product_id"],
+        ["order_date", "order_id", "order_item_id"],
+        totals={"wanted_so_far": F.col("quantity")},
+    )
+    stock, quantity = shop.products.select("product_id", "stock_quantity"), F.col("quantity")
+    lacking = F.greatest(F.col("wanted_so_far") - F.greatest("stock_quantity", F.lit(0)), F.lit(0))
+    short = F.least(lacking, quantity).cast("int")
+    served = lookup(queue, stock, ["product_id"], "left").select(
+        *lines.columns, (quantity - short).alias("allocated_units"), short.alias("short_units")
+    )
+    orders = served.groupBy("order_id").agg((F.max("short_units") == 0).alias("order_complete"))
+    return lookup(served, orders, ["order_id"])

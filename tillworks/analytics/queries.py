@@ -102,6 +102,11 @@ def stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.stock_cover(read_shop(spark, data_dir))
 
 
+def open_order_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share the stock among unshipped orders, oldest first: what can ship, and what is short."""
+    return products.open_order_allocation(read_shop(spark, data_dir))
+
+
 def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suppliers compared by range, stock value, sales and ratings."""
     return as_doubles(products.supplier_scorecard(read_shop(spark, data_dir)))

@@ -23,16 +23,13 @@ from tillworks.sources.scratch import materialize
 
 Report = Callable[[Dataset], DataFrame]
 
-# The latest lines are first sought among this many orders, which bounds their broadcast.
-NEWEST_ORDERS = 500
 _ORDER_DETAILS = "order_id order_date customer_name product_name quantity subtotal status".split()
 
 
-def _best_customers(shop: Dataset, buyers: DataFrame, limit: int) -> DataFrame:
-    """The known ``buyers`` with the highest spend. Only these few meet names and emails."""
+def _best_buyers(shop: Dataset, buyers: DataFrame, limit: int) -> DataFrame:
+    """The known ``buyers`` with the highest spend. Only these few meet names and reviews."""
     known = buyers.join(shop.customers, "customer_id", "left_semi")
-    best = known.orderBy(F.desc("total_spent"), "customer_id").limit(limit)
-    return with_customer(best, shop, customer_name(), "email")
+    return known.orderBy(F.desc("total_spent"), "customer_id").limit(limit)
 
 
 def top_customers_by_revenue(
@@ -40,7 +37,7 @@ def top_customers_by_revenue(
 ) -> DataFrame:
     """The customers who spent the most, to aim loyalty efforts."""
     return (
-        _best_customers(shop, buyers(shop), limit)
+        with_customer(_best_buyers(shop, buyers(shop), limit), shop, customer_name(), "email")
         .withColumnRenamed("total_spent", "total_revenue")
         .select("customer_id", "customer_name", "email", "total_orders", "total_revenue")
         .orderBy(F.desc("total_revenue"), "customer_id")
@@ -88,25 +85,16 @@ def lines_of(orders: DataFrame, shop: Dataset) -> DataFrame:
 def complete_order_details(shop: Dataset, days: int = 30, limit: int = 100) -> DataFrame:
     """The latest order lines with their customer and product. The limit may split an order.
 
-    The newest orders nearly always fill the limit, and finding their lines shuffles no large
-    table. Only if they fall short are all orders of the period joined.
+    Both large scans are bounded, the orders by their date and the lines by their order's id.
     """
-    newest_first = [F.desc("order_date"), F.desc("order_id")]
-
-    def latest(lines: DataFrame) -> DataFrame:
-        return lines.orderBy(*newest_first, "order_item_id").limit(limit)
-
-    def latest_with_products(lines: DataFrame) -> DataFrame:
-        named = with_product(lines, shop, "product_name")
-        return materialize(latest(named.select("order_item_id", *_ORDER_DETAILS)))
-
     recent = recent_orders(shop, days).select("order_id", "customer_id", "order_date", "status")
-    newest = recent.orderBy(*newest_first).limit(NEWEST_ORDERS)
-    newest_named = with_customer(F.broadcast(newest), shop, customer_name())
-    found = latest_with_products(shop.order_items.join(F.broadcast(newest_named), "order_id"))
-    if found.count() < limit:
-        found = latest_with_products(lines_of(with_customer(recent, shop, customer_name()), shop))
-    return latest(found).select(*_ORDER_DETAILS)
+    lines = with_customer(lines_of(recent, shop), shop, customer_name())
+    return (
+        with_product(lines, shop, "product_name")
+        .orderBy(F.desc("order_date"), F.desc("order_id"), "order_item_id")
+        .limit(limit)
+        .select(*_ORDER_DETAILS)
+    )
 
 
 def category_sales_summary(shop: Dataset) -> DataFrame:
@@ -138,9 +126,12 @@ def customer_engagement_metrics(
     shop: Dataset, min_orders: int = 2, limit: int = 50, buyers: Report = buyer_totals
 ) -> DataFrame:
     """The highest-spending repeat buyers with their review activity."""
+    best = _best_buyers(shop, repeat_buyers(shop, min_orders, buyers), limit)
+    their_ids = best.agg(F.collect_list("customer_id")).scalar()
+    their_reviews = shop.reviews.where(F.array_contains(their_ids, F.col("customer_id")))
     return (
-        _best_customers(shop, repeat_buyers(shop, min_orders, buyers), limit)
-        .join(review_totals(shop.reviews, "customer_id"), "customer_id", "left")
+        with_customer(best, shop, customer_name())
+        .join(review_totals(their_reviews, "customer_id"), "customer_id", "left")
         .select(
             "customer_id",
             "customer_name",

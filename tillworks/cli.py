@@ -13,23 +13,34 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworks.catalog import QUERIES, describe_queries
 from tillworks.generation.subset import copy_customer_subset
 from tillworks.generation.tables import DEFAULT_SEED, Sizes, generate_dataset, mask_customers
+from tillworks.maintenance.accounts import merge_accounts
+from tillworks.maintenance.erasure import erase_customers
 from tillworks.maintenance.merges import merge_export
 from tillworks.maintenance.orders import apply_order_changes, cascade_order_deletes
 from tillworks.operators.frames import literal_rows
 from tillworks.plans import loading
 from tillworks.plans.deliveries import ingest_deliveries, report_on_newest_delivery
 from tillworks.plans.end_to_end import STAGES, run_stages
-from tillworks.plans.reporting import ReportError, export_reports, export_sql
+from tillworks.plans.nightly import nightly_refresh
+from tillworks.plans.reporting import ReportError, Statement, export_reports, export_sql
 from tillworks.quality.profile import table_row_counts
 from tillworks.quality.reconciliation import version_changes
 from tillworks.quality.rules import integrity_rule_summary
-from tillworks.schema import CSV_RECORDS, ORDER_CHANGES
+from tillworks.schema import CSV_RECORDS, ERASURE_REQUESTS, ORDER_CHANGES, Dataset
 from tillworks.session import build_session
-from tillworks.sources.csv_files import read_dataset, write_csv, write_dataset
+from tillworks.sources.csv_files import (
+    parse_dataset,
+    read_csv_without_schema,
+    write_csv,
+    write_dataset,
+)
 from tillworks.sources.folder import read_parquet
 from tillworks.sources.warehouse import Warehouse
+from tillworks.streaming import journal
 from tillworks.streaming.jobs import STREAM_JOBS, stream_job
 
+log = logging.getLogger(__name__)
+
 SHOWN_ROWS = 50
 # These errors are about the input, so they are reported without a stack trace.
 _INPUT_ERRORS = (AnalysisException, FileNotFoundError, ValueError, loading.LoadRefused, ReportError)
@@ -43,7 +54,7 @@ def generate(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def check(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score a CSV data set against the 27 integrity rules, without loading it."""
-    summary = integrity_rule_summary(read_dataset(spark, args.csv_dir))
+    summary = integrity_rule_summary(_parse_export(spark, args.csv_dir)[0])
     return summary.orderBy("passed", "table_name", "column_name", "rule_kind")
 
 
@@ -51,7 +62,7 @@ def ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace the warehouse's tables by a CSV data set, all or nothing."""
     warehouse = Warehouse(spark, args.warehouse)
     if args.quarantine:
-        loaded = loading.load_with_quarantine(warehouse, read_dataset(spark, args.csv_dir))
+        loaded = loading.load_with_quarantine(warehouse, *_parse_export(spark, args.csv_dir))
         return loading.quarantine_summary(loaded).orderBy("table_name", "outcome")
     result = loading.load_csv_folder(warehouse, args.csv_dir).require_published()
     return _row_counts(spark, result.offered_rows)
@@ -71,7 +82,15 @@ def run(spark: SparkSession, args: Namespace) -> DataFrame:
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a SQL query over the warehouse's tables, export its result and show the first rows."""
     shop = Warehouse(spark, args.warehouse).current().dataset()
-    return export_sql(shop, args.name, args.statement, args.values, args.results_dir)
+    statement = Statement(args.name, args.statement, args.values)
+    return export_sql(shop, [statement], args.results_dir, keep_rows=True)[0].rows
+
+
+def read(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read any CSV file with a header, with types that fit its values, and store it as Parquet."""
+    rows = read_csv_without_schema(spark, args.csv_file)
+    rows.write.parquet(args.parquet_dir)
+    return literal_rows(spark, rows.dtypes, "column_name string, data_type string")
 
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -96,7 +115,7 @@ def deliveries(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def merge(spark: SparkSession, args: Namespace) -> DataFrame:
     """Upsert a later CSV export into the warehouse, and quarantine what would break a rule."""
-    return merge_export(Warehouse(spark, args.warehouse), read_dataset(spark, args.csv_dir))
+    return merge_export(Warehouse(spark, args.warehouse), *_parse_export(spark, args.csv_dir))
 
 
 def feed(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -107,6 +126,26 @@ def feed(spark: SparkSession, args: Namespace) -> DataFrame:
     return table_row_counts(apply_order_changes(warehouse, changes).dataset())
 
 
+def erase(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Remove the customers in a Parquet table of erasure requests, and retire older versions."""
+    requests = read_parquet(spark, args.requests, ERASURE_REQUESTS)
+    return erase_customers(Warehouse(spark, args.warehouse), requests)
+
+
+def unite(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fold each person's duplicate accounts into one, with their orders and reviews."""
+    return table_row_counts(merge_accounts(Warehouse(spark, args.warehouse)).dataset())
+
+
+def nightly(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge a CSV export, drop deleted orders, honour erasure requests and export the reports."""
+    export, _ = _parse_export(spark, args.csv_dir)
+    changes = read_parquet(spark, args.changes, ORDER_CHANGES)
+    requests = read_parquet(spark, args.requests, ERASURE_REQUESTS)
+    warehouse = Warehouse(spark, args.warehouse)
+    return nightly_refresh(warehouse, export, changes, requests, args.results_dir)
+
+
 def diff(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count what has changed in the warehouse since an earlier version."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -135,7 +174,15 @@ def follow(spark: SparkSession, args: Namespace) -> DataFrame:
     warehouse, job = Warehouse(spark, args.warehouse), stream_job(spark, args.name, args.inputs)
     job.start(warehouse, args.every).awaitTermination()
     version = warehouse.current()
-    return _row_counts(spark, {name: version.read(name).count() for name in job.tables})
+    return _row_counts(spark, {name: journal.read(version, name).count() for name in job.tables})
+
+
+def _parse_export(spark: SparkSession, folder: str) -> tuple[Dataset, DataFrame]:
+    """A CSV export's readable rows and its other records, with a warning about those."""
+    dataset, unreadable = parse_dataset(spark, folder)
+    for table, reason, count in unreadable.groupBy("table_name", "reason").count().collect():
+        log.warning("%s: %d malformed records (%s) are left out", table, count, reason)
+    return dataset, unreadable
 
 
 def _row_counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
@@ -176,6 +223,10 @@ def build_parser() -> ArgumentParser:
     )
     add(merge, "csv_dir", "warehouse")
     add(feed, "changes", "warehouse")
+    add(erase, "requests", "warehouse")
+    add(unite, "warehouse")
+    add(nightly, "csv_dir", "changes", "requests", "warehouse", "results_dir")
+    add(read, "csv_file", "parquet_dir")
     add(diff, "warehouse").add_argument("--since", type=int, help="default: the version before")
     add(unused, "warehouse", "csv_dir").add_argument(
         "--keep", type=int, default=1, help="the number of latest versions that must stay readable"

@@ -12,21 +12,26 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType, LongType
+from pyspark.sql.types import DataType, DecimalType, DoubleType
 
-from tillworks.schema import TEXT
+from tillworks.schema import DATE, ID, INT, MONEY, TEXT
 
 # Possessive quantifiers keep matching linear, and the stack flat, on fields of any length.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
+WIDE_INTEGER, ANY_NUMBER = DecimalType(38, 0), DoubleType()
 # How a value of each type must be written.
 _SPELLINGS = {
-    LongType: r"-?[0-9]+",
-    IntegerType: r"-?[0-9]+",
-    DecimalType: r"-?[0-9]{1,16}(\.[0-9]{1,2})?",
-    DateType: r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    ID: r"-?[0-9]+",
+    INT: r"-?[0-9]+",
+    WIDE_INTEGER: r"-?[0-9]+",
+    MONEY: r"-?[0-9]{1,16}(\.[0-9]{1,2})?",
+    ANY_NUMBER: r"-?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][-+]?[0-9]++)?",
+    DATE: r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
 }
+# What a column without a declared type may be, the narrowest first.
+INFERRED_TYPES = (ID, WIDE_INTEGER, MONEY, ANY_NUMBER, DATE)
 
 
 def _is_plain(record: Column) -> Column:
@@ -59,4 +64,6 @@ def read_as(text: Column, kind: DataType) -> Column:
     """``text`` as a value of type ``kind``; null if it is misspelled or out of range."""
     if kind == TEXT:
         return text
-    return F.when(text.rlike(rf"\A{_SPELLINGS[type(kind)]}\z"), text.try_cast(kind))
+    in_cents = isinstance(kind, DecimalType) and kind.scale == MONEY.scale
+    spelling = _SPELLINGS[MONEY if in_cents else kind]
+    return F.when(text.rlike(rf"\A{spelling}\z"), text.try_cast(kind))

@@ -4,6 +4,7 @@ The statements are written for clarity and not for scale. The tests hold the Spa
 """
 
 from tillworks.analytics.duckdb_sql import product_report
+from tillworks.mining.duckdb_sql import DUPLICATE_CUSTOMER_ACCOUNTS
 from tillworks.quality.duckdb_sql import union
 from tillworks.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, REVIEWS, TABLES, Table
 
@@ -36,12 +37,15 @@ accepted_{table.name} AS (FROM {_usable(table)} t WHERE {" AND ".join(conditions
 merged_{table.name} AS {_merged(table, f"accepted_{table.name}")}"""
 
 
+# Common table expressions: ``accepted_`` and ``merged_`` before each table's name.
+MERGED_TABLES = ",".join(map(_accepted, TABLES.values()))
+
 LAST_CHANGES = """(
     SELECT * FROM order_changes
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY changed_at DESC, change_id DESC) = 1
 )"""
 
-WAREHOUSE_INCREMENTAL_MERGE = f"WITH {','.join(map(_accepted, TABLES.values()))} " + union(
+WAREHOUSE_INCREMENTAL_MERGE = f"WITH {MERGED_TABLES} " + union(
     f"""SELECT '{name}' AS table_name, added AS inserted, accepted - added - same AS updated,
                same AS unchanged, offered - accepted AS rejected, rows_after
         FROM (SELECT
@@ -54,7 +58,7 @@ WAREHOUSE_INCREMENTAL_MERGE = f"WITH {','.join(map(_accepted, TABLES.values()))}
     for name, table in TABLES.items()
 )
 
-WAREHOUSE_VERSION_CHANGES = f"WITH {','.join(map(_accepted, TABLES.values()))} " + union(
+WAREHOUSE_VERSION_CHANGES = f"WITH {MERGED_TABLES} " + union(
     f"""SELECT '{name}' AS table_name, if(s.{table.key} IS NULL, 'inserted', 'updated') AS change,
                {label} AS column_name, count(*) AS row_count
         FROM merged_{name} m LEFT JOIN shop_{name} s ON s.{table.key} = m.{table.key}
@@ -72,15 +76,55 @@ WAREHOUSE_VERSION_CHANGES = f"WITH {','.join(map(_accepted, TABLES.values()))} "
 _DIFFERING = ", ".join(f"if(f.{c} IS DISTINCT FROM e.{c}, '{c}', NULL)" for c in ORDERS.columns)
 
 FEED_EXPORT_MISMATCHES = f"""
-SELECT f.order_id, changed_at,
-       CASE WHEN op = 'delete' THEN if(e.order_id IS NULL, NULL, 'deleted')
-            WHEN e.order_id IS NULL THEN 'not_exported'
+WITH fed AS {LAST_CHANGES}, living AS (
+    FROM shop_orders ANTI JOIN fed USING (order_id)
+    UNION ALL SELECT {", ".join(ORDERS.columns)} FROM fed WHERE op <> 'delete'),
+offered AS (SELECT order_id FROM stage_orders WHERE order_id IS NOT NULL),
+too_old AS (
+    SELECT order_id FROM shop_orders
+    WHERE order_date <= (SELECT max(order_date) FROM shop_orders) - 14)
+SELECT id AS order_id, changed_at,
+       CASE WHEN id NOT IN (FROM offered) THEN if(id IN (FROM too_old), NULL, 'not_exported')
+            WHEN f.order_id IS NULL THEN if(op = 'delete', 'deleted', 'unknown')
+            WHEN e.order_id IS NULL THEN 'unusable'
             WHEN concat({_DIFFERING}) <> '' THEN 'differs' END AS mismatch,
-       if(mismatch = 'differs', concat_ws(',', {_DIFFERING}), NULL) AS differing_columns
-FROM {LAST_CHANGES} f LEFT JOIN {_usable(ORDERS)} e ON e.order_id = f.order_id
+       if(e.order_id = f.order_id, nullif(concat_ws(',', {_DIFFERING}), ''), NULL)
+           AS differing_columns
+FROM (SELECT order_id AS id FROM living UNION FROM offered)
+LEFT JOIN fed ON fed.order_id = id LEFT JOIN living f ON f.order_id = id
+LEFT JOIN {_usable(ORDERS)} e ON e.order_id = id
 WHERE mismatch IS NOT NULL
 """
 
+CUSTOMER_ERASURE = """
+SELECT *, customer_id IN (SELECT customer_id FROM shop_customers) AS account_removed,
+       (SELECT count(*) FROM shop_orders WHERE customer_id = r.customer_id) AS orders_removed,
+       (SELECT count(*) FROM shop_orders JOIN shop_order_items USING (order_id)
+        WHERE customer_id = r.customer_id) AS lines_removed,
+       (SELECT count(*) FROM shop_reviews WHERE customer_id = r.customer_id) AS reviews_removed,
+       (SELECT coalesce(sum(subtotal), 0)::DOUBLE
+        FROM shop_orders JOIN shop_order_items USING (order_id)
+        WHERE customer_id = r.customer_id) AS revenue_removed
+FROM (SELECT customer_id, min(requested_on) AS requested_on FROM erasure_requests
+      WHERE customer_id IS NOT NULL GROUP BY ALL) r
+"""
+
+CUSTOMER_ACCOUNT_MERGE = f"""
+WITH people AS ({DUPLICATE_CUSTOMER_ACCOUNTS})
+SELECT customer_id, email,
+       (SELECT min(registration_date) FROM shop_customers JOIN people USING (customer_id)
+        WHERE person_id = c.customer_id) AS registration_date,
+       account_count,
+       (SELECT count(*) FROM shop_orders JOIN people USING (customer_id)
+        WHERE person_id = c.customer_id) AS order_count,
+       (SELECT count(*) FROM shop_reviews JOIN people USING (customer_id)
+        WHERE person_id = c.customer_id) AS review_count,
+       (SELECT coalesce(sum(subtotal), 0)::DOUBLE
+        FROM shop_order_items JOIN shop_orders USING (order_id) JOIN people USING (customer_id)
+        WHERE person_id = c.customer_id) AS total_spent
+FROM shop_customers c JOIN people USING (customer_id) WHERE customer_id = person_id
+"""
+
 PRODUCT_CATALOG_UPSERT = f"""
 WITH usable AS {_usable(PRODUCTS)}
 SELECT m.* REPLACE (m.price::DOUBLE AS price),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections import Counter
 from uuid import uuid4
@@ -16,6 +17,8 @@ from tillworks.schema import Dataset
 from tillworks.session import shuffle_partitions
 from tillworks.sources import files
 
+log = logging.getLogger(__name__)
+
 # A bucket with this many times the average number of files counts as hot.
 HOT_BUCKET_FACTOR = 2
 _BUCKET_OF_FILE = re.compile(r"_(\d+)\.c\d+\.[^/]*$")
@@ -87,5 +90,6 @@ def read_bucketed(spark: SparkSession, name: str) -> DataFrame:
     paths = table.inputFiles()
     per_bucket = Counter(_BUCKET_OF_FILE.search(path).group(1) for path in paths)
     if paths and max(per_bucket.values()) > HOT_BUCKET_FACTOR * len(paths) / len(per_bucket):
+        log.warning("%s has a hot bucket, so it is read without its bucketing", name)
         return spark.read.schema(table.schema).parquet(*paths)
     return table

@@ -39,20 +39,31 @@ def _ids(staged: DataFrame, table: Table) -> DataFrame:
     return staged.select(table.key).dropna().distinct()
 
 
-def merge_export(warehouse: Warehouse, staged: Dataset) -> DataFrame:
+def merge_export(
+    warehouse: Warehouse, staged: Dataset, unreadable: DataFrame | None = None
+) -> DataFrame:
     """Upsert an unchecked export into all five tables without breaking any rule.
 
-    Rows that would break one go to the quarantine tables and leave the stored row alone.
+    Rows that would break one go to the quarantine tables and leave the stored row alone. The
+    export's ``unreadable`` CSV records, if any, are stored beside them.
     Returns, per table, how many distinct staged rows met each fate, and ``rows_after``.
     """
     draft = warehouse.revise()
+    fates = merge_into(draft, staged)
+    if unreadable is not None:
+        draft.replace(screening.MALFORMED_RECORDS, unreadable)
+    sizes = table_row_counts(draft.publish().dataset()).withColumnRenamed("row_count", "rows_after")
+    return fates.join(sizes, "table_name")
+
+
+def merge_into(draft: Draft, staged: Dataset) -> DataFrame:
+    """The work of ``merge_export`` on a draft that the caller publishes."""
 
     def merge(table: Table) -> DataFrame:
         return _merge_table(draft, table, table.conform(staged[table.name]))
 
     fates = [counts for tier in LOAD_TIERS for counts in concurrently(draft.spark, merge, tier)]
-    sizes = table_row_counts(draft.publish().dataset()).withColumnRenamed("row_count", "rows_after")
-    return union_all(fates).join(sizes, "table_name")
+    return union_all(fates)
 
 
 def _merge_table(draft: Draft, table: Table, staged: DataFrame) -> DataFrame:

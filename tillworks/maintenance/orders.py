@@ -13,7 +13,7 @@ from tillworks.functions.money import or_zero
 from tillworks.schema import ORDERS, Dataset
 from tillworks.session import concurrently
 from tillworks.sources import updates
-from tillworks.sources.scratch import materialize, materialized
+from tillworks.sources.scratch import materialize, materialized, release, supersede
 from tillworks.sources.warehouse import Version, Warehouse
 
 REMOVED_ORDERS = "removed_orders"
@@ -43,9 +43,21 @@ def cascade_order_deletes(warehouse: Warehouse, changes: DataFrame) -> DataFrame
     Returns what went, one row per order. The same rows are added to ``removed_orders``.
     """
     draft = warehouse.revise()
+    recorded = remove_orders(draft, deleted_orders(changes))
+    draft.publish()
+    return recorded
+
+
+def deleted_orders(changes: DataFrame) -> DataFrame:
+    """The ids of the orders whose last change is a delete."""
     last = last_changes(changes.select("order_id", "op", *CHANGE_ORDER), "order_id")
-    deleted = materialize(last.where(is_delete()).select("order_id"))
-    orders = materialize(updates.read_matching(draft, "orders", deleted))
+    return last.where(is_delete()).select("order_id")
+
+
+def remove_orders(draft: Draft, ids: DataFrame) -> DataFrame:
+    """The work of ``cascade_order_deletes``, for distinct ids, on a draft."""
+    deleted = materialize(ids)
+    orders = supersede(updates.read_matching(draft, "orders", deleted), deleted)
     gone = orders.select("order_id")
     lines = updates.read_matching(draft, "order_items", gone)
     concurrently(draft.spark, partial(updates.delete, draft, keys=gone), ("orders", "order_items"))
@@ -60,7 +72,7 @@ def cascade_order_deletes(warehouse: Warehouse, changes: DataFrame) -> DataFrame
     if REMOVED_ORDERS not in draft.tables:
         draft.define(REMOVED_ORDERS, removed.schema)
     recorded = draft.append(REMOVED_ORDERS, removed)
-    draft.publish()
+    release(orders)
     return recorded
 
 

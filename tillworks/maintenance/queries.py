@@ -12,29 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.analytics.totals import valued_orders
 from tillworks.functions.money import as_doubles
-from tillworks.maintenance import layouts, merges, orders, product_totals
+from tillworks.maintenance import accounts, erasure, layouts, merges, orders, product_totals
 from tillworks.quality import reconciliation
-from tillworks.schema import TABLES, Dataset
+from tillworks.schema import Dataset
 from tillworks.session import concurrently
-from tillworks.sources.folder import SHOP, read_changes, read_shop, read_stage, table_path
+from tillworks.sources.folder import (
+    read_changes,
+    read_requests,
+    read_shop,
+    read_stage,
+    trial_warehouse,
+)
 from tillworks.sources.scratch import scratch_folder
 from tillworks.sources.warehouse import Warehouse
 
 
-def _warehouse_of(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
-    warehouse = Warehouse.temporary(spark)
-    warehouse.adopt({name: table_path(data_dir, TABLES[name], SHOP) for name in names})
-    return warehouse
-
-
 def warehouse_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the later export into all five tables without breaking a rule; count the fates."""
-    return merges.merge_export(_warehouse_of(spark, data_dir, *TABLES), read_stage(spark, data_dir))
+    return merges.merge_export(trial_warehouse(spark, data_dir), read_stage(spark, data_dir))
 
 
 def warehouse_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the later export, and show per table and column what the new version changed."""
-    warehouse = _warehouse_of(spark, data_dir, *TABLES)
+    warehouse = trial_warehouse(spark, data_dir)
     before = warehouse.current()
     merges.merge_export(warehouse, read_stage(spark, data_dir))
     return reconciliation.version_changes(before, warehouse.current())
@@ -42,13 +42,25 @@ def warehouse_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_export_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders on which the change feed and the later export disagree, and in which columns."""
-    changes, exported = read_changes(spark, data_dir), read_stage(spark, data_dir).orders
-    return reconciliation.feed_export_mismatches(changes, exported)
+    stored, exported = read_shop(spark, data_dir).orders, read_stage(spark, data_dir).orders
+    return reconciliation.feed_export_mismatches(stored, read_changes(spark, data_dir), exported)
+
+
+def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the customers who asked for it, with all their rows, and record how much went."""
+    requests = read_requests(spark, data_dir)
+    return as_doubles(erasure.erase_customers(trial_warehouse(spark, data_dir), requests))
+
+
+def customer_account_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold each person's accounts into one, and total what each remaining customer now has."""
+    merged = accounts.merge_accounts(trial_warehouse(spark, data_dir))
+    return as_doubles(accounts.people_summary(merged))
 
 
 def product_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply new products and changed prices and stock, and show what happened to each."""
-    warehouse = _warehouse_of(spark, data_dir, "products")
+    warehouse = trial_warehouse(spark, data_dir, "products")
     return as_doubles(merges.upsert_products(warehouse, read_stage(spark, data_dir).products))
 
 
@@ -64,7 +76,7 @@ def customer_history_merge(
 
 def product_performance_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the product report from new and corrected rows, not from all history."""
-    warehouse = _warehouse_of(spark, data_dir, "products", "order_items", "reviews")
+    warehouse = trial_warehouse(spark, data_dir, "products", "order_items", "reviews")
     product_totals.store_product_totals(warehouse)
     refreshed = product_totals.refresh_product_totals(warehouse, read_stage(spark, data_dir))
     return as_doubles(product_totals.stored_product_report(refreshed))
@@ -80,7 +92,7 @@ def order_change_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the orders that the feed deleted, with their lines, and list what went."""
-    warehouse = _warehouse_of(spark, data_dir, "orders", "order_items")
+    warehouse = trial_warehouse(spark, data_dir, "orders", "order_items")
     return as_doubles(orders.cascade_order_deletes(warehouse, read_changes(spark, data_dir)))
 
 

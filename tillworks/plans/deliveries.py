@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillworks.functions.csv_fields import has_sound_quoting
-from tillworks.operators.frames import literal_rows
+from tillworks.operators.frames import literal_rows, union_all
 from tillworks.plans import loading
 from tillworks.plans.reporting import export_reports
 from tillworks.schema import TABLES
 from tillworks.session import concurrently
 from tillworks.sources.csv_files import write_csv
-from tillworks.sources.csv_records import file_name
+from tillworks.sources.csv_records import file_name, parse_records, records_of
 from tillworks.sources.scratch import scratch_folder
 from tillworks.sources.warehouse import Warehouse
 
@@ -58,6 +58,30 @@ class Delivery:
         return loading.offer_csv_files(warehouse, paths, torn)
 
 
+def readable_rows(records: DataFrame) -> DataFrame:
+    """Five rows per delivery: each table's well-formed and malformed records, or ``file_missing``.
+
+    As in a load, a file of blank lines alone counts as missing.
+    """
+    verdicts = [
+        parse_records(records_of(records, table), table).select(
+            "delivered_on", F.lit(name).alias("table_name"), F.isnull("reason").alias("sound")
+        )
+        for name, table in TABLES.items()
+    ]
+    days = records.select("delivered_on").distinct()
+    expected = days.withColumn("table_name", F.explode(F.lit(list(TABLES))))
+    return (
+        union_all([*verdicts, expected], fill_missing=True)
+        .groupBy("delivered_on", "table_name")
+        .agg(
+            F.count_if("sound").alias("row_count"),
+            F.count_if(~F.col("sound")).alias("malformed_records"),
+            (F.count("sound") == 0).alias("file_missing"),
+        )
+    )
+
+
 def unpack_deliveries(records: DataFrame) -> list[Delivery]:
     """Write all deliveries as CSV files with headers, in one pass, and list them oldest first.
 

@@ -4,6 +4,7 @@ The statements are written for clarity and not for scale. The tests hold the Spa
 """
 
 from tillworks.analytics import duckdb_sql as analytics
+from tillworks.maintenance.duckdb_sql import LAST_CHANGES, MERGED_TABLES
 from tillworks.quality.duckdb_sql import PARSED_RECORDS, TABLE_ROW_COUNTS, rule_summary, union
 from tillworks.schema import TABLES, Table
 
@@ -58,11 +59,17 @@ outcomes AS (
 
 DELIVERED_CUSTOMERS = f"WITH {PARSED_RECORDS}, {_typed(TABLES['customers'])} FROM typed_customers"
 
+PRODUCTS_WITHOUT_SCHEMA = f"""
+WITH {PARSED_RECORDS}, {_typed(TABLES["products"])}
+SELECT * EXCLUDE (record_id, delivered_on) REPLACE (price::DOUBLE AS price) FROM typed_products
+"""
+
 DELIVERED_ROW_COUNTS = f"""
 WITH {PARSED_RECORDS}
-SELECT delivered_on, table_name, count(*) - count(reason) AS row_count,
-       count(reason) AS malformed_records
-FROM judged GROUP BY ALL
+SELECT delivered_on, table_name, count(record_id) - count(reason) AS row_count,
+       count(reason) AS malformed_records, count(record_id) = 0 AS file_missing
+FROM (SELECT DISTINCT delivered_on, unnest({list(TABLES)}) AS table_name FROM csv_records)
+LEFT JOIN judged USING (delivered_on, table_name) GROUP BY ALL
 """
 
 WAREHOUSE_INGEST = f"""
@@ -98,19 +105,30 @@ SELECT *, coalesce(last_value(CASE WHEN published THEN offered_rows END IGNORE N
 FROM attempts
 """
 
-LOAD_WITH_QUARANTINE = f"WITH {','.join(map(_screened, TABLES.values()))} " + union(
+_SCREENED = ",".join(map(_screened, TABLES.values()))
+
+LOAD_WITH_QUARANTINE = f"WITH {_SCREENED} " + union(
     f"SELECT '{name}' AS table_name, outcome, count(*) AS row_count FROM screened_{name} GROUP BY 2"
     for name in TABLES
 )
 
 LOADED_ROW_COUNTS = TABLE_ROW_COUNTS
 
-REFRESHED_ROW_COUNTS = union(
+REFRESHED_ROW_COUNTS = f"WITH {_SCREENED} " + union(
     f"""SELECT '{name}' AS table_name, (SELECT count(*) FROM shop_{name}) AS rows_before,
-               (SELECT count(*) FROM stage_{name}) AS rows_after"""
+               (SELECT count(*) FROM screened_{name} WHERE outcome = 'loaded') AS rows_after"""
     for name in TABLES
 )
 
+ROWS_BY_FOREIGN_KEY = union(
+    f"""SELECT '{name}' AS table_name, '{column}' AS column_name, {column} AS key_value,
+               count(*) AS row_count, min({table.key}) AS first_row_id,
+               max({table.key}) AS last_row_id
+        FROM shop_{name} GROUP BY {column}"""
+    for name, table in TABLES.items()
+    for column in table.parents
+)
+
 STORED_COLUMNS = union(
     f"""SELECT '{name}' AS table_name, '{column}' AS column_name,
                '{kind.simpleString()}' AS data_type, count({column}) AS filled_rows
@@ -153,3 +171,48 @@ FROM shop_order_items JOIN shop_orders USING (order_id) JOIN shop_customers USIN
 WHERE status = 'Delivered' AND order_date BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'
 GROUP BY country
 """
+
+SQL_RUN_RECORD = union(
+    f"""SELECT '{name}' AS query_name, {place} AS run_order, count(*) AS row_count,
+               count(*) AS exported_records,
+               count(*) FILTER (coalesce(value::TEXT, '') = '') AS empty_values
+        FROM ({statement}) result(value)"""
+    for place, name, statement in [
+        (1, "phones", "SELECT phone FROM shop_customers"),
+        (2, "statuses", "SELECT DISTINCT status FROM shop_orders"),
+        (3, "complaints", "SELECT review_text FROM shop_reviews WHERE rating <= 2"),
+        (4, "undated_orders", "SELECT order_id FROM shop_orders WHERE order_date IS NULL"),
+    ]
+)
+
+_STAGE_TOTALS = union(
+    f"""SELECT '{stage}' AS stage, '{name}' AS output_name, count(*) AS row_count,
+               {"coalesce(sum(subtotal), 0)" if name == "order_items" else "NULL"}::DOUBLE
+                   AS money_total
+        FROM {prefix}{name}"""
+    for stage, prefix in {"merge": "merged_", "delete": "living_", "erase": "final_"}.items()
+    for name in TABLES
+)
+
+WAREHOUSE_NIGHTLY_REFRESH = f"""
+WITH {MERGED_TABLES},
+deleted AS (FROM {LAST_CHANGES} WHERE op = 'delete'),
+living_customers AS (FROM merged_customers),
+living_products AS (FROM merged_products),
+living_orders AS (FROM merged_orders ANTI JOIN deleted USING (order_id)),
+living_order_items AS (
+    FROM merged_order_items
+    ANTI JOIN (FROM merged_orders SEMI JOIN deleted USING (order_id)) USING (order_id)),
+living_reviews AS (FROM merged_reviews),
+final_customers AS (FROM living_customers ANTI JOIN erasure_requests USING (customer_id)),
+final_products AS (FROM living_products),
+final_orders AS (FROM living_orders ANTI JOIN erasure_requests USING (customer_id)),
+final_order_items AS (
+    FROM living_order_items
+    ANTI JOIN (FROM living_orders SEMI JOIN erasure_requests USING (customer_id)) USING (order_id)),
+final_reviews AS (FROM living_reviews ANTI JOIN erasure_requests USING (customer_id))
+{_STAGE_TOTALS}
+UNION ALL
+SELECT 'report', report_name, row_count, money_total
+FROM ({REPORT_BATCH.replace("shop_", "final_")})
+"""

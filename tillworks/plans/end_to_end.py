@@ -6,20 +6,21 @@ replaces its own output, so any of them can be run alone or again.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.generation.tables import DEFAULT_SEED, Sizes, generate_dataset
-from tillworks.operators.frames import literal_rows, union_all
+from tillworks.operators.frames import literal_rows
 from tillworks.plans.loading import load_csv_folder
 from tillworks.plans.reporting import export_reports
 from tillworks.quality.rules import integrity_rule_summary, rules_of
 from tillworks.schema import TABLES, Dataset, Table
 from tillworks.session import concurrently
 from tillworks.sources.csv_files import read_dataset, write_dataset
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import materialize_measured, release
 from tillworks.sources.warehouse import Warehouse
 
 STAGES = ("generate", "ingest", "report")
@@ -52,23 +53,25 @@ def inspect_csv_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Per table of a CSV data set: its rows, its range of ids and the number of rules it breaks."""
     parsed = read_dataset(spark, folder)
 
-    def store_checked_columns(table: Table) -> DataFrame:
-        """They are scanned three times below, and Parquet is much cheaper to scan than CSV."""
+    def store_checked_columns(table: Table) -> tuple[DataFrame, dict]:
+        """The figures are taken while the columns that have rules are parsed into Parquet."""
         checked = dict.fromkeys(rule.column_name for rule in rules_of(table))
-        return materialize(parsed[table.name].select(*checked))
-
-    stored = concurrently(spark, store_checked_columns, TABLES.values())
-    dataset = Dataset.of(**dict(zip(TABLES, stored, strict=True)))
-    extents = union_all(
-        dataset[name].agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.min(table.key).alias("min_id"),
-            F.max(table.key).alias("max_id"),
+        return materialize_measured(
+            parsed[table.name].select(*checked),
+            row_count=F.count("*"),
+            min_id=F.min(table.key),
+            max_id=F.max(table.key),
         )
-        for name, table in TABLES.items()
-    )
-    broken = F.count_if(~F.col("passed")).cast("int").alias("broken_rules")
-    return extents.join(
-        integrity_rule_summary(dataset).groupBy("table_name").agg(broken), "table_name"
+
+    stored, extents = zip(*concurrently(spark, store_checked_columns, TABLES.values()))
+    rules = integrity_rule_summary(Dataset.of(**dict(zip(TABLES, stored)))).collect()
+    release(*stored)
+    broken = Counter(rule.table_name for rule in rules if not rule.passed)
+    return literal_rows(
+        spark,
+        [
+            (name, own["row_count"], own["min_id"], own["max_id"], broken[name])
+            for name, own in zip(TABLES, extents, strict=True)
+        ],
+        "table_name string, row_count long, min_id long, max_id long, broken_rules int",
     )

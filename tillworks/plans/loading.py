@@ -17,7 +17,7 @@ from tillworks.quality.rules import integrity_rule_summary
 from tillworks.schema import LOAD_TIERS, TABLES, Dataset, Table
 from tillworks.session import concurrently
 from tillworks.sources import files
-from tillworks.sources.csv_files import HeaderError, dataset_paths, read_file_records
+from tillworks.sources.csv_files import CsvFile, dataset_paths, open_tables
 from tillworks.sources.csv_records import parse_records
 from tillworks.sources.scratch import materialized
 from tillworks.sources.warehouse import Draft, StoredTable, Version, Warehouse
@@ -108,22 +108,20 @@ def offer_csv_files(
     if known_damage:
         return Offer(LoadResult(MALFORMED, list(known_damage)))
 
-    draft = warehouse.draft()
-    found = concurrently(spark, lambda t: _stage_csv(draft, paths[t.name], t), TABLES.values())
+    draft, opened = warehouse.draft(), open_tables(spark, paths)
+    found = concurrently(spark, lambda t: _stage_csv(draft, opened[t.name], t), TABLES.values())
     if problems := [problem for problem in found if problem]:
         return Offer(LoadResult(MALFORMED, problems))
     return _check_rules(draft)
 
 
-def _stage_csv(draft: Draft, path: str, table: Table) -> str | None:
+def _stage_csv(draft: Draft, file: CsvFile, table: Table) -> str | None:
     """Parse a file into the draft, and say what is wrong with it. Faults are counted on the way."""
-    try:
-        records = read_file_records(draft.spark, path, table)
-    except HeaderError as error:
-        return f"{table.name}: {error}"
+    if file.header_problem:
+        return f"{table.name}: {file.header_problem}"
     fault = F.when(F.col("reason").isNotNull(), F.concat_ws(" of ", "reason", "column_name"))
     faults = write_measured(
-        parse_records(records, table),
+        parse_records(file.records(), table),
         lambda parsed: draft.replace_table(table, parsed),
         count=F.count(fault),
         example=F.min(fault),
@@ -152,12 +150,17 @@ def visible_row_counts(warehouse: Warehouse) -> dict[str, int]:
     return dict(table_row_counts(warehouse.current().dataset()).collect())
 
 
-def load_with_quarantine(warehouse: Warehouse, staged: Dataset) -> Version:
+def load_with_quarantine(
+    warehouse: Warehouse, staged: Dataset, unreadable: DataFrame | None = None
+) -> Version:
     """Replace the tables by the sound rows of ``staged``, and quarantine the others beside them.
 
     Parents load first, so a rejected customer takes their orders along, and these their lines.
+    The export's ``unreadable`` CSV records, if any, are stored too.
     """
     draft = warehouse.draft()
+    if unreadable is not None:
+        draft.replace(screening.MALFORMED_RECORDS, unreadable)
 
     def load(table: Table) -> None:
         rows = table.conform(staged[table.name])

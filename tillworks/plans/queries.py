@@ -14,12 +14,19 @@ from tillworks.analytics.reports import product_performance_with_reviews
 from tillworks.functions.money import as_doubles
 from tillworks.generation.tables import Sizes, generate_dataset
 from tillworks.operators.frames import literal_rows, union_all
-from tillworks.plans import deliveries, end_to_end, loading, reporting
-from tillworks.quality.profile import table_row_counts
-from tillworks.schema import CUSTOMERS, DATE, REVIEWS, TABLES, Table
+from tillworks.plans import deliveries, end_to_end, loading, nightly, reporting
+from tillworks.quality.profile import foreign_key_usage, table_row_counts
+from tillworks.schema import CUSTOMERS, DATE, PRODUCTS, REVIEWS, TABLES, TEXT, Table
 from tillworks.sources import csv_files
 from tillworks.sources.csv_records import parse_records, records_of, well_formed
-from tillworks.sources.folder import read_records, read_shop, read_stage
+from tillworks.sources.folder import (
+    read_changes,
+    read_records,
+    read_requests,
+    read_shop,
+    read_stage,
+    trial_warehouse,
+)
 from tillworks.sources.scratch import scratch_folder
 from tillworks.sources.warehouse import Warehouse
 
@@ -36,6 +43,12 @@ SELECT country, count(*) AS buyers, sum(orders) AS total_orders, sum(revenue) AS
 FROM buyers JOIN customers USING (customer_id)
 GROUP BY country
 """
+ONE_COLUMN_STATEMENTS = [
+    reporting.Statement("phones", "SELECT phone FROM customers"),
+    reporting.Statement("statuses", "SELECT DISTINCT status FROM orders;"),
+    reporting.Statement("complaints", "SELECT review_text FROM reviews WHERE rating <= ?", [2]),
+    reporting.Statement("undated_orders", "SELECT order_id FROM orders WHERE order_date IS NULL"),
+]
 
 
 def delivered_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,18 +58,18 @@ def delivered_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivered_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read all five tables of every delivery, and count what could and could not be read."""
-    records = read_records(spark, data_dir)
-    verdicts = union_all(
-        parse_records(records_of(records, table), table).select(
-            "delivered_on", F.lit(name).alias("table_name"), "reason"
-        )
-        for name, table in TABLES.items()
-    )
-    return verdicts.groupBy("delivered_on", "table_name").agg(
-        F.count_if(F.col("reason").isNull()).alias("row_count"),
-        F.count("reason").alias("malformed_records"),
-    )
+    """Read all five tables of every delivery: the rows, malformed records and missing files."""
+    return deliveries.readable_rows(read_records(spark, data_dir))
+
+
+def products_without_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered products as one CSV table, read with no declared schema."""
+    parsed = parse_records(records_of(read_records(spark, data_dir), PRODUCTS), PRODUCTS)
+    as_text = Table(PRODUCTS.name, dict.fromkeys(PRODUCTS.columns, TEXT))
+    fields = parse_records(parsed.where(F.isnull("reason")).select("record_text"), as_text)
+    path = f"{scratch_folder(spark, 'data')}/products.csv"
+    csv_files.write_csv(as_text.conform(fields), path)
+    return as_doubles(PRODUCTS.conform(csv_files.read_csv_without_schema(spark, path)))
 
 
 def warehouse_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,19 +116,33 @@ def loaded_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refreshed_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace a loaded warehouse by the later export, and count the rows before and after."""
-    warehouse = Warehouse.temporary(spark)
-    before = table_row_counts(warehouse.copy_in(read_shop(spark, data_dir)).dataset())
-    after = table_row_counts(warehouse.copy_in(read_stage(spark, data_dir)).dataset())
+    """Replace a warehouse by the sound rows of the later export; count rows before and after."""
+    warehouse = trial_warehouse(spark, data_dir)
+    before = table_row_counts(warehouse.current().dataset())
+    refreshed = loading.load_with_quarantine(warehouse, read_stage(spark, data_dir))
+    after = table_row_counts(refreshed.dataset())
     return before.join(after, "table_name").toDF("table_name", "rows_before", "rows_after")
 
 
+def rows_by_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the tables, clustered by their foreign keys, and sum up the rows under each value."""
+    stored = Warehouse.temporary(spark).copy_in(read_shop(spark, data_dir))
+    return foreign_key_usage(stored.dataset())
+
+
+def warehouse_nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the export, drop deleted orders, erase customers and report, with control totals."""
+    inputs = (read(spark, data_dir) for read in (read_stage, read_changes, read_requests))
+    results = scratch_folder(spark, "results")
+    return as_doubles(nightly.nightly_refresh(trial_warehouse(spark, data_dir), *inputs, results))
+
+
 def stored_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the five tables as declared, and list each stored column's type and non-null count."""
+    """Store the five tables, and list each column's type in the files and its non-null count."""
     stored = Warehouse.temporary(spark).copy_in(read_shop(spark, data_dir))
 
     def describe(name: str) -> DataFrame:
-        table = stored.read(name)
+        table = spark.read.parquet(*(f"{stored.root}/{path}" for path in stored.tables[name].paths))
         columns = [
             F.struct(
                 F.lit(name).alias("table_name"),
@@ -161,8 +188,29 @@ def delivered_sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """A parameterised statement at work: the delivered orders of the first half of 2024."""
     shop, results = read_shop(spark, data_dir), scratch_folder(spark, "results")
     values = ["Delivered", date(2024, 1, 1), date(2024, 6, 30)]
-    exported = reporting.export_sql(shop, "sales_by_country", SALES_BY_COUNTRY, values, results)
-    return as_doubles(exported)
+    statement = reporting.Statement("sales_by_country", SALES_BY_COUNTRY, values)
+    (run,) = reporting.export_sql(shop, [statement], results, keep_rows=True)
+    return as_doubles(run.rows)
+
+
+def sql_run_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export four one-column queries, and hold each one's recorded rows against its files."""
+    results = scratch_folder(spark, "results")
+    runs = reporting.export_sql(read_shop(spark, data_dir), ONE_COLUMN_STATEMENTS, results)
+    headers = {f"{results}/{run.name}": run.rows.columns for run in runs}
+    exports = csv_files.open_files(spark, headers)
+
+    def read_back(place: int) -> DataFrame:
+        values = exports[place].rows(Table(runs[place].name, {"value": TEXT}))
+        return values.agg(
+            F.lit(runs[place].name).alias("query_name"),
+            F.lit(place + 1).alias("run_order"),
+            F.lit(runs[place].row_count).cast("long").alias("row_count"),
+            F.count("*").alias("exported_records"),
+            F.count_if(F.isnull("value")).alias("empty_values"),
+        )
+
+    return union_all(map(read_back, range(len(runs))))
 
 
 def invented_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

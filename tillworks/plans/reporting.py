@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import logging
+import re
 import time
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,28 @@ log = logging.getLogger(__name__)
 
 # A report's control total is the sum of whichever of these columns it has.
 _MONEY_COLUMNS = ("total_revenue", "subtotal", "total_spent")
+_COMMENT = r"--[^\n]*(?:\n|\Z)|/\*(?:[^*]|\*(?!/))*\*/"
+_QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
+# Quotes and comments are matched too, as group 1, so that a semicolon inside them is passed over.
+_CLOSING_SEMICOLON = re.compile(rf"({_QUOTED}|{_COMMENT})|;(?=(?:[\s;]|{_COMMENT})*\Z)", re.DOTALL)
+RUN_RECORD = "run_record"
+
+
+class Statement(NamedTuple):
+    """A query, the name of its export, and a value for each of its ``?`` markers."""
+
+    name: str
+    text: str
+    values: Sequence[object] = ()
+
+
+class SqlRun(NamedTuple):
+    """The record of one exported query, and its ``rows``."""
+
+    name: str
+    row_count: int
+    seconds: float
+    rows: DataFrame
 
 
 class ReportError(RuntimeError):
@@ -76,16 +100,37 @@ def run_sql(shop: Dataset, statement: str, values: Sequence[object] = ()) -> Dat
     within the statement, and anything other than a query is refused.
     """
     names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in TABLES)
-    query = statement.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+    query = _CLOSING_SEMICOLON.sub(r"\1", statement).replace("{", "{{").replace("}", "}}")
     tables = {name: shop[name] for name in TABLES}
     return shop.orders.sparkSession.sql(f"WITH {names} ({query}\n)", list(values), **tables)
 
 
 def export_sql(
-    shop: Dataset, name: str, statement: str, values: Sequence[object], results_dir: str
-) -> DataFrame:
-    """Run a query once, export its result as CSV under ``name``, and return the same rows."""
-    with _naming_failures(f"query {name}"):
-        result = checkpoint(run_sql(shop, statement, values))
-        write_csv(result, f"{results_dir}/{name}")
-    return result
+    shop: Dataset, statements: Sequence[Statement], results_dir: str, keep_rows: bool = False
+) -> list[SqlRun]:
+    """Run the queries in turn, and export each result as CSV under its name, then a ``run_record``.
+
+    The first error stops the run and names its query; the exports before it stay and are recorded.
+    With ``keep_rows`` the results are stored as well, so reading them does not run a query again.
+    """
+    names = [RUN_RECORD, *(statement.name for statement in statements)]
+    if len(set(names)) < len(names) or not all(re.fullmatch(r"[^\W_][\w .-]*", n) for n in names):
+        raise ValueError(f"query names must be plain, different and not {RUN_RECORD}: {names[1:]}")
+    runs: list[SqlRun] = []
+    try:
+        for name, text, values in statements:
+            started = time.monotonic()
+            with _naming_failures(f"query {name}"):
+                rows = run_sql(shop, text, values)
+                rows = checkpoint(rows) if keep_rows else rows
+                row_count = write_csv(rows, f"{results_dir}/{name}")["row_count"]
+            runs.append(SqlRun(name, row_count, round(time.monotonic() - started, 3), rows))
+            log.info("exported %s: %d rows in %.1f s", *runs[-1][:3])
+    finally:
+        record = literal_rows(
+            shop.orders.sparkSession,
+            [(run.name, order, run.row_count, run.seconds) for order, run in enumerate(runs, 1)],
+            "query_name string, run_order int, row_count long, seconds double",
+        )
+        write_csv(record.coalesce(1), f"{results_dir}/{RUN_RECORD}")
+    return runs

@@ -117,3 +117,22 @@ def table_row_counts(dataset: Dataset) -> DataFrame:
         dataset[name].agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
         for name in TABLES
     )
+
+
+def foreign_key_usage(dataset: Dataset) -> DataFrame:
+    """For each value of each foreign key, the number of its rows and their range of ids."""
+
+    def uses(name: str) -> DataFrame:
+        table = TABLES[name]
+        ids = [F.lit(name).alias("table_name"), F.col(table.key).alias("row_id")]
+        return dataset[name].unpivot(ids, list(table.parents), "column_name", "key_value")
+
+    return (
+        union_all(uses(name) for name, table in TABLES.items() if table.parents)
+        .groupBy("table_name", "column_name", "key_value")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("row_id").alias("first_row_id"),
+            F.max("row_id").alias("last_row_id"),
+        )
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.analytics import reports
 from tillworks.analytics.order_flow import is_delete, last_changes
 from tillworks.analytics.totals import buyer_totals, with_customer
+from tillworks.functions.dates import days_before_latest
 from tillworks.functions.money import or_zero
 from tillworks.operators.frames import union_all
 from tillworks.quality.screening import usable_rows
@@ -47,23 +48,56 @@ def _totals(rows: DataFrame, **measures: Column) -> DataFrame:
     return rows.agg(*named).unpivot([], list(measures), "measure", "total")
 
 
-def feed_export_mismatches(changes: DataFrame, exported: DataFrame) -> DataFrame:
-    """The orders whose last change an export of the same weeks does not reflect.
+def feed_export_mismatches(
+    stored: DataFrame, changes: DataFrame, exported: DataFrame, repeated_days: int = 14
+) -> DataFrame:
+    """The orders on which an export disagrees with the ``stored`` orders after the feed.
 
-    ``mismatch`` is 'not_exported' if the export has no usable row for a living order, 'deleted'
-    if it has one for a deleted order, and 'differs' if ``differing_columns`` names any.
+    The export should hold the last ``repeated_days`` of the stored orders and everything newer.
+    ``mismatch`` is one of:
+
+    - 'differs': both have the order, but not the same ``differing_columns``;
+    - 'not_exported': the export lacks an order of its period;
+    - 'unusable': the export has the order only on rows that break a rule;
+    - 'deleted' or 'unknown': it has an order that the feed deleted, or that neither source knows.
+
+    ``changed_at`` is null where the feed is silent on the order.
     """
+    order = F.struct(*ORDERS.columns)
     fed = last_changes(changes, "order_id").select(
-        "order_id", "changed_at", F.when(~is_delete(), F.struct(*ORDERS.columns)).alias("new")
+        "order_id", "changed_at", F.when(~is_delete(), order).alias("fed")
+    )
+    since = days_before_latest(stored, "order_date", repeated_days - 1)
+    # Whether an order is due goes by its stored date, since the feed may have corrected that.
+    expected = (
+        _as_struct(stored, ORDERS, "stored")
+        .join(fed, "order_id", "full")
+        .select(
+            "order_id",
+            "changed_at",
+            F.when(F.isnull("changed_at"), F.col("stored")).otherwise(F.col("fed")).alias("new"),
+            (F.isnull("stored") | (F.col("stored.order_date") >= since)).alias("due"),
+        )
+    )
+    offered = exported.select("order_id", F.lit(True).alias("offered")).dropna().distinct()
+    usable = _as_struct(usable_rows(exported, ORDERS), ORDERS, "old")
+    gone = F.when(F.isnull("changed_at"), "unknown").otherwise("deleted")
+    mismatch = (
+        F.when(F.isnull("offered"), F.when(F.col("due") & F.isnotnull("new"), "not_exported"))
+        .when(F.isnull("new"), gone)
+        .when(F.isnull("old"), "unusable")
+        .when(F.col("old") != F.col("new"), "differs")
+    )
+    return (
+        expected.join(offered.join(usable, "order_id", "left"), "order_id", "full")
+        .select(
+            "order_id",
+            "changed_at",
+            mismatch.alias("mismatch"),
+            F.array_join(_differing_columns(ORDERS), ",").alias("differing_columns"),
+        )
+        .dropna(subset="mismatch")
     )
-    pairs = fed.join(_as_struct(usable_rows(exported, ORDERS), ORDERS, "old"), "order_id", "left")
-    mismatch = _kind_of_change(only_new="not_exported", only_old="deleted", both="differs")
-    return pairs.select(
-        "order_id",
-        "changed_at",
-        mismatch.alias("mismatch"),
-        F.array_join(_differing_columns(ORDERS), ",").alias("differing_columns"),
-    ).dropna(subset="mismatch")
 
 
 def version_changes(before: Version, after: Version) -> DataFrame:
@@ -77,11 +111,10 @@ def version_changes(before: Version, after: Version) -> DataFrame:
         earlier, later = (set(side.read(table.name).inputFiles()) for side in (before, after))
         old = _as_struct(before.read_files(table.name, earlier - later), table, "old")
         new = _as_struct(after.read_files(table.name, later - earlier), table, "new")
-        change = _kind_of_change(only_new="inserted", only_old="deleted", both="updated")
         with_total = F.array_append(_differing_columns(table), F.lit(None).cast(TEXT))
         return old.join(new, table.key, "full").select(
             F.lit(table.name).alias("table_name"),
-            change.alias("change"),
+            _kind_of_change().alias("change"),
             F.explode_outer(with_total).alias("column_name"),
         )
 
@@ -97,11 +130,11 @@ def _as_struct(rows: DataFrame, table: Table, name: str) -> DataFrame:
     return rows.select(table.key, F.struct(*table.columns).alias(name))
 
 
-def _kind_of_change(only_new: str, only_old: str, both: str) -> Column:
+def _kind_of_change() -> Column:
     """How the rows ``old`` and ``new`` differ; null if they are equal."""
     return F.when(
         ~F.equal_null("old", "new"),
-        F.when(F.isnull("old"), only_new).when(F.isnull("new"), only_old).otherwise(both),
+        F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted").otherwise("updated"),
     )
 
 

@@ -6,8 +6,8 @@ list the offenders of one kind of rule.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterable, Iterator
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.logic import any_of
 from tillworks.operators.copies import repeated_values, split_off_doubtful
-from tillworks.operators.frames import literal_rows, union_all
+from tillworks.operators.frames import union_all
 from tillworks.schema import HIGHEST_RATING, LOWEST_RATING, TABLES, TEXT, Dataset, Table
 from tillworks.sources.scratch import materialize
 
@@ -39,7 +39,13 @@ def rules_of(table: Table) -> Iterator[Rule]:
 
 
 RULES = [rule for table in TABLES.values() for rule in rules_of(table)]
-_RULE_NUMBERS = {rule: number for number, rule in enumerate(RULES)}
+_OFFENDING = {
+    "primary_key": ("blank", "duplicate"),
+    "unique": ("duplicate",),
+    "foreign_key": ("orphan",),
+    "not_null": ("blank",),
+    "range": ("blank",),
+}
 _USE = "struct<domain: int, role: int, id: bigint, text: string>"
 
 
@@ -52,65 +58,78 @@ def out_of_range(table: Table, column: str) -> Column:
 
 
 def integrity_rule_summary(dataset: Dataset) -> DataFrame:
-    """One row per rule, with the number of rows that break it. A row can break several."""
-    rules = literal_rows(
-        dataset.orders.sparkSession,
-        [(number, *rule) for rule, number in _RULE_NUMBERS.items()],
-        "rule int, table_name string, column_name string, rule_kind string",
-    )
-    tallies = [_tally_row_rules(dataset[name], table) for name, table in TABLES.items()]
+    """One row per rule, with the number of rows that break it. A row can break several.
+
+    Each table is scanned once, and all rules share one shuffle of the keys and need no join.
+    A key and the foreign keys that point to it form a domain, and each value's uses are counted
+    per column. It is a duplicate if it is used twice as the key, and an orphan if never.
+    """
+    counts = [F.count_if(F.col("role") == role) for role in range(max(map(len, _key_domains())))]
     return (
-        union_all([*tallies, _tally_key_rules(dataset)], fill_missing=True)
-        .join(F.broadcast(rules), "rule")
-        .groupBy(*Rule._fields)
-        .agg(F.sum("checked").alias("checked_rows"), F.sum("violating").alias("violating_rows"))
+        union_all(dataset[name].select(_uses(table)) for name, table in TABLES.items())
+        .where(F.isnotnull("domain"))
+        .groupBy("domain", "id", "text")
+        .agg(F.array(counts).alias("uses"))
+        .groupBy(F.concat("domain", _standing()).alias("entry"))
+        .agg(F.array([F.sum(F.col("uses")[role]) for role in range(len(counts))]).alias("uses"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("entry", "uses"))).alias("tally"))
+        .select(_verdicts())
         .withColumn("passed", F.col("violating_rows") == 0)
     )
 
 
-def _tally_row_rules(rows: DataFrame, table: Table) -> DataFrame:
-    """In one pass, each rule's rows and those of its offenders that a single row reveals."""
+def _standing() -> Column:
+    as_key = F.col("uses")[0]
+    return (
+        F.when(F.isnull("id") & F.isnull("text"), "blank")
+        .when(as_key == 0, "orphan")
+        .when(as_key == 1, "sound")
+        .otherwise("duplicate")
+    )
 
-    def offends(rule: Rule) -> Column:
-        if rule.rule_kind in ("primary_key", "not_null"):
-            return F.isnull(rule.column_name)
-        return out_of_range(table, rule.column_name) if rule.rule_kind == "range" else F.lit(False)
 
-    counts = [(F.lit(_RULE_NUMBERS[rule]), F.count_if(offends(rule))) for rule in rules_of(table)]
-    tally = rows.agg(F.count("*").alias("checked"), F.create_map(*chain(*counts)).alias("counts"))
-    return tally.select("checked", F.explode("counts").alias("rule", "violating"))
+def _domains() -> list[list[Rule]]:
+    """A rule that a single row can break is a domain by itself, which only its offenders use."""
+    return [*_key_domains(), *([rule] for rule in RULES if rule.rule_kind in ("not_null", "range"))]
 
 
-def _tally_key_rules(dataset: Dataset) -> DataFrame:
-    """Count duplicates and orphans for all keys, with one shuffle and no join.
+@cache
+def _uses(table: Table) -> Column:
+    """The generator of a row's uses of all domains."""
 
-    A key and the foreign keys that point to it form a domain, and each value's uses are counted
-    per column. It is a duplicate if it is used twice as the key, and an orphan if never.
-    """
-    domains = list(_key_domains())
-
-    def uses_in(table: Table) -> DataFrame:
-        uses = [
-            F.struct(F.lit(number), F.lit(role), *_as_id_or_text(table, rule.column_name))
-            for number, domain in enumerate(domains)
-            for role, rule in enumerate(domain)
-            if rule.table_name == table.name
-        ]
-        return dataset[table.name].select(F.inline(F.array([use.cast(_USE) for use in uses])))
+    def use(number: int, role: int, rule: Rule) -> Column:
+        column, nothing = rule.column_name, F.lit(None)
+        if rule.rule_kind == "not_null":
+            return F.struct(F.when(F.isnull(column), number), F.lit(0), nothing, nothing)
+        if rule.rule_kind == "range":
+            return F.struct(F.when(out_of_range(table, column), number), F.lit(0), nothing, nothing)
+        return F.struct(F.lit(number), F.lit(role), *_as_id_or_text(table, column))
 
-    counts = [F.count_if(F.col("role") == role) for role in range(max(map(len, domains)))]
-    rule_numbers = F.lit([[_RULE_NUMBERS[rule] for rule in domain] for domain in domains])
-    uses_as_key = F.col("uses")[0]
-    return (
-        union_all(map(uses_in, TABLES.values()))
-        .dropna(how="all", subset=["id", "text"])
-        .groupBy("domain", "id", "text")
-        .agg(F.array(counts).alias("uses"))
-        .where(uses_as_key != 1)
-        .select("domain", "uses", F.posexplode("uses").alias("role", "violating"))
-        .where((F.col("role") == 0) | (uses_as_key == 0))
-        .select(F.get(F.get(rule_numbers, "domain"), "role").alias("rule"), "violating")
-    )
+    uses = [
+        use(number, role, rule).cast(_USE)
+        for number, domain in enumerate(_domains())
+        for role, rule in enumerate(domain)
+        if rule.table_name == table.name
+    ]
+    return F.inline(F.array(uses))
+
+
+def _verdicts() -> Column:
+    """The generator of the summary's rows from ``tally``, which has a few entries per domain."""
+    places = {rule: (n, role) for n, own in enumerate(_domains()) for role, rule in enumerate(own)}
+
+    def uses(rule: Rule, standings: Iterable[str]) -> str:
+        number, role = places[rule]
+        return " + ".join(f"nvl(tally['{number}{standing}'][{role}], 0)" for standing in standings)
+
+    def verdict(rule: Rule) -> str:
+        key = next(rules_of(TABLES[rule.table_name]))
+        names = ", ".join(f"'{value}' AS {field}" for field, value in rule._asdict().items())
+        checked = uses(key, ("blank", "sound", "duplicate"))
+        violating = uses(rule, _OFFENDING[rule.rule_kind])
+        return f"struct({names}, {checked} AS checked_rows, {violating} AS violating_rows)"
+
+    return F.expr(f"inline(array({', '.join(map(verdict, RULES))}))")
 
 
 def _key_domains() -> Iterator[list[Rule]]:

@@ -19,6 +19,8 @@ from tillworks.quality.rules import lacks_required, orphaned_values, out_of_rang
 from tillworks.schema import Dataset, Table
 from tillworks.sources.scratch import materialize
 
+MALFORMED_RECORDS = "malformed_records"
+
 
 def screen(
     staged: DataFrame, table: Table, parents: Dataset | None = None, rivals: DataFrame | None = None

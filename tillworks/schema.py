@@ -16,8 +16,9 @@ DATE = T.DateType()
 TIMESTAMP = T.TimestampNTZType()
 MONEY = T.DecimalType(18, 2)
 
-OPEN_STATUSES = ("Pending", "Processing", "Shipped")
-STATUSES = (*OPEN_STATUSES, "Delivered", "Cancelled")
+# An order's statuses, in the order in which it passes through them.
+STATUSES = ("Pending", "Processing", "Shipped", "Delivered", "Cancelled")
+UNSHIPPED_STATUSES, OPEN_STATUSES = STATUSES[:2], STATUSES[:3]
 LOWEST_RATING, HIGHEST_RATING = 1, 5
 HIGHEST_POOR_RATING = 2
 
@@ -145,6 +146,11 @@ CSV_RECORDS = Table(
     {"record_id": ID, "delivered_on": DATE, "file_name": TEXT, "record_text": TEXT},
 )
 
+# Customers who asked to be forgotten.
+ERASURE_REQUESTS = Table(
+    "erasure_requests", {"request_id": ID, "customer_id": ID, "requested_on": DATE}
+)
+
 
 class Dataset:
     """The five tables as DataFrames. ``read`` opens a table by name, when it is first used."""

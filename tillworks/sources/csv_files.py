@@ -7,18 +7,21 @@ odd number of quotes precede it in its file, and that can be counted split by sp
 
 from __future__ import annotations
 
+import csv
+import re
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillworks.operators.frames import write_measured
-from tillworks.operators.joins import lookup
-from tillworks.schema import TABLES, Dataset, Table
+from tillworks.functions.csv_fields import INFERRED_TYPES, read_as
+from tillworks.operators.frames import union_all, write_measured
+from tillworks.schema import TABLES, TEXT, Dataset, Table
 from tillworks.session import concurrently
 from tillworks.sources import files
-from tillworks.sources.csv_records import file_name, parse_records
-
-# Text this long inside one pair of quotes is taken for a quote that was never closed.
-MAX_RECORD_BYTES = 64 << 20
+from tillworks.sources.csv_records import file_name, malformed, parse_records, well_formed
+from tillworks.sources.scratch import materialize, materialize_measured
 
 _WRITE_OPTIONS = {
     "header": True,
@@ -43,10 +46,13 @@ def write_csv(rows: DataFrame, path: str, **measures: Column) -> dict:
     across the parts, in the order of their names. Returns ``row_count`` and the aggregates in
     ``measures``, taken as the rows pass into the files.
     """
+    # Without quotes, a record whose only field is empty would be a blank line, which is no record.
+    lone_field = {"emptyValue": '""', "nullValue": '""'} if len(rows.columns) == 1 else {}
+    options = _WRITE_OPTIONS | lone_field
     with files.replacing(rows.sparkSession, path) as unfinished:
         return write_measured(
             rows,
-            lambda observed: observed.write.options(**_WRITE_OPTIONS).csv(unfinished),
+            lambda observed: observed.write.options(**options).csv(unfinished),
             row_count=F.count("*"),
             **measures,
         )
@@ -68,90 +74,162 @@ def write_dataset(spark: SparkSession, dataset: Dataset, folder: str) -> dict[st
     return dict(concurrently(spark, export, TABLES.values()))
 
 
+@dataclass(frozen=True)
+class CsvFile:
+    """A CSV file, or folder of parts, after a first look at its lines.
+
+    For each of its ``splits``, ``carried`` counts the lines before it that toggle between inside
+    and outside quotes, and ``total`` those of the whole file.
+    """
+
+    lines: DataFrame
+    splits: DataFrame
+    header_problem: str | None
+    irregular: bool
+
+    def records(self) -> DataFrame:
+        """The ``record_text`` of every record after the headers, without its LF or CRLF."""
+        if self.header_problem:
+            raise HeaderError(self.header_problem)
+        # Where every line is a record, as in tables without free text, nothing is shuffled.
+        plain = self.lines.where("NOT is_header")
+        records = _join_lines(self.lines, self.splits) if self.irregular else plain
+        return records.select(_without_cr(F.col("line")).alias("record_text"))
+
+    def rows(self, table: Table) -> DataFrame:
+        """The typed rows. A malformed record fails the job."""
+        complaint = f"malformed {table.name} record (%s): %s"
+        message = F.format_string(complaint, "reason", "record_text")
+        sound = F.assert_true(F.isnull("reason"), message)
+        return parse_records(self.records(), table).where(sound.isNull()).select(*table.columns)
+
+
+def open_files(spark: SparkSession, headers: Mapping[str, Iterable[str]]) -> list[CsvFile]:
+    """Look at all the paths in one pass. Each must exist, and should have the given header."""
+    if missing := [path for path in headers if not files.exists(spark, path)]:
+        raise FileNotFoundError(f"there is no CSV file at {', '.join(missing)}")
+    scans = concurrently(spark, lambda path: _read_lines(spark, path, headers[path]), headers)
+    at_start, is_header = F.col("split") == 0, F.col("is_header")
+    in_file, own = Window.partitionBy("source", "file"), F.col("own")
+    splits = (
+        union_all(lines.withColumn("source", F.lit(number)) for number, lines in enumerate(scans))
+        .groupBy("source", "file", "split")
+        .agg(
+            F.count_if("toggles").alias("own"),
+            F.when(at_start & ~F.min_by(is_header, "position"), F.col("file")).alias("headless"),
+            (F.count_if(is_header) == at_start.cast("int")).alias("header_in_place"),
+        )
+        .withColumn("carried", F.sum(own).over(in_file.orderBy("split")) - own)
+        .withColumn("total", F.sum(own).over(in_file))
+    )
+    sources = [F.col("source") == number for number in range(len(scans))]
+    flaws = F.struct("headless", (own > 0) | ~F.col("header_in_place"))
+    worst = F.array([F.max(F.when(source, flaws)) for source in sources])
+    splits, measured = materialize_measured(splits, worst=worst)
+
+    opened = []
+    for path, lines, source, found in zip(headers, scans, sources, measured["worst"]):
+        headless, irregular = found or (path, False)
+        problem = headless and f"{headless} does not begin with {','.join(headers[path])}"
+        opened.append(CsvFile(lines, splits.where(source), problem, irregular))
+    return opened
+
+
+def open_tables(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, CsvFile]:
+    """The five tables' files, by the tables' names."""
+    headers = {paths[name]: table.columns for name, table in TABLES.items()}
+    return dict(zip(TABLES, open_files(spark, headers), strict=True))
+
+
 def read_dataset(spark: SparkSession, folder: str) -> Dataset:
     """Open all five tables, so that a missing file or a wrong header fails before any work."""
-    paths = dataset_paths(folder)
-    tables = concurrently(spark, lambda name: read_csv(spark, paths[name], TABLES[name]), TABLES)
-    return Dataset.of(**dict(zip(TABLES, tables, strict=True)))
+    opened = open_tables(spark, dataset_paths(folder))
+    return Dataset.of(**{name: file.rows(TABLES[name]) for name, file in opened.items()})
+
+
+def parse_dataset(spark: SparkSession, folder: str) -> tuple[Dataset, DataFrame]:
+    """Parse the five files once, into scratch tables: the sound rows, and the other records."""
+    opened = open_tables(spark, dataset_paths(folder))
+
+    def parse(name: str) -> DataFrame:
+        if_faulty = F.when(F.isnotnull("reason"), F.col("record_text"))
+        parsed = parse_records(opened[name].records(), TABLES[name])
+        return materialize(parsed.withColumn("record_text", if_faulty))
+
+    stored = dict(zip(TABLES, concurrently(spark, parse, TABLES), strict=True))
+    faulty = union_all(malformed(stored[name], table) for name, table in TABLES.items())
+    return Dataset(lambda name: well_formed(stored[name])), faulty
 
 
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """The typed rows of a CSV file or folder of parts. A malformed record fails the job."""
-    complaint = F.format_string(f"malformed {table.name} record (%s): %s", "reason", "record_text")
-    parsed = parse_records(read_file_records(spark, path, table), table)
-    checked = parsed.where(F.assert_true(F.col("reason").isNull(), complaint).isNull())
-    return checked.select(*table.columns)
+    return open_files(spark, {path: table.columns})[0].rows(table)
+
 
+def read_csv_without_schema(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_csv``, with the names of a one-line header and types that fit all the values.
 
-def read_file_records(
-    spark: SparkSession, path: str, table: Table, max_record_bytes: int = MAX_RECORD_BYTES
-) -> DataFrame:
-    """The ``record_text`` of every record after the headers, without its LF or CRLF."""
+    A column is read as integers, other numbers or dates if every value is one, and otherwise as
+    text, unchanged. Spark's own inference would also take " 1", "1f" or "NaN" for numbers.
+    """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"there is no CSV file at {path}")
-    lines = _read_lines(spark, path)
-    header = r"\A" + ",".join(f'(?:{name}|"{name}")' for name in table.columns) + r"\r?\z"
-    is_header = F.col("line").rlike(header)
-    splits = lines.groupBy("file", "split").agg(
-        F.count_if("toggles").alias("toggle_count"),
-        F.count_if(is_header).alias("header_count"),
-        F.min_by(is_header, "position").alias("begins_with_header"),
-    )
-
-    at_start = F.col("split") == 0
-    split_count, headless, irregular = splits.agg(
-        F.count("*"),
-        F.min(F.when(at_start & ~F.col("begins_with_header"), F.col("file"))),
-        F.bool_or((F.col("toggle_count") > 0) | (F.col("header_count") != at_start.cast("int"))),
-    ).first()
-    if headless or not split_count:
-        raise HeaderError(f"{headless or path} does not begin with {','.join(table.columns)}")
-    # Where every line is a record, as in tables without free text, nothing is shuffled.
-    records = _join_lines(lines, splits, max_record_bytes) if irregular else lines.where(~is_header)
-    return records.select(_without_cr(F.col("line")).alias("record_text"))
-
-
-def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    first = spark.read.text(path, recursiveFileLookup=True).first()
+    if not (first and first.value):
+        raise HeaderError(f"{path} does not begin with a header")
+    (names,) = csv.reader([first.value])
+    layout = Table("CSV", {f"field_{place}": TEXT for place in range(len(names))})
+    texts = materialize(open_files(spark, {path: names})[0].rows(layout))
+
+    def all_fit(text: Column) -> Column:
+        fits = [F.when(F.isnotnull(text), F.isnotnull(read_as(text, k))) for k in INFERRED_TYPES]
+        return F.array([F.bool_and(fit) for fit in fits])
+
+    fields = [texts[name] for name in layout.columns]
+    kinds = [
+        INFERRED_TYPES[fits.index(True)] if any(fits) else TEXT
+        for fits in texts.agg(*map(all_fit, fields)).first()
+    ]
+    return texts.select([field.cast(kind) for field, kind in zip(fields, kinds)]).toDF(*names)
+
+
+def _read_lines(spark: SparkSession, path: str, names: Iterable[str]) -> DataFrame:
     """Each line with its place, and whether it ``toggles`` between inside and outside quotes."""
-    without_quotes = F.replace("value", F.lit('"'))
+    spellings = (map(re.escape, (name, name.replace('"', '""'))) for name in names)
+    header = ",".join(f'(?:{bare}|"{quoted}")' for bare, quoted in spellings)
+    quotes = """octet_length(value) - octet_length(replace(value, '"'))"""
     return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
+        F.expr("_metadata.file_path AS file"),
+        F.expr("_metadata.file_block_start AS split"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line"),
-        ((F.octet_length("value") - F.octet_length(without_quotes)) % 2 == 1).alias("toggles"),
+        F.col("value").rlike(rf"\A{header}\r?\z").alias("is_header"),
+        F.expr(f"({quotes}) % 2 = 1 AS toggles"),
     )
 
 
-def _join_lines(lines: DataFrame, splits: DataFrame, max_record_bytes: int) -> DataFrame:
-    """Drop each file's first line, and merge the lines that make up one record."""
+def _join_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """Drop each file's first line, and merge the lines that make up one record, of any size."""
     toggles = F.col("toggles").cast("int")
-    earlier_splits = F.sum("toggle_count").over(Window.partitionBy("file").orderBy("split"))
-    carried = splits.select(
-        "file", "split", (earlier_splits - F.col("toggle_count")).alias("carried")
-    )
     in_split = Window.partitionBy("file", "split").orderBy("position")
     so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Both sides scan the files. Were they ever cut differently, no line may go missing unnoticed.
     before_split = F.coalesce("carried", F.raise_error("the CSV files changed while being read"))
     counted = (
-        lines.join(carried, ["file", "split"], "left")
+        lines.join(splits, ["file", "split"], "left")
         .withColumn("line_no", F.row_number().over(in_split))
         .withColumn("before", before_split + F.sum(toggles).over(so_far) - toggles)
-        .where((F.col("split") > 0) | (F.col("line_no") > 1))
+        .where("split > 0 OR line_no > 1")
     )
 
-    is_piece = F.col("toggles") | (F.col("before") % 2 == 1)
-    record = ["file", "record_no"]
-    pieces = counted.where(is_piece).withColumn("record_no", F.shiftright("before", 1))
-    sizes = pieces.groupBy(*record).agg(F.sum(F.octet_length("line") + 1).alias("bytes"))
-    runaways = sizes.where(F.col("bytes") > max_record_bytes)
-    place = F.struct("split", "line_no")
-    # The lines after an unclosed quote stay apart, and the first of them is then malformed.
+    # If a file's total is odd, its last quote is never closed. The lines after that one stay
+    # apart, so no task gathers them, and the line with the quote is then malformed.
+    record_no = F.shiftright("before", 1)
+    is_piece = F.expr("toggles OR before % 2 = 1") & (record_no < F.shiftright("total", 1))
     merged = (
-        lookup(pieces, runaways, record, "left")
-        .groupBy(*record, F.when(F.col("bytes").isNotNull(), place))
-        .agg(F.sort_array(F.collect_list(F.struct(place, "line"))).alias("pieces"))
+        counted.where(is_piece)
+        .groupBy("file", record_no)
+        .agg(F.sort_array(F.collect_list(F.struct("split", "line_no", "line"))).alias("pieces"))
         .select(F.array_join("pieces.line", "\n").alias("line"))
     )
     return counted.where(~is_piece).select("line").unionByName(merged)

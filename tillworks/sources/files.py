@@ -49,13 +49,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The name of the last file, in sorted order, that matches a glob pattern."""
-    system, location = locate(spark, pattern)
-    matches = system.globStatus(location)
-    return matches[-1].getPath().getName() if matches else None
-
-
 def data_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """The URI, as ``path``, and the ``length`` of every data file at or under ``paths``."""
     listing = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)

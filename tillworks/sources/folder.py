@@ -1,14 +1,15 @@
 """A data folder: one Parquet file, or folder of parts, per table, named ``<table>.parquet``.
 
 ``shop_*`` are the five checked tables and ``stage_*`` a later export that nobody has checked.
-``order_changes`` and ``csv_records`` are the order feed and the raw CSV deliveries.
+``order_changes`` and ``csv_records`` are the order feed and the raw CSV deliveries, and
+``erasure_requests`` names the customers who asked to be forgotten.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.schema import CSV_RECORDS, ORDER_CHANGES, TABLES, Dataset, Table
+from tillworks.schema import CSV_RECORDS, ERASURE_REQUESTS, ORDER_CHANGES, TABLES, Dataset, Table
 from tillworks.sources.warehouse import Warehouse
 
 SHOP = "shop_"
@@ -46,3 +47,14 @@ def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, CSV_RECORDS)
+
+
+def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, ERASURE_REQUESTS)
+
+
+def trial_warehouse(spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
+    """A temporary warehouse that starts as the named checked tables, or all, without a copy."""
+    warehouse = Warehouse.temporary(spark)
+    warehouse.adopt({name: table_path(data_dir, TABLES[name], SHOP) for name in names or TABLES})
+    return warehouse

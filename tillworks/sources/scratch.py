@@ -8,8 +8,9 @@ from contextlib import AbstractContextManager, contextmanager
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from tillworks.operators.frames import write_measured
 from tillworks.session import unless_set
 from tillworks.sources import files
 
@@ -43,6 +44,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return table
 
 
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """Like ``materialize``, and also return the named aggregates, taken in the same pass."""
+    stored = []
+    measured = write_measured(rows, lambda seen: stored.append(materialize(seen)), **measures)
+    return stored[0], measured
+
+
 def release(*tables: DataFrame) -> None:
     """Free the space of results of ``materialize`` that nothing will read again.
 

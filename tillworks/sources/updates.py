@@ -11,32 +11,44 @@ matches a null key.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.logic import any_of
 from tillworks.operators.joins import lookup
 from tillworks.sources.warehouse import Draft, Version
 
 SMALL_FILE_BYTES = 16 << 20
 MERGED_FILE_BYTES = 64 << 20
+GRID_CELLS, MAX_RANGES = 4096, 16
 
 Change = Callable[[DataFrame], DataFrame]
 
 
 class _Search:
-    """The search for ``keys`` in a table. ``span`` is a filter that all their rows pass."""
+    """The search for ``keys`` in a table."""
 
     def __init__(self, keys: DataFrame):
-        self.keys, (name, kind) = keys, keys.dtypes[0]
+        self.keys, name = keys, keys.columns[0]
         # As text, the bounds make the trip through Python without meeting a time zone.
-        self.key_count, self._has_nulls, *bounds = keys.selectExpr(
+        self.key_count, self._has_nulls, *self._bounds = keys.selectExpr(
             "count(*)",
             f"count({', '.join(keys.columns)}) < count(*)",
             f"string(min({name}))",
             f"string(max({name}))",
         ).first()
-        self.span = F.col(name).between(*(F.lit(end).cast(kind) for end in bounds)) | F.isnull(name)
+
+    @cached_property
+    def span(self) -> Column:
+        """A filter that all the keys' rows pass: a few ranges, so one stray id adds one page."""
+        (name, kind), ranges = self.keys.dtypes[0], [self._bounds]
+        if kind == "bigint" and None not in self._bounds:
+            ranges = _id_ranges(self.keys, name, *map(int, self._bounds))
+        ends = ([F.lit(end).cast(kind) for end in own] for own in ranges)
+        return any_of([F.isnull(name), *(F.col(name).between(*own) for own in ends)])
 
     def among(self, stored: DataFrame) -> DataFrame:
         return self._join(stored.where(self.span), "left_semi")
@@ -52,8 +64,18 @@ class _Search:
         return lookup(stored, self.keys, self.keys.columns, how, nulls_match=self._has_nulls)
 
 
+def _id_ranges(rows: DataFrame, name: str, lowest: int, highest: int) -> list[tuple[int, int]]:
+    """At most ``MAX_RANGES`` ranges that hold all the ids and leave out their widest gaps."""
+    cell = F.expr(f"{name} div {(highest - lowest) // GRID_CELLS + 1}")
+    extents = rows.dropna(subset=name).groupBy(cell).agg(F.min(name), F.max(name))
+    _, starts, ends = zip(*sorted(extents.collect()))
+    by_gap = sorted(range(1, len(starts)), key=lambda place: ends[place - 1] - starts[place])
+    cuts = [0, *sorted(by_gap[: MAX_RANGES - 1]), len(starts)]
+    return [(starts[first], ends[beyond - 1]) for first, beyond in pairwise(cuts)]
+
+
 def read_span(version: Version, name: str, ids: DataFrame) -> DataFrame:
-    """The stored rows from the lowest to the highest of ``ids``, and those with a null there."""
+    """The stored rows in a few ranges that hold all of ``ids``, and those with a null there."""
     stored = version.read(name)
     return stored.where(_Search(ids).span) if version.has_files(name) else stored
 
@@ -135,11 +157,11 @@ def add_to_counters(
     rewrite(draft, name, amounts.select(*key_columns).distinct(), add)
 
 
-def compact(draft: Draft, name: str, column: str) -> None:
-    """Merge the small files that many changes leave. The new ones divide ``column`` into spans."""
+def compact(draft: Draft, name: str, column: str, fold: Change = lambda rows: rows) -> None:
+    """Merge and ``fold`` the small files that changes leave. The new ones divide ``column``."""
     small = draft.files(name).where(F.col("length") < SMALL_FILE_BYTES).collect()
     if len(small) > 1:
-        rows = draft.take_out(name, [file.path for file in small])
+        rows = fold(draft.take_out(name, [file.path for file in small]))
         file_count = sum(file.length for file in small) // MERGED_FILE_BYTES + 1
         draft.append(name, rows.repartitionByRange(file_count, column, _tie_breaker(rows)))
 

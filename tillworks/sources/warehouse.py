@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import logging
+from bisect import bisect_left
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
@@ -22,6 +23,7 @@ from tillworks.operators.frames import literal_rows, union_all
 from tillworks.schema import TABLES, Dataset, Table, cast_to
 from tillworks.session import concurrently
 from tillworks.sources import files
+from tillworks.sources.clustering import clustered_writer
 from tillworks.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -46,6 +48,7 @@ class Version:
         self.spark, self.root, self.number = spark, files.absolute(spark, root), number
         listing = json.loads(files.read_text(spark, _listing_path(root, number))) if number else {}
         self.notes: dict = listing.get("notes", {})
+        self.oldest_kept: int = listing.get("oldest_kept", 1)
         self.tables = {
             name: StoredTable(**entry) for name, entry in listing.get("tables", {}).items()
         }
@@ -108,7 +111,7 @@ class Draft(Version):
             months = _write_by_month(typed, table.month_of, self._resolve(folder))
             written = [f"{folder}/{month}" for month in months]
         else:
-            typed.write.parquet(self._resolve(folder))
+            clustered_writer(name, typed).parquet(self._resolve(folder))
             written = [folder]
         table.paths += written
         return self._scan(name, written)
@@ -120,10 +123,15 @@ class Draft(Version):
             self.tables[name].paths = sorted(held.difference(map(self._shorten, uris)))
         return self.read_files(name, uris)
 
+    def retire_earlier_versions(self) -> None:
+        """Once this draft is published, no version before it can be opened any more."""
+        self.oldest_kept = self.number + 1
+
     def publish(self, notes: Mapping[str, object] | None = None) -> Version:
         """Make all changes visible at once. Fails if another job has published in the meantime."""
         listing = {
             "notes": dict(notes or {}),
+            "oldest_kept": self.oldest_kept,
             "tables": {name: asdict(table) for name, table in self.tables.items()},
         }
         number = self.number + 1
@@ -146,18 +154,28 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def versions(self) -> list[int]:
-        names = files.list_names(self.spark, f"{self.root}/_versions")
-        return [int(name.removesuffix(".json")) for name in names]
+        """The numbers of the versions that are kept."""
+        latest = self.draft()
+        return list(range(latest.oldest_kept, latest.number + 1))
 
     def latest_number(self) -> int:
-        """The number of the latest version; 0 if nothing has been published."""
-        name = files.last_match(self.spark, f"{self.root}/_versions/*.json")
-        return int(name.removesuffix(".json")) if name else 0
+        """The number of the latest version; 0 if nothing has been published.
+
+        The numbers have no gaps, so a few probes find it without listing all versions.
+        """
+
+        def is_missing(number: int) -> bool:
+            return not files.exists(self.spark, _listing_path(self.root, number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
 
     def version(self, number: int) -> Version:
         """The tables as they were after the job that published version ``number``."""
-        if not files.exists(self.spark, _listing_path(self.root, number)):
-            raise FileNotFoundError(f"the warehouse at {self.root} has no version {number}")
+        if number not in self.versions():
+            raise FileNotFoundError(f"the warehouse at {self.root} keeps no version {number}")
         return Version(self.spark, self.root, number)
 
     def current(self) -> Version:

@@ -14,6 +14,7 @@ from tillworks.schema import OPEN_STATUSES, ORDERS, TIMESTAMP
 from tillworks.sources import updates
 from tillworks.sources.scratch import materialized
 from tillworks.sources.warehouse import Draft
+from tillworks.streaming import journal
 from tillworks.streaming.runner import LiveTable, StreamJob
 
 CURRENT_ORDERS = "current_orders"
@@ -25,22 +26,20 @@ _ORDER_ACTIVITY = "order_activity"
 
 
 def _order_states(changes: DataFrame) -> DataFrame:
-    """Each change as the state that it leaves its order in. A deleted order keeps only its id."""
+    """Each order after its last change, which Spark keeps as state. A deleted one keeps its id."""
     details = [F.when(~is_delete(), F.col(name)).alias(name) for name in list(ORDERS.columns)[1:]]
-    return changes.select(
+    states = changes.select(
         "order_id", *details, "change_id", "changed_at", is_delete().alias("deleted")
     )
-
-
-def _last_per_order(states: DataFrame) -> DataFrame:
     return last_changes(states, "order_id")
 
 
-def _keep_last(batch: DataFrame, draft: Draft) -> None:
-    def with_batch(stored: DataFrame) -> DataFrame:
-        return _last_per_order(stored.unionByName(batch))
+def _record_states(batch: DataFrame, draft: Draft) -> None:
+    journal.upsert(draft, CURRENT_ORDERS, batch)
+
 
-    updates.rewrite(draft, CURRENT_ORDERS, batch.select("order_id"), with_batch)
+def _of_orders(draft: Draft, name: str, orders: DataFrame) -> DataFrame:
+    return journal.fold(updates.read_matching(draft, name, orders.select("order_id")))
 
 
 def current_orders(changes: DataFrame) -> StreamJob:
@@ -49,8 +48,8 @@ def current_orders(changes: DataFrame) -> StreamJob:
     Deleted orders stay as markers, so that an older change that arrives late cannot revive them.
     """
     states = _order_states(changes)
-    tables = {CURRENT_ORDERS: LiveTable(states.schema, "order_id")}
-    return StreamJob(states, tables, _keep_last, _last_per_order)
+    tables = {CURRENT_ORDERS: LiveTable(journal.schema_of(states, "order_id"), "order_id")}
+    return StreamJob(states, tables, _record_states, output_mode="update")
 
 
 def status_totals(changes: DataFrame) -> StreamJob:
@@ -71,25 +70,24 @@ def status_totals(changes: DataFrame) -> StreamJob:
         return totals.where(F.col("order_count") > 0)
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        before = updates.read_matching(draft, CURRENT_ORDERS, batch.select("order_id"))
-        after = _last_per_order(before.unionByName(batch))
-        moves = contribution(after, 1).unionByName(contribution(before, -1))
+        before = _of_orders(draft, CURRENT_ORDERS, batch)
+        moves = contribution(batch, 1).unionByName(contribution(before, -1))
         with materialized(draft.spark, updates.sum_by(moves, group)) as net_moves:
             updates.add_to_counters(draft, STATUS_TOTALS, net_moves, group, without_empty_groups)
-        _keep_last(batch, draft)
+        _record_states(batch, draft)
 
     tables = {
-        CURRENT_ORDERS: LiveTable(states.schema, "order_id"),
+        CURRENT_ORDERS: LiveTable(journal.schema_of(states, "order_id"), "order_id"),
         STATUS_TOTALS: LiveTable(contribution(states, 1).schema, "order_date"),
     }
-    return StreamJob(states, tables, apply, _last_per_order)
+    return StreamJob(states, tables, apply, output_mode="update")
 
 
 def hourly_activity(changes: DataFrame, late_after: timedelta = timedelta(minutes=10)) -> StreamJob:
     """Keep ``hourly_activity``: changes, deletes, cancellations and late arrivals per event hour.
 
     A repeat may come at any distance, so the changes seen are kept in a table, of which a batch
-    reads only its own span of ids. Spark's de-duplication would hold them all as state for ever.
+    reads only its own ranges of ids. Spark's de-duplication would send all copies to one task.
     """
     kinds = {
         "changes": F.lit(True),
@@ -135,19 +133,22 @@ def stalled_orders(changes: DataFrame, patience: timedelta = timedelta(hours=72)
         was = F.lit(draft.notes.get("feed_time")).cast(TIMESTAMP)
         newest = batch.agg(F.greatest(F.max("changed_at"), was).cast("string")).first()[0]
         draft.notes["feed_time"], now = newest, F.lit(newest).cast(TIMESTAMP)
-        updates.upsert(draft, _ORDER_ACTIVITY, batch, ["order_id", "window_start"])
+        journal.upsert(draft, _ORDER_ACTIVITY, batch)
         # Orders outside the batch stall too, when the feed's time passes their deadline. They
         # are sought by date, because Parquet can skip rows by dates but not by local times.
         fell_due = F.col("changed_on").between(*(F.to_date(t - patience) for t in (was, now)))
-        affected = draft.read(_ORDER_ACTIVITY).where(fell_due).unionByName(batch)
+        affected = draft.read(_ORDER_ACTIVITY).where(fell_due).select(*batch.columns).union(batch)
         with materialized(draft.spark, affected.select("order_id").distinct()) as orders:
-            alerts = _stalls(updates.read_matching(draft, _ORDER_ACTIVITY, orders), now, patience)
-            updates.swap(draft, STALLED_ORDERS, orders, alerts)
+            alerts = _stalls(_of_orders(draft, _ORDER_ACTIVITY, orders), now, patience)
+            earlier = _of_orders(draft, STALLED_ORDERS, orders)
+            withdrawn = earlier.join(alerts, "change_id", "left_anti")
+            journal.upsert(draft, STALLED_ORDERS, alerts, withdrawn)
 
-    alert_schema = _stalls(activity, F.col("changed_at"), patience).schema
+    windows = journal.schema_of(activity, "order_id", "window_start")
+    alert = _stalls(activity, F.col("changed_at"), patience)
     tables = {
-        _ORDER_ACTIVITY: LiveTable(activity.schema, "order_id"),
-        STALLED_ORDERS: LiveTable(alert_schema, "order_id"),
+        _ORDER_ACTIVITY: LiveTable(windows, "order_id"),
+        STALLED_ORDERS: LiveTable(journal.schema_of(alert, "change_id"), "order_id"),
     }
     return StreamJob(activity, tables, apply, output_mode="update")
 

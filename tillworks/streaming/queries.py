@@ -8,7 +8,7 @@ from tillworks.functions.money import as_doubles
 from tillworks.schema import CSV_RECORDS, ORDER_CHANGES, ORDER_ITEMS, ORDERS, PRODUCTS, REVIEWS
 from tillworks.sources.folder import SHOP, STAGE, table_path
 from tillworks.sources.warehouse import Warehouse
-from tillworks.streaming import csv_intake, order_feed, ratings, sales
+from tillworks.streaming import csv_intake, journal, order_feed, ratings, sales
 from tillworks.streaming.jobs import stream_job
 
 
@@ -27,7 +27,7 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's current state, kept up to date from the change feed."""
     warehouse = _catch_up(spark, "current_orders", table_path(data_dir, ORDER_CHANGES))
-    return as_doubles(warehouse.current().read(order_feed.CURRENT_ORDERS))
+    return as_doubles(journal.read(warehouse.current(), order_feed.CURRENT_ORDERS))
 
 
 def stream_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def stream_hourly_order_activity(spark: SparkSession, data_dir: str) -> DataFram
 def stream_stalled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for open orders on which nothing happened for more than three days."""
     warehouse = _catch_up(spark, "stalled_orders", table_path(data_dir, ORDER_CHANGES))
-    return warehouse.current().read(order_feed.STALLED_ORDERS)
+    return journal.read(warehouse.current(), order_feed.STALLED_ORDERS)
 
 
 def stream_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,4 +64,4 @@ def stream_order_line_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rating_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's ratings over sliding four-week windows, with poor spells flagged."""
     warehouse = _catch_up(spark, "rating_alerts", table_path(data_dir, REVIEWS, SHOP))
-    return warehouse.current().read(ratings.RATING_WINDOWS)
+    return journal.read(warehouse.current(), ratings.RATING_WINDOWS)

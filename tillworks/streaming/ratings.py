@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.schema import TIMESTAMP
-from tillworks.sources import updates
 from tillworks.sources.warehouse import Draft
+from tillworks.streaming import journal
 from tillworks.streaming.runner import LiveTable, StreamJob
 
 RATING_WINDOWS = "rating_windows"
@@ -35,7 +35,8 @@ def rating_alerts(reviews: DataFrame, min_ratings: int = 3, poor_below: float =
     )
 
     def apply(changed: DataFrame, draft: Draft) -> None:
-        updates.upsert(draft, RATING_WINDOWS, changed, ["window_start", "product_id"])
+        journal.upsert(draft, RATING_WINDOWS, changed)
 
-    tables = {RATING_WINDOWS: LiveTable(windows.schema, "window_start")}
+    schema = journal.schema_of(windows, "product_id", "window_start")
+    tables = {RATING_WINDOWS: LiveTable(schema, "window_start")}
     return StreamJob(windows, tables, apply, output_mode="update")

@@ -14,6 +14,7 @@ from tillworks.session import unless_set
 from tillworks.sources import updates
 from tillworks.sources.scratch import materialized
 from tillworks.sources.warehouse import Draft, Version, Warehouse
+from tillworks.streaming import journal
 
 MAX_BATCH_BYTES = 64 << 30
 BATCHES_PER_COMPACTION = 16
@@ -108,5 +109,5 @@ class StreamJob:
             self.apply(rows, draft)
             if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
                 for name, table in self.tables.items():
-                    updates.compact(draft, name, table.arranged_by)
+                    updates.compact(draft, name, table.arranged_by, journal.fold)
             draft.publish(draft.notes | {"batch": batch_id})

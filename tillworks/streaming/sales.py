@@ -31,12 +31,15 @@ def category_sales(lines: DataFrame, products: DataFrame) -> StreamJob:
     """Keep ``category_sales``, the category report, against a fixed catalog.
 
     An order's lines may arrive far apart, so the orders already counted in each category are
-    kept in a table, of which a batch reads only its own span of ids.
+    kept in a table, of which a batch reads only its own ranges of ids.
     """
     pair = ["category", "order_id"]
-    sold = lines.join(products.select("product_id", "category"), "product_id").select(
-        *pair, F.col("quantity").alias("total_units_sold"), F.col("subtotal").alias("total_revenue")
-    )
+
+    def by_category_and_order(batch: DataFrame) -> DataFrame:
+        """Joined as a batch and not as a stream, so that a best seller's lines can be split."""
+        known = lookup(batch, products.select("product_id", "category"), ["product_id"])
+        sold = known.selectExpr(*pair, "quantity total_units_sold", "subtotal total_revenue")
+        return updates.sum_by(sold, pair)
 
     def apply(batch: DataFrame, draft: Draft) -> None:
         new_orders = updates.append_unseen(draft, _CATEGORY_ORDERS, batch.select(*pair), "order_id")
@@ -48,10 +51,11 @@ def category_sales(lines: DataFrame, products: DataFrame) -> StreamJob:
         )
 
     tables = {
-        _CATEGORY_ORDERS: LiveTable(sold.select(*pair).schema, "order_id"),
+        _CATEGORY_ORDERS: LiveTable(by_category_and_order(lines).select(*pair).schema, "order_id"),
         CATEGORY_SALES: LiveTable(StructType.fromDDL(_CATEGORY_SALES_SCHEMA), "category"),
     }
-    return StreamJob(sold, tables, apply, condense=lambda batch: updates.sum_by(batch, pair))
+    needed = lines.select("order_id", "product_id", "quantity", "subtotal")
+    return StreamJob(needed, tables, apply, by_category_and_order)
 
 
 def order_line_match(orders: DataFrame, lines: DataFrame) -> StreamJob:
@@ -74,7 +78,7 @@ def order_line_match(orders: DataFrame, lines: DataFrame) -> StreamJob:
         ):
             fresh = updates.append_unseen(draft, own, arrived, "order_id")
             partners = updates.read_span(draft, other, fresh.select("order_id"))
-            draft.append(MATCHED_LINES, fresh.join(partners, "order_id"))
+            draft.append(MATCHED_LINES, lookup(fresh, partners, ["order_id"]))
 
     tables = {
         _SEEN_HEADERS: LiveTable(headers.schema, "order_id"),
