@@ -17,7 +17,7 @@ from tillworks.llm.queries import bpe_round_trip, read_documents
 from tillworks.llm.vocabularies import ID_TYPE, tokenizer_file
 from tillworks.operators.frames import literal_rows
 
-FRAGMENTS = [*"aAzé.,'!1 \n\t ́ Σ😀漢", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*"aAzé.,'!1 \n\t\u00a0\u0301\u2028Σ😀漢", "'s", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -83,5 +83,6 @@ def test_the_query_agrees_with_the_tokenizers_library(spark, sample_dir):
     for doc in read_documents(spark, sample_dir).collect():
         ids = library.encode(doc.text, add_special_tokens=False).ids
         packed, decoded = np.array(ids, ID_TYPE).tobytes(), library.decode(ids, False).encode()
-        expected.add((doc.doc_id, len(ids), sha256(packed).hexdigest(), sha256(decoded).hexdigest()))
+        digests = sha256(packed).hexdigest(), sha256(decoded).hexdigest()
+        expected.add((doc.doc_id, len(ids), *digests))
     assert set(map(tuple, bpe_round_trip(spark, sample_dir).collect())) == expected

@@ -20,7 +20,7 @@ def test_odd_rows(spark, tmp_path):
         (5, "a b"),
         (4, "a\tb"),
         (6, "A b"),
-        (7, "a b"),
+        (7, "a\u00a0b"),
         (8, "twice"),
         (8, "twice"),
         (None, "no id"),

@@ -32,7 +32,7 @@ def test_words_come_first_and_then_ever_shorter_n_grams():
     ]
     model = language.LanguageModel(["none", "word", "long", "short", "single"], frequencies, 3, -3)
     found = model.predict(pa.array(["Abc!", "abcd", "abd", "ad", "q", "abc q"])).to_pylist()
-    assert [row["lang_pred"] for row in found] == ["word", "long", "short", "single", "none", "word"]
+    assert [row["lang_pred"] for row in found] == "word long short single none word".split()
     assert [row["score"] for row in found] == pytest.approx([100 / 104] * 4 + [0, 50 / 104])
 
 
@@ -40,7 +40,7 @@ def test_odd_rows(spark, model):
     rows = [
         (1, None),
         (2, ""),
-        (3, "12 34 !? ́"),
+        (3, "12 34 !? \u0301"),
         (4, "漢字"),
         (None, "Dabba cabbad"),
         (6, "abc " * 50_000 + "wyx " * 500_000),
@@ -54,7 +54,8 @@ def test_odd_rows(spark, model):
     assert all(0.9 < row.score <= 1 for row in found[4:]) and texts.keeps_clashing_columns(found)
 
     kept = language.keep_identified(docs, model)
-    assert kept.columns == docs.columns and [row.doc_id for row in kept.collect()] == [None, 6, 7, 7]
+    assert kept.columns == docs.columns
+    assert [row.doc_id for row in kept.collect()] == [None, 6, 7, 7]
     assert language.keep_identified(docs, model, languages=["ab"]).count() == 1
 
 

@@ -105,14 +105,14 @@ def test_precision_and_recall_on_unseen_examples(spark, model):
 
 def test_odd_rows(spark, model):
     runs = ["a" * 200_000 + " @", "1 " * 100_000, "7" * 200_000, "+1" + " " * 200_000]
-    rows = [(None, "﻿😀 a@b.co, +1 202 555 0147@b.co﻿"), (1, None), (2, ""), (2, "")]
+    rows = [(None, "\ufeff😀 a@b.co, +1 202 555 0147@b.co\ufeff"), (1, None), (2, ""), (2, "")]
     rows += [(3, "x@" + "a." * 50_000 + "z"), (4, "é 1.2.3.4\n" * 3000), *enumerate(runs)]
     docs = texts.with_clashing_columns(texts.documents(spark, rows))
     redacted = pii.redact(docs, model)
     found = redacted.collect()
     assert redacted.columns == docs.columns and texts.keeps_clashing_columns(found)
     assert [row.text for row in found] == [
-        *("﻿😀 [EMAIL], [PHONE]﻿", None, "", "", "[EMAIL]", "é [IP]\n" * 3000),
+        *("\ufeff😀 [EMAIL], [PHONE]\ufeff", None, "", "", "[EMAIL]", "é [IP]\n" * 3000),
         *runs,
     ]
     assert pii.find(texts.documents(spark, []), model).collect() == []

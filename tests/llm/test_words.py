@@ -10,7 +10,7 @@ from tests.llm.texts import plain_shingles, plain_words
 from tillworks.llm.shingles import shingle_sets
 from tillworks.llm.words import ROW_BYTES, Memo, Words, slices
 
-TEXTS = st.lists(st.text("ab., \n\t é😀", max_size=30), max_size=6)
+TEXTS = st.lists(st.text("ab., \n\t\u00a0é😀", max_size=30), max_size=6)
 
 
 def words_by_text(words: Words) -> list[list[str]]:

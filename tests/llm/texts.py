@@ -21,13 +21,13 @@ ODD_TEXTS = [
     "one",
     "Two  Words ",
     "it's we'll THEY'RE, e.g. 3.14... ok?! no;yes",
-    "ΟΔΟΣ İstanbul Straße café ﬁn",
+    "ΟΔΟΣ İstanbul Straße cafe\u0301 ﬁn",
     "emoji 😀😀 and 漢字 と かな。 नमस्ते दुनिया",
-    "no  break　 space \n\n\u0085 and\x1c separators\x00 nul ᠎ x",
+    "no\u00a0 break\u3000 space\u2003\n\n\u0085 and\x1c separators\x00 nul \u180e x",
     "a <|endoftext|> b<|endoftext|><|startoftext|>. <|ENDOFTEXT|>",
     "\n\n  indented\n\tline \n ",
     "a" * 3000,
-    "﻿marked",
+    "\ufeffmarked",
 ]
 CLASHING_NAMES = [
     *("_result", "_document", "_gone", "_word", "_bits", "_prediction", "_found", "_proposed"),

@@ -15,7 +15,8 @@ ALIGNMENT = 8
 def lay_out(arrays: Sequence[np.ndarray]) -> bytes:
     """A table of contents, and then each array at a multiple of eight bytes."""
     contents = json.dumps([(array.dtype.str, len(array)) for array in arrays]).encode()
-    parts = [len(contents).to_bytes(ALIGNMENT, "little"), contents, *map(np.ndarray.tobytes, arrays)]
+    length = len(contents).to_bytes(ALIGNMENT, "little")
+    parts = [length, contents, *(array.tobytes() for array in arrays)]
     return b"".join(part + bytes(-len(part) % ALIGNMENT) for part in parts)
 
 

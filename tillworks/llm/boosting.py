@@ -28,7 +28,12 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, count: int = 40, depth: int = 4, rate: float = 0.3
+        cls,
+        rows: np.ndarray,
+        labels: np.ndarray,
+        count: int = 40,
+        depth: int = 4,
+        rate: float = 0.3,
     ) -> BoostedTrees:
         """Newton boosting of the logistic loss (Friedman, Hastie and Tibshirani, 2000)."""
         trees, margins = [], np.zeros(len(labels))
@@ -39,7 +44,7 @@ class BoostedTrees:
         return cls(tuple(trees))
 
     def calibrated(self, rows: np.ndarray, labels: np.ndarray, steps: int = 25) -> BoostedTrees:
-        """Platt scaling on rows that the trees have not seen, with a weak pull towards no change."""
+        """Platt scaling on rows that the trees have not seen, pulled weakly towards no change."""
         inputs = np.column_stack([self._margins(rows), np.ones(len(rows))])
         unchanged = weights = np.array([1.0, 0.0])
         for _ in range(steps):
@@ -76,15 +81,17 @@ def _grow(
     best_gain, best = error**2 / (weight + 1) + 0.1, None
     for feature, column in enumerate(rows.T if depth else []):
         values, places = np.unique(column, return_inverse=True)
-        low_error, low_weight = (np.bincount(places, each).cumsum()[:-1] for each in (errors, weights))
-        gains = low_error**2 / (low_weight + 1) + (error - low_error) ** 2 / (weight - low_weight + 1)
+        low_error = np.bincount(places, errors).cumsum()[:-1]
+        low_weight = np.bincount(places, weights).cumsum()[:-1]
+        high_error, high_weight = error - low_error, weight - low_weight
+        gains = low_error**2 / (low_weight + 1) + high_error**2 / (high_weight + 1)
         if gains.max(initial=0) > best_gain:
             cut = gains.argmax()
             best_gain, best = gains[cut], (feature, float(values[cut : cut + 2].mean()))
     if best is None:
         return float(rate * error / (weight + 1))
     low = rows[:, best[0]] <= best[1]
-    sides = (_grow(rows[side], errors[side], weights[side], depth - 1, rate) for side in (low, ~low))
+    sides = (_grow(rows[own], errors[own], weights[own], depth - 1, rate) for own in (low, ~low))
     return Split(*best, *sides)
 
 

@@ -151,7 +151,8 @@ class _Job:
         def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             blocks = (all_[rows] for all_ in batches for rows in slices(all_["text"], BLOCK_BYTES))
             for number, block in enumerate(blocks):
-                yield from self.ask(block, TaskContext.get().partitionId() << 32 | number).to_batches()
+                seed = TaskContext.get().partitionId() << 32 | number
+                yield from self.ask(block, seed).to_batches()
 
         texts = docs.select(F.col("doc_id").cast("long"), "text", learn.alias("learn"))
         return texts.mapInArrow(ask_all, MESSAGE)
@@ -225,7 +226,7 @@ class _Job:
         chance = PROBABILITIES[codes[0]] + self.settings.backoff(vocabulary.counts)[classes] * base
         tokens_before = np.arange(len(chance)) - np.repeat(starts, lengths)
         for back, (weight, share) in enumerate(zip(codes[1::2], codes[2::2]), 1):
-            weight, share = PROBABILITIES[np.roll(weight, back)], PROBABILITIES[np.roll(share, back)]
+            weight, share = (PROBABILITIES[np.roll(code, back)] for code in (weight, share))
             chance = np.where(tokens_before >= back, share + weight * chance, chance)
         return pa.table(
             {

@@ -105,7 +105,8 @@ def _with_spans(docs: DataFrame, model: PiiModel, ruled: str, found: str) -> Dat
     proposed = free_name(docs, "proposed")
     chance = model.trees.as_sql([f"candidate.features.{name}" for name in FEATURES])
     limits = " ".join(f"WHEN '{kind}' THEN {limit}D" for kind, limit in model.thresholds.items())
-    selected = F.expr(f"filter({proposed}, candidate -> {chance} >= CASE candidate.kind {limits} END)")
+    threshold = f"CASE candidate.kind {limits} END"
+    selected = F.expr(f"filter({proposed}, candidate -> {chance} >= {threshold})")
     added = F.transform(selected, lambda candidate: candidate.dropFields("features"))
 
     def ranked(span: Column) -> Column:
@@ -134,7 +135,9 @@ def _candidates() -> Column:
     return _generated(PROPOSALS, described)
 
 
-def _generated(generators: Sequence[Generator], describe: Callable[[str, Column], Column]) -> Column:
+def _generated(
+    generators: Sequence[Generator], describe: Callable[[str, Column], Column]
+) -> Column:
     """What the generators find in ``text``, emails first and the rest in their order."""
     text = F.col("text")
 

@@ -1,4 +1,4 @@
-"""What personal data looks like: strict rules, loose candidates, and the features to judge those."""
+"""What personal data looks like: strict rules, loose candidates, and features to judge those."""
 
 from __future__ import annotations
 
@@ -8,8 +8,6 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillworks.llm.columns import let
-
 KINDS = ["email", "ip", "card", "phone", "ssn", "iban", "secret"]
 OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
@@ -37,11 +35,13 @@ def iban_remainder(value: Column) -> Column:
         return (remainder * F.when(number > 9, 100).otherwise(10) + number) % 97
 
     compact = F.regexp_replace(value, "[^0-9A-Za-z]+", "")
-    return F.aggregate(F.split(F.regexp_replace(compact, "^(....)(.*)", "$2$1"), ""), F.lit(0), extend)
+    rotated = F.regexp_replace(compact, "^(....)(.*)", "$2$1")
+    return F.aggregate(F.split(rotated, ""), F.lit(0), extend)
 
 
 def _is_card(value: Column) -> Column:
-    return let(digits_of(value), lambda own: F.length(own).between(13, 19) & (luhn_remainder(own) == 0))
+    digits = digits_of(value)
+    return F.length(digits).between(13, 19) & (luhn_remainder(digits) == 0)
 
 
 class Generator(NamedTuple):

@@ -64,7 +64,7 @@ CLOCKS = ["1#:2#:3#", "0#:4#:5#", "20##-1#-2# 1#:3#", "0#/1#/##", "2#.0#.##", "2
 AMOUNTS = ["## ### ###", "### ### ###", "##.###.###", "#####.##", "##.######", "#.##########"]
 NUMBERS = ["#" * length for length in (6, 7, 8, 12, 13, 14, 18, 20)] + ["## ## ##", "## ### ## ##"]
 CODES = ["978-#-##-######-#", "^^##" + "#" * 12, "&&&&&&&&-&&&&-4&&&-&&&&-&&&&&&&&&&&&"]
-NAMES = ["~~~~@2x.png", "~~~~~@#.##.#", "~~~~~-~~~-~~~~~~-20##", "~~~~~~_~~~~~~~_#", "3##.##.###.##"]
+NAMES = ["~~~~@2x.png", "~~~~@#.##.#", "~~~~~-~~~-~~~~~~-20##", "~~~~~~_~~~~~~~_#", "3##.##.###.##"]
 
 FAMILIES = [
     Family("email", EMAILS, _sometimes(CUES["email"])),

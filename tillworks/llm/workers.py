@@ -18,7 +18,7 @@ _supplied: WeakSet[SparkContext] = WeakSet()
 
 
 def supply_library(spark: SparkSession) -> None:
-    """Add the package's source to the job, once. A package that came as an archive is there already."""
+    """Add the package's source to the job, once, unless it already came as an archive."""
     package = Path(__file__).parents[1]
     if spark.sparkContext in _supplied or not package.is_dir():
         return
