@@ -63,18 +63,32 @@ def test_chains_and_pairs_at_the_threshold_match_brute_force(spark):
     assert sorted(map(tuple, found.collect())) == brute_force(corpus)
 
 
-def test_pages_of_one_template_are_not_checked_pair_by_pair(spark, monkeypatch):
-    checked, original = [], near_dedup.with_contents
+@pytest.fixture
+def checked(monkeypatch) -> list[int]:
+    """The number of pairs in each check on the full sets."""
+    counts, original = [], near_dedup.with_contents
 
     def counting(pairs, contents):
-        checked.append(pairs.count())
+        counts.append(pairs.count())
         return original(pairs, contents)
 
     monkeypatch.setattr(near_dedup, "with_contents", counting)
+    return counts
+
+
+def test_a_cloud_of_near_misses_is_not_checked_pair_by_pair(spark, checked):
+    rng, original = random.Random(3), texts.prose(0, 150)
+    corpus = [original] + [texts.with_replaced_words(rng, original, 5) for _ in range(500)]
+    found = near_duplicates(texts.numbered(spark, corpus))
+    assert sorted(map(tuple, found.collect())) == brute_force(corpus)
+    assert sum(checked) < 3 * len(corpus)
+
+
+def test_pages_of_one_template_are_not_checked_pair_by_pair(spark, checked):
     pages = [f"{texts.prose(0, 104)} {texts.prose(seed, 21)}" for seed in range(1, 1001)]
     found = near_duplicates(texts.numbered(spark, [*pages, f"{pages[500]} more"]))
     assert [tuple(row) for row in found.where("NOT kept").collect()] == [(1000, 122, 500, False)]
-    assert sum(checked) < 100 * len(pages)
+    assert sum(checked) < 10 * len(pages)
 
 
 def test_odd_rows(spark):

@@ -3,6 +3,9 @@
 An odd sketch (Mitzenmacher, Pagh and Pham, 2014) flips one bit of a bitmap for each MinHash
 sample. Samples that two documents share cancel in the XOR of their bitmaps, so its population
 count estimates how many differ, and most precisely when few do.
+
+A second bitmap does the same with all shingles. Its count can only understate how many of those
+differ, so it rules out near misses without any error, as long as the differences are few.
 """
 
 from __future__ import annotations
@@ -25,7 +28,10 @@ from tillworks.operators.graph import name_by_smallest
 from tillworks.operators.joins import lookup
 from tillworks.sources.scratch import materialize, short_lived_shuffles, supersede
 
-SIGNATURE = "n_shingles long, digest binary, buckets array<long>, bitmap array<long>"
+SIGNATURE = (
+    "n_shingles long, digest binary, buckets array<long>,"
+    " bitmap array<long>, set_bitmap array<long>"
+)
 
 
 @dataclass(frozen=True)
@@ -58,21 +64,25 @@ class MinHash:
         return batched(lambda texts: as_lists(shingle_sets(texts, self.width)), text, "array<long>")
 
     def signatures(self, texts: pa.Array) -> pa.Array:
-        """Each text's set size, a digest of the set, one bucket per band, and the odd sketch."""
+        """Each text's set size, a digest of the set, one bucket per band, and two odd sketches."""
         sets = shingle_sets(texts, self.width)
         samples = self._draw(sets)
         buckets = samples.reshape(len(sets), self.bands, self.rows).sum(axis=2)
-        bitmaps = np.zeros((len(sets), self.bitmap_words), np.uint64)
-        words = np.arange(len(sets))[:, None], (samples >> 6) % self.bitmap_words
-        np.bitwise_xor.at(bitmaps, words, np.uint64(1) << (samples & 63))
         fields = {
             "n_shingles": pa.array(list(map(len, sets)), pa.int64()),
             "digest": pa.array(list(map(xxhash.xxh3_128_digest, sets)), pa.binary()),
             "buckets": as_lists(list(buckets.view(np.int64))),
-            "bitmap": as_lists(list(bitmaps.view(np.int64))),
+            "bitmap": self._odd_sketches(list(samples.view(np.int64))),
+            "set_bitmap": self._odd_sketches(sets),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
+    def _odd_sketches(self, sets: list[np.ndarray]) -> pa.Array:
+        """For each set of hashes, which bits an odd number of them fall on."""
+        bits = 64 * self.bitmap_words
+        parities = (np.bincount(hashes % bits, minlength=bits) & 1 for hashes in sets)
+        return as_lists([np.packbits(parity).view(np.int64) for parity in parities])
+
     def _draw(self, sets: list[np.ndarray]) -> np.ndarray:
         """Per set and permutation, a hash of the permutation's number and its smallest value."""
         bounds = bounds_of(list(map(len, sets)))
@@ -125,8 +135,8 @@ def _components(docs: DataFrame, settings: MinHash) -> DataFrame:
     with short_lived_shuffles(docs.sparkSession):
         signed = materialize(texts.select("node", signature).select("node", "signature.*"))
         size = F.col("n_shingles")
-        sketch = F.struct(size.alias("size"), size.alias("shared"), "bitmap").alias("sketch")
-        first = F.min(F.struct("node", sketch, "buckets")).alias("first")
+        sketch = F.struct(size.alias("size"), size.alias("shared"), "bitmap", "set_bitmap")
+        first = F.min(F.struct("node", sketch.alias("sketch"), "buckets")).alias("first")
         distinct = signed.where(size > 0).groupBy("digest").agg(first).select("digest", "first.*")
         distinct = materialize(distinct)
         labels = linked_groups(distinct, _SimilarSets(texts, settings))
@@ -141,20 +151,24 @@ def _components(docs: DataFrame, settings: MinHash) -> DataFrame:
 
 @dataclass(frozen=True)
 class _SimilarSets(Similarity):
-    """A sketch has the set's ``size``, at most how much of it is ``shared``, and the ``bitmap``."""
+    """A sketch has the set's ``size``, at most how much of it is ``shared``, and both bitmaps."""
 
     texts: DataFrame
     settings: MinHash
 
     def close(self, first: Column, second: Column) -> Column:
-        settings = self.settings
-        odd_bits = sum(
-            F.bit_count(first["bitmap"][word].bitwiseXOR(second["bitmap"][word]))
-            for word in range(settings.bitmap_words)
-        )
+        settings, sizes = self.settings, (first["size"], second["size"])
+
+        def odd_bits(bitmap: str) -> Column:
+            words = range(settings.bitmap_words)
+            return sum(F.bit_count(first[bitmap][n].bitwiseXOR(second[bitmap][n])) for n in words)
+
         most = settings.expected_odd_bits(settings.min_percent / 100 - settings.margin)
-        overlap = F.least(first["shared"], second["shared"])
-        return self._suffices(overlap, first["size"], second["size"]) & (odd_bits <= most)
+        return (
+            self._suffices(F.least(first["shared"], second["shared"]), *sizes)
+            & (odd_bits("bitmap") <= most)
+            & self._suffices(F.shiftright(sum(sizes) - odd_bits("set_bitmap"), 1), *sizes)
+        )
 
     def confirm(self, pairs: DataFrame) -> DataFrame:
         contents = materialize(self._sets(ends_of(pairs)).dropDuplicates(["node"]))
