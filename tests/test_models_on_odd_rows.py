@@ -10,6 +10,7 @@ import pytest
 
 from tests.comparing import assert_matches_sql, assert_same_rows, duckdb_over
 from tillworks.models import products, queries
+from tillworks.sources.folder import read_shop
 
 
 def cutoff(table: str, column: str, days: int) -> str:
@@ -99,11 +100,10 @@ def test_the_demand_forecast_covers_every_known_category_on_every_day(spark, awk
     assert all(0 <= row.predicted_units < math.inf for row in result.collect())
 
 
-@pytest.mark.parametrize("min_confidence", [products.MIN_CONFIDENCE, 0.3])
+@pytest.mark.parametrize("min_confidence", [0.03, 0.3])
 def test_recommendations_equal_ranking_the_whole_catalog_for_everyone(
-    spark, awkward_dir, monkeypatch, min_confidence
+    spark, awkward_dir, min_confidence
 ):
-    monkeypatch.setattr(products, "MIN_CONFIDENCE", min_confidence)
     baskets, bought = defaultdict(set), defaultdict(set)
     known = f"SELECT order_id, customer_id, product_id FROM {LINES} WHERE order_date <= cutoff"
     for order, customer, product in duckdb_over(awkward_dir).sql(known).fetchall():
@@ -116,7 +116,7 @@ def test_recommendations_equal_ranking_the_whole_catalog_for_everyone(
     def vote(source: int, product: int) -> int:
         support = shared[source, product]
         score = math.ceil(support / (orders[source] + products.CONFIDENCE_PRIOR) * 1e6)
-        return score if support >= products.MIN_SUPPORT and score >= min_confidence * 1e6 else 0
+        return score if support >= 3 and score >= min_confidence * 1e6 else 0
 
     def offers(owned: set[int]) -> list[int]:
         votes = {product: sum(vote(source, product) for source in owned) for product in buyers}
@@ -130,4 +130,6 @@ def test_recommendations_equal_ranking_the_whole_catalog_for_everyone(
         for customer, owned in bought.items()
         for rank, product in enumerate(offers(owned), start=1)
     ]
-    assert_same_rows(queries.product_recommendations(spark, awkward_dir), expected)
+    shop = read_shop(spark, awkward_dir)
+    found = products.product_recommendations(shop, min_confidence=min_confidence)
+    assert_same_rows(found, expected)
