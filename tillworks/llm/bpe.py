@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillworks.llm.vocabularies import ID_TYPE, detachable_marks
-from tillworks.llm.words import Memo, Words, batched, concatenated, numbers_in, offsets_of
+from tillworks.llm.words import Memo, Words, concatenated, numbers_in, offsets_of, streamed
 
 # For a pair of neighbouring symbols: the rank of their merge, and the symbol that they become.
 Merges = dict[tuple[int, int], tuple[int, int]]
 GONE = -1
-UNSUPPORTED = ["dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges"]
+UNSUPPORTED = "dropout unk_token continuing_subword_prefix byte_fallback ignore_merges".split()
 
 
 def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
@@ -151,7 +151,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     through, except those that the new ones replace.
     """
     encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer_path))
-    ids = batched(lambda texts: encoder.value.encode(texts), "text", "binary")
+    ids = streamed(lambda texts: encoder.value.encode(texts), "text", "binary")
     n_tokens = (F.octet_length("ids") / ID_TYPE.itemsize).cast("long")
     return docs.withColumn("ids", ids).withColumn("n_tokens", n_tokens)
 
@@ -162,5 +162,5 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     Null or no ids give the empty text, and ids that the vocabulary lacks are skipped.
     """
     decoder = encoded.sparkSession.sparkContext.broadcast(Decoder(tokenizer_path))
-    decoded = batched(lambda ids: decoder.value.decode(ids), "ids", "string")
+    decoded = streamed(lambda ids: decoder.value.decode(ids), "ids", "string")
     return encoded.withColumn("decoded", decoded)

@@ -44,6 +44,19 @@ def batched(compute: Callable[[pa.Array], pa.Array], values: Column | str, retur
     return _in_workers(over_slices, values, returns)
 
 
+def streamed(compute: Callable[[pa.Array], pa.Array], values: Column | str, returns: str) -> Column:
+    """Like ``batched``, for large results: each slice's is sent on before the next is made.
+
+    Unlike calls of ``batched``, several of these cannot share one Python worker.
+    """
+
+    def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from (compute(batch[rows].fill_null("")) for rows in slices(batch))
+
+    return _in_workers(over_slices, values, returns)
+
+
 def _in_workers(function: Callable, values: Column | str, returns: str) -> Column:
     supply_library(SparkSession.active())
     # The mark keeps the optimizer from copying the call into every expression that uses it.
