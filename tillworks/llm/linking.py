@@ -34,9 +34,14 @@ class Similarity(Protocol):
     def close(self, first: Column, second: Column) -> Column:
         """Whether two sketches are worth the exact check."""
 
-    def promising(self) -> Column:
-        """An aggregate over a bucket's sketches that is true if any two of them may be close."""
-        return F.count("*") > 1
+    def shared_buckets(self, members: DataFrame) -> DataFrame:
+        """Each ``bucket`` that is worth a look, with its ``size``.
+
+        Near copies meet in many buckets, so only one of those with just the same members is kept.
+        """
+        size, who = F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("who")
+        shared = members.groupBy("bucket").agg(size, who).where(F.col("size") > 1)
+        return shared.groupBy("size", "who").agg(F.min("bucket").alias("bucket")).drop("who")
 
     def confirm(self, pairs: DataFrame) -> DataFrame:
         """The pairs of nodes ``a`` and ``b`` that pass the exact check, materialized."""
@@ -56,31 +61,43 @@ def linked_groups(items: DataFrame, similarity: Similarity, tile: int = TILE_SIZ
     likely = materialize(_likely_pairs(members, similarity, tile))
     links = similarity.confirm(likely)
     labels = connected_components(links)
-    labelled = relabel(members.withColumn("label", F.col("node")), labels, "label")
-    labelled = supersede(_in_mixed_buckets(labelled), members, links)
+    release(links)
+    labelled = _still_undecided(members, labels)
     members = similarity.narrow(labelled)
     if members is not labelled:
         members = supersede(_in_mixed_buckets(members), labelled)
 
     large = members.where(F.col("total") * F.col("outside") > PROBED_MEMBERS * tile)
     if not large.isEmpty():
+        # The few may well lie outside the largest group, so that group meets them too.
+        large = large.withColumns({"inside": F.lit(False), "outside": F.col("total")})
         probed = large.where(_tile_among(F.col("total"), PROBED_MEMBERS) == 0)
         probes = _pairs_across_groups(probed, large, similarity, tile)
-        labels = _joined_up(labels, probes, similarity)
-        relabelled = relabel(members.withColumn("label", F.col("node")), labels, "label")
-        members = supersede(_in_mixed_buckets(relabelled), members)
+        before, labels = labels, _joined_up(labels, probes, similarity)
+        if labels is not before:
+            members = _still_undecided(members, labels)
     remaining = _pairs_across_groups(members, members, similarity, tile)
     labels = _joined_up(labels, remaining.join(likely, ["a", "b"], "left_anti"), similarity)
     release(members, likely)
     return labels
 
 
+def _still_undecided(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """In place of the stored ``members``, those in mixed buckets, each with its ``label``."""
+    nodes = members.select("bucket", "node", "sketch", F.col("node").alias("label"))
+    labelled = supersede(relabel(nodes, labels, "label"), members)
+    return supersede(_in_mixed_buckets(labelled), labelled)
+
+
 def _joined_up(labels: DataFrame, pairs: DataFrame, similarity: Similarity) -> DataFrame:
-    """The labels after the confirmed ones of ``pairs`` have merged their groups."""
+    """The labels after the confirmed ones of ``pairs`` have merged their groups, if any do."""
     with materialized(pairs.sparkSession, pairs) as stored:
         if stored.isEmpty():
             return labels
         links = similarity.confirm(stored)
+    if links.isEmpty():
+        release(links)
+        return labels
     merges = connected_components(relabel(links, labels, "a", "b"))
     newly_linked = merges.join(labels, "node", "left_anti")
     merged = relabel(labels, merges, "label").unionByName(newly_linked)
@@ -103,8 +120,7 @@ def with_contents(pairs: DataFrame, contents: DataFrame) -> DataFrame:
 def _in_shared_buckets(items: DataFrame, similarity: Similarity) -> DataFrame:
     """Rows of ``bucket``, ``size``, ``node`` and ``sketch``, without the many buckets of one."""
     members = items.select("node", "sketch", F.explode("buckets").alias("bucket"))
-    size = F.when(similarity.promising(), F.count("*")).alias("size")
-    shared = materialize(members.groupBy("bucket").agg(size).where(F.isnotnull("size")))
+    shared = materialize(similarity.shared_buckets(members))
     return supersede(lookup(sift(members, shared, "bucket"), shared, ["bucket"]), shared)
 
 
@@ -163,10 +179,13 @@ def _pairs_across_groups(
         _every_tile(total, tile).alias("row"),
         _tile_among(outside, tile).alias("column"),
     )
-    once = F.col("inside") | (F.col("label") < F.col("other.label"))
+    wanted = F.col("label") != F.col("other.label")
+    if partners is members:
+        # Two outsiders then meet twice, and once is enough.
+        wanted = F.col("inside") | (F.col("label") < F.col("other.label"))
     close = similarity.close(F.col("sketch"), F.col("other.sketch"))
     tiles = everyone.join(outsiders, ["bucket", "row", "column"])
-    return _distinct_pairs(tiles.where(once & close))
+    return _distinct_pairs(tiles.where(wanted & close))
 
 
 def _tile_among(count: Column, tile: int) -> Column:

@@ -139,6 +139,7 @@ def _components(docs: DataFrame, settings: MinHash) -> DataFrame:
         first = F.min(F.struct("node", sketch.alias("sketch"), "buckets")).alias("first")
         distinct = signed.where(size > 0).groupBy("digest").agg(first).select("digest", "first.*")
         distinct = materialize(distinct)
+        signed = supersede(signed.select("node", "n_shingles", "digest"), signed)
         labels = linked_groups(distinct, _SimilarSets(texts, settings))
         keepers = distinct.join(name_by_smallest(labels), "node", "left").select(
             "digest", F.coalesce("smallest", "node").alias("keeper")
