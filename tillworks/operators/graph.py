@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tillworks.operators.frames import union_all
 from tillworks.operators.groups import Groups
 from tillworks.operators.joins import lookup
-from tillworks.sources.scratch import materialize, release, supersede
+from tillworks.sources.scratch import materialize, materialize_measured, release, supersede
 
+# Once a graph has shrunk to this, its last steps need no shuffle. That changes no result.
+LINKS_PER_TASK = 20_000
 # If all nodes changed community at once, neighbours would keep swapping places.
 MOVING_PERCENT = 65
 # They still may by bad luck, so only this many sweeps in a row without a gain end the search.
@@ -36,24 +38,29 @@ def connected_components(links: DataFrame) -> DataFrame:
     the lowest-hashed node around it. The graph shrinks by a constant factor each time, even
     along a chain, so the number of steps is logarithmic.
     """
-    links = materialize(links.select("a", "b").where(F.col("a") != F.col("b")))
+    remaining, stored = links.select("a", "b").where(F.col("a") != F.col("b")), []
     merges: list[DataFrame] = []
-    while not merges or not links.isEmpty():
+    while True:
+        links, measured = materialize_measured(remaining, links=F.count("*"))
+        release(*stored)
+        stored = [links]
+        if merges and not measured["links"]:
+            release(links)
+            return _follow(merges)
+        few = measured["links"] <= LINKS_PER_TASK
+        links = links.coalesce(1) if few else links
         tickets = [
             F.struct(F.xxhash64(F.lit(len(merges)), end), F.col(end).alias("label"))
             for end in ("node", "neighbour")
         ]
         lowest = F.min(F.least(*tickets))["label"].alias("label")
         merges.append(materialize(both_ways(links).groupBy("node").agg(lowest)))
-        contracted = (
-            relabel(links, merges[-1], "a", "b")
+        remaining = (
+            relabel(links, merges[-1].coalesce(1) if few else merges[-1], "a", "b")
             .where(F.col("a") != F.col("b"))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .distinct()
         )
-        links = supersede(contracted, links)
-    release(links)
-    return _follow(merges)
 
 
 def communities(links: DataFrame, tolerance: float = 0.005, seed: int = 0) -> DataFrame:
