@@ -33,6 +33,7 @@ from tillworks.llm.ngram_trie import PROBABILITIES, NgramTrie, Prefixes
 from tillworks.llm.ngram_vocabulary import BLOCK_BYTES, END, RARE, SHORT_IDS, Vocabulary, words_of
 from tillworks.llm.shingles import mixed
 from tillworks.llm.words import bounds_of, slices
+from tillworks.llm.workers import release_memory
 from tillworks.operators.frames import literal_rows
 from tillworks.sources import files
 from tillworks.sources.scratch import materialize, scratch_folder
@@ -199,6 +200,7 @@ class _Job:
         """Step 2. A shard that was sent no trie builds it from the counts in the questions."""
         questions = _of_kind(shard, NGRAMS)
         prefixes, counts, bounds = self._unpacked(questions)
+        release_memory()
         stored = _of_kind(shard, TRIE)["data"].to_pylist() or [self._trie_bytes(prefixes, counts)]
         found = NgramTrie.mapped(stored.pop(), self.mounted_folder).look_up(prefixes)
         found[0] = self.vocabulary.value.classes(prefixes.first_ids(), found[0])
@@ -212,6 +214,7 @@ class _Job:
 
     def combine(self, block: pa.Table) -> pa.Table:
         """Step 3. A token's m-gram is on the path that starts m - 1 tokens before it."""
+        release_memory()
         (layout,) = _of_kind(block, LAYOUT)["data"].to_pylist()
         doc_ids, unnamed, learn, lengths, repeats, routes = expand(layout)
         answers = map(expand, _of_kind(block, ANSWERS).sort_by("shard")["data"].to_pylist())

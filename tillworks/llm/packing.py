@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from tillworks.llm.vocabularies import ID_TYPE, detachable_marks
 from tillworks.llm.words import Memo, Words, bounds_of, concatenated, offsets_of, slices
-from tillworks.llm.workers import supply_library
+from tillworks.llm.workers import release_memory, supply_library
 
 CUT_COLUMNS = "doc_id long, doc_tokens long, start long, ids binary"
 PIECE_COLUMNS = (
@@ -167,6 +167,7 @@ def pack(
             yield from (cutter.value.cut(batch[rows]) for rows in slices(batch["text"]))
 
     def pack_lane(lane: pa.Table) -> pa.Table:
+        release_memory()
         order = [(name, "ascending") for name in ("ticket", "doc_id", "start", "doc_tokens", "ids")]
         items = lane.sort_by(order).combine_chunks().to_batches()[0]
         placed = list(place(_token_counts(items["ids"]).tolist(), size, fill_gaps))

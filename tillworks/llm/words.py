@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.llm.workers import supply_library
+from tillworks.llm.workers import release_memory, supply_library
 
 # Working arrays take some 30 bytes for each byte of text, so batches are handled in slices.
 SLICE_BYTES = 2 << 20
@@ -28,11 +28,16 @@ WIDE_SPACE_BYTES = [chr(code).encode()[-2] for code in range(128, 0x3001) if chr
 
 
 def slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Runs of whole values with about ``max_bytes`` together. A long value is never cut."""
+    """Runs of whole values with about ``max_bytes`` together. A long value is never cut.
+
+    The memory that the work on one run has freed is released before the next.
+    """
     sizes = pc.binary_length(values).fill_null(0).to_numpy() + ROW_BYTES
     starts = np.cumsum(sizes) - sizes
     cuts = np.flatnonzero(np.diff(starts // max_bytes)) + 1
-    return (slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(values)]))
+    for ends in pairwise([0, *cuts.tolist(), len(values)]):
+        yield slice(*ends)
+        release_memory()
 
 
 def batched(compute: Callable[[pa.Array], pa.Array], values: Column | str, returns: str) -> Column:

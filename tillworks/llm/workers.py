@@ -1,4 +1,4 @@
-"""Getting this library to the Python workers, which may not have it installed."""
+"""Looking after the Python workers: getting this library to them, and their memory back."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pathlib import Path
 from weakref import WeakSet
 from zipfile import ZipFile
 
+import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
@@ -31,3 +32,9 @@ def supply_library(spark: SparkSession) -> None:
         stream.write(content.getvalue())
     spark.sparkContext.addPyFile(location.toUri().toString())
     _supplied.add(spark.sparkContext)
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Workers are reused, and would each hold on to their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
