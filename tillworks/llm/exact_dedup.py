@@ -75,16 +75,15 @@ class ExactDeduplicator:
         other columns are ignored, and an empty source gives an empty result.
         """
         rank = F.struct((-F.col("n_chars")).alias("shortness"), "doc_id", "locator")
-        rows = self.ledger().select(
-            "doc_id", rank.alias("rank"), F.struct("digest", "colliding_text").alias("text")
-        )
-        winners = rows.groupBy("text").agg(F.min("rank").alias("best"), F.count("*").alias("n"))
-        return lookup(rows, winners, ["text"]).select(
+        text = ["digest", "colliding_text"]
+        rows = self.ledger().select("doc_id", rank.alias("rank"), *text)
+        winners = rows.groupBy(text).agg(F.min("rank").alias("best"), F.count("*").alias("n"))
+        return lookup(rows, winners, text, nulls_match=True).select(
             "doc_id",
             F.col("best.doc_id").alias("keep_id"),
             F.col("n").alias("group_size"),
             (F.col("rank") == F.col("best")).alias("kept"),
-            F.lower(F.hex("text.digest")).alias("text_sha256"),
+            F.lower(F.hex("digest")).alias("text_sha256"),
         )
 
     def _arrivals_and_state(self) -> DataFrame:
