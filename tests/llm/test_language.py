@@ -43,7 +43,7 @@ def test_odd_rows(spark, model):
         (3, "12 34 !? \u0301"),
         (4, "漢字"),
         (None, "Dabba cabbad"),
-        (6, "abc " * 50_000 + "wyx " * 500_000),
+        (6, "abc " * 50_000 + texts.prose(0, 500_000, LETTERS["xy"])),
         (7, "zzyzx"),
         (7, "zzyzx"),
     ]
@@ -59,6 +59,12 @@ def test_odd_rows(spark, model):
     assert language.keep_identified(docs, model, languages=["ab"]).count() == 1
 
 
+def test_a_refrain_in_another_language_does_not_outvote_the_prose(spark, model):
+    text = texts.prose(100, 60, LETTERS["ab"]) + " Wyx zzyzx." * 2_000
+    docs = texts.numbered(spark, [text])
+    assert language.keep_identified(docs, model, languages=["ab"]).count() == 1
+
+
 def test_without_labels_every_text_is_undetermined(spark):
     nothing = literal_rows(spark, [], COLUMNS)
     untrained = language.train(nothing)

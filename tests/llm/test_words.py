@@ -27,6 +27,13 @@ def test_words_and_shingles_match_a_plain_split(texts):
     assert list(map(len, shingle_sets(batch))) == [len(plain_shingles(text)) for text in texts]
 
 
+@given(TEXTS)
+@settings(deadline=None, database=None)
+def test_a_repeated_word_stays_once_in_each_of_its_texts(texts):
+    found = words_by_text(Words.between_spaces(pa.array(texts, pa.string())).once_per_text())
+    assert list(map(sorted, found)) == [sorted(set(plain_words(text))) for text in texts]
+
+
 def test_slices_cover_every_row_once_and_never_cut_a_text():
     texts = pa.array(["x" * 10_000, None, "", "y" * 300, "z"] * 3)
     runs = list(slices(texts, 4 * ROW_BYTES))

@@ -81,7 +81,7 @@ class LanguageModel:
         return [row.tobytes() for row in np.stack(sums, axis=1).astype(np.float32)]
 
     def predict(self, texts: pa.Array) -> pa.Array:
-        words = Words.between_spaces(texts)
+        words = Words.between_spaces(texts).once_per_text()
         scores = numbers_in(self._memo(words), np.float32)
         totals = words.totals(scores.reshape(-1, self._table.shape[1]))
         known, n_words = totals[:, -2], totals[:, -1]
@@ -160,6 +160,7 @@ def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score`` from each whole text alone, without a shuffle.
 
+    A word counts once however often it is repeated, so a refrain cannot outvote the prose.
     The score, from 0 to 1, is the language's share of the likelihood of an average word, times
     the share of the words that the model knows anything about. A null text, one without a letter,
     and any text under a model that has learned nothing get ``und`` and 0. A tie goes to the

@@ -130,6 +130,13 @@ class Words:
         encoded = flat.dictionary_encode()
         return cls(encoded.dictionary, encoded.indices.to_numpy(), bounds)
 
+    def once_per_text(self) -> Words:
+        """Each text's different words, in no particular order."""
+        texts = np.arange(len(self.bounds), dtype=np.int64) << 32
+        uses = np.sort(np.repeat(texts[:-1], np.diff(self.bounds)) | self.index)
+        uses = uses[np.diff(uses, prepend=-1) > 0]
+        return Words(self.distinct, uses.astype(np.int32), np.searchsorted(uses, texts))
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each distinct word."""
         words = self.distinct.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
