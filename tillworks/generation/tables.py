@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import astuple, dataclass
 from datetime import date
 from decimal import Decimal
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,11 +131,12 @@ def generate_reviews(
 def generate_dataset(spark: SparkSession, sizes: Sizes, seed: int = DEFAULT_SEED) -> Dataset:
     """Five tables that keep all integrity rules and all business invariants."""
     line_count = max(sizes.order_items, sizes.orders)
+    joined, price = _customer_columns(seed)["registration_date"], _product_columns(seed)["price"]
     customers = Population.computed(
-        sizes.customers, "customer_id", lambda rows: _fill_customers(rows, seed)
+        sizes.customers, "customer_id", lambda rows: rows.withColumn("registration_date", joined)
     )
     products = Population.computed(
-        sizes.products, "product_id", lambda rows: _fill_products(rows, seed)
+        sizes.products, "product_id", lambda rows: rows.withColumn("price", price)
     )
     orders = Population.computed(
         sizes.orders, "order_id", lambda rows: _fill_orders(rows, customers, seed)
@@ -156,50 +158,16 @@ def generate_dataset(spark: SparkSession, sizes: Sizes, seed: int = DEFAULT_SEED
 
 
 def _fill_customers(rows: DataFrame, seed: int) -> DataFrame:
-    draws = Draws(seed, "customer_id")
-    number = F.col("customer_id").cast("string")
-    mailbox = F.lower(F.concat_ws(".", "first_name", "last_name", number))
-    return rows.withColumns(
-        {
-            "first_name": invented.proper_name(draws, "first name", 2),
-            "last_name": invented.proper_name(draws, "last name", 3),
-            "phone": invented.phone_number(draws),
-            "address": invented.street_address(draws),
-            "city": invented.proper_name(draws, "city", 3),
-            "state": invented.proper_name(draws, "state", 2),
-            "zip_code": invented.digits(draws, "zip code", 5),
-            "country": F.concat(invented.proper_name(draws, "country", 1), F.lit("land")),
-            "registration_date": draws.day("registration", FIRST_DAY, LAST_DAY),
-        }
-    ).withColumn("email", F.concat_ws("@", mailbox, draws.choice("host", invented.EMAIL_HOSTS)))
+    return rows.withColumns(_customer_columns(seed))
 
 
 def _fill_products(rows: DataFrame, seed: int) -> DataFrame:
-    draws = Draws(seed, "product_id")
-    return rows.withColumns(
-        {
-            "product_name": invented.product_name(draws),
-            "category": draws.choice("category", CATEGORIES),
-            "description": invented.product_description(draws),
-            "price": (draws.integer("price", *PRICE_CENTS) * Decimal("0.01")).cast(MONEY),
-            "stock_quantity": draws.integer("stock", *STOCK),
-            "supplier": invented.company_name(draws),
-            "created_date": draws.day("created", FIRST_DAY, LAST_DAY),
-        }
-    )
+    return rows.withColumns(_product_columns(seed))
 
 
 def _fill_orders(rows: DataFrame, customers: Population, seed: int) -> DataFrame:
-    draws = Draws(seed, "order_id")
-    registered = F.coalesce("registration_date", F.lit(FIRST_DAY))
-    return customers.draw(rows, draws, "customer").withColumns(
-        {
-            "order_date": draws.day("date", registered, LAST_DAY),
-            "total_amount": F.lit(0),
-            "status": draws.choice("status", STATUSES),
-            "payment_method": draws.choice("payment", PAYMENT_METHODS),
-        }
-    )
+    placed = customers.draw(rows, Draws(seed, "order_id"), "customer")
+    return placed.withColumns(_order_columns(seed))
 
 
 def _fill_lines(rows: DataFrame, orders: Population, products: Population, seed: int) -> DataFrame:
@@ -214,3 +182,50 @@ def _fill_lines(rows: DataFrame, orders: Population, products: Population, seed:
             "subtotal": line_amount(quantity, F.col("price")),
         }
     )
+
+
+# Every child table recomputes its parents, so their expressions are built once for each seed.
+@lru_cache
+def _customer_columns(seed: int) -> dict[str, Column]:
+    draws = Draws(seed, "customer_id")
+    first_name = invented.proper_name(draws, "first name", 2)
+    last_name = invented.proper_name(draws, "last name", 3)
+    mailbox = F.lower(F.concat_ws(".", first_name, last_name, F.col("customer_id").cast("string")))
+    return {
+        "first_name": first_name,
+        "last_name": last_name,
+        "email": F.concat_ws("@", mailbox, draws.choice("host", invented.EMAIL_HOSTS)),
+        "phone": invented.phone_number(draws),
+        "address": invented.street_address(draws),
+        "city": invented.proper_name(draws, "city", 3),
+        "state": invented.proper_name(draws, "state", 2),
+        "zip_code": invented.digits(draws, "zip code", 5),
+        "country": F.concat(invented.proper_name(draws, "country", 1), F.lit("land")),
+        "registration_date": draws.day("registration", FIRST_DAY, LAST_DAY),
+    }
+
+
+@lru_cache
+def _product_columns(seed: int) -> dict[str, Column]:
+    draws = Draws(seed, "product_id")
+    return {
+        "product_name": invented.product_name(draws),
+        "category": draws.choice("category", CATEGORIES),
+        "description": invented.product_description(draws),
+        "price": (draws.integer("price", *PRICE_CENTS) * Decimal("0.01")).cast(MONEY),
+        "stock_quantity": draws.integer("stock", *STOCK),
+        "supplier": invented.company_name(draws),
+        "created_date": draws.day("created", FIRST_DAY, LAST_DAY),
+    }
+
+
+@lru_cache
+def _order_columns(seed: int) -> dict[str, Column]:
+    draws = Draws(seed, "order_id")
+    registered = F.coalesce("registration_date", F.lit(FIRST_DAY))
+    return {
+        "order_date": draws.day("date", registered, LAST_DAY),
+        "total_amount": F.lit(0),
+        "status": draws.choice("status", STATUSES),
+        "payment_method": draws.choice("payment", PAYMENT_METHODS),
+    }
