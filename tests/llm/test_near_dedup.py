@@ -11,6 +11,7 @@ from tests.comparing import assert_matches_sql, in_any_order
 from tests.llm import texts
 from tillworks.llm import duckdb_sql, near_dedup, queries
 from tillworks.llm.near_dedup import MinHash, drop_near_duplicates, near_duplicates
+from tillworks.operators.frames import literal_rows
 
 LONG = texts.prose(0, 100_000)
 ODD_ROWS = [
@@ -125,3 +126,9 @@ def test_an_empty_table(spark):
 def test_the_query_matches_sql(spark, sample_dir):
     found = queries.near_duplicates(spark, sample_dir)
     assert_matches_sql(found, duckdb_sql.NEAR_DUPLICATES, sample_dir)
+
+
+def test_of_rows_equal_in_id_and_text_the_same_one_stays_in_any_order(spark):
+    rows = [(1, "one", "b"), (1, "one", "a"), (2, "two", "a"), (2, "two", "b")]
+    docs = literal_rows(spark, rows, "doc_id long, text string, source string").coalesce(1)
+    assert sorted(drop_near_duplicates(docs).collect()) == [(1, "one", "a"), (2, "two", "a")]

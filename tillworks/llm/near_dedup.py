@@ -115,17 +115,25 @@ def near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame
 def drop_near_duplicates(docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
     """One unchanged row of ``docs`` for each group that ``near_duplicates`` finds.
 
-    Documents that are alone in their group, as most are, pass through without a shuffle.
+    Documents that are alone in their group, as most are, pass through without a shuffle. Of rows
+    equal in id and text, the one that sorts first as JSON stays, whatever their order in ``docs``.
     """
     key = free_name(docs, "document")
-    counts = _components(docs, settings).groupBy("node", "keeper").count()
+    groups = _components(docs, settings)
+    counts = groups.groupBy("node", "keeper").count()
     stays = F.col("node") == F.col("keeper")
     involved = counts.where(~stays | (F.col("count") > 1))
-    involved = materialize(involved.select(F.col("node").alias(key), stays.alias("stays")))
+    involved = supersede(involved.select(F.col("node").alias(key), stays.alias("stays")), groups)
     keyed = docs.withColumn(key, document_key())
     dropped = involved.where(~F.col("stays")).select(key)
     survivors = lookup(sift(keyed, involved, key), dropped, [key], "left_anti")
-    return sift_out(keyed, involved, key).union(survivors.dropDuplicates([key])).drop(key)
+    firsts = (
+        survivors.select(key, F.struct("*").alias("row"))
+        .groupBy(key)
+        .agg(F.min_by("row", F.to_json("row")).alias("row"))
+        .select("row.*")
+    )
+    return sift_out(keyed, involved, key).union(firsts).drop(key)
 
 
 def _components(docs: DataFrame, settings: MinHash) -> DataFrame:
