@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -84,6 +85,16 @@ def test_one_file_with_line_breaks_in_fields_is_read_by_many_tasks(
     assert_same_rows(csv_files.read_csv(spark, path, REVIEWS), frame(spark, REVIEWS, rows))
 
 
+def test_only_the_splits_around_a_line_break_in_a_field_are_sorted(spark, tmp_path, configure):
+    rows = [{"review_id": number, "review_text": 'a "plain" one'} for number in range(3000)]
+    rows[1500]["review_text"] = "one of the lines that fill whole splits\n" * 200
+    path = f"{write_csv_folder(tmp_path, {'reviews': rows})}/reviews.csv"
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    with patch.object(csv_files, "_join_lines", wraps=csv_files._join_lines) as joining:
+        assert_same_rows(csv_files.read_csv(spark, path, REVIEWS), frame(spark, REVIEWS, rows))
+    assert 200 < joining.call_args.args[0].count() < 400
+
+
 def test_an_unclosed_quote_does_not_gather_the_rest_of_the_file(spark, tmp_path):
     path = tmp_path / "reviews.csv"
     path.write_text(f'{HEADER}\n1,1,1,1,"never closed,\n' + "2,1,1,1,fine,\n" * 500)

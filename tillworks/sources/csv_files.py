@@ -79,22 +79,31 @@ class CsvFile:
     """A CSV file, or folder of parts, after a first look at its lines.
 
     For each of its ``splits``, ``carried`` counts the lines before it that toggle between inside
-    and outside quotes, and ``total`` those of the whole file.
+    and outside quotes, and ``total`` those of the whole file. In a ``plain`` split every line but
+    the header is a record. The file is ``irregular`` unless all splits are plain.
     """
 
     lines: DataFrame
     splits: DataFrame
     header_problem: str | None
     irregular: bool
+    partly_plain: bool
 
     def records(self) -> DataFrame:
         """The ``record_text`` of every record after the headers, without its LF or CRLF."""
         if self.header_problem:
             raise HeaderError(self.header_problem)
-        # Where every line is a record, as in tables without free text, nothing is shuffled.
-        plain = self.lines.where("NOT is_header")
-        records = _join_lines(self.lines, self.splits) if self.irregular else plain
-        return records.select(_without_cr(F.col("line")).alias("record_text"))
+        return self._whole_records().select(_without_cr(F.col("line")).alias("record_text"))
+
+    def _whole_records(self) -> DataFrame:
+        """Plain splits need no shuffle, unless the list of splits is too large to broadcast."""
+        if not self.irregular:
+            return self.lines.where("NOT is_header")
+        placed = self.lines.join(self.splits, ["file", "split"], "left")
+        if not self.partly_plain:
+            return _join_lines(placed)
+        plain = placed.where("plain AND NOT is_header").select("line")
+        return plain.unionByName(_join_lines(placed.where("plain IS NOT TRUE")))
 
     def rows(self, table: Table) -> DataFrame:
         """The typed rows. A malformed record fails the job."""
@@ -121,17 +130,20 @@ def open_files(spark: SparkSession, headers: Mapping[str, Iterable[str]]) -> lis
         )
         .withColumn("carried", F.sum(own).over(in_file.orderBy("split")) - own)
         .withColumn("total", F.sum(own).over(in_file))
+        .withColumn("plain", F.expr("own = 0 AND carried % 2 = 0 AND header_in_place"))
     )
     sources = [F.col("source") == number for number in range(len(scans))]
-    flaws = F.struct("headless", (own > 0) | ~F.col("header_in_place"))
+    flaws = F.struct("headless", ~F.col("plain"))
     worst = F.array([F.max(F.when(source, flaws)) for source in sources])
-    splits, measured = materialize_measured(splits, worst=worst)
+    partly_plain = F.expr("collect_set(if(plain, source, NULL))")
+    splits, measured = materialize_measured(splits, worst=worst, partly_plain=partly_plain)
 
     opened = []
-    for path, lines, source, found in zip(headers, scans, sources, measured["worst"]):
-        headless, irregular = found or (path, False)
+    for number, (path, lines, source) in enumerate(zip(headers, scans, sources)):
+        headless, irregular = measured["worst"][number] or (path, False)
         problem = headless and f"{headless} does not begin with {','.join(headers[path])}"
-        opened.append(CsvFile(lines, splits.where(source), problem, irregular))
+        has_plain = number in measured["partly_plain"]
+        opened.append(CsvFile(lines, splits.where(source), problem, irregular, has_plain))
     return opened
 
 
@@ -208,16 +220,15 @@ def _read_lines(spark: SparkSession, path: str, names: Iterable[str]) -> DataFra
     )
 
 
-def _join_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
+def _join_lines(placed: DataFrame) -> DataFrame:
     """Drop each file's first line, and merge the lines that make up one record, of any size."""
     toggles = F.col("toggles").cast("int")
     in_split = Window.partitionBy("file", "split").orderBy("position")
     so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Both sides scan the files. Were they ever cut differently, no line may go missing unnoticed.
+    # The splits come from an earlier scan. Were the files now cut differently, that must not pass.
     before_split = F.coalesce("carried", F.raise_error("the CSV files changed while being read"))
     counted = (
-        lines.join(splits, ["file", "split"], "left")
-        .withColumn("line_no", F.row_number().over(in_split))
+        placed.withColumn("line_no", F.row_number().over(in_split))
         .withColumn("before", before_split + F.sum(toggles).over(so_far) - toggles)
         .where("split > 0 OR line_no > 1")
     )
