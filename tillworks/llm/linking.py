@@ -54,8 +54,8 @@ class Similarity(Protocol):
 def linked_groups(items: DataFrame, similarity: Similarity, tile: int = TILE_SIZE) -> DataFrame:
     """The ``label`` of every ``node`` that has a link, materialized.
 
-    ``items`` has one row per ``node``, with its ``sketch`` and an array of its ``buckets``. It is
-    read twice, so it should come from a stored table.
+    ``items`` has one row per ``node`` and kind of bucket, with its ``sketch`` and an array of its
+    ``buckets``. It is read twice, so it should come from a stored table.
     """
     members = _in_shared_buckets(items, similarity)
     likely = materialize(_likely_pairs(members, similarity, tile))
