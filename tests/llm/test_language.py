@@ -78,3 +78,12 @@ def test_the_query_is_accurate_on_held_out_documents(spark, sample_dir):
     assert all(row.held_out == (crc32(b"%d" % row.doc_id) % 4 == 2) for row in found)
     right = [row.lang_pred == truth[row.doc_id] for row in found if row.held_out]
     assert len(found) == len(truth) and sum(right) >= 0.97 * len(right)
+
+
+def test_training_never_holds_all_frequencies_as_rows(spark, monkeypatch):
+    given = []
+    monkeypatch.setattr("tillworks.llm.language.LanguageModel", lambda *args: given.extend(args))
+    language.train(spark.sql("SELECT 1L AS doc_id, 'ab' AS text, 'en' AS lang"), max_order=1)
+    frequencies = given[1]
+    assert iter(frequencies) is frequencies
+    assert sorted(row.feature for row in frequencies) == ["a", "ab", "b"]

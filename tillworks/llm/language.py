@@ -127,7 +127,8 @@ def train(
         .where(F.col("rank") <= max(1, max_features // (len(sizes) * (max_order + 1))))
         .select("lang", "order", "feature", "value")
     )
-    return LanguageModel(list(sizes), frequencies.collect(), max_order, penalty)
+    # As a list, the rows would take several times the memory of the model that they make.
+    return LanguageModel(list(sizes), frequencies.toLocalIterator(), max_order, penalty)
 
 
 def _feature_counts(sample: DataFrame, max_order: int) -> DataFrame:
