@@ -148,6 +148,22 @@ def test_overlapping_pairs_are_exact(groups, members, min_shared, min_jaccard, m
     assert_same_rows(found, expected)
 
 
+def test_only_pairs_still_in_question_get_the_lists_of_held_groups(spark, monkeypatch):
+    random, widened = Random(5), []
+    groups = [random.sample(range(1000), size) for size in [8] * 400 + [30] * 200]
+
+    def counting(rows, table, *args):
+        if {"held_a", "held_b"} & set(table.columns):
+            widened.append(rows.where("a != b").count())
+        return lookup(rows, table, *args)
+
+    monkeypatch.setattr(overlap, "lookup", counting)
+    members = members_of(spark, groups + [{-2, -1}] * 5)
+    found = overlap.overlapping_pairs(members, min_jaccard=0.6, min_groups=5)
+    assert_same_rows(found, [(-2, -1, 5, 5, 5)])
+    assert 0 < max(widened) < 2000
+
+
 def test_partner_counts_are_exact(groups, members):
     items = set().union(*groups)
     expected = [(i, len(set().union(*(g for g in groups if i in g))) - 1) for i in items]

@@ -41,38 +41,49 @@ def overlapping_pairs(
 
     needed = must_share(F.col("groups_a") + F.col("groups_b"), whole + part)
     within_reach = needed <= F.least("groups_a", "groups_b")
+    # Both items hold back from the same ranking, so one of the two lists has all that was missed.
+    must_meet = needed - F.least(F.greatest("holds_a", "holds_b"), "large_a", "large_b")
     own, fewest = F.col("groups"), max(min_shared, min_groups)
     with_any_partner = F.greatest(must_share(own, whole), must_share(own + fewest, whole + part))
     frequent = groups.item_counts().where(own >= fewest)
-    items = _hold_back(frequent, groups, with_any_partner - 1)
+    items = _hold_back(frequent, groups, with_any_partner - 1).withColumn("holds", F.size("held"))
     # Under a Jaccard limit, what an item needs of a partner depends on its number of groups too.
     items = materialize(_with_leaders(items, groups, ["groups"] if part else []))
 
     def described(pairs: DataFrame) -> DataFrame:
-        for side in "ab":
-            details = items.toDF(side, *(f"{name}_{side}" for name in items.columns[1:]))
-            pairs = lookup(pairs, details, [side])
-        return pairs.where(within_reach)
+        return _with_details(pairs, items.drop("held")).where(within_reach)
 
     leaders = items.where(F.col("item") == F.col("leader"))
     exposed = groups.large.join(leaders, "item").where(~F.array_contains("held", F.col("group")))
     sizes = exposed.groupBy("group").agg(F.count("*").alias("size"))
+    times, counts = F.count("*"), ["groups", "large", "holds"]
     of_classes = materialize(
-        pair_up(lookup(exposed.drop("size"), sizes, ["group"]), carried=["groups"])
+        pair_up(lookup(exposed.drop("size"), sizes, ["group"]), carried=counts)
         .where(within_reach)
         .groupBy(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
-        .agg(F.count("*").alias("exposed"))
+        .agg(times.alias("exposed"), (times >= F.max(must_meet)).alias("promising"))
     )
     classes = {"low": F.least("leader_a", "leader_b"), "high": F.greatest("leader_a", "leader_b")}
     in_small = described(groups.pairs_in_small().groupBy("a", "b").count()).withColumns(classes)
     in_small = in_small.where(F.col("count") + F.least("large_a", "large_b") >= needed)
-    in_large = of_classes.selectExpr("low AS a", "high AS b", "exposed", "true AS whole_classes")
+    promising = of_classes.where("promising")
+    in_large = promising.selectExpr("low AS a", "high AS b", "exposed", "true AS whole_classes")
     met = [lookup(in_small, of_classes, list(classes), "left"), described(in_large)]
     meetings = or_zero("count") + or_zero("exposed")
     met = union_all(met, fill_missing=True).withColumn("count", meetings)
+    # The lists are many times as wide as a pair, so only the few pairs still in question get them.
+    met = _with_details(met.where(F.col("count") >= must_meet), items.select("item", "held"))
     return _for_all_members(_with_held_groups(met, groups, needed), items)
 
 
+def _with_details(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """Add the other columns of the ``item`` at both ends, with ``_a`` and ``_b`` after them."""
+    for side in "ab":
+        details = items.toDF(side, *(f"{name}_{side}" for name in items.columns[1:]))
+        pairs = lookup(pairs, details, [side])
+    return pairs
+
+
 def _with_leaders(items: DataFrame, groups: Groups, also_equal: list[str]) -> DataFrame:
     """Add ``leader``: the lowest item that is in just the same large groups, by a 128-bit hash."""
     halves = [F.bit_xor(F.xxhash64(F.lit(half), "group")) for half in range(2)]
@@ -85,12 +96,7 @@ def _with_leaders(items: DataFrame, groups: Groups, also_equal: list[str]) -> Da
 
 def _with_held_groups(met: DataFrame, groups: Groups, needed: Column) -> DataFrame:
     """The pairs whose ``count`` reaches ``needed`` as ``shared``, with the groups held back."""
-    # Both items hold back from the same ranking, so one of the two lists has all that was missed.
-    longer_list = F.greatest(F.size("held_a"), F.size("held_b"))
-    at_most = F.col("count") + F.least(longer_list, "large_a", "large_b")
-    probes = met.where(at_most >= needed).withColumn(
-        "group", F.explode_outer(F.array_union("held_a", "held_b"))
-    )
+    probes = met.withColumn("group", F.explode_outer(F.array_union("held_a", "held_b")))
     partner = F.when(F.array_contains("held_a", F.col("group")), F.col("b")).otherwise(F.col("a"))
     return (
         lookup(probes.withColumn("item", partner), groups.large, ["item", "group"], "left")
