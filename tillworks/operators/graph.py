@@ -79,7 +79,8 @@ def communities(links: DataFrame, tolerance: float = 0.005, seed: int = 0) -> Da
         merges.append(labels)
         if gain < tolerance:
             break
-        contracted = relabel(edges, labels, "node", "neighbour").groupBy("node", "neighbour")
+        ends = "node", "neighbour"
+        contracted = relabel(edges, _never_broadcast(labels), *ends).groupBy(*ends)
         edges = supersede(contracted.agg(F.sum("weight").alias("weight")), edges)
     release(edges)
     return _follow(merges).select("node", "label")
@@ -93,9 +94,11 @@ def _settle(
     They end when no move is worth making, or when the nodes have only been trading places.
     """
     nodes = strengths(edges).withColumn("label", F.col("node"))
+    outward = edges.where(F.col("node") != F.col("neighbour"))
+    outward = materialize(lookup(outward, _never_broadcast(strengths(edges)), ["node"]))
     spent, scores = [], []
     for sweep in count():
-        nodes = materialize(_with_best_moves(nodes, edges, total_weight))
+        nodes = materialize(_with_best_moves(nodes, outward, total_weight))
         score, hope = (total or 0 for total in nodes.agg(F.sum("fit"), F.sum("hope")).first())
         if not scores or score > max(scores):
             release(*spent)
@@ -104,42 +107,50 @@ def _settle(
         scores.append(score)
         stuck = sweep >= PATIENCE and max(scores) < max(scores[:-PATIENCE]) + tolerance
         if hope < tolerance or stuck:
-            release(*(table for table in spent if table is not best))
+            release(outward, *(table for table in spent if table is not best))
             return best, max(scores) - scores[0]
         may_move = F.pmod(F.xxhash64(F.lit(f"{seed}:{sweep}"), "node"), 100) < MOVING_PERCENT
         label = F.when(may_move, F.col("choice")).otherwise(F.col("label"))
         nodes = nodes.select("node", "strength", label.alias("label"))
 
 
-def _with_best_moves(nodes: DataFrame, edges: DataFrame, total_weight: int) -> DataFrame:
+def _with_best_moves(nodes: DataFrame, outward: DataFrame, total_weight: int) -> DataFrame:
     """Add each node's ``choice`` among its own and its neighbours' communities.
 
     ``fit`` is its part of the modularity, but for a constant, and ``hope`` what the move adds.
+    ``outward`` has the edges to other nodes, each with the ``strength`` of its own node.
     """
-    outward = edges.where(F.col("node") != F.col("neighbour"))
+    masses = nodes.groupBy("label").agg(F.sum("strength").alias("mass"))
+    placed = lookup(nodes, _never_broadcast(masses), ["label"]).withColumnRenamed("label", "option")
+    offers = placed.select(F.col("node").alias("neighbour"), "option", "mass")
+    offered = lookup(outward, _never_broadcast(offers), ["neighbour"])
+    own = placed.withColumns({"weight": F.lit(0), "own": F.lit(True)})
     pulls = (
-        relabel(outward, nodes, "neighbour")
-        .select("node", F.col("neighbour").alias("option"), "weight")
-        .union(nodes.select("node", "label", F.lit(0)))
+        union_all([offered, own], fill_missing=True)
         .groupBy("node", "option")
-        .agg(F.sum("weight").alias("pull"))
+        .agg(
+            F.sum("weight").alias("pull"),
+            *(F.max(name).alias(name) for name in ("strength", "mass", "own")),
+        )
     )
-    masses = nodes.groupBy(F.col("label").alias("option")).agg(F.sum("strength").alias("mass"))
-    stays = F.col("option") == F.col("label")
+    stays = F.isnotnull("own")
     mass_of_others = F.col("mass") - F.when(stays, F.col("strength")).otherwise(0)
     fit = (F.col("pull") - F.col("strength") / total_weight * mass_of_others) / total_weight
     present = F.max(F.when(stays, fit))
-    return (
-        lookup(lookup(pulls, masses, ["option"]), nodes, ["node"])
-        .groupBy("node", "strength", "label")
-        .agg(
-            F.max(F.struct(fit, stays, "option"))["option"].alias("choice"),
-            present.alias("fit"),
-            (2 * (F.max(fit) - present)).alias("hope"),
-        )
+    return pulls.groupBy("node").agg(
+        F.max(F.when(stays, F.col("strength"))).alias("strength"),
+        F.max(F.when(stays, F.col("option"))).alias("label"),
+        F.max(F.struct(fit, stays, "option"))["option"].alias("choice"),
+        present.alias("fit"),
+        (2 * (F.max(fit) - present)).alias("hope"),
     )
 
 
+def _never_broadcast(table: DataFrame) -> DataFrame:
+    """For a table that every step makes anew, and a broadcast would gather in one place again."""
+    return table.hint("merge")
+
+
 def relabel(rows: DataFrame, labels: DataFrame, *ends: str) -> DataFrame:
     """Replace the node in each of the columns ``ends`` by its label, if it has one."""
     for end in ends:
