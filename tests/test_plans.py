@@ -141,6 +141,18 @@ def test_recommendations_and_ranks_split_a_product_that_everyone_buys(spark, clu
     assert splits_a_join_on("item", lambda: shared_group_pagerank(baskets, 1))
 
 
+def test_further_iterations_of_pagerank_broadcast_nothing(spark):
+    lines = spark.range(200).selectExpr("id % 37 AS item", "greatest(id div 4, 10) AS basket")
+    baskets = Groups.of(lines, "item", "basket")
+    assert not baskets.large.isEmpty() and not baskets.links_in_small.isEmpty()
+
+    def broadcasts(iterations: int) -> int:
+        plans = all_executed_plans(lambda: shared_group_pagerank(baskets, iterations))
+        return plans.count("BroadcastExchange")
+
+    assert broadcasts(2) == broadcasts(1)
+
+
 def test_streams_split_a_hot_product_and_a_hot_order(hot_shop, warehouse, cluster_like):
     report = live_sales.category_sales(hot_shop.order_items, hot_shop.products)
     assert splits_a_join_on("product_id", lambda: report.condense(report.stream))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from itertools import count
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ LINKS_PER_TASK = 20_000
 MOVING_PERCENT = 65
 # They still may by bad luck, so only this many sweeps in a row without a gain end the search.
 PATIENCE = 4
+# A tile of links joins at most about so many items to as many partners. That changes no result.
+ITEMS_PER_TILE = 1_000_000
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -182,22 +186,44 @@ def shared_group_pagerank(groups: Groups, iterations: int, damping: float = 0.85
     The links within a large group are never built. Each member pays its score per unit of
     strength into the group's pot, and collects the pot less its own payment. An iteration is
     therefore linear in the memberships, however large a group is.
+
+    The other links are dealt once over a square grid of tiles, by item and partner, and stay
+    there. An iteration sends each score to one row of tiles, and sums the inflows of a column.
     """
     linked = groups.memberships().where(F.col("size") > 1)
     items = materialize(linked.groupBy("item").agg(F.sum(F.col("size") - 1).alias("strength")))
     item_count, payment = max(items.count(), 1), F.col("payment")
     new_score = (1 - damping) / item_count + damping * F.sum("inflow")
 
+    cores = items.sparkSession.sparkContext.defaultParallelism
+    side = math.ceil(max(math.sqrt(cores), item_count / ITEMS_PER_TILE))
+    row_start = F.pmod(F.hash("item"), F.lit(side)) * side
+    whole_row = F.explode(F.sequence(row_start, row_start + side - 1)).alias("tile")
+    shares = materialize(
+        lookup(groups.links_in_small, items, ["item"]).select(
+            (row_start + F.pmod(F.hash("partner"), F.lit(side))).alias("tile"),
+            *("item", "partner"),
+            (F.col("weight") / F.col("strength")).alias("share"),
+        )
+    )
+    tiles = shares.repartitionById(side**2, "tile").persist(StorageLevel.DISK_ONLY)
+    tiles.count()
+
     scores = items.withColumn("score", F.lit(1 / item_count))
     for _ in range(iterations):
         payments = scores.selectExpr("item", "score / strength AS payment")
-        paid_in = lookup(groups.large, payments, ["item"])
+        paid_in = lookup(groups.large, _never_broadcast(payments), ["item"])
         pots = paid_in.groupBy("group").agg(F.sum(payment).alias("pot"))
-        from_pots = lookup(paid_in, pots, ["group"]).selectExpr("item", "pot - payment AS inflow")
-        over_links = lookup(groups.links_in_small, payments, ["item"]).selectExpr(
-            "partner AS item", "weight * payment AS inflow"
+        from_pots = lookup(paid_in, _never_broadcast(pots), ["group"]).selectExpr(
+            "item", "pot - payment AS inflow"
+        )
+        sent = scores.select("item", "score", whole_row).repartitionById(side**2, "tile")
+        over_links = tiles.join(sent.hint("shuffle_hash"), ["tile", "item"]).selectExpr(
+            "partner AS item", "share * score AS inflow"
         )
         inflows = union_all([over_links, from_pots, items], fill_missing=True).groupBy("item")
         updated = inflows.agg(F.max("strength").alias("strength"), new_score.alias("score"))
         scores = supersede(updated, scores)
+    tiles.unpersist()
+    release(shares)
     return scores.select("item", "score")
