@@ -12,7 +12,7 @@ from tillworks.functions.money import TOTAL, or_zero
 from tillworks.operators.frames import union_all
 from tillworks.quality.screening import MALFORMED_RECORDS
 from tillworks.schema import TABLES, Dataset
-from tillworks.session import concurrently
+from tillworks.session import bounded_tasks, concurrently
 from tillworks.sources import updates
 from tillworks.sources.scratch import materialize, release
 from tillworks.sources.warehouse import Draft, Warehouse
@@ -31,7 +31,8 @@ def erase_customers(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     ``Warehouse.unused_files`` lists them for whoever purges the storage.
     """
     draft = warehouse.revise()
-    erase_from(draft, requests)
+    with bounded_tasks(draft.read("order_items")):
+        erase_from(draft, requests)
     return draft.publish().read(ERASED_CUSTOMERS)
 
 

@@ -12,7 +12,7 @@ from tillworks.operators.joins import lookup
 from tillworks.quality import screening
 from tillworks.quality.profile import table_row_counts
 from tillworks.schema import CUSTOMERS, DATE, LOAD_TIERS, PRODUCTS, TABLES, Dataset, Table
-from tillworks.session import concurrently
+from tillworks.session import bounded_tasks, concurrently
 from tillworks.sources import updates
 from tillworks.sources.scratch import materialize, materialized
 from tillworks.sources.warehouse import Draft, Warehouse
@@ -62,7 +62,10 @@ def merge_into(draft: Draft, staged: Dataset) -> DataFrame:
     def merge(table: Table) -> DataFrame:
         return _merge_table(draft, table, table.conform(staged[table.name]))
 
-    fates = [counts for tier in LOAD_TIERS for counts in concurrently(draft.spark, merge, tier)]
+    fates = []
+    with bounded_tasks(draft.read("order_items"), staged.order_items):
+        for tier in LOAD_TIERS:
+            fates += concurrently(draft.spark, merge, tier)
     return union_all(fates)
 
 

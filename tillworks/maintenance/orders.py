@@ -11,7 +11,7 @@ from tillworks.analytics.order_flow import CHANGE_ORDER, is_delete, last_changes
 from tillworks.analytics.totals import valued_orders
 from tillworks.functions.money import or_zero
 from tillworks.schema import ORDERS, Dataset
-from tillworks.session import concurrently
+from tillworks.session import bounded_tasks, concurrently
 from tillworks.sources import updates
 from tillworks.sources.scratch import materialize, materialized, release, supersede
 from tillworks.sources.warehouse import Version, Warehouse
@@ -43,7 +43,8 @@ def cascade_order_deletes(warehouse: Warehouse, changes: DataFrame) -> DataFrame
     Returns what went, one row per order. The same rows are added to ``removed_orders``.
     """
     draft = warehouse.revise()
-    recorded = remove_orders(draft, deleted_orders(changes))
+    with bounded_tasks(draft.read("order_items")):
+        recorded = remove_orders(draft, deleted_orders(changes))
     draft.publish()
     return recorded
 

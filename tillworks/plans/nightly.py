@@ -14,6 +14,7 @@ from tillworks.maintenance.orders import deleted_orders, remove_orders
 from tillworks.operators.frames import literal_rows, union_all
 from tillworks.plans.reporting import export_reports
 from tillworks.schema import TABLES, Dataset
+from tillworks.session import bounded_tasks
 from tillworks.sources.warehouse import Draft, Warehouse
 
 DELETED_ORDER_IDS = "deleted_order_ids"
@@ -33,9 +34,10 @@ def nightly_refresh(
     if draft.notes.get("inputs") != inputs:
         merge_into(draft, export)
         totals = _control_totals("merge", draft)
-        remove_orders(draft, _all_deleted_orders(draft, changes))
-        totals += _control_totals("delete", draft)
-        erase_from(draft, requests)
+        with bounded_tasks(draft.read("order_items")):
+            remove_orders(draft, _all_deleted_orders(draft, changes))
+            totals += _control_totals("delete", draft)
+            erase_from(draft, requests)
         draft.publish({"inputs": inputs, "totals": totals + _control_totals("erase", draft)})
 
     version = warehouse.current()

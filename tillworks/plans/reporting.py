@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillworks.analytics.reports import Report, standard_report_batch
 from tillworks.operators.frames import literal_rows
 from tillworks.schema import TABLES, Dataset
+from tillworks.session import bounded_tasks
 from tillworks.sources.csv_files import write_csv
 from tillworks.sources.scratch import checkpoint
 
@@ -68,13 +69,14 @@ def export_reports(
     is ever left half written.
     """
     reports, runs = standard_report_batch() if reports is None else reports, []
-    for run_order, (name, report) in enumerate(reports.items(), start=1):
-        started = time.monotonic()
-        with _naming_failures(f"report {name}"):
-            row_count, money_total = _export(report(shop), f"{results_dir}/{name}")
-        seconds = round(time.monotonic() - started, 3)
-        log.info("exported %s: %d rows in %.1f s", name, row_count, seconds)
-        runs.append((name, run_order, row_count, money_total, seconds))
+    with bounded_tasks(shop.order_items):
+        for run_order, (name, report) in enumerate(reports.items(), start=1):
+            started = time.monotonic()
+            with _naming_failures(f"report {name}"):
+                row_count, money_total = _export(report(shop), f"{results_dir}/{name}")
+            seconds = round(time.monotonic() - started, 3)
+            log.info("exported %s: %d rows in %.1f s", name, row_count, seconds)
+            runs.append((name, run_order, row_count, money_total, seconds))
 
     manifest = literal_rows(
         shop.orders.sparkSession,

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -23,6 +23,7 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MAX_CONCURRENT_ACTIONS = 10
+ROWS_PER_TASK = 1_000_000
 
 
 def build_session(
@@ -48,6 +49,24 @@ def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.unset(name)
 
 
+def bounded_tasks(*largest: DataFrame) -> AbstractContextManager[None]:
+    """Within the block, cut scans and shuffles into as many tasks as the ``largest`` tables need.
+
+    Spark sizes tasks by compressed bytes, and so gives each many millions of narrow rows to sort
+    or group. Here a task gets about ``ROWS_PER_TASK``. The tables are counted, so they should be
+    stored ones.
+    """
+    spark = largest[0].sparkSession
+    tasks = sum(table.count() for table in largest) // ROWS_PER_TASK + 1
+    cores = spark.sparkContext.defaultParallelism
+    defaults = {
+        "spark.sql.files.minPartitionNum": cores,
+        "spark.sql.adaptive.coalescePartitions.minPartitionNum": cores,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": shuffle_partitions(spark),
+    }
+    return unless_set(spark, {name: str(tasks) for name in defaults if tasks > defaults[name]})
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
