@@ -19,6 +19,8 @@ from tillworks.sources.warehouse import Draft, Warehouse
 
 ERASED_CUSTOMERS = "erased_customers"
 _COUNTS = ("orders_removed", "lines_removed", "reviews_removed")
+# All that the record and the search of the side tables need to know of an erased row.
+_NOTED = ("customer_id", "order_id", "review_id", "order_date", "quantity", "subtotal")
 
 
 def erase_customers(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
@@ -45,33 +47,36 @@ def erase_from(draft: Draft, requests: DataFrame) -> None:
     entries = requests.select("customer_id", "requested_on").dropna(subset="customer_id")
     if ERASED_CUSTOMERS in draft.tables:
         entries = union_all([entries, draft.read(ERASED_CUSTOMERS)], fill_missing=True)
-    customers = materialize(entries.select("customer_id").distinct())
+    customers = updates.Search(materialize(entries.select("customer_id").distinct()))
 
     def holders(column: str) -> list[str]:
         names = draft.tables.keys() - {ERASED_CUSTOMERS}
         return sorted(name for name in names if column in draft.read(name).columns)
 
-    def find(name: str) -> tuple[str, DataFrame]:
-        return name, updates.read_matching(draft, name, customers)
+    def find(name: str) -> updates.Found:
+        columns = [column for column in draft.read(name).columns if column in _NOTED]
+        return updates.find(draft, name, doomed[name], columns)
 
-    theirs = dict(concurrently(draft.spark, find, holders("customer_id")))
-    orders = materialize(theirs["orders"].select("order_id"))
-    theirs["order_items"] = updates.read_matching(draft, "order_items", orders)
+    doomed = dict.fromkeys(holders("customer_id"), customers)
+    found = dict(zip(doomed, concurrently(draft.spark, find, doomed), strict=True))
+    orders = materialize(found["orders"].rows.select("order_id"))
+    doomed["order_items"] = updates.Search(orders)
+    found["order_items"] = find("order_items")
+    theirs = {name: own.rows for name, own in found.items()}
     draft.replace(ERASED_CUSTOMERS, _record(entries, Dataset.of(**theirs)))
 
-    doomed = dict.fromkeys(theirs, customers) | {"order_items": orders}
-    concurrently(draft.spark, lambda name: updates.delete(draft, name, doomed[name]), doomed)
+    concurrently(draft.spark, lambda n: updates.delete(draft, n, doomed[n], found[n].files), doomed)
     # A row in a side table may name one of their orders or reviews without naming them.
     for key in ("order_id", "review_id"):
         if side_tables := [name for name in holders(key) if name not in TABLES]:
             named = union_all(rows.select(key) for rows in theirs.values() if key in rows.columns)
-            ids = materialize(named.dropna().distinct())
+            ids = updates.Search(materialize(named.dropna().distinct()))
             concurrently(draft.spark, partial(updates.delete, draft, keys=ids), side_tables)
-            release(ids)
+            release(ids.keys)
     # Nothing tells whose an unreadable record is.
     draft.tables.pop(MALFORMED_RECORDS, None)
     draft.retire_earlier_versions()
-    release(customers, orders)
+    release(customers.keys, orders, *theirs.values())
 
 
 def _record(entries: DataFrame, removed: Dataset) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from tillworks.schema import ORDERS, Dataset
 from tillworks.session import bounded_tasks, concurrently
 from tillworks.sources import updates
 from tillworks.sources.scratch import materialize, materialized, release, supersede
-from tillworks.sources.warehouse import Version, Warehouse
+from tillworks.sources.warehouse import Draft, Version, Warehouse
 
 REMOVED_ORDERS = "removed_orders"
 
@@ -58,12 +56,13 @@ def deleted_orders(changes: DataFrame) -> DataFrame:
 def remove_orders(draft: Draft, ids: DataFrame) -> DataFrame:
     """The work of ``cascade_order_deletes``, for distinct ids, on a draft."""
     deleted = materialize(ids)
-    orders = supersede(updates.read_matching(draft, "orders", deleted), deleted)
-    gone = orders.select("order_id")
-    lines = updates.read_matching(draft, "order_items", gone)
-    concurrently(draft.spark, partial(updates.delete, draft, keys=gone), ("orders", "order_items"))
+    orders = updates.find(draft, "orders", deleted, ["order_id", "customer_id", "order_date"])
+    gone = updates.Search(supersede(orders.rows.select("order_id"), deleted))
+    lines = updates.find(draft, "order_items", gone, ["order_id", "quantity", "subtotal"])
+    found = {"orders": orders, "order_items": lines}
+    concurrently(draft.spark, lambda n: updates.delete(draft, n, gone, found[n].files), found)
 
-    removed = valued_orders(Dataset.of(orders=orders, order_items=lines), keep_empty=True).select(
+    removed = valued_orders(Dataset(lambda name: found[name].rows), keep_empty=True).select(
         "order_id",
         "customer_id",
         "order_date",
@@ -73,7 +72,7 @@ def remove_orders(draft: Draft, ids: DataFrame) -> DataFrame:
     if REMOVED_ORDERS not in draft.tables:
         draft.define(REMOVED_ORDERS, removed.schema)
     recorded = draft.append(REMOVED_ORDERS, removed)
-    release(orders)
+    release(orders.rows, gone.keys, lines.rows)
     return recorded
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -32,13 +33,14 @@ def nightly_refresh(
     draft = warehouse.revise()
     inputs = _checksum([*(export[name] for name in TABLES), changes, requests])
     if draft.notes.get("inputs") != inputs:
-        merge_into(draft, export)
-        totals = _control_totals("merge", draft)
-        with bounded_tasks(draft.read("order_items")):
+        with bounded_tasks(draft.read("order_items"), export.order_items):
+            merge_into(draft, export)
+            files_after = {"merge": _table_files(draft)}
             remove_orders(draft, _all_deleted_orders(draft, changes))
-            totals += _control_totals("delete", draft)
+            files_after["delete"] = _table_files(draft)
             erase_from(draft, requests)
-        draft.publish({"inputs": inputs, "totals": totals + _control_totals("erase", draft)})
+            files_after["erase"] = _table_files(draft)
+        draft.publish({"inputs": inputs, "totals": _control_totals(draft, files_after)})
 
     version = warehouse.current()
     stages = literal_rows(
@@ -60,15 +62,38 @@ def _all_deleted_orders(draft: Draft, changes: DataFrame) -> DataFrame:
     return draft.replace(DELETED_ORDER_IDS, deleted)
 
 
-def _control_totals(stage: str, draft: Draft) -> list[tuple]:
-    """Each table's rows, and the revenue of the lines as exact text."""
+def _table_files(draft: Draft) -> set[tuple[str, str]]:
+    """The files that the five tables now consist of, each after its table's name."""
+    return {(name, uri) for name in TABLES for uri in draft.read(name).inputFiles()}
 
-    def totals(name: str) -> DataFrame:
-        money = or_zero(F.sum("subtotal")) if name == "order_items" else F.lit(None)
-        figures = F.count("*").alias("rows"), money.cast(TOTAL).cast("string").alias("money")
-        return draft.read(name).agg(F.lit(name).alias("name"), *figures)
 
-    return [(stage, *row) for row in union_all(map(totals, TABLES)).collect()]
+def _control_totals(draft: Draft, files_after: dict[str, set[tuple[str, str]]]) -> list[tuple]:
+    """Each table's rows after each stage, and the revenue of the lines as exact text.
+
+    Files are never changed or deleted, so one that several stages share is read once for all.
+    """
+    groups = defaultdict(list)
+    for name, uri in sorted(set().union(*files_after.values())):
+        stages = tuple(stage for stage, files in files_after.items() if (name, uri) in files)
+        groups[name, stages].append(uri)
+
+    def measure(name: str, stages: tuple[str, ...]) -> DataFrame:
+        money = F.sum("subtotal") if name == "order_items" else F.lit(None)
+        return draft.read_files(name, groups[name, stages]).agg(
+            F.lit(name).alias("name"),
+            F.lit(list(stages)).alias("stages"),
+            F.count("*").alias("rows"),
+            or_zero(money).cast(TOTAL).alias("money"),
+        )
+
+    parts = union_all(measure(*group) for group in groups).collect() if groups else []
+
+    def totals(stage: str, name: str) -> tuple:
+        own = [part for part in parts if part.name == name and stage in part.stages]
+        money = f"{sum(part.money for part in own):.2f}" if name == "order_items" else None
+        return stage, name, sum(part.rows for part in own), money
+
+    return [totals(stage, name) for stage in files_after for name in TABLES]
 
 
 def _checksum(tables: list[DataFrame]) -> str:

@@ -5,20 +5,22 @@ result replaces those files. Ids rise over time, so for recent keys the search s
 of a table by Parquet's statistics, and few files are written again.
 
 ``keys`` is always a DataFrame of distinct keys, under the table's own column names. A null key
-matches a null key.
+matches a null key. Calls that look for the same keys can share one ``Search`` in their place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import cached_property
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.logic import any_of
+from tillworks.operators.frames import write_measured
 from tillworks.operators.joins import lookup
+from tillworks.sources.scratch import materialize
 from tillworks.sources.warehouse import Draft, Version
 
 SMALL_FILE_BYTES = 16 << 20
@@ -28,8 +30,8 @@ GRID_CELLS, MAX_RANGES = 4096, 16
 Change = Callable[[DataFrame], DataFrame]
 
 
-class _Search:
-    """The search for ``keys`` in a table."""
+class Search:
+    """The search for ``keys``, in any number of tables."""
 
     def __init__(self, keys: DataFrame):
         self.keys, name = keys, keys.columns[0]
@@ -40,9 +42,9 @@ class _Search:
             f"string(min({name}))",
             f"string(max({name}))",
         ).first()
+        self.span = self._span()
 
-    @cached_property
-    def span(self) -> Column:
+    def _span(self) -> Column:
         """A filter that all the keys' rows pass: a few ranges, so one stray id adds one page."""
         (name, kind), ranges = self.keys.dtypes[0], [self._bounds]
         if kind == "bigint" and None not in self._bounds:
@@ -64,6 +66,20 @@ class _Search:
         return lookup(stored, self.keys, self.keys.columns, how, nulls_match=self._has_nulls)
 
 
+Keys = DataFrame | Search
+
+
+class Found(NamedTuple):
+    """Some columns of the ``rows`` that a search met, and the ``files`` that hold these rows."""
+
+    rows: DataFrame
+    files: list[str]
+
+
+def _search(keys: Keys) -> Search:
+    return keys if isinstance(keys, Search) else Search(keys)
+
+
 def _id_ranges(rows: DataFrame, name: str, lowest: int, highest: int) -> list[tuple[int, int]]:
     """At most ``MAX_RANGES`` ranges that hold all the ids and leave out their widest gaps."""
     cell = F.expr(f"{name} div {(highest - lowest) // GRID_CELLS + 1}")
@@ -77,29 +93,55 @@ def _id_ranges(rows: DataFrame, name: str, lowest: int, highest: int) -> list[tu
 def read_span(version: Version, name: str, ids: DataFrame) -> DataFrame:
     """The stored rows in a few ranges that hold all of ``ids``, and those with a null there."""
     stored = version.read(name)
-    return stored.where(_Search(ids).span) if version.has_files(name) else stored
+    return stored.where(Search(ids).span) if version.has_files(name) else stored
+
 
+def read_matching(
+    version: Version, name: str, keys: Keys, columns: Sequence[str | Column] = ()
+) -> DataFrame:
+    """The stored rows that have one of ``keys``. Of other files only the key columns are read.
 
-def read_matching(version: Version, name: str, keys: DataFrame) -> DataFrame:
-    """The stored rows that have one of ``keys``. Of other files only the key columns are read."""
-    stored, search = version.read(name), _Search(keys)
-    if len(stored.inputFiles()) > 1:
+    If only a few ``columns`` are wanted, they are read along with the keys, in a single pass.
+    """
+    stored, search = version.read(name), _search(keys)
+    if columns:
+        stored = stored.select(*columns)
+    elif len(stored.inputFiles()) > 1:
         stored = version.read_files(name, search.files(stored))
     return search.among(stored)
 
 
+def find(version: Version, name: str, keys: Keys, columns: Sequence[str]) -> Found:
+    """Materialize a few ``columns`` of the rows that have one of ``keys``, and note their files."""
+    if not version.has_files(name):
+        return Found(version.read(name).select(*columns), [])
+    # A path would be most of each row that the join sorts. If two hash alike, a file is needlessly
+    # counted in, but none is missed.
+    stored, file = [], F.xxhash64("_metadata.file_path").alias("_file")
+    hashes = write_measured(
+        read_matching(version, name, keys, [*columns, file]),
+        lambda hits: stored.append(materialize(hits.select(*columns))),
+        files=F.collect_set("_file"),
+    )["files"]
+    files = version.files(name).where(F.xxhash64("path").isin(*hashes))
+    return Found(stored[0], [row.path for row in files.collect()])
+
+
 def rewrite(draft: Draft, name: str, keys: DataFrame, change: Change) -> None:
     """Replace the files that hold one of ``keys`` by the ``change`` of all their rows."""
     if draft.has_files(name):
-        _rewrite(draft, name, _Search(keys), change)
+        _rewrite(draft, name, Search(keys), change)
     else:
         draft.append(name, change(draft.read(name)))
 
 
-def _rewrite(draft: Draft, name: str, search: _Search, change: Change) -> None:
+def _rewrite(
+    draft: Draft, name: str, search: Search, change: Change, touched: list[str] | None = None
+) -> None:
     if search.key_count == 0:
         return
-    touched = search.files(draft.read(name)) if draft.has_files(name) else []
+    if touched is None:
+        touched = search.files(draft.read(name)) if draft.has_files(name) else []
     rows = change(draft.take_out(name, touched))
     if len(touched) > 1:
         # Left mixed, the new files would all be touched by the next change.
@@ -109,7 +151,7 @@ def _rewrite(draft: Draft, name: str, search: _Search, change: Change) -> None:
 
 def swap(draft: Draft, name: str, keys: DataFrame, rows: DataFrame) -> None:
     """Delete the stored rows that have one of ``keys``, and add ``rows`` in their place."""
-    search = _Search(keys)
+    search = Search(keys)
 
     def change(stored: DataFrame) -> DataFrame:
         return search.others(stored).unionByName(rows.select(*stored.columns))
@@ -122,9 +164,10 @@ def upsert(draft: Draft, name: str, rows: DataFrame, key_columns: Sequence[str])
     swap(draft, name, rows.select(*key_columns), rows)
 
 
-def delete(draft: Draft, name: str, keys: DataFrame) -> None:
-    search = _Search(keys)
-    _rewrite(draft, name, search, search.others)
+def delete(draft: Draft, name: str, keys: Keys, files: list[str] | None = None) -> None:
+    """Delete the rows that have one of ``keys``. Their ``files``, from ``find``, save a search."""
+    search = _search(keys)
+    _rewrite(draft, name, search, search.others, files)
 
 
 def append_unseen(draft: Draft, name: str, rows: DataFrame, id_column: str) -> DataFrame:
