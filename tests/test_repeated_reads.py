@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.building import SMALL_SHOP, dataset, frame, records, small_shop
 from tests.comparing import assert_same_rows, rows_of
-from tillworks.maintenance import erasure, orders
+from tillworks.maintenance import erasure, merges, orders
 from tillworks.plans import nightly
-from tillworks.schema import ERASURE_REQUESTS, ORDER_CHANGES
+from tillworks.quality import screening
+from tillworks.schema import ERASURE_REQUESTS, ORDER_CHANGES, ORDERS
 from tillworks.sources import updates
+from tillworks.sources.scratch import materialize
 from tillworks.sources.warehouse import Warehouse
 
 
@@ -112,3 +114,65 @@ def test_a_night_copes_with_null_keys_repeated_ids_and_emptied_tables(spark, war
     assert_same_rows(removed, [(102, 2), (102, 2), (None, 0)])
     erased = version.read(erasure.ERASED_CUSTOMERS).drop("requested_on", "revenue_removed")
     assert_same_rows(erased, [(1, True, 2, 4, 4), (4, True, 0, 0, 1)])
+
+
+def test_a_merge_reads_the_export_few_times(spark, shop, warehouse, scans_of):
+    warehouse.copy_in(shop)
+    lines = materialize(shop.order_items)
+    merges.merge_into(warehouse.revise(), dataset(spark).replacing(order_items=lines))
+    # Two for the ranges, three for the key rules, three for the copies, two for the stored rows.
+    assert scans_of(lines) <= 10
+
+
+def test_rejected_rows_and_surplus_copies_are_set_aside_in_one_pass(shop, scans_of):
+    screened = materialize(screening.screen(shop.orders.union(shop.orders), ORDERS))
+    assert screening.set_aside(screened, ORDERS).count() == 7
+    assert scans_of(screened) == 1
+
+
+def test_each_id_column_gets_ranges_of_its_own(spark):
+    rows = spark.range(2).selectExpr("id", "10000000000 * id - 7 AS far", "bigint(NULL) AS blank")
+    assert updates.id_ranges(rows, rows.columns) == {
+        "id": [(0, 0), (1, 1)],
+        "far": [(-7, -7), (9_999_999_993, 9_999_999_993)],
+        "blank": [],
+    }
+
+
+def test_a_merge_copes_with_null_keys_copies_and_ids_stored_twice(spark, warehouse):
+    columns, day = "order_id customer_id order_date", "2024-12-01"
+    twice = records(columns, (107, 1, day), (107, 2, day))
+    before = warehouse.copy_in(small_shop(spark, orders=twice))
+    rows = [(107, 1, day), *[(200, 1, day)] * 3, *[(201, 1, day)] * 2, (201, 2, day)]
+    export = dataset(
+        spark,
+        customers=SMALL_SHOP["customers"],
+        orders=records(columns, *rows, *[(None, 1, day)] * 2, (202, 99, day)),
+        order_items=[{}, {"order_item_id": 1}],
+        reviews=records("review_id product_id customer_id", (6, 10, 2)),
+    )
+    assert_same_rows(
+        merges.merge_export(warehouse, export),
+        [
+            ("customers", 0, 0, 5, 0, 5),
+            ("products", 0, 0, 0, 0, 5),
+            ("orders", 1, 1, 1, 4, 9),
+            ("order_items", 0, 0, 0, 2, 8),
+            ("reviews", 1, 0, 0, 0, 6),
+        ],
+    )
+    after = warehouse.current()
+    assert_same_rows(
+        after.read("quarantined_orders").select("order_id", "customer_id", "reason", "copies"),
+        [
+            (200, 1, "repeat", 2),
+            (201, 1, "primary_key", 1),
+            (201, 1, "repeat", 1),
+            (201, 2, "primary_key", 1),
+            (None, 1, "primary_key", 1),
+            (None, 1, "repeat", 1),
+            (202, 99, "foreign_key", 1),
+        ],
+    )
+    for name in ("customers", "products", "order_items"):
+        assert after.tables[name] == before.tables[name]

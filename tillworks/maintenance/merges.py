@@ -7,14 +7,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.frames import union_all
+from tillworks.operators.frames import literal_rows, union_all
 from tillworks.operators.joins import lookup
 from tillworks.quality import screening
 from tillworks.quality.profile import table_row_counts
 from tillworks.schema import CUSTOMERS, DATE, LOAD_TIERS, PRODUCTS, TABLES, Dataset, Table
 from tillworks.session import bounded_tasks, concurrently
 from tillworks.sources import updates
-from tillworks.sources.scratch import materialize, materialized
+from tillworks.sources.scratch import materialize, materialize_measured, materialized, release
 from tillworks.sources.warehouse import Draft, Warehouse
 
 CUSTOMER_HISTORY = "customer_history"
@@ -71,20 +71,29 @@ def merge_into(draft: Draft, staged: Dataset) -> DataFrame:
 
 def _merge_table(draft: Draft, table: Table, staged: DataFrame) -> DataFrame:
     """Merge one table, whose parents the draft already holds merged, and count the fates."""
-    parents = Dataset(lambda name: updates.read_span(draft, name, staged.select(TABLES[name].key)))
+    ranges = updates.id_ranges(staged, [table.key, *table.parents])
+
+    def search(target: Table) -> updates.Search:
+        return updates.Search(_ids(staged, target), ranges[target.key])
+
+    parents = Dataset(lambda name: updates.read_span(draft, name, search(TABLES[name])))
     rivals = staged.dropna(subset=table.key).unionByName(draft.read(table.name))
     screened = screening.screen(staged, table, parents, rivals)
-    stored = updates.read_matching(draft, table.name, _ids(staged, table))
-    judged = materialize(
+    stored = updates.read_matching(draft, table.name, search(table))
+    judged, fates = materialize_measured(
         compare_with_stored(screened, stored, table)
         .withColumn("action", F.when(screening.is_sound(), F.col("action")).otherwise("rejected"))
-        .drop("stored")
+        .drop("stored"),
+        **{fate: F.count_if(F.col("action") == fate) for fate in _FATES},
     )
-    updates.upsert(draft, table.name, judged.where(is_change()), [table.key])
+    changed, updated = judged.where(is_change()), F.col("action") == "updated"
+    updates.upsert(draft, table.name, changed, [table.key], held=updated)
     draft.replace(screening.quarantine_name(table), screening.set_aside(judged, table))
-    return judged.agg(
-        F.lit(table.name).alias("table_name"),
-        *(F.count_if(F.col("action") == fate).alias(fate) for fate in _FATES),
+    release(judged)
+    return literal_rows(
+        draft.spark,
+        [(table.name, *(fates[fate] for fate in _FATES))],
+        ", ".join(["table_name string", *(f"{fate} long" for fate in _FATES)]),
     )
 
 

warehouse_incremental_merge: stop re-reading the export

Symptom: A merge passed over each staged table and its judged copy up to 25 times, mostly to work out again what an earlier pass knew.
Evidence: Screening scanned the staged rows five times, since it built the doubtful rows twice. Each id column had two scans of its own for its ranges, the upsert searched for ids known to be new, and the quarantine and the counts read the judged rows three more times.
Fix: Conflicting ids follow from the counts already taken, the id columns share their two scans, and the upsert searches only for updated ids. The quarantine takes one pass, and the fates are counted while the judged rows are written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1104 -> 900 s, shuffle 1.75 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 2.29 GB, longest task 1 -> 1 s, peak JVM execution memory of a task 164 -> 164 MB; at 6 GB of input CPU 3528 -> 2787 s, shuffle 17.72 -> 12.68 GB, spill 0.00 -> 0.00 GB, read 18.37 -> 14.84 GB, longest task 2 -> 1 s, peak JVM execution memory of a task 172 -> 172 MB; with hot keys, at 1 GB of input CPU 1072 -> 932 s, shuffle 1.75 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 2.29 GB, longest task 1 -> 1 s, peak JVM execution memory of a task 164 -> 164 MB.

@@ -62,8 +62,11 @@ def screen(
 
 def _collapse_copies(staged: DataFrame, key: str, offending: DataFrame) -> DataFrame:
     """Merge identical rows, and flag those that still share an id."""
-    alone, doubtful = split_off_doubtful(staged, key, offending.dropna(subset=key))
-    flagged = _flag(doubtful, key, repeated_values(doubtful, key))
+    repeated = offending.select(key, "row_count").dropna(subset=key)
+    alone, doubtful = split_off_doubtful(staged, key, repeated)
+    # If an id is on more rows than a row has copies, the other rows differ from it.
+    shares_id = F.col("copies") < F.col("row_count")
+    flagged = lookup(doubtful, repeated, [key], "left").withColumn(_flag_name(key), shares_id)
     return union_all([alone.withColumn("copies", F.lit(1)), flagged], fill_missing=True)
 
 
@@ -94,11 +97,14 @@ def usable_rows(staged: DataFrame, table: Table) -> DataFrame:
 
 def set_aside(screened: DataFrame, table: Table) -> DataFrame:
     """Everything that is not loaded: the rejected rows, and surplus copies as 'repeat'."""
-    rejected = screened.where(~is_sound()).withColumn("copies", F.lit(1).cast("long"))
-    repeats = screened.where(F.col("copies") > 1).withColumns(
-        {"copies": F.col("copies") - 1, "reason": F.lit("repeat")}
+    surplus = F.col("copies") - 1
+    reasons = F.array_compact(F.array("reason", F.when(surplus > 0, "repeat")))
+    copies = F.when(F.col("reason") == "repeat", surplus).otherwise(1)
+    return (
+        screened.where(~is_sound() | (surplus > 0))
+        .withColumn("reason", F.explode(reasons))
+        .select(*table.columns, "reason", copies.alias("copies"))
     )
-    return rejected.unionByName(repeats).select(*table.columns, "reason", "copies")
 
 
 def quarantine_name(table: Table) -> str:

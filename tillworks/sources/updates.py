@@ -10,7 +10,7 @@ matches a null key. Calls that look for the same keys can share one ``Search`` i
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.logic import any_of
 from tillworks.operators.frames import write_measured
 from tillworks.operators.joins import lookup
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import materialize, materialized
 from tillworks.sources.warehouse import Draft, Version
 
 SMALL_FILE_BYTES = 16 << 20
@@ -28,29 +28,22 @@ MERGED_FILE_BYTES = 64 << 20
 GRID_CELLS, MAX_RANGES = 4096, 16
 
 Change = Callable[[DataFrame], DataFrame]
+Ranges = list[tuple]
 
 
 class Search:
-    """The search for ``keys``, in any number of tables."""
-
-    def __init__(self, keys: DataFrame):
-        self.keys, name = keys, keys.columns[0]
-        # As text, the bounds make the trip through Python without meeting a time zone.
-        self.key_count, self._has_nulls, *self._bounds = keys.selectExpr(
-            "count(*)",
-            f"count({', '.join(keys.columns)}) < count(*)",
-            f"string(min({name}))",
-            f"string(max({name}))",
-        ).first()
-        self.span = self._span()
-
-    def _span(self) -> Column:
-        """A filter that all the keys' rows pass: a few ranges, so one stray id adds one page."""
-        (name, kind), ranges = self.keys.dtypes[0], [self._bounds]
-        if kind == "bigint" and None not in self._bounds:
-            ranges = _id_ranges(self.keys, name, *map(int, self._bounds))
+    """The search for ``keys``, in any number of tables.
+
+    Ids without nulls need not be looked at if their ``ranges``, from ``id_ranges``, are given.
+    """
+
+    def __init__(self, keys: DataFrame, ranges: Ranges | None = None):
+        self.keys, (name, kind) = keys, keys.dtypes[0]
+        ranges, self._has_nulls = _key_ranges(keys) if ranges is None else (ranges, False)
+        self.is_empty = not (ranges or self._has_nulls)
+        # A filter that all the keys' rows pass: a few ranges, so one stray id adds one page.
         ends = ([F.lit(end).cast(kind) for end in own] for own in ranges)
-        return any_of([F.isnull(name), *(F.col(name).between(*own) for own in ends)])
+        self.span = any_of([F.isnull(name), *(F.col(name).between(*own) for own in ends)])
 
     def among(self, stored: DataFrame) -> DataFrame:
         return self._join(stored.where(self.span), "left_semi")
@@ -80,20 +73,51 @@ def _search(keys: Keys) -> Search:
     return keys if isinstance(keys, Search) else Search(keys)
 
 
-def _id_ranges(rows: DataFrame, name: str, lowest: int, highest: int) -> list[tuple[int, int]]:
-    """At most ``MAX_RANGES`` ranges that hold all the ids and leave out their widest gaps."""
-    cell = F.expr(f"{name} div {(highest - lowest) // GRID_CELLS + 1}")
-    extents = rows.dropna(subset=name).groupBy(cell).agg(F.min(name), F.max(name))
-    _, starts, ends = zip(*sorted(extents.collect()))
-    by_gap = sorted(range(1, len(starts)), key=lambda place: ends[place - 1] - starts[place])
-    cuts = [0, *sorted(by_gap[: MAX_RANGES - 1]), len(starts)]
-    return [(starts[first], ends[beyond - 1]) for first, beyond in pairwise(cuts)]
-
-
-def read_span(version: Version, name: str, ids: DataFrame) -> DataFrame:
+def _key_ranges(keys: DataFrame) -> tuple[Ranges, bool]:
+    """Ranges that hold the values of the first column, and whether any key has a null."""
+    name, kind = keys.dtypes[0]
+    # As text, the bounds make the trip through Python without meeting a time zone.
+    has_nulls, lowest, highest = keys.selectExpr(
+        f"count({', '.join(keys.columns)}) < count(*)",
+        f"string(min({name}))",
+        f"string(max({name}))",
+    ).first()
+    if lowest is None:
+        return [], has_nulls
+    if kind != "bigint":
+        return [(lowest, highest)], has_nulls
+    return _id_ranges(keys, {name: (int(lowest), int(highest))})[name], has_nulls
+
+
+def id_ranges(rows: DataFrame, columns: Sequence[str]) -> dict[str, Ranges]:
+    """A few ranges for each of ``columns`` that hold all its ids. The columns share two passes."""
+    bounds = rows.agg(*(F.struct(F.min(name), F.max(name)) for name in columns)).first()
+    filled = {name: own for name, own in zip(columns, bounds) if own[0] is not None}
+    return {name: [] for name in columns} | (_id_ranges(rows, filled) if filled else {})
+
+
+def _id_ranges(rows: DataFrame, bounds: Mapping[str, tuple[int, int]]) -> dict[str, Ranges]:
+    """Per column, at most ``MAX_RANGES`` ranges that hold all ids and leave out the widest gaps."""
+    cells = ", ".join(
+        f"'{name}', {name} div {(highest - lowest) // GRID_CELLS + 1}, {name}"
+        for name, (lowest, highest) in bounds.items()
+    )
+    ids = rows.selectExpr(f"stack({len(bounds)}, {cells}) AS (name, cell, id)").dropna()
+    extents = sorted(ids.groupBy("name", "cell").agg(F.min("id"), F.max("id")).collect())
+
+    def ranges(name: str) -> Ranges:
+        _, _, starts, ends = zip(*(extent for extent in extents if extent.name == name))
+        by_gap = sorted(range(1, len(starts)), key=lambda place: ends[place - 1] - starts[place])
+        cuts = [0, *sorted(by_gap[: MAX_RANGES - 1]), len(starts)]
+        return [(starts[first], ends[beyond - 1]) for first, beyond in pairwise(cuts)]
+
+    return {name: ranges(name) for name in bounds}
+
+
+def read_span(version: Version, name: str, ids: Keys) -> DataFrame:
     """The stored rows in a few ranges that hold all of ``ids``, and those with a null there."""
     stored = version.read(name)
-    return stored.where(Search(ids).span) if version.has_files(name) else stored
+    return stored.where(_search(ids).span) if version.has_files(name) else stored
 
 
 def read_matching(
@@ -138,7 +162,7 @@ def rewrite(draft: Draft, name: str, keys: DataFrame, change: Change) -> None:
 def _rewrite(
     draft: Draft, name: str, search: Search, change: Change, touched: list[str] | None = None
 ) -> None:
-    if search.key_count == 0:
+    if search.is_empty:
         return
     if touched is None:
         touched = search.files(draft.read(name)) if draft.has_files(name) else []
@@ -149,9 +173,9 @@ def _rewrite(
     draft.append(name, rows)
 
 
-def swap(draft: Draft, name: str, keys: DataFrame, rows: DataFrame) -> None:
+def swap(draft: Draft, name: str, keys: Keys, rows: DataFrame) -> None:
     """Delete the stored rows that have one of ``keys``, and add ``rows`` in their place."""
-    search = Search(keys)
+    search = _search(keys)
 
     def change(stored: DataFrame) -> DataFrame:
         return search.others(stored).unionByName(rows.select(*stored.columns))
@@ -159,9 +183,22 @@ def swap(draft: Draft, name: str, keys: DataFrame, rows: DataFrame) -> None:
     _rewrite(draft, name, search, change)
 
 
-def upsert(draft: Draft, name: str, rows: DataFrame, key_columns: Sequence[str]) -> None:
-    """Add ``rows`` in place of the stored rows with the same keys."""
-    swap(draft, name, rows.select(*key_columns), rows)
+def upsert(
+    draft: Draft, name: str, rows: DataFrame, key_columns: Sequence[str], held: Column | None = None
+) -> None:
+    """Add ``rows`` in place of the stored rows with the same keys.
+
+    If ``held`` tells which rows have a key that the table holds, no other key is searched for.
+    """
+    if held is None:
+        swap(draft, name, rows.select(*key_columns), rows)
+        return
+    with materialized(draft.spark, rows.where(held).select(*key_columns)) as keys:
+        search = Search(keys)
+        if not search.is_empty:
+            swap(draft, name, search, rows)
+        elif not rows.isEmpty():
+            draft.append(name, rows)
 
 
 def delete(draft: Draft, name: str, keys: Keys, files: list[str] | None = None) -> None:
