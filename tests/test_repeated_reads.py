@@ -12,8 +12,12 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.building import SMALL_SHOP, dataset, frame, records, small_shop
 from tests.comparing import assert_same_rows, rows_of
+from tillworks.analytics.reports import STANDARD_REPORTS, standard_report_batch
+from tillworks.generation.tables import Sizes
 from tillworks.maintenance import erasure, merges, orders
 from tillworks.plans import nightly
+from tillworks.plans.end_to_end import run_stages
+from tillworks.plans.reporting import export_reports
 from tillworks.quality import screening
 from tillworks.schema import ERASURE_REQUESTS, ORDER_CHANGES, ORDERS
 from tillworks.sources import updates
@@ -89,7 +93,7 @@ def test_a_night_totals_an_untouched_table_once(
 ):
     stored = warehouse.copy_in(shop).dataset()
     monkeypatch.setattr(nightly, "merge_into", lambda *_: None)
-    monkeypatch.setattr("tillworks.plans.reporting.standard_report_batch", dict)
+    monkeypatch.setattr(nightly, "export_reports", lambda *args: export_reports(*args[:2], {}))
     inputs = dataset(spark), deletions(spark, 102), requests(spark)
     totals = nightly.nightly_refresh(warehouse, *inputs, str(tmp_path))
     assert rows_of(totals.where("output_name = 'products'").select("row_count")) == [(5,)] * 3
@@ -176,3 +180,39 @@ def test_a_merge_copes_with_null_keys_copies_and_ids_stored_twice(spark, warehou
     )
     for name in ("customers", "products", "order_items"):
         assert after.tables[name] == before.tables[name]
+
+
+def test_reports_count_the_lines_only_if_the_load_has_not(
+    spark, shop, warehouse, tmp_path, monkeypatch, scans_of
+):
+    monkeypatch.setattr("tillworks.plans.reporting.standard_report_batch", dict)
+    sizes = Sizes.for_customers(4)
+
+    def scans_to_size_the_tasks() -> int:
+        lines = warehouse.current().read("order_items")
+        before = scans_of(lines)
+        run_stages(spark, str(tmp_path), sizes, stages=["report"])
+        return scans_of(lines) - before
+
+    run_stages(spark, str(tmp_path), sizes, stages=["generate", "ingest"])
+    assert scans_to_size_the_tasks() == 0
+    warehouse.copy_in(shop, ["order_items"])
+    assert scans_to_size_the_tasks() == 1
+
+
+def test_the_customer_reports_of_a_batch_share_the_known_buyers(shop, warehouse, scans_of):
+    stored, batch = warehouse.copy_in(shop).dataset(), standard_report_batch()
+    for name in ("top_customers_by_revenue", "customer_engagement_metrics"):
+        batch[name](stored).collect()
+    # One to tell the known buyers, and one for the names in each report.
+    assert scans_of(stored.customers) == 3
+
+
+def test_unknown_null_and_repeated_customers_do_not_displace_the_best_buyers(spark):
+    placed = records("order_id customer_id", (200, 99), (201, 99), (202, None), (203, None))
+    lines = [{"order_id": order["order_id"], "subtotal": "900.00"} for order in placed]
+    shop = small_shop(spark, customers=SMALL_SHOP["customers"], orders=placed, order_items=lines)
+    for reports in (STANDARD_REPORTS, standard_report_batch()):
+        for name in ("top_customers_by_revenue", "customer_engagement_metrics"):
+            best = reports[name](shop, limit=3).select("customer_id", "total_orders")
+            assert rows_of(best) == [(1, 2), (1, 2), (2, 2)]

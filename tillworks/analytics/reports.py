@@ -26,18 +26,22 @@ Report = Callable[[Dataset], DataFrame]
 _ORDER_DETAILS = "order_id order_date customer_name product_name quantity subtotal status".split()
 
 
-def _best_buyers(shop: Dataset, buyers: DataFrame, limit: int) -> DataFrame:
-    """The known ``buyers`` with the highest spend. Only these few meet names and reviews."""
-    known = buyers.join(shop.customers, "customer_id", "left_semi")
-    return known.orderBy(F.desc("total_spent"), "customer_id").limit(limit)
+def _known_buyers(shop: Dataset) -> DataFrame:
+    """The totals of the buyers that are among the shop's customers."""
+    return buyer_totals(shop).join(shop.customers, "customer_id", "left_semi")
+
+
+def _best_buyers(buyers: DataFrame, limit: int) -> DataFrame:
+    """The ``buyers`` with the highest spend. Only these few meet names and reviews."""
+    return buyers.orderBy(F.desc("total_spent"), "customer_id").limit(limit)
 
 
 def top_customers_by_revenue(
-    shop: Dataset, limit: int = 20, buyers: Report = buyer_totals
+    shop: Dataset, limit: int = 20, buyers: Report = _known_buyers
 ) -> DataFrame:
-    """The customers who spent the most, to aim loyalty efforts."""
+    """The customers who spent the most, to aim loyalty efforts. ``buyers`` gives known ones."""
     return (
-        with_customer(_best_buyers(shop, buyers(shop), limit), shop, customer_name(), "email")
+        with_customer(_best_buyers(buyers(shop), limit), shop, customer_name(), "email")
         .withColumnRenamed("total_spent", "total_revenue")
         .select("customer_id", "customer_name", "email", "total_orders", "total_revenue")
         .orderBy(F.desc("total_revenue"), "customer_id")
@@ -123,10 +127,10 @@ def repeat_buyers(shop: Dataset, min_orders: int = 2, buyers: Report = buyer_tot
 
 
 def customer_engagement_metrics(
-    shop: Dataset, min_orders: int = 2, limit: int = 50, buyers: Report = buyer_totals
+    shop: Dataset, min_orders: int = 2, limit: int = 50, buyers: Report = _known_buyers
 ) -> DataFrame:
-    """The highest-spending repeat buyers with their review activity."""
-    best = _best_buyers(shop, repeat_buyers(shop, min_orders, buyers), limit)
+    """The highest-spending repeat ``buyers``, who must be known, with their review activity."""
+    best = _best_buyers(repeat_buyers(shop, min_orders, buyers), limit)
     their_ids = best.agg(F.collect_list("customer_id")).scalar()
     their_reviews = shop.reviews.where(F.array_contains(their_ids, F.col("customer_id")))
     return (
@@ -156,11 +160,11 @@ STANDARD_REPORTS: dict[str, Report] = {
 
 
 def standard_report_batch() -> dict[str, Report]:
-    """The five reports for one run, in which the two on customers share a pass over the lines."""
+    """The five reports for one run, in which the two on customers share the known buyers."""
 
     @cache
     def stored_buyers(shop: Dataset) -> DataFrame:
-        return materialize(buyer_totals(shop).select("customer_id", "total_orders", "total_spent"))
+        return materialize(_known_buyers(shop).select("customer_id", "total_orders", "total_spent"))
 
     sharing = (top_customers_by_revenue, customer_engagement_metrics)
     return STANDARD_REPORTS | {

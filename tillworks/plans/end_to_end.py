@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillworks.generation.tables import DEFAULT_SEED, Sizes, generate_dataset
 from tillworks.operators.frames import literal_rows
-from tillworks.plans.loading import load_csv_folder
+from tillworks.plans.loading import ROW_COUNTS, load_csv_folder
 from tillworks.plans.reporting import export_reports
 from tillworks.quality.rules import integrity_rule_summary, rules_of
 from tillworks.schema import TABLES, Dataset, Table
@@ -43,7 +43,9 @@ def run_stages(
     if "ingest" in stages:
         written["ingest"] = load_csv_folder(warehouse, data).require_published().offered_rows
     if "report" in stages:
-        manifest = export_reports(warehouse.current().dataset(), f"{work_dir}/results")
+        version = warehouse.current()
+        line_count = version.notes.get(ROW_COUNTS, {}).get("order_items")
+        manifest = export_reports(version.dataset(), f"{work_dir}/results", line_count=line_count)
         written["report"] = {run.report_name: run.row_count for run in manifest.collect()}
     rows = [(stage, *output) for stage, counts in written.items() for output in counts.items()]
     return literal_rows(spark, rows, "stage string, output_name string, row_count long")

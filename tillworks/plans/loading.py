@@ -29,6 +29,8 @@ MISSING_FILE = "missing_file"
 MALFORMED = "malformed"
 RULE_VIOLATION = "rule_violation"
 
+ROW_COUNTS = "row_counts"
+
 
 class LoadRefused(RuntimeError):
     """A load that later work depends on was refused."""
@@ -89,8 +91,12 @@ def publish_dataset(warehouse: Warehouse, dataset: Dataset) -> LoadResult:
 
 
 def load_csv_folder(warehouse: Warehouse, folder: str) -> LoadResult:
-    """Replace the five tables from ``customers.csv``, ``products.csv`` and so on in ``folder``."""
-    return offer_csv_files(warehouse, dataset_paths(folder)).settle(warehouse)
+    """Replace the five tables from ``customers.csv``, ``products.csv`` and so on in ``folder``.
+
+    The new version notes the ``ROW_COUNTS`` that the check of the rules has taken.
+    """
+    offer = offer_csv_files(warehouse, dataset_paths(folder))
+    return offer.settle(warehouse, {ROW_COUNTS: offer.result.offered_rows})
 
 
 def offer_csv_files(

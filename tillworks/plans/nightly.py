@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.analytics.reports import standard_report_batch
 from tillworks.functions.money import TOTAL, or_zero
 from tillworks.maintenance.erasure import erase_from
 from tillworks.maintenance.merges import merge_into
@@ -48,7 +49,9 @@ def nightly_refresh(
         [(*counted, money and Decimal(money)) for *counted, money in version.notes["totals"]],
         "stage string, output_name string, row_count long, money_total decimal(38,2)",
     )
-    manifest = export_reports(version.dataset(), results_dir)
+    row_counts = {(stage, name): rows for stage, name, rows, _ in version.notes["totals"]}
+    line_count = row_counts["erase", "order_items"]
+    manifest = export_reports(version.dataset(), results_dir, standard_report_batch(), line_count)
     return stages.union(manifest.select(F.lit("report"), "report_name", "row_count", "money_total"))
 
 

@@ -61,15 +61,18 @@ def _naming_failures(name: str) -> Iterator[None]:
 
 
 def export_reports(
-    shop: Dataset, results_dir: str, reports: Mapping[str, Report] | None = None
+    shop: Dataset,
+    results_dir: str,
+    reports: Mapping[str, Report] | None = None,
+    line_count: int | None = None,
 ) -> DataFrame:
     """Export each report as sorted CSV under its name, then a ``manifest``, which is returned.
 
     The first error stops the batch and names its report. The exports before it stay, and none
-    is ever left half written.
+    is ever left half written. A known ``line_count`` saves counting the lines to size the tasks.
     """
     reports, runs = standard_report_batch() if reports is None else reports, []
-    with bounded_tasks(shop.order_items):
+    with bounded_tasks(shop.order_items, rows=line_count):
         for run_order, (name, report) in enumerate(reports.items(), start=1):
             started = time.monotonic()
             with _naming_failures(f"report {name}"):

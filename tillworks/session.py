@@ -49,15 +49,17 @@ def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.unset(name)
 
 
-def bounded_tasks(*largest: DataFrame) -> AbstractContextManager[None]:
+def bounded_tasks(*largest: DataFrame, rows: int | None = None) -> AbstractContextManager[None]:
     """Within the block, cut scans and shuffles into as many tasks as the ``largest`` tables need.
 
     Spark sizes tasks by compressed bytes, and so gives each many millions of narrow rows to sort
-    or group. Here a task gets about ``ROWS_PER_TASK``. The tables are counted, so they should be
-    stored ones.
+    or group. Here a task gets about ``ROWS_PER_TASK``. Unless their number of ``rows`` is given,
+    the tables are counted, so they should be stored ones.
     """
     spark = largest[0].sparkSession
-    tasks = sum(table.count() for table in largest) // ROWS_PER_TASK + 1
+    if rows is None:
+        rows = sum(table.count() for table in largest)
+    tasks = rows // ROWS_PER_TASK + 1
     cores = spark.sparkContext.defaultParallelism
     defaults = {
         "spark.sql.files.minPartitionNum": cores,
